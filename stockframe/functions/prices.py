@@ -28,8 +28,8 @@ def price_of(type_name: str, prices: ColumnOrName = "sale_prices") -> Column:
     """
     entries = column(prices)
     from_end = F.array_position(F.reverse(entries["price_type"]["name"]), type_name).cast("int")
-    value = F.element_at(entries["value"], -from_end)
-    return F.when(from_end > 0, or_default(value, 0.0) / MINOR_UNITS)
+    entry = F.get(entries, F.array_size(entries) - from_end)
+    return F.when(entry.isNotNull(), or_default(entry["value"], 0.0) / MINOR_UNITS)
 
 
 def retail_price(prices: ColumnOrName = "sale_prices") -> Column:

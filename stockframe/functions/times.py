@@ -14,7 +14,7 @@ SECONDS_PER_DAY = 86_400
 
 def time_literal(moment: datetime | None) -> Column:
     """A zone-free constant, which Spark pushes down to partitions and row groups."""
-    return F.lit(moment and moment.isoformat(" ")).cast("timestamp_ntz")
+    return F.expr(f"timestamp_ntz'{moment.isoformat()}'" if moment else "cast(NULL AS timestamp_ntz)")
 
 
 def parse_time(text: ColumnOrName) -> Column:

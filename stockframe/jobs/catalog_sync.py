@@ -12,8 +12,6 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stockframe.functions.json import once
-from stockframe.functions.links import is_reported
 from stockframe.functions.times import time_literal
 from stockframe.layout import report_layout
 from stockframe.operators.catalog import catalog_report
@@ -111,19 +109,19 @@ def sync_catalog(
     def record(name: str, rows: DataFrame) -> None:
         SnapshotStore(spark, f"{output_dir}/{name}").publish(run_ts, rows)
 
-    asked = pages.best_fetches(of_runs(fetches, [run_ts]))
-    sized = asked.withColumn("size", once(pages.declared_size()))
+    elements = pages.page_elements(pages.best_fetches(of_runs(fetches, [run_ts])), with_receipts=True)
     parsed = stage(
-        pages.parse_elements(pages.page_elements(sized, with_receipts=True)),
+        pages.parse_elements(elements),
         rows_fetched=F.expr("count_if(page_index >= 0)"),
         rows_rejected=F.expr("count_if(page_index >= 0 AND NOT valid)"),
     )
     source_order = F.struct("scan_id", "page_offset", "page_index")
     items = pages.valid_items(parsed.rows).withColumn("row_id", source_order)
+    report = catalog_report(items).drop("row_id")
 
     checks = [
         lost_pages(parsed.rows.where("page_index < 0")).count,
-        items.where(is_reported()).count,
+        report.count,
         lambda: record("quarantine/items", pages.rejected_elements(parsed.rows)),
     ]
     if baseline_lines is not None:
@@ -133,13 +131,13 @@ def sync_catalog(
     counts = {**parsed.totals, "rows_produced": rows_produced, "pages_lost": pages_lost}
     record("audit", _audit_row(spark, run_ts, counts, publishable))
 
-    report = catalog_report(items).drop("row_id")
     if not publishable:
         logger.warning("The run of %s is empty or incomplete and is not published: %s", run_ts, counts)
     elif sync.is_due(run_ts):
         sync.publish(report, run_ts)
         sync.finish(run_ts)
     if sync.baselines.latest_run() == run_ts:
+        parsed.release()
         return change_highlight(sync.changes(run_ts))
     return change_highlight(snapshot_diff(report_layout(report), sync.baselines.load(run_ts)))
 

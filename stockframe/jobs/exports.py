@@ -11,6 +11,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stockframe.functions.json import is_json_object
 from stockframe.functions.links import href_id
 from stockframe.functions.paths import safe_file_name
 from stockframe.layout import report_layout, with_headers
@@ -122,15 +123,13 @@ def export_entities(
     entities.require_registered(entity_types)
     spark = docs.sparkSession
     wanted = docs.where(F.col("entity_type").isin(list(entity_types))).dropDuplicates(["doc_id"])
+    target = F.when(is_json_object("doc"), F.col("entity_type")).otherwise("rejects")
+    # Sorted files let each type's job skip the pages of all other types.
     sorted_out = stage(
-        entities.parse_documents(wanted).selectExpr(
-            "* EXCEPT (parsed)", "if(parsed IS NULL, 'rejects', entity_type) AS target"
-        ),
-        split_by=["target"],
-        targets=F.collect_set("target"),
+        wanted.withColumn("target", target).sortWithinPartitions("target"), targets=F.collect_set("target")
     )
     rejects = sorted_out.rows.where("target = 'rejects'").drop("target")
-    documents = sorted_out.rows.where("target != 'rejects'").withColumn("parsed", F.parse_json("doc"))
+    documents = sorted_out.rows.where("target != 'rejects'")
     columns = _columns_by_type(documents)
 
     def export(target: str) -> None:
@@ -148,8 +147,8 @@ def _columns_by_type(documents: DataFrame) -> dict[str, dict[str, str]]:
     if len(found) > MAX_ENTITY_COLUMNS:
         raise ValueError(f"Over {MAX_ENTITY_COLUMNS} distinct keys; use entity_cells for such data.")
     columns = defaultdict(dict)
-    for entity_type, field, sql_type in found:
-        columns[entity_type][field] = sql_type
+    for entity_type, field, json_type in found:
+        columns[entity_type][field] = json_type
     return columns
 
 

@@ -19,15 +19,10 @@ def connected_components(edges: DataFrame) -> DataFrame:
     ``edges`` has two columns of the same orderable type.
     """
     ordered = edges.toDF("a", "b").where("a != b")
-    step = stage(ordered.selectExpr("greatest(a, b) AS high", "least(a, b) AS low").distinct())
-    while True:
-        large = stage(_large_star(step.rows), moved=F.count_if("moved"))
-        small = stage(_small_star(large.rows), moved=F.count_if("moved"))
-        step.release()
-        large.release()
-        step = small
-        if not large.totals["moved"] and not small.totals["moved"]:
-            break
+    step = stage(ordered.selectExpr("greatest(a, b) AS high", "least(a, b) AS low"), moved=F.count("*"))
+    while step.totals["moved"]:
+        earlier, step = step, stage(_small_star(_large_star(step.rows)), moved=F.count_if("moved"))
+        earlier.release()
     leaves = step.rows.selectExpr("high AS node", "low AS component")
     centres = step.rows.selectExpr("low AS node", "low AS component").distinct()
     return leaves.unionByName(centres)
@@ -50,7 +45,7 @@ def _small_star(edges: DataFrame) -> DataFrame:
     """Attach each node, and its smaller neighbours, to the least of these."""
     return (
         lookup(edges, _least_neighbours(edges), "high", "inner")
-        .selectExpr("if(low = least, high, low) AS node", "least", "low != least AS moved")
+        .selectExpr("if(low = least, high, low) AS node", "least", "moved OR low != least AS moved")
         .groupBy(F.expr("node AS high"), F.expr("least AS low"))
         .agg(F.expr("any(moved) AS moved"))
     )

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from stockframe.functions.columns import ColumnOrName, column, decode
 from stockframe.functions.times import time_literal
 from stockframe.operators.relational import lookup, union_aligned
-from stockframe.operators.runs import of_runs, run_calendar
+from stockframe.operators.runs import of_runs, on_calendar
 
 # The change labels, and the fill colours that spreadsheets show for them.
 NEW, DISAPPEARED, CHANGED, UNCHANGED = "New", "Disappeared", "Stock Changed", ""
@@ -110,10 +110,8 @@ def change_history(
     runs = sorted(runs)
     wanted = runs if only is None else sorted(only)
     predecessors = [earlier for earlier, later in zip(runs, runs[1:]) if later in wanted]
-    carried_forward = (
-        of_runs(rows, predecessors)
-        .join(run_calendar(rows.sparkSession, runs), "run_ts")
-        .select(F.col("next_run_ts").alias("run_ts"), "row_id", key, value)
+    carried_forward = on_calendar(of_runs(rows, predecessors), runs).select(
+        F.col("next_run_ts").alias("run_ts"), "row_id", key, value
     )
     diff = snapshot_diff(of_runs(rows, wanted), carried_forward, key, value, within=["run_ts"])
     is_first = F.col("run_ts") == time_literal(min(runs, default=None))

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DoubleType, LongType, StringType, StructType
 
-from stockframe.functions.json import json_type, once, parse_object, string_at, typed_value
+from stockframe.functions.json import is_json_object, json_type, once, parse_object, string_at, typed_value
 from stockframe.operators.relational import last_per_key, lookup
 from stockframe.storage import stage
 
@@ -38,6 +38,11 @@ ENTITY_TYPES = (
 
 _FILTER_TYPES = {bool: BooleanType(), int: LongType(), float: DoubleType(), str: StringType()}
 
+# A document's top-level values as text, and with their JSON types. Reading it twice is faster than
+# printing variants, and keeps nested keys in their order.
+_TEXTS = "from_json(doc, 'map<string, string>')"
+_VALUES = "from_json(doc, 'map<string, variant>')"
+
 
 def require_registered(entity_types: Iterable[str]) -> None:
     unknown = sorted(set(entity_types) - set(ENTITY_TYPES))
@@ -45,14 +50,9 @@ def require_registered(entity_types: Iterable[str]) -> None:
         raise ValueError(f"Unregistered entity types: {', '.join(unknown)}")
 
 
-def parse_documents(docs: DataFrame) -> DataFrame:
-    """Add ``parsed``: the ``doc`` as a variant, or null if it is no whole JSON object."""
-    return docs.withColumn("parsed", once(parse_object("doc")))
-
-
 def readable_documents(docs: DataFrame) -> DataFrame:
-    """Each delivered document once, parsed, without those that are no JSON objects."""
-    return parse_documents(docs.dropDuplicates(["doc_id"])).where("parsed IS NOT NULL")
+    """Each delivered document once, without those that are no whole JSON objects."""
+    return docs.where(is_json_object("doc")).dropDuplicates(["doc_id"])
 
 
 def scan_entity(
@@ -69,52 +69,55 @@ def scan_entity(
     """
     require_registered([entity_type])
     fields = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-    matching = parse_documents(docs.where(F.col("entity_type") == entity_type))
-    matching = matching.where("parsed IS NOT NULL")
+    of_type = docs.where(F.col("entity_type") == entity_type)
+    matching = of_type.withColumn("parsed", once(parse_object("doc"))).where("parsed IS NOT NULL")
     for path, wanted in (filters or {}).items():
         found = typed_value("parsed", f"$.{path}", _FILTER_TYPES[type(wanted)])
         matching = matching.where(found == wanted)
     paths = {**{name: name for name in fields.names}, **(paths or {})}
     columns = [
-        typed_value("parsed", f"$.{paths[field.name]}", field.dataType).alias(field.name)
-        for field in fields
+        typed_value("parsed", f"$.{paths[field.name]}", field.dataType).alias(field.name) for field in fields
     ]
     return matching.select("doc_id", *columns).dropDuplicates(["doc_id"])
 
 
-def _entries(documents: DataFrame) -> DataFrame:
-    """One row per top-level key, and one with a null ``field`` for an empty document."""
-    entries = F.posexplode_outer(F.col("parsed").cast("map<string, variant>"))
-    return documents.select(
-        "entity_type", "doc_id", "fetched_at", entries.alias("key_no", "field", "value")
-    ).withColumn("json_type", F.coalesce(json_type("value"), F.lit("null")))
+def _keys(documents: DataFrame) -> DataFrame:
+    """One row per top-level key with its ``json_type``; an empty document has one with a null ``field``."""
+    entries = f"posexplode_outer({_VALUES}) AS (key_no, field, value)"
+    keys = documents.selectExpr("entity_type", "fetched_at", entries)
+    return keys.withColumn("json_type", json_type("value"))
 
 
 def entity_cells(documents: DataFrame) -> DataFrame:
-    """One row per parsed document and top-level key with a value. Nested values stay JSON text."""
+    """One row per readable document and top-level key with a value. Nested values stay JSON text."""
+    entries = f"inline(arrays_zip(map_entries({_TEXTS}), map_values({_VALUES}))) AS (text, value)"
     return (
-        _entries(documents)
-        .where("value IS NOT NULL AND NOT is_variant_null(value)")
+        documents.selectExpr("entity_type", "doc_id", entries)
+        .where("text.value IS NOT NULL")
+        .withColumn("json_type", json_type("value"))
         .selectExpr(
             "entity_type",
             "doc_id",
-            "field",
-            "if(json_type IN ('string', 'boolean'), string(value), NULL) AS text_value",
+            "text.key AS field",
+            "if(json_type IN ('string', 'boolean'), text.value, NULL) AS text_value",
             "if(json_type = 'number', try_cast(value AS double), NULL) AS number_value",
-            "if(json_type IN ('object', 'array'), to_json(value), NULL) AS json_value",
+            "if(json_type IN ('object', 'array'), text.value, NULL) AS json_value",
         )
     )
 
 
 def key_profile(documents: DataFrame) -> DataFrame:
-    """Per entity type, key and JSON type: how many parsed documents have it, and since when."""
-    seen = _entries(documents).groupBy("entity_type", "field", "json_type").agg(
-        F.expr("count(*) AS docs"),
-        F.expr("count_if(coalesce(key_no, 0) = 0) AS docs_opened"),
-        F.expr("min(fetched_at) AS first_fetched"),
-        F.expr("max(fetched_at) AS last_fetched"),
-    )
-    seen = stage(seen).rows
+    """Per entity type, key and JSON type: how many readable documents have it, and since when."""
+    seen = stage(
+        _keys(documents)
+        .groupBy("entity_type", "field", "json_type")
+        .agg(
+            F.expr("count(*) AS docs"),
+            F.expr("count_if(coalesce(key_no, 0) = 0) AS docs_opened"),
+            F.expr("min(fetched_at) AS first_fetched"),
+            F.expr("max(fetched_at) AS last_fetched"),
+        )
+    ).rows
     totals = seen.groupBy("entity_type").agg(F.expr("sum(docs_opened) AS all_docs"))
     return lookup(seen.where("field IS NOT NULL"), totals, "entity_type").selectExpr(
         "entity_type",
@@ -128,47 +131,43 @@ def key_profile(documents: DataFrame) -> DataFrame:
 
 
 def column_types(documents: DataFrame) -> DataFrame:
-    """For each entity type and key, the ``sql_type`` that holds all its values without loss."""
-    kind = "nullif(json_type, 'null')"
-    sql_type = f"""CASE WHEN min({kind}) < max({kind}) THEN 'json'
-                        WHEN min({kind}) IN ('object', 'array') THEN 'json'
-                        WHEN min({kind}) = 'number' THEN 'double'
-                        ELSE coalesce(min({kind}), 'string') END AS sql_type"""
-    keys = _entries(documents).where("field IS NOT NULL")
-    return keys.groupBy("entity_type", "field").agg(F.expr(sql_type))
+    """For each entity type and key, the one ``json_type`` of its non-null values, or ``mixed``."""
+    kinds = _keys(documents).where("field IS NOT NULL").select("entity_type", "field", "json_type").distinct()
+    only_kind = """CASE count_if(json_type != 'null')
+                        WHEN 0 THEN 'null'
+                        WHEN 1 THEN max(nullif(json_type, 'null'))
+                        ELSE 'mixed' END AS json_type"""
+    return kinds.groupBy("entity_type", "field").agg(F.expr(only_kind))
 
 
 def widen(documents: DataFrame, columns: Mapping[str, str]) -> DataFrame:
-    """One row per parsed document, with one column per key of ``column_types``."""
+    """One row per readable document, with one column per key of ``column_types``.
+
+    Numbers, booleans and strings keep their type. Nested values and keys of mixed type are JSON text.
+    """
+
+    def cell(key: str, kind: str) -> Column:
+        if kind == "mixed":
+            return F.when(F.col("texts")[key].isNotNull(), F.to_json(F.col("values")[key]))
+        return F.col("texts")[key].try_cast({"number": "double", "boolean": "boolean"}.get(kind, "string"))
+
     id_column = "doc_id"
     while id_column in columns:
         id_column = f"_{id_column}"
-    cells = F.col("cells")
-    return documents.selectExpr("doc_id", "cast(parsed AS map<string, variant>) AS cells").select(
-        F.col("doc_id").alias(id_column),
-        *(_as_column(cells[key], sql_type).alias(key) for key, sql_type in columns.items()),
+    return documents.selectExpr("doc_id", f"{_TEXTS} AS texts", f"{_VALUES} AS values").select(
+        F.col("doc_id").alias(id_column), *(cell(key, kind).alias(key) for key, kind in columns.items())
     )
 
 
-def _as_column(value: Column, sql_type: str) -> Column:
-    if sql_type == "json":
-        return F.when(~F.is_variant_null(value), F.to_json(value))
-    return value.cast(sql_type)
-
-
 def link_audit(documents: DataFrame) -> DataFrame:
-    """Per entity type and key, the links of parsed documents and those that lead to none of them."""
-    fields = F.map_entries(F.col("parsed").cast("map<string, variant>"))
-    outgoing = F.transform(
-        fields,
-        lambda entry: F.struct(
-            entry["key"].alias("field"), string_at(entry["value"], "$.meta.href").alias("href")
-        ),
-    )
-    own = F.struct(F.expr("string(NULL) AS field"), string_at("parsed", "$.meta.href").alias("href"))
+    """Per entity type and key, the links of readable documents and those that lead to none of them."""
+    link = F.struct("field", string_at("value", "$.meta.href").alias("href"))
+    address = F.when(F.col("field") == "meta", string_at("value", "$.href"))
+    own = F.struct(F.expr("string(NULL) AS field"), address.alias("href"))
     # Counting per target first makes the few counterparties that get most links one row each.
     mentions = stage(
-        documents.select("entity_type", F.inline(F.array_append(outgoing, own)))
+        documents.selectExpr("entity_type", f"explode({_VALUES}) AS (field, value)")
+        .select("entity_type", F.inline(F.array(link, own)))
         .where("href IS NOT NULL")
         .groupBy("entity_type", "field", "href")
         .agg(F.expr("count(*) AS links"))
@@ -190,7 +189,7 @@ def identify_documents(docs: DataFrame) -> DataFrame:
     """Add ``id``, ``updated`` and ``name``, and a ``reject_reason`` where there is no id."""
     fields = {name: string_at("parsed", f"$.{name}") for name in ("id", "updated", "name")}
     reason = "CASE WHEN parsed IS NULL THEN 'not_object' WHEN id IS NULL THEN 'no_id' END"
-    identified = parse_documents(docs).withColumns(fields)
+    identified = docs.withColumn("parsed", once(parse_object("doc"))).withColumns(fields)
     return identified.withColumn("reject_reason", F.expr(reason)).drop("parsed")
 
 

@@ -7,18 +7,51 @@ logarithm of the depth and no limit on depth is needed. All operators take ``fol
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+from collections.abc import Mapping
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stockframe.functions.links import FOLDER_LINK
 from stockframe.operators.catalog import last_per_href
-from stockframe.operators.relational import lookup, number_rows, union_all
+from stockframe.operators.relational import lookup, number_rows
 from stockframe.storage import stage
 
 # How many times farther a walk reaches after each pass.
-_GROWTH = 4
+GROWTH = 5
+
+
+class _Tracked(NamedTuple):
+    """Something that a walk keeps track of, as two SQL expressions.
+
+    ``start`` is its value on a walk of one folder. ``extend`` is its value once the walk has taken
+    over the walk ``up`` that starts where it ended, and so may cover ``reach`` folders.
+    """
+
+    start: str
+    extend: str
+
+
+# A walk ends at a root, its ``top``, or at a link to a ``missing`` folder, which adds to its length.
+_ENDING = {
+    "top": _Tracked("href", "coalesce(up.top, top)"),
+    "missing": _Tracked("string(NULL)", "coalesce(missing, if(up IS NULL, next, up.missing))"),
+    "length": _Tracked("1L", "length + coalesce(up.length, if(next IS NULL, 0, 1))"),
+}
+_TRAIL = {
+    "trail": _Tracked("array(struct(row_id, name))", "if(up IS NULL, trail, concat(up.trail, trail))"),
+}
+# A walk that meets its least href twice has been all the way around a cycle.
+_CYCLE = {
+    "lowest": _Tracked("href", "least(lowest, up.lowest)"),
+    "met_twice": _Tracked("false", "lowest = up.lowest OR if(lowest < up.lowest, met_twice, up.met_twice)"),
+    "circling": _Tracked("false", "up.met_twice"),
+}
+_CHOSEN_ABOVE = {
+    "above": _Tracked("if(chosen, array(href), array())", "array_union(above, coalesce(up.above, array()))"),
+    "grew_at": _Tracked("0L", "if(array_size(array_except(up.above, above)) > 0, reach, grew_at)"),
+}
 
 
 def folder_nodes(folders: DataFrame) -> DataFrame:
@@ -26,6 +59,32 @@ def folder_nodes(folders: DataFrame) -> DataFrame:
     return stage(last_per_href(folders, "name", F.col(FOLDER_LINK).alias("parent_href"))).rows
 
 
+def _walk_up(nodes: DataFrame, tracked: Mapping[str, _Tracked], go_on_if: str) -> DataFrame:
+    """Follow parents from every folder at once, for as long as some walk satisfies ``go_on_if``.
+
+    Each walk starts at ``href`` and would continue at ``next``, which is null once it has ended.
+    """
+    starts = [f"{value.start} AS {name}" for name, value in tracked.items()]
+    extensions = [f"{value.extend} AS {name}" for name, value in tracked.items()]
+    walks, reach, earlier = nodes.selectExpr("href", "parent_href AS next", *starts), 1, None
+    while True:
+        onward = walks.selectExpr("href AS next", f"struct(next, {', '.join(tracked)}) AS up")
+        moving = walks.where("next IS NOT NULL")
+        for factor in range(2, GROWTH + 1):
+            joined = lookup(moving, onward, "next", spread_by="href").withColumn("reach", F.lit(reach * factor))
+            moving = joined.selectExpr("href", "up.next AS next", *extensions)
+        reach *= GROWTH
+        step = stage(
+            moving.union(walks.where("next IS NULL")),
+            unfinished=F.count_if(F.expr(go_on_if.format(reach=reach))),
+        )
+        if earlier:
+            earlier.release()
+        if not step.totals["unfinished"]:
+            return step.rows
+        walks, earlier = step.rows, step
+
+
 def child_folders(nodes: DataFrame, parent: str | None = None) -> DataFrame:
     """The folders directly below ``parent``, or the roots."""
     return nodes.where(F.col("parent_href").eqNullSafe(parent))
@@ -40,45 +99,26 @@ def folder_children(nodes: DataFrame) -> DataFrame:
     )
 
 
-def folder_descendants(nodes: DataFrame) -> DataFrame:
-    """Every pair of a folder and another below it, with the fewest links between them."""
-    pairs = lookup(
-        nodes.selectExpr("parent_href AS ancestor_href", "href AS descendant_href", "1 AS depth"),
-        nodes.selectExpr("href AS ancestor_href"),
-        "ancestor_href",
-        "left_semi",
-    )
-    reach, earlier = 1, None
-    while True:
-        onward = pairs.selectExpr("descendant_href AS via", "ancestor_href", "depth AS further")
-        bands = [pairs]
-        for covered in range(reach, reach * _GROWTH, reach):
-            edge = bands[-1].where(f"depth = {covered}")
-            edge = edge.selectExpr("descendant_href", "ancestor_href AS via")
-            bands.append(
-                lookup(edge, onward, "via", "inner").selectExpr(
-                    "ancestor_href", "descendant_href", f"{covered} + further AS depth"
-                )
-            )
-        reach *= _GROWTH
-        step = stage(
-            union_all(*bands)
-            .where("ancestor_href != descendant_href")
-            .groupBy("ancestor_href", "descendant_href")
-            .agg(F.expr("min(depth) AS depth")),
-            at_reach=F.expr(f"count_if(depth = {reach})"),
-        )
-        if earlier:
-            earlier.release()
-        if not step.totals["at_reach"]:
-            return step.rows
-        pairs, earlier = step.rows, step
+def _chosen_above(nodes: DataFrame, chosen: DataFrame | None = None) -> DataFrame:
+    """Each ``folder_href`` with the list of all, or all ``chosen``, folders from itself upwards."""
+    if chosen is None:
+        marked = nodes.withColumn("chosen", F.lit(True))
+    else:
+        marked = lookup(nodes, chosen.toDF("href").distinct().withColumn("chosen", F.lit(True)), "href")
+    # If a chosen folder were still out of some walk's reach, a nearer walk would just have found it.
+    walks = _walk_up(marked, _CHOSEN_ABOVE, go_on_if="grew_at = {reach}")
+    return walks.selectExpr("href AS folder_href", "above")
 
 
-def subtree_members(nodes: DataFrame) -> DataFrame:
-    """Each folder as ``ancestor_href`` with every ``folder_href`` in its subtree, itself included."""
-    below = folder_descendants(nodes).selectExpr("ancestor_href", "descendant_href AS folder_href")
-    return below.unionByName(nodes.selectExpr("href AS ancestor_href", "href AS folder_href"))
+def subtree_members(nodes: DataFrame, tops: DataFrame) -> DataFrame:
+    """Each href in ``tops`` as ``ancestor_href`` with every ``folder_href`` in its subtree, itself included."""
+    return _chosen_above(nodes, tops).selectExpr("explode(above) AS ancestor_href", "folder_href")
+
+
+def folder_descendants(nodes: DataFrame) -> DataFrame:
+    """Every pair of a folder and another below it, with the fewest links between them."""
+    pairs = _chosen_above(nodes).selectExpr("folder_href", "posexplode(above) AS (depth, ancestor_href)")
+    return pairs.where("depth > 0").selectExpr("ancestor_href", "folder_href AS descendant_href", "depth")
 
 
 def subtree_sums(nodes: DataFrame, own: DataFrame) -> DataFrame:
@@ -87,60 +127,8 @@ def subtree_sums(nodes: DataFrame, own: DataFrame) -> DataFrame:
     Folders with nothing in or below them are left out, as are numbers for unknown folders.
     """
     sums = [F.sum(name).alias(name) for name in own.columns if name != "folder_href"]
-    spread = lookup(subtree_members(nodes), own, "folder_href", "inner")
-    return spread.groupBy(F.col("ancestor_href").alias("folder_href")).agg(*sums)
-
-
-def _jump(
-    walks: DataFrame,
-    extended: Mapping[str, str],
-    totals: Mapping[str, Column],
-    is_done: Callable[[dict, dict | None, int], bool],
-) -> DataFrame:
-    """Lengthen each folder's walk towards its root until ``is_done``.
-
-    A walk starts at ``href`` and would go on at ``next``. It is extended by the walk that starts
-    there, the struct ``up``, with one SQL expression per further column. ``is_done`` sees the
-    ``totals`` of this pass and the one before, and how many folders a walk can cover by now.
-    """
-    columns = [f"{expression} AS {name}" for name, expression in extended.items()]
-    reach, earlier = 1, None
-    while True:
-        onward = walks.select(F.col("href").alias("next"), F.struct("next", *extended).alias("up"))
-        for _ in range(_GROWTH - 1):
-            walks = lookup(walks, onward, "next", spread_by="href")
-            walks = walks.selectExpr("href", "up.next AS next", *columns)
-        reach *= _GROWTH
-        step = stage(walks, **totals)
-        if earlier:
-            earlier.release()
-        if is_done(step.totals, earlier and earlier.totals, reach):
-            return step.rows
-        walks, earlier = step.rows, step
-
-
-def _walk_up(nodes: DataFrame, with_trail: bool = False) -> DataFrame:
-    """Where following parents leads from each folder.
-
-    A walk ends at a root (``top``), at a link to a ``missing`` folder, or never (``next`` stays
-    set). ``length`` counts the links that it examined, and ``trail`` lists its folders top down.
-    """
-    start = ["href", "parent_href AS next", "href AS top", "string(NULL) AS missing", "1L AS length"]
-    extended = {
-        "top": "coalesce(up.top, top)",
-        "missing": "coalesce(missing, if(up IS NULL, next, up.missing))",
-        "length": "length + coalesce(up.length, if(next IS NULL, 0, 1))",
-    }
-    if with_trail:
-        start.append("array(struct(row_id, name)) AS trail")
-        extended["trail"] = "if(up IS NULL, trail, concat(up.trail, trail))"
-    # A walk that could still end would pass a folder whose own walk ended at full reach.
-    return _jump(
-        nodes.selectExpr(*start),
-        extended,
-        {"longest_ended": F.expr("coalesce(max(if(next IS NULL, length, 0)), 0)")},
-        lambda totals, _, reach: totals["longest_ended"] < reach,
-    )
+    placed = own.join(_chosen_above(nodes), "folder_href")
+    return placed.withColumn("folder_href", F.explode("above")).groupBy("folder_href").agg(*sums)
 
 
 def folder_roots(nodes: DataFrame, with_paths: bool = False) -> DataFrame:
@@ -148,14 +136,17 @@ def folder_roots(nodes: DataFrame, with_paths: bool = False) -> DataFrame:
 
     ``with_paths`` adds ``name``, the full ``path`` and a ``sort_key`` that orders the forest.
     """
-    columns = ["href", "top AS root_href", "int(length - 1) AS depth"]
+    tracked, columns = _ENDING, ["href", "top AS root_href", "int(length - 1) AS depth"]
     if with_paths:
+        tracked = _ENDING | _TRAIL
         columns += [
             "element_at(trail, -1).name AS name",
             "array_join(trail.name, '/', '') AS path",
             "trail.row_id AS sort_key",
         ]
-    return _walk_up(nodes, with_paths).where("next IS NULL AND missing IS NULL").selectExpr(*columns)
+    # A walk that could still end would pass a folder whose own walk ended at full reach.
+    walks = _walk_up(nodes, tracked, go_on_if="next IS NULL AND length = {reach}")
+    return walks.where("next IS NULL AND missing IS NULL").selectExpr(*columns)
 
 
 def folder_tree(nodes: DataFrame) -> DataFrame:
@@ -165,38 +156,20 @@ def folder_tree(nodes: DataFrame) -> DataFrame:
 
 
 def folder_faults(nodes: DataFrame) -> DataFrame:
-    """The folders that reach no root, with the deleted parent or the cycle that hides them."""
-    walks = _walk_up(nodes)
-    orphans = walks.where("missing IS NOT NULL").selectExpr(
-        "href",
-        "if(href = top, 'missing_parent', 'below_missing') AS fault",
-        "missing AS cause_href",
-    )
-    endless = lookup(nodes, walks.where("next IS NOT NULL").select("href"), "href", "left_semi")
-    faults = orphans.unionByName(_cycle_faults(endless))
-    return lookup(faults, nodes, "href").select("href", "name", "fault", "cause_href")
+    """The folders that reach no root, with the deleted parent or the cycle that hides them.
 
-
-def _cycle_faults(endless: DataFrame) -> DataFrame:
-    """Tell the folders in a cycle from those below one, and name each cycle by its least href.
-
-    Once all walks have entered their cycle, the places where they stand are exactly the cycles'
-    folders. A walk from such a folder has seen the cycle's least href when it meets it again.
+    Once all endless walks are circling, the places where they stand are exactly the folders in
+    cycles, and the walk from such a folder has seen the least href of its cycle.
     """
-    walks = _jump(
-        endless.selectExpr(
-            "href", "parent_href AS next", "href AS lowest", "false AS met_twice", "false AS settled"
-        ),
-        {
-            "lowest": "least(lowest, up.lowest)",
-            "met_twice": "lowest = up.lowest OR if(lowest < up.lowest, met_twice, up.met_twice)",
-            "settled": "up.met_twice",
-        },
-        {"unsettled": F.expr("count_if(NOT settled)")},
-        lambda totals, _, __: not totals["unsettled"],
+    tracked = {"name": _Tracked("name", "name"), **_ENDING, **_CYCLE}
+    walks = _walk_up(nodes, tracked, go_on_if="next IS NOT NULL AND NOT circling")
+    orphans = walks.where("missing IS NOT NULL").selectExpr(
+        "href", "name", "if(href = top, 'missing_parent', 'below_missing') AS fault", "missing AS cause_href"
     )
-    cycles = walks.selectExpr("href AS next", "lowest AS cause_href")
-    members = walks.selectExpr("next AS href", "'in_cycle' AS fault").distinct()
-    return lookup(lookup(walks, cycles, "next"), members, "href").selectExpr(
-        "href", "coalesce(fault, 'below_cycle') AS fault", "cause_href"
+    endless = walks.where("next IS NOT NULL")
+    causes = endless.selectExpr("href AS next", "lowest AS cause_href")
+    members = endless.selectExpr("next AS href", "'in_cycle' AS fault").distinct()
+    cyclic = lookup(lookup(endless, causes, "next"), members, "href").selectExpr(
+        "href", "name", "coalesce(fault, 'below_cycle') AS fault", "cause_href"
     )
+    return orphans.unionByName(cyclic)

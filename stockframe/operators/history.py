@@ -163,19 +163,19 @@ def serial_movements(two_runs: DataFrame) -> DataFrame:
 
 def merge_into_master(master: DataFrame | None, run: DataFrame, latest_run: datetime | None) -> DataFrame:
     """The table of all items ever seen, after one more run. Runs may come in any order."""
-    rows = last_per_id(run, "name", "code", "stock").selectExpr(
-        "* EXCEPT (run_ts)", "run_ts AS first_seen", "run_ts AS last_seen", "1L AS runs_seen"
+    sightings = run.where("id IS NOT NULL").selectExpr(
+        "id", "row_id", "name", "code", "stock", "run_ts AS first_seen", "run_ts AS last_seen", "0L AS runs_seen"
     )
-    if master is not None:
-        rows = (
-            rows.unionByName(master.drop("active"))
-            .groupBy("id")
-            .agg(
-                F.expr("max_by(struct(row_id, name, code, stock), last_seen) AS latest"),
-                F.expr("min(first_seen) AS first_seen"),
-                F.expr("max(last_seen) AS last_seen"),
-                F.expr("sum(runs_seen) AS runs_seen"),
-            )
-            .select("id", "latest.*", "first_seen", "last_seen", "runs_seen")
+    rows = (
+        (sightings if master is None else sightings.unionByName(master.drop("active")))
+        .groupBy("id")
+        .agg(
+            F.expr("max_by(struct(row_id, name, code, stock), struct(last_seen, row_id)) AS latest"),
+            F.expr("min(first_seen) AS first_seen"),
+            F.expr("max(last_seen) AS last_seen"),
+            # The run counts once, however many rows it has for the item.
+            F.expr("max(runs_seen) + if(min(runs_seen) = 0, 1, 0) AS runs_seen"),
         )
+        .select("id", "latest.*", "first_seen", "last_seen", "runs_seen")
+    )
     return rows.withColumn("active", F.col("last_seen") == time_literal(latest_run))

@@ -11,7 +11,7 @@ from stockframe.functions.columns import ColumnOrName, or_default
 from stockframe.functions.prices import first_price
 from stockframe.functions.times import export_label
 from stockframe.operators.catalog import in_stock, last_per_href, with_variant_values
-from stockframe.operators.hierarchy import folder_descendants, folder_roots, subtree_sums
+from stockframe.operators.hierarchy import folder_roots, subtree_members, subtree_sums
 from stockframe.operators.relational import Keys, key_list, last_per_key, lookup, number_rows
 from stockframe.storage import stage
 
@@ -44,13 +44,15 @@ def requested_folders(requests: DataFrame, nodes: DataFrame) -> DataFrame:
 
 
 def requested_subtrees(requests: DataFrame, nodes: DataFrame) -> DataFrame:
-    """Every ``folder_href`` that a request covers, once per request."""
+    """Every ``folder_href`` that a request covers, once per request.
+
+    The list is stored, so that its true size decides whether Spark broadcasts it to the items.
+    """
     chosen = requested_folders(requests, nodes)
+    members = subtree_members(nodes, requests.where("include_subfolders").select("folder_href"))
     tops = chosen.where("include_subfolders").withColumnRenamed("folder_href", "ancestor_href")
-    below = lookup(folder_descendants(nodes), tops, "ancestor_href", "inner")
-    return chosen.drop("include_subfolders").unionByName(
-        below.selectExpr("request_id", "label", "descendant_href AS folder_href")
-    )
+    whole_subtrees = lookup(members, tops, "ancestor_href", "inner").drop("ancestor_href")
+    return stage(chosen.where("NOT include_subfolders").unionByName(whole_subtrees)).rows
 
 
 def items_in_folders(

@@ -9,7 +9,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stockframe.functions.times import time_literal
@@ -61,16 +61,8 @@ def last_two_runs(rows: DataFrame) -> DataFrame:
     return of_runs(rows, runs).withColumn("is_newest", F.col("run_ts") == newest)
 
 
-def run_calendar(spark: SparkSession, runs: Sequence[datetime]) -> DataFrame:
-    """One row per run: ``run_no`` from 0, ``run_ts`` and ``next_run_ts``."""
-    times = F.array(*(time_literal(run) for run in sorted(runs))).cast("array<timestamp_ntz>")
-    return (
-        spark.range(0, 1, 1, 1)
-        .select(F.posexplode(times).alias("run_no", "run_ts"))
-        .withColumn("next_run_ts", F.get(times, F.col("run_no") + 1))
-    )
-
-
 def on_calendar(rows: DataFrame, runs: Sequence[datetime]) -> DataFrame:
-    """The rows of ``runs``, each with its run's ``run_no`` and ``next_run_ts``."""
-    return of_runs(rows, runs).join(run_calendar(rows.sparkSession, runs), "run_ts")
+    """The rows of ``runs``, each with its run's ``run_no`` from 0 and the ``next_run_ts``."""
+    times = F.array(*map(time_literal, sorted(runs))).cast("array<timestamp_ntz>")
+    place = F.array_position(times, F.col("run_ts")).cast("int")
+    return of_runs(rows, runs).withColumns({"run_no": place - 1, "next_run_ts": F.get(times, place)})

@@ -24,9 +24,9 @@ def retry_outcomes(fetches: DataFrame, max_attempts: int = MAX_ATTEMPTS) -> Data
 
     Throttling, no answer and an unreadable body are retried; any other answer ends the page.
     """
+    answers = fetches.withColumn("good", once(pages.is_good_answer()))
     judged = (
-        fetches.withColumn("good", once(pages.is_good_answer()))
-        .withColumn("row_count", F.when(F.col("good"), F.array_size(pages.element_texts())))
+        pages.open_pages(answers.withColumn("body", F.expr("if(good, body, NULL)")))
         .selectExpr(
             *pages.PAGE,
             "attempt",
@@ -35,7 +35,7 @@ def retry_outcomes(fetches: DataFrame, max_attempts: int = MAX_ATTEMPTS) -> Data
                     WHEN status = 401 THEN 'unauthorized'
                     WHEN status NOT IN (200, 429) THEN 'failed' END AS ending""",
             f"coalesce(if(status = 429, retry_after, NULL), {DEFAULT_WAIT_SECONDS}) AS wait",
-            "if(good, coalesce(row_count, 0), NULL) AS row_count",
+            "if(good, coalesce(array_size(texts), 0), NULL) AS row_count",
         )
         .distinct()
     )
@@ -61,28 +61,13 @@ def retry_outcomes(fetches: DataFrame, max_attempts: int = MAX_ATTEMPTS) -> Data
 
 def scan_completeness(fetches: DataFrame) -> DataFrame:
     """Each scan against the size that the API declared for it."""
-    elements = (
-        pages.best_fetches(fetches)
-        .withColumn("size", once(pages.declared_size()))
-        .select(
-            *pages.PAGE,
-            "fetch_id",
-            "size",
-            F.posexplode_outer(pages.element_texts()).alias("page_index", "raw"),
-        )
-        .withColumns(
-            {
-                "id": pages.element_id(F.col("raw")),
-                "opens_page": F.expr("coalesce(page_index, 0) = 0"),
-            }
-        )
-    )
-    scans = elements.groupBy("run_ts", "scan_id").agg(
-        F.expr("count_if(opens_page) AS pages_asked"),
-        F.expr("count_if(opens_page AND fetch_id IS NOT NULL) AS pages_accepted"),
-        F.expr("min_by(size, if(size IS NULL, NULL, page_offset)) AS declared_size"),
-        F.expr("coalesce(min(size) < max(size), false) AS size_changed"),
-        F.expr("count(page_index) AS rows_received"),
+    elements = pages.page_elements(pages.best_fetches(fetches), with_receipts=True)
+    scans = pages.with_element_id(elements).groupBy("run_ts", "scan_id").agg(
+        F.expr("count_if(page_index < 0) AS pages_asked"),
+        F.expr("count_if(page_index < 0 AND fetch_id IS NOT NULL) AS pages_accepted"),
+        F.expr("min_by(declared_size, if(declared_size IS NULL, NULL, page_offset)) AS declared_size"),
+        F.expr("coalesce(min(declared_size) < max(declared_size), false) AS size_changed"),
+        F.expr("count_if(page_index >= 0) AS rows_received"),
         F.expr("count(DISTINCT id) AS distinct_ids"),
     )
     complete = "pages_asked = pages_accepted AND NOT size_changed AND distinct_ids <=> declared_size"
@@ -90,7 +75,7 @@ def scan_completeness(fetches: DataFrame) -> DataFrame:
 
 
 def lost_pages(receipts: DataFrame) -> DataFrame:
-    """The pages without an accepted fetch, from ``pages.best_fetches`` with their ``size``.
+    """The pages without an accepted fetch, from the receipts of ``pages.page_elements``.
 
     A page that was never asked for counts too if it opens a scan, or if the page before it says
     that more rows follow: that is how a scan looks that simply broke off.
@@ -98,7 +83,7 @@ def lost_pages(receipts: DataFrame) -> DataFrame:
     asked = F.expr("struct(page_offset, fetch_id IS NOT NULL AS accepted)")
     opening = F.expr("struct(0L AS page_offset, false AS accepted)")
     following = F.when(
-        F.expr("page_offset + page_limit < size"),
+        F.expr("page_offset + page_limit < declared_size"),
         F.expr("struct(page_offset + page_limit AS page_offset, false AS accepted)"),
     )
     expected = F.inline(F.array_compact(F.array(asked, opening, following)))

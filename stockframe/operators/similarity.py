@@ -18,7 +18,7 @@ from math import ceil
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stockframe.operators.relational import lookup, union_all
+from stockframe.operators.relational import Keys, lookup, union_all
 from stockframe.storage import stage
 
 _MAX_DROPPED = 2
@@ -59,9 +59,14 @@ def similar_sets(rows: DataFrame, threshold: float) -> DataFrame:
     )
 
 
+def _join_exploded(left: DataFrame, right: DataFrame, on: Keys) -> DataFrame:
+    """Spark's size estimates ignore ``explode``, so it must not be left to choose a broadcast here."""
+    return lookup(left, right.hint("merge"), on, "inner")
+
+
 def _smaller_first(pairs: DataFrame) -> DataFrame:
-    ordered = pairs.where("size(words_a) < size(words_b) OR (size(words_a) = size(words_b) AND words_a < words_b)")
-    return ordered.select("words_a", "words_b").distinct()
+    in_order = "if(size(words_a) = size(words_b), words_a < words_b, size(words_a) < size(words_b))"
+    return pairs.where(in_order).select("words_a", "words_b").distinct()
 
 
 def _short_candidates(sets: DataFrame, least: Fraction) -> DataFrame:
@@ -91,7 +96,7 @@ def _short_candidates(sets: DataFrame, least: Fraction) -> DataFrame:
         f"explode(sequence(dropped, least(spare, {_MAX_DROPPED}))) AS dropped_b",
     )
     larger = rests.selectExpr("words AS words_b", "rest", "dropped AS dropped_b")
-    return _smaller_first(lookup(smaller, larger, ["rest", "dropped_b"], "inner"))
+    return _smaller_first(_join_exploded(smaller, larger, ["rest", "dropped_b"]))
 
 
 def _long_candidates(sets: DataFrame, least: Fraction, long_from: int) -> DataFrame:
@@ -114,7 +119,7 @@ def _long_candidates(sets: DataFrame, least: Fraction, long_from: int) -> DataFr
     smaller = prefixes("a", (1 - least) / (1 + least))
     larger = prefixes("b", 1 - least).where(f"size_b >= {long_from}")
     pairs = (
-        lookup(smaller, larger, "word", "inner")
+        _join_exploded(smaller, larger, "word")
         .where(f"set_a != set_b AND size_b BETWEEN size_a AND {_floor('size_a', 1 / least)}")
         .select("set_a", "set_b")
         .distinct()

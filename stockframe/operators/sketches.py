@@ -9,7 +9,8 @@ from stockframe.functions.prices import price_map
 
 # 2**14 registers give a standard error of about 0.8% in at most 16 KB.
 SKETCH_SIZE_BITS = 14
-QUANTILE_ACCURACY = 10_000
+# A quantile's rank is off by at most one part in this many.
+QUANTILE_ACCURACY = 1_000
 QUANTILES = {"p10": 0.1, "p50": 0.5, "p90": 0.9, "p99": 0.99}
 
 _COUNTED = ("ids", "codes", "serials")

@@ -29,11 +29,12 @@ def item_timeline() -> WindowSpec:
 
 
 def _with_previous_reading(last_rows: DataFrame) -> DataFrame:
-    """Rows with a known stock, each beside the item's reading before it."""
-    return last_rows.where("stock IS NOT NULL").withColumns(
+    """Each row beside the item's reading before it. A row with a null stock is no reading."""
+    past = item_timeline().rowsBetween(Window.unboundedPreceding, -1)
+    return last_rows.withColumns(
         {
-            "previous_run_ts": F.lag("run_ts").over(item_timeline()),
-            "previous_stock": F.lag("stock").over(item_timeline()),
+            "previous_run_ts": F.expr("max(if(stock IS NULL, NULL, run_ts))").over(past),
+            "previous_stock": F.last("stock", ignorenulls=True).over(past),
         }
     )
 
@@ -41,7 +42,7 @@ def _with_previous_reading(last_rows: DataFrame) -> DataFrame:
 def stock_movements(stock_rows: DataFrame) -> DataFrame:
     """Each item's inflow, outflow, last change, and the days that its stock covers at that pace."""
     totals = (
-        _with_previous_reading(last_per_item(stock_rows, "stock"))
+        _with_previous_reading(last_per_item(stock_rows, "stock").where("stock IS NOT NULL"))
         .groupBy("item")
         .agg(
             F.expr("count(*) AS readings"),
@@ -57,7 +58,7 @@ def stock_movements(stock_rows: DataFrame) -> DataFrame:
 
 
 def zero_crossings(last_rows: DataFrame) -> DataFrame:
-    """The readings of ``last_per_item``, with ``alert`` set to out or back where they cross zero."""
+    """The rows of ``last_per_item``, with ``alert`` set to out or back where they cross zero."""
     alert = """CASE WHEN previous_stock > 0 AND stock <= 0 THEN 'out'
                     WHEN previous_stock <= 0 AND stock > 0 THEN 'back' END AS alert"""
     return _with_previous_reading(last_rows).selectExpr(

@@ -3,12 +3,12 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Callable, Iterable
-from datetime import datetime
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stockframe.operators.runs import run_times
 from stockframe.sinks.parts import PartedTable
 from stockframe.sinks.snapshots import sheet_name, sheet_name_column
 
@@ -62,12 +62,10 @@ class RunLog:
         name = F.concat_ws(self._SEPARATOR, "kind", sheet_name_column(), F.lit(uuid.uuid4().hex))
         self.table.put_split(rows, name)
 
-    def read(self, *kinds: str, runs: Iterable[datetime] | None = None) -> DataFrame | None:
-        """The rows of some kinds, in ``runs`` or in all. ``None`` before the first append."""
-        sheets = None if runs is None else set(map(sheet_name, runs))
-
-        def is_wanted(name: str) -> bool:
-            kind, sheet, _ = name.split(self._SEPARATOR)
-            return kind in kinds and (sheets is None or sheet in sheets)
-
-        return self.table.read(filter(is_wanted, self.table.names()))
+    def read(self, *kinds: str, runs_of: DataFrame | None = None) -> DataFrame | None:
+        """The rows of some kinds, in all runs or in those of a batch. ``None`` before the first append."""
+        names = [name for name in self.table.names() if name.split(self._SEPARATOR)[0] in kinds]
+        if names and runs_of is not None:
+            sheets = set(map(sheet_name, run_times(runs_of)))
+            names = [name for name in names if name.split(self._SEPARATOR)[1] in sheets]
+        return self.table.read(names)

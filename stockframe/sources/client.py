@@ -8,13 +8,13 @@ import http.client
 import json
 import math
 import os
-import time
 import urllib.error
 import urllib.parse
 import urllib.request
 import zlib
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from dataclasses import dataclass, field
+from time import sleep
 
 MAX_PAGE_SIZE = 1000
 MAX_IN_FLIGHT = 5
@@ -121,7 +121,7 @@ class Endpoint:
                 raise ScanError(f"{url} was refused with status {answer.status}.")
             if attempt + 1 < self.max_attempts:
                 own_wait = self.wait_seconds * self.backoff**attempt
-                time.sleep(own_wait if answer.retry_after is None else answer.retry_after)
+                sleep(own_wait if answer.retry_after is None else answer.retry_after)
         raise ScanError(f"{url} gave no whole page in {self.max_attempts} attempts.")
 
     def _whole_page(self, offset: int, body: str) -> Page | None:

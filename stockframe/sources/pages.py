@@ -40,11 +40,9 @@ def read_pages(spark: SparkSession, path: str, schema: StructType = ITEM) -> Dat
     """
     files = spark.read.text(path, wholetext=True)
     damage = F.raise_error(F.concat(F.lit("Not a whole JSON page: "), "_metadata.file_path"))
-    pages = files.select(
-        once(F.when(is_json_object("value"), F.col("value")).otherwise(damage)).alias("body")
-    ).withColumn("page_offset", F.coalesce(_meta_number("offset"), F.lit(0)))
+    pages = files.select(once(F.when(is_json_object("value"), F.col("value")).otherwise(damage)).alias("body"))
     elements = parse_elements(page_elements(pages), schema)
-    return elements.withColumn("position", F.expr("page_offset + page_index"))
+    return elements.withColumn("position", F.expr("coalesce(declared_offset, 0) + page_index"))
 
 
 def is_good_answer() -> Column:
@@ -64,52 +62,50 @@ def accepted_pages(fetches: DataFrame) -> DataFrame:
     return best_fetches(fetches).where("fetch_id IS NOT NULL")
 
 
-def _meta_number(name: str) -> Column:
-    meta = F.from_json("body", "meta variant")["meta"]
-    return F.transform(F.array(meta), lambda parsed: typed_value(parsed, f"$.{name}", LongType()))[0]
+def open_pages(pages: DataFrame) -> DataFrame:
+    """Replace each page's ``body`` by what one reading of it gives.
 
-
-def declared_size() -> Column:
-    """The size of the whole scan as the page states it, if that is a whole number."""
-    return _meta_number("size")
-
-
-def element_texts() -> Column:
-    """The JSON text of each element of the page's ``rows``; null without such a list."""
-    texts = F.from_json("body", "rows array<string>")["rows"]
+    ``texts`` has the JSON text of each element of ``rows``, and is null without such a list.
+    ``declared_size`` and ``declared_offset`` are taken from ``meta`` where they are whole numbers.
+    """
+    body, texts = F.col("body"), F.col("envelope.rows")
     # That reading unquotes string elements, so one that holds JSON would pass for an object. The
     # rare page where this is possible is read again with types.
-    typed = F.from_json("body", "rows array<variant>")["rows"]
     requoted = F.zip_with(
         texts,
-        typed,
+        F.from_json(body, "rows array<variant>")["rows"],
         lambda text, value: F.when(json_type(value) == "string", F.to_json(value)).otherwise(text),
     )
-    body = F.col("body")
-    return F.when(body.contains('"{') | body.contains('"\\u007'), requoted).otherwise(texts)
+    in_doubt = body.contains('"{') | body.contains('"\\u007')
+    return pages.withColumn("envelope", once(F.from_json(body, "meta variant, rows array<string>"))).select(
+        *(name for name in pages.columns if name != "body"),
+        typed_value("envelope.meta", "$.size", LongType()).alias("declared_size"),
+        typed_value("envelope.meta", "$.offset", LongType()).alias("declared_offset"),
+        F.when(in_doubt, requoted).otherwise(texts).alias("texts"),
+    )
 
 
 def is_object(raw: Column) -> Column:
     return raw.isNotNull() & raw.startswith("{")
 
 
-def element_id(raw: Column) -> Column:
-    """An element's ``id`` if it was sent as a string, whether or not the rest of it is valid."""
-    return F.when(is_object(raw), string_at(F.from_json(raw, "id variant")["id"], "$"))
+def with_element_id(elements: DataFrame) -> DataFrame:
+    """Add each element's ``id`` if it was sent as a string, whether or not the rest of it is valid."""
+    raw = F.col("raw")
+    sent = F.when(is_object(raw), F.from_json(raw, "id variant")["id"])
+    return elements.withColumn("id", once(sent)).withColumn("id", string_at("id", "$"))
 
 
 def page_elements(pages: DataFrame, with_receipts: bool = False) -> DataFrame:
-    """One row per element: the page's columns without ``body``, ``page_index`` and ``raw``.
+    """One row per element of ``open_pages``, with its ``page_index`` and its text as ``raw``.
 
     ``with_receipts`` adds a row with index -1 for each page itself, so that a job learns about
     empty and lost pages from the same pass over the bodies.
     """
-    kept = [name for name in pages.columns if name != "body"]
-    if not with_receipts:
-        return pages.select(*kept, F.posexplode(element_texts()).alias("page_index", "raw"))
-    texts = F.concat(F.lit(["receipt"]), F.coalesce(element_texts(), F.array()))
-    elements = pages.select(*kept, F.posexplode(texts).alias("page_index", "raw"))
-    return elements.withColumn("page_index", F.col("page_index") - 1)
+    texts = "posexplode(concat(array('receipt'), coalesce(texts, array()))) AS (place, raw)"
+    elements = open_pages(pages).selectExpr("*", texts)
+    elements = elements.selectExpr("* EXCEPT (texts, place)", "place - 1 AS page_index")
+    return elements if with_receipts else elements.where("page_index >= 0")
 
 
 def parse_elements(elements: DataFrame, schema: StructType = ITEM) -> DataFrame:
@@ -147,11 +143,6 @@ def _requoted(raw: Column) -> Column:
     return F.when(is_json, raw).otherwise(F.coalesce(F.to_json(raw.cast("variant")), F.lit("null")))
 
 
-def parse_fetches(fetches: DataFrame) -> DataFrame:
-    """Every element of every accepted page, parsed."""
-    return parse_elements(page_elements(accepted_pages(fetches)))
-
-
 def valid_items(parsed: DataFrame) -> DataFrame:
     """The valid items with their place, their fetch and all their fields."""
     return parsed.where("valid").select(*PLACE, "fetch_id", "item.*")
@@ -159,5 +150,5 @@ def valid_items(parsed: DataFrame) -> DataFrame:
 
 def rejected_elements(parsed: DataFrame) -> DataFrame:
     """The other elements with their place, their fetch, the reason and their text for repair."""
-    rejects = parsed.where("NOT valid AND page_index >= 0")
-    return rejects.select(*PLACE, "fetch_id", "reason", element_id(F.col("raw")).alias("id"), "raw")
+    rejects = with_element_id(parsed.where("NOT valid AND page_index >= 0"))
+    return rejects.select(*PLACE, "fetch_id", "reason", "id", "raw")

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from typing import Any, TypeVar
@@ -54,6 +54,11 @@ class Files:
             self._system.delete(self._path(path), True)
             _made_by_this_process.discard(path)
 
+    def discard_at_exit(self, name: str) -> None:
+        """``discard``, but only when the application ends."""
+        if self.path(name) in _made_by_this_process:
+            self._system.deleteOnExit(self._path(self.path(name)))
+
     def reveal(self, draft: str, name: str) -> None:
         """Give a finished draft its public name, which must still be free."""
         source, target = self._path(self.path(draft)), self._path(self.path(name))
@@ -105,12 +110,13 @@ class Stage:
     release: Callable[[], None]
 
 
-def stage(rows: DataFrame, split_by: Sequence[str] = (), **totals: Column) -> Stage:
+def stage(rows: DataFrame, **totals: Column) -> Stage:
     """Compute ``rows`` once and keep them as Parquet in the shared folder.
 
     Unlike a cache, the table survives the loss of executors and cuts the lineage. Unlike a
     checkpoint, it has a true size for the planner, can be read column by column, and can be
-    released as soon as a loop has moved on. ``totals`` are aggregates that cost no further pass.
+    released as soon as a loop has moved on; otherwise it goes when the application ends. ``totals``
+    are aggregates that cost no further pass.
     """
     spark = rows.sparkSession
     files = Files(spark, f"{shared_folder(spark).rstrip('/')}/stockframe")
@@ -118,7 +124,8 @@ def stage(rows: DataFrame, split_by: Sequence[str] = (), **totals: Column) -> St
     observation = Observation()
     if totals:
         rows = rows.observe(observation, *(total.alias(key) for key, total in totals.items()))
-    rows.write.partitionBy(*split_by).parquet(files.path(name))
+    rows.write.parquet(files.path(name))
+    files.discard_at_exit(name)
     return Stage(
         rows=spark.read.schema(rows.schema).parquet(files.path(name)),
         totals=observation.get if totals else {},

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stockframe.operators.relational import lookup, union_aligned
-from stockframe.operators.runs import run_times
 from stockframe.operators.scans import fetch_health, minute_totals
 from stockframe.sinks.incremental import RunLog
 from stockframe.sources import pages
@@ -28,7 +27,7 @@ class PageIngest(StreamJob):
 
     def process(self, batch: DataFrame) -> None:
         offered = pages.accepted_pages(batch)
-        receipts = self.log.read("receipts", runs=run_times(batch))
+        receipts = self.log.read("receipts", runs_of=batch)
         if receipts is not None:
             offered = offered.join(_landed_fetches(receipts), pages.PAGE, "left")
             offered = offered.where("landed IS NULL OR fetch_id < landed").drop("landed")
@@ -77,7 +76,7 @@ class FetchHealth(StreamJob):
 
     def process(self, batch: DataFrame) -> None:
         fresh = batch.drop("body").distinct()
-        counted = self.log.read("counted", runs=run_times(batch))
+        counted = self.log.read("counted", runs_of=batch)
         if counted is not None:
             fresh = lookup(fresh, counted.select("fetch_id"), "fetch_id", "left_anti")
         self.log.append(

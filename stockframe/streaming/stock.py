@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from stockframe.functions.links import HREF, without_query
 from stockframe.operators.relational import last_per_key, lookup
-from stockframe.operators.runs import run_times
 from stockframe.operators.stock import item_cards, stock_report
 from stockframe.operators.stock_history import zero_crossings
 from stockframe.sinks.incremental import RunLog, UpsertTable
@@ -67,7 +66,7 @@ class StockReport(StreamJob):
         self.log = RunLog(spark, f"{output_dir}/report")
 
     def process(self, batch: DataFrame) -> None:
-        seen = self.log.read("report", "rejects", runs=run_times(batch))
+        seen = self.log.read("report", "rejects", runs_of=batch)
         if seen is not None:
             batch = lookup(batch, seen.select("row_id"), "row_id", "left_anti")
         kind = F.expr("if(reject_reason IS NULL, 'report', 'rejects')")
