@@ -79,9 +79,9 @@ def score(model: PipelineModel, open_cases: DataFrame) -> DataFrame:
     cannot serialize once it has observed a metric.
     """
     assembler, regression = model.stages
-    weights = zip(assembler.getInputCols(), regression.coefficients)
-    log_odds = sum(F.col(name) * float(weight) for name, weight in weights) + regression.intercept
-    risk = F.round(1 / (1 + F.exp(-log_odds)), DECIMALS).alias("risk")
+    weights = zip(assembler.getInputCols(), regression.coefficients.toArray().round(DECIMALS).tolist())
+    log_odds = sum(F.col(name) * weight for name, weight in weights) + round(regression.intercept, DECIMALS)
+    risk = (1 / (1 + F.exp(-log_odds))).alias("risk")
     return open_cases.select("item", "run_ts", "stock", "ran_out", risk)
 
 

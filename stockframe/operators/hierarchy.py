@@ -71,7 +71,8 @@ def _walk_up(nodes: DataFrame, tracked: Mapping[str, _Tracked], go_on_if: str) -
         onward = walks.selectExpr("href AS next", f"struct(next, {', '.join(tracked)}) AS up")
         moving = walks.where("next IS NOT NULL")
         for factor in range(2, GROWTH + 1):
-            joined = lookup(moving, onward, "next", spread_by="href").withColumn("reach", F.lit(reach * factor))
+            joined = lookup(moving, onward, "next", spread_by="href")
+            joined = joined.withColumn("reach", F.lit(reach * factor))
             moving = joined.selectExpr("href", "up.next AS next", *extensions)
         reach *= GROWTH
         step = stage(
@@ -111,7 +112,7 @@ def _chosen_above(nodes: DataFrame, chosen: DataFrame | None = None) -> DataFram
 
 
 def subtree_members(nodes: DataFrame, tops: DataFrame) -> DataFrame:
-    """Each href in ``tops`` as ``ancestor_href`` with every ``folder_href`` in its subtree, itself included."""
+    """Each href in ``tops`` as ``ancestor_href``, with itself and every ``folder_href`` below it."""
     return _chosen_above(nodes, tops).selectExpr("explode(above) AS ancestor_href", "folder_href")
 
 

@@ -164,7 +164,14 @@ def serial_movements(two_runs: DataFrame) -> DataFrame:
 def merge_into_master(master: DataFrame | None, run: DataFrame, latest_run: datetime | None) -> DataFrame:
     """The table of all items ever seen, after one more run. Runs may come in any order."""
     sightings = run.where("id IS NOT NULL").selectExpr(
-        "id", "row_id", "name", "code", "stock", "run_ts AS first_seen", "run_ts AS last_seen", "0L AS runs_seen"
+        "id",
+        "row_id",
+        "name",
+        "code",
+        "stock",
+        "run_ts AS first_seen",
+        "run_ts AS last_seen",
+        "0L AS runs_seen",
     )
     rows = (
         (sightings if master is None else sightings.unionByName(master.drop("active")))

@@ -21,7 +21,19 @@ from stockframe.plans import (
     syncs,
 )
 
-_MODULES = (syncs, exports, ingest, catalog, changes, folders, inventory, quality, reviews, entities, predictions)
+_MODULES = (
+    syncs,
+    exports,
+    ingest,
+    catalog,
+    changes,
+    folders,
+    inventory,
+    quality,
+    reviews,
+    entities,
+    predictions,
+)
 
 
 def ready_made_queries() -> dict[str, Callable[..., DataFrame]]:

@@ -12,15 +12,22 @@ from stockframe.storage import Files
 def point_table_at(spark: SparkSession, table: str, location: str) -> DataFrame:
     """Make ``table`` an external table over a finished Parquet folder, and return it.
 
-    Only the catalog entry changes; no rows are copied and no files are removed. For that reason a
-    managed table of the same name is refused: dropping it would delete its files.
+    Only the catalog entry changes, in one step unless the columns changed too. No files are removed.
+    For that reason a managed table of the same name is refused: dropping it would delete its files.
     """
+    # The catalog would resolve a relative path against its warehouse folder.
+    location = Files(spark, location).absolute_root()
+    schema = spark.read.parquet(location).schema
     if spark.catalog.tableExists(table):
         kind = spark.catalog.getTable(table).tableType
         if kind != "EXTERNAL":
             raise ValueError(f"Cannot replace {table}: it is {kind}, not an external table.")
-        spark.sql("DROP TABLE IDENTIFIER(:table)", args={"table": table})
-    return spark.catalog.createTable(table, path=location, source="parquet")
+        if spark.table(table).schema == schema:
+            spark.sql("ALTER TABLE IDENTIFIER(?) SET LOCATION ?", args=[table, location])
+            spark.catalog.refreshTable(table)
+            return spark.table(table)
+        spark.sql("DROP TABLE IDENTIFIER(?)", args=[table])
+    return spark.catalog.createTable(table, path=location, source="parquet", schema=schema)
 
 
 def replace_table(rows: DataFrame, table: str, root: str) -> DataFrame:

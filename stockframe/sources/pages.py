@@ -40,8 +40,8 @@ def read_pages(spark: SparkSession, path: str, schema: StructType = ITEM) -> Dat
     """
     files = spark.read.text(path, wholetext=True)
     damage = F.raise_error(F.concat(F.lit("Not a whole JSON page: "), "_metadata.file_path"))
-    pages = files.select(once(F.when(is_json_object("value"), F.col("value")).otherwise(damage)).alias("body"))
-    elements = parse_elements(page_elements(pages), schema)
+    body = F.when(is_json_object("value"), F.col("value")).otherwise(damage)
+    elements = parse_elements(page_elements(files.select(once(body).alias("body"))), schema)
     return elements.withColumn("position", F.expr("coalesce(declared_offset, 0) + page_index"))
 
 

@@ -34,6 +34,9 @@ class Files:
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"
 
+    def absolute_root(self) -> str:
+        return self._system.makeQualified(self._path(self.root)).toString()
+
     def exists(self, name: str = "") -> bool:
         return self._system.exists(self._path(self.path(name)))
 

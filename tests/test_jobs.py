@@ -219,7 +219,8 @@ def filed(spark):
         {"folder_href": key, "include_subfolders": deep, "requested_at": day(1)}
         for key, deep in [("top", True), ("top", False), ("bare", True), ("unknown", True)]
     ]
-    return table(spark, "assortment", items), table(spark, "folders", folders), table(spark, "export_requests", requests)
+    tables = {"assortment": items, "folders": folders, "export_requests": requests}
+    return [table(spark, name, rows) for name, rows in tables.items()]
 
 
 def test_each_request_with_rows_gets_a_dataset_under_a_safe_name(output_dir, filed):

@@ -1,5 +1,6 @@
 from __future__ import annotations
 
+import os
 from datetime import timedelta
 from pathlib import Path
 from unittest import mock
@@ -119,12 +120,17 @@ def test_empty_and_failed_exports_leave_nothing(spark, output_dir):
 
 def test_replacing_a_table_replaces_rows_and_columns_unless_the_write_fails(spark, output_dir):
     replace_table(spark.range(3), "replaced", output_dir)
+    replace_table(sheet(spark, day(1), "older").drop("run_ts"), "replaced", output_dir).count()
     replace_table(sheet(spark, day(1), "a").drop("run_ts"), "replaced", output_dir)
     with pytest.raises(Exception, match="disk full"):
         replace_table(failing(sheet(spark, day(1), "b")), "replaced", output_dir)
     assert rows_of(spark.sql("SELECT * FROM replaced")) == [("a", 1.5)]
 
 
+def test_a_table_can_be_kept_under_a_relative_path(spark, output_dir):
+    assert replace_table(spark.range(3), "relative", os.path.relpath(f"{output_dir}/it's here")).count() == 3
+
+
 def test_a_managed_table_is_not_dropped(spark, output_dir):
     spark.range(3).write.saveAsTable("precious")
     with pytest.raises(ValueError, match="MANAGED"):
