@@ -12,8 +12,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stockframe.functions.json import is_json_object
-from stockframe.functions.links import href_id
-from stockframe.functions.paths import safe_file_name
 from stockframe.layout import report_layout, with_headers
 from stockframe.operators import entities, placement
 from stockframe.operators.catalog import catalog_report
@@ -88,11 +86,10 @@ def _export_per_request(
     rows: DataFrame, output_dir: str, name: str, file_format: str, order: Sequence[str] = ()
 ) -> DataFrame:
     """One dataset per request with rows. Labels can repeat, so the request id is in the path too."""
-    split = ["export", "request_id"]
-    named = rows.withColumn("export", safe_file_name("label"))
+    split = ["request_id", "file_name"]
     if order:
-        named = named.repartitionByRange("request_id", *order).sortWithinPartitions(*split, *order)
-    return export_table(named, output_dir, name, file_format, split).drop("export")
+        rows = rows.repartitionByRange("request_id", *order).sortWithinPartitions(*split, *order)
+    return export_table(rows, output_dir, name, file_format, split).drop("file_name")
 
 
 def export_by_root(
@@ -102,10 +99,8 @@ def export_by_root(
 
     Rows are not gathered by root first: a few roots hold nearly everything.
     """
-    root = F.concat(safe_file_name(href_id("root_href")), F.lit("_"), F.substring(F.md5("root_href"), 1, 8))
     placed = placement.items_by_root(items, folder_nodes(folders))
-    named = placed.withColumn("root", F.coalesce(root, F.lit("unplaced")))
-    return export_table(named, output_dir, "by_root", file_format, ["root"]).drop("root")
+    return export_table(placed, output_dir, "by_root", file_format, ["file_name"]).drop("file_name")
 
 
 def export_entities(

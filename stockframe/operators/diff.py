@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from datetime import datetime
+from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -109,7 +110,7 @@ def change_history(
     """
     runs = sorted(runs)
     wanted = runs if only is None else sorted(only)
-    predecessors = [earlier for earlier, later in zip(runs, runs[1:]) if later in wanted]
+    predecessors = [earlier for earlier, later in pairwise(runs) if later in wanted]
     carried_forward = on_calendar(of_runs(rows, predecessors), runs).select(
         F.col("next_run_ts").alias("run_ts"), "row_id", key, value
     )

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from stockframe.functions import links
 from stockframe.functions.barcodes import barcode_digits
 from stockframe.functions.columns import ColumnOrName, or_default
+from stockframe.functions.paths import safe_file_name
 from stockframe.functions.prices import first_price
 from stockframe.functions.times import export_label
 from stockframe.operators.catalog import in_stock, last_per_href, with_variant_values
@@ -37,10 +38,11 @@ def with_folder(items: DataFrame, *columns: ColumnOrName) -> DataFrame:
 
 
 def requested_folders(requests: DataFrame, nodes: DataFrame) -> DataFrame:
-    """The requests that name an existing folder, each with the ``label`` of its export."""
+    """The requests that name an existing folder, each with a ``label`` and a ``file_name`` for its export."""
     named = lookup(requests, nodes.selectExpr("href AS folder_href", "name"), "folder_href", "inner")
-    label = export_label(or_default("name", ""), "requested_at").alias("label")
-    return named.select("request_id", label, "folder_href", "include_subfolders")
+    label = export_label(or_default("name", ""), "requested_at")
+    labelled = named.withColumns({"label": label, "file_name": safe_file_name(label)})
+    return labelled.select("request_id", "label", "file_name", "folder_href", "include_subfolders")
 
 
 def requested_subtrees(requests: DataFrame, nodes: DataFrame) -> DataFrame:
@@ -70,7 +72,7 @@ def barcode_lists(
     listed = items_in_folders(
         items, nodes, requests, "code", "name", barcode_digits().alias("barcode"), "stock"
     ).fillna("", ["code", "name"])
-    columns = ["request_id", "label", "row_id", "code", "name", "barcode"]
+    columns = ["request_id", "label", "file_name", "row_id", "code", "name", "barcode"]
     return in_stock(listed).select(*columns, "stock") if with_stock else listed.select(*columns)
 
 
@@ -100,6 +102,7 @@ def category_lists(
     return with_variant_values(numbered, details).select(
         "request_id",
         "label",
+        "file_name",
         "line_no",
         "row_id",
         "category",
@@ -112,11 +115,18 @@ def category_lists(
 
 
 def items_by_root(items: DataFrame, nodes: DataFrame) -> DataFrame:
-    """Every item with the top folder above it and its depth there; nulls if it is unplaced."""
-    roots = folder_roots(nodes).withColumnRenamed("href", "folder_href")
-    filed = with_folder(items, "code", "name").fillna("", ["code", "name"])
-    placed = lookup(filed, roots, "folder_href", spread_by="row_id")
-    return placed.select("row_id", "code", "name", "folder_href", "root_href", "depth")
+    """Every item with the top folder above it and its depth there; nulls if it is unplaced.
+
+    ``file_name`` is a safe name that differs for each root, or ``unplaced``.
+    """
+    readable, unique = safe_file_name(links.href_id("root_href")), F.substring(F.md5("root_href"), 1, 8)
+    roots = folder_roots(nodes).withColumn("file_name", F.concat_ws("_", readable, unique))
+    filed = with_folder(items, "code", "name")
+    return (
+        lookup(filed, roots.withColumnRenamed("href", "folder_href"), "folder_href", spread_by="row_id")
+        .fillna({"code": "", "name": "", "file_name": "unplaced"})
+        .select("row_id", "code", "name", "folder_href", "root_href", "depth", "file_name")
+    )
 
 
 def folder_stock_rollup(items: DataFrame, nodes: DataFrame) -> DataFrame:

@@ -1,7 +1,7 @@
 """Choosing runs. A run is the rows of a table that share one ``run_ts``.
 
-The list of run times, one value per run however many rows there are, is read first. Runs are then
-selected by constants, so a job on one run skips the files and row groups of all the others.
+The list of runs, one entry per run however many rows there are, is read first. Runs are then
+selected by constants, which a scan can act on.
 """
 
 from __future__ import annotations
@@ -44,21 +44,46 @@ def of_runs(rows: DataFrame, runs: Sequence[datetime]) -> DataFrame:
     return rows.where(F.col("run_ts").isin([time_literal(run) for run in runs]))
 
 
+class RunIndex:
+    """The runs of a table and the range of row ids that each spans.
+
+    Spark skips no Parquet row groups for a filter on a zone-free timestamp, but it does for one on
+    an integer. Selecting a run by its id range as well therefore reads that run alone, even from a
+    table that is not partitioned by run.
+    """
+
+    def __init__(self, rows: DataFrame, id_column: str = "row_id"):
+        spans = rows.groupBy("run_ts").agg(F.min(id_column), F.max(id_column)).collect()
+        self._rows, self._id = rows, F.col(id_column)
+        self._spans = {run_ts: (first, last) for run_ts, first, last in spans}
+        self.times = sorted(self._spans)
+
+    def rows(self, *runs: datetime) -> DataFrame:
+        """The rows of some of the table's runs."""
+        ids = [bound for run in runs for bound in self._spans.get(run, ())]
+        return of_runs(self._rows, runs).where(self._id.between(min(ids, default=0), max(ids, default=0)))
+
+    def newest(self) -> tuple[datetime, DataFrame]:
+        """The latest run's time and rows. An empty table is taken for an empty run of just now."""
+        run_ts = self.times[-1] if self.times else datetime.now()
+        return run_ts, self.rows(run_ts)
+
+
 def newest_run(rows: DataFrame) -> DataFrame:
-    return of_runs(rows, run_times(rows)[-1:])
+    return RunIndex(rows).newest()[1]
 
 
 def newest_and_previous(rows: DataFrame) -> tuple[DataFrame, DataFrame | None]:
     """The two latest runs. The previous one is ``None`` on a first run."""
-    runs = run_times(rows)
-    return of_runs(rows, runs[-1:]), of_runs(rows, runs[-2:-1]) if len(runs) > 1 else None
+    index = RunIndex(rows)
+    return index.newest()[1], index.rows(index.times[-2]) if len(index.times) > 1 else None
 
 
 def last_two_runs(rows: DataFrame) -> DataFrame:
     """The two latest runs in one scan, told apart by a boolean ``is_newest``."""
-    runs = run_times(rows)[-2:]
-    newest = time_literal(max(runs, default=None))
-    return of_runs(rows, runs).withColumn("is_newest", F.col("run_ts") == newest)
+    index = RunIndex(rows)
+    newest = time_literal(max(index.times, default=None))
+    return index.rows(*index.times[-2:]).withColumn("is_newest", F.col("run_ts") == newest)
 
 
 def on_calendar(rows: DataFrame, runs: Sequence[datetime]) -> DataFrame:

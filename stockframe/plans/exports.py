@@ -10,27 +10,22 @@ from stockframe.functions.prices import PRICE_COLUMNS
 from stockframe.jobs import exports
 from stockframe.operators import stock
 from stockframe.operators.relational import split_rejects
-from stockframe.operators.runs import newest_run, run_times
+from stockframe.operators.runs import RunIndex, newest_run
 from stockframe.sources.tables import read_table
 from stockframe.storage import new_folder
 
 
 def full_catalog_export(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The catalog report of every item, simple products included, as Parquet, JSON and CSV."""
-    items = read_table(spark, data_dir, "assortment")
-    run_ts = max(run_times(items), default=datetime.now())
+    run_ts, items = RunIndex(read_table(spark, data_dir, "assortment")).newest()
     return exports.export_catalog(items, output_dir or new_folder(spark, "export"), run_ts)
 
 
 def stock_report_export(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The newest stock report with leaf folder, category and prices, as a timestamped dataset."""
-    stock_rows = read_table(spark, data_dir, "stock_rows")
-    return exports.export_stock_report(
-        stock_rows,
-        read_table(spark, data_dir, "item_details"),
-        output_dir or new_folder(spark, "export"),
-        run_ts=max(run_times(stock_rows), default=datetime.now()),
-    )
+    run_ts, stock_rows = RunIndex(read_table(spark, data_dir, "stock_rows")).newest()
+    details = read_table(spark, data_dir, "item_details")
+    return exports.export_stock_report(stock_rows, details, output_dir or new_folder(spark, "export"), run_ts)
 
 
 def stock_report_preview(spark: SparkSession, data_dir: str) -> DataFrame:

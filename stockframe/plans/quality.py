@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from stockframe.operators import audits, duplicates, sketches
-from stockframe.operators.runs import newest_run, of_runs, run_times
+from stockframe.operators.runs import RunIndex, newest_run
 from stockframe.sinks.snapshots import SnapshotStore
 from stockframe.sources.tables import read_table
 from stockframe.storage import new_folder
@@ -64,7 +64,8 @@ def approx_run_cardinality(spark: SparkSession, data_dir: str, output_dir: str |
     items = read_table(spark, data_dir, "assortment")
     store = SnapshotStore(spark, output_dir or new_folder(spark, "run-sketches"))
     if settled := store.runs()[:-1]:
-        items = of_runs(items, [run for run in run_times(items) if run not in settled])
+        index = RunIndex(items)
+        items = index.rows(*(run for run in index.times if run not in settled))
     store.backfill(sketches.run_sketches(items))
     return sketches.run_cardinality(store.read())
 

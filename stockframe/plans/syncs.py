@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from datetime import datetime
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,27 +10,27 @@ from stockframe.functions.times import sheet_label
 from stockframe.jobs.catalog_history import MasterCatalog, sync_catalog_history
 from stockframe.jobs.catalog_sync import PRODUCTS_TABLE, CatalogSync, sync_catalog
 from stockframe.jobs.stock_sync import sync_in_stock, sync_stock_report
-from stockframe.operators import runs
 from stockframe.operators.catalog import catalog_report, in_stock_report, reported_stock
 from stockframe.operators.diff import snapshot_diff
 from stockframe.operators.history import merge_into_master
 from stockframe.operators.relational import split_rejects
+from stockframe.operators.runs import RunIndex, last_two_runs
 from stockframe.sinks.snapshots import BaselineStore, SnapshotStore
 from stockframe.sinks.sql_table import replace_table
 from stockframe.sources.baseline import BASELINE_COLUMNS, check_baseline_lines
 from stockframe.sources.tables import read_feed, read_table
-from stockframe.storage import new_folder
+from stockframe.storage import new_folder, stage
 
 _REPORT = ["path", "name", "category", "code", "stock_days", "stock"]
 
 
 def catalog_sync(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The main job: the newest raw pages as the catalog report, with what changed since the baseline."""
-    fetches = read_table(spark, data_dir, "page_fetches")
+    run_ts, fetches = RunIndex(read_table(spark, data_dir, "page_fetches"), "fetch_id").newest()
     diff = sync_catalog(
         fetches,
         output_dir or new_folder(spark, "catalog-sync"),
-        run_ts=max(runs.run_times(fetches), default=datetime.now()),
+        run_ts,
         baseline_lines=check_baseline_lines(read_table(spark, data_dir, "baseline_lines")),
     )
     return diff.select(*_REPORT, "id", "ean13", *PRICE_COLUMNS, "change", "highlight")
@@ -47,15 +45,15 @@ def catalog_sync_restart(spark: SparkSession, data_dir: str, output_dir: str | N
         nothing = snapshot_diff(reported_stock(items.limit(0)), None)
         return nothing.withColumn("slot", F.lit("current")).select(*columns)
     *earlier, last = finished
-    sync = CatalogSync(spark, output_dir)
+    index, sync = RunIndex(items), CatalogSync(spark, output_dir)
     for run_ts in earlier:
-        sync.run(items, run_ts)
+        sync.run(index.rows(run_ts), run_ts)
     if sync.is_due(last):
-        sync.publish(catalog_report(runs.of_runs(items, [last])), last)
+        sync.publish(catalog_report(index.rows(last)), last)
 
     restarted = CatalogSync(spark, output_dir)
     for _ in ("resume", "repeat"):
-        restarted.run(items, last)
+        restarted.run(index.rows(last), last)
     return restarted.reports.current_and_previous().select(*columns)
 
 
@@ -68,9 +66,9 @@ def catalog_table_refresh(spark: SparkSession, data_dir: str, output_dir: str |
         diff = snapshot_diff(catalog_report(run), baseline, with_disappeared=False)
         return diff.select("row_id", *_REPORT, "id", *PRICE_COLUMNS, "change")
 
-    table, baseline = None, None
-    for run_ts in runs.run_times(items)[-2:]:
-        run = runs.of_runs(items, [run_ts])
+    index, table, baseline = RunIndex(items), None, None
+    for run_ts in index.times[-2:]:
+        run = index.rows(run_ts)
         table = replace_table(labelled(run, baseline), PRODUCTS_TABLE, output_dir)
         baseline = reported_stock(run).select(*BASELINE_COLUMNS)
     return labelled(items, None) if table is None else table
@@ -87,29 +85,30 @@ def catalog_upsert(spark: SparkSession, data_dir: str, output_dir: str | None =
     """The master table of every item ever seen, merged from the finished runs as they arrived."""
     items, finished = read_feed(spark, data_dir, "assortment", by_arrival=True)
     master = MasterCatalog(spark, output_dir or new_folder(spark, "master-catalog"))
+    index = RunIndex(items)
     for run_ts in finished:
-        master.merge(items, run_ts)
+        master.merge(index.rows(run_ts), run_ts)
     stored = master.read()
     return merge_into_master(None, items.limit(0), None) if stored is None else stored
 
 
 def in_stock_sync(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Everything in stock in the newest run, followed by a log of changes against the run before."""
-    items = read_table(spark, data_dir, "assortment")
+    index = RunIndex(read_table(spark, data_dir, "assortment"))
     details = read_table(spark, data_dir, "item_details")
-    *earlier, newest = runs.run_times(items) or [datetime.now()]
     baseline = None
-    if earlier:
-        report, _ = split_rejects(in_stock_report(runs.of_runs(items, earlier[-1:]), details))
-        baseline = report.select(*BASELINE_COLUMNS)
-    sheet = sync_in_stock(items, details, output_dir or new_folder(spark, "in-stock"), newest, baseline)
+    if len(index.times) > 1:
+        report, _ = split_rejects(in_stock_report(index.rows(index.times[-2]), details))
+        baseline = stage(report.select(*BASELINE_COLUMNS)).rows
+    run_ts, items = index.newest()
+    sheet = sync_in_stock(items, details, output_dir or new_folder(spark, "in-stock"), run_ts, baseline)
     return sheet.select(*_REPORT, *PRICE_COLUMNS, "stock_current", "stock_previous", "change")
 
 
 def stock_report_sync(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The two latest stock reports with category and prices, marking paths that appeared or vanished."""
     sheets = sync_stock_report(
-        runs.last_two_runs(read_table(spark, data_dir, "stock_rows")),
+        last_two_runs(read_table(spark, data_dir, "stock_rows")),
         read_table(spark, data_dir, "item_details"),
         output_dir or new_folder(spark, "stock-report"),
     )
@@ -118,24 +117,22 @@ def stock_report_sync(spark: SparkSession, data_dir: str, output_dir: str | None
 
 def write_baseline(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The baseline CSV of the previous run replaced by that of the newest, as it reads back."""
-    items = read_table(spark, data_dir, "assortment")
-    report = reported_stock(items)
-    nothing = report.select(*BASELINE_COLUMNS).limit(0)
-    baselines = BaselineStore(spark, output_dir or new_folder(spark, "baseline"), nothing)
-    for run_ts in runs.run_times(items)[-2:]:
-        baselines.save(run_ts, runs.of_runs(report, [run_ts]))
+    index = RunIndex(read_table(spark, data_dir, "assortment"))
+    nothing = reported_stock(index.rows()).select(*BASELINE_COLUMNS)
+    baselines = BaselineStore(spark, output_dir or new_folder(spark, "baseline"), initial=nothing)
+    for run_ts in index.times[-2:]:
+        baselines.save(run_ts, reported_stock(index.rows(run_ts)))
     return baselines.load()
 
 
 def rotate_snapshots(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """What a store of two generations holds after all finished stock reports arrived, some late."""
     stock_rows, finished = read_feed(spark, data_dir, "stock_rows", by_arrival=True)
-    rows = stock_rows.select("run_ts", "row_id", "code", "name", "stock").distinct()
-    sheets = rows.select(sheet_label().alias("sheet"), "*")
+    index, columns = RunIndex(stock_rows), ["run_ts", "row_id", "code", "name", "stock"]
     store = SnapshotStore(spark, output_dir or new_folder(spark, "stock-snapshots"), keep=2)
     for run_ts in finished:
-        store.publish(run_ts, runs.of_runs(sheets, [run_ts]))
+        store.publish(run_ts, index.rows(run_ts).select(*columns).distinct())
     stored = store.current_and_previous()
     if stored is None:
-        stored = sheets.limit(0).withColumn("slot", F.lit("current"))
-    return stored.select("slot", *sheets.columns)
+        stored = index.rows().withColumn("slot", F.lit("current"))
+    return stored.select("slot", sheet_label().alias("sheet"), *columns)

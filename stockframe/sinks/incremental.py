@@ -4,13 +4,13 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Callable
+from itertools import groupby
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from stockframe.operators.runs import run_times
 from stockframe.sinks.parts import PartedTable
-from stockframe.sinks.snapshots import sheet_name, sheet_name_column
+from stockframe.sinks.snapshots import sheet_name
 
 
 class UpsertTable:
@@ -50,22 +50,33 @@ class RunLog:
     """An append-only table, divided by each row's ``kind`` and ``run_ts``.
 
     A batch's results, rejects and bookkeeping are kinds of one append. They are computed once, land
-    in folders of their own, and become visible together.
+    in folders of their own, and become visible together. A kind and run that has gathered
+    ``max_parts`` folders is rewritten as one.
     """
 
     _SEPARATOR = "--"
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, max_parts: int = 32):
         self.table = PartedTable(spark, root)
+        self.max_parts = max_parts
 
     def append(self, rows: DataFrame) -> None:
-        name = F.concat_ws(self._SEPARATOR, "kind", sheet_name_column(), F.lit(uuid.uuid4().hex))
-        self.table.put_split(rows, name)
+        groups = [list(names) for _, names in groupby(self.table.names(), self._kind_and_sheet)]
+        absorbed = [name for names in groups if len(names) >= self.max_parts for name in names]
+        if absorbed:
+            rows = rows.unionByName(self.table.read(absorbed))
+        self.table.put_split(rows, ["kind", "run_ts"], self._new_name, drop=absorbed)
 
     def read(self, *kinds: str, runs_of: DataFrame | None = None) -> DataFrame | None:
         """The rows of some kinds, in all runs or in those of a batch. ``None`` before the first append."""
-        names = [name for name in self.table.names() if name.split(self._SEPARATOR)[0] in kinds]
+        names = [name for name in self.table.names() if self._kind_and_sheet(name)[0] in kinds]
         if names and runs_of is not None:
             sheets = set(map(sheet_name, run_times(runs_of)))
-            names = [name for name in names if name.split(self._SEPARATOR)[1] in sheets]
+            names = [name for name in names if self._kind_and_sheet(name)[1] in sheets]
         return self.table.read(names)
+
+    def _new_name(self, kind: str, run_ts: str) -> str:
+        return self._SEPARATOR.join([kind, sheet_name(run_ts), uuid.uuid4().hex])
+
+    def _kind_and_sheet(self, name: str) -> list[str]:
+        return name.split(self._SEPARATOR)[:2]

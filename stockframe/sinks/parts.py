@@ -8,16 +8,19 @@ lists the folders that count. A table has one writer at a time.
 from __future__ import annotations
 
 import json
-from collections.abc import Iterable, Mapping
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from typing import Any
+from urllib.parse import unquote
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from stockframe.sinks.formats import reader, writer
 from stockframe.storage import Files
 
-_SPLIT = "part"
+_MANIFEST = "_manifest-{:010d}.json"
+_MANIFESTS_KEPT = 10
 
 
 class PartedTable:
@@ -64,20 +67,31 @@ class PartedTable:
         writer(rows, self.file_format).save(self.files.path(folder))
         self._commit({name: folder}, rows.schema, drop, notes)
 
-    def put_split(self, rows: DataFrame, part_name: Column, at_least: Iterable[str] = ()) -> list[str]:
-        """Add or replace the parts that ``part_name`` assigns the rows to, in one job.
+    def put_split(
+        self,
+        rows: DataFrame,
+        by: Sequence[str],
+        name_of: Callable[..., str],
+        at_least: Iterable[str] = (),
+        drop: Iterable[str] = (),
+    ) -> list[str]:
+        """Add or replace one part for each value of the columns ``by``, in one job.
 
-        The parts in ``at_least`` are replaced even if they get no rows. Returns the names written.
+        ``name_of`` makes a part's name from those values, given as text. The parts in ``at_least`` are
+        replaced even if they get no rows. Returns the names written.
         """
         folder = self.files.reserve("split")
-        named = rows.withColumn(_SPLIT, part_name)
-        writer(named, self.file_format).partitionBy(_SPLIT).save(self.files.path(folder))
-        found = self.files.names(f"{folder}/{_SPLIT}=*")
-        parts = {child.removeprefix(f"{_SPLIT}="): f"{folder}/{child}" for child in found}
+        # Splitting by copies leaves the columns in the files, so each part can be read on its own.
+        copies = {f"by_{name}": F.col(name) for name in by}
+        writer(rows.withColumns(copies), self.file_format).partitionBy(*copies).save(self.files.path(folder))
+        parts = {}
+        for path in self.files.names("/".join([folder, *(f"{copy}=*" for copy in copies)])):
+            values = [unquote(step.partition("=")[2]) for step in path.split("/")[1:]]
+            parts[name_of(*values)] = path
         for name in set(at_least) - set(parts):
-            parts[name] = f"{folder}/{_SPLIT}={name}"
+            parts[name] = f"{folder}/{name}"
             writer(rows.limit(0), self.file_format).save(self.files.path(parts[name]))
-        self._commit(parts, rows.schema)
+        self._commit(parts, rows.schema, drop)
         if not parts:
             self.files.discard(folder)
         return sorted(parts)
@@ -108,7 +122,8 @@ class PartedTable:
             "parts": {**kept, **written},
             "notes": {**before["notes"], **(notes or {})},
         }
-        self.files.write_text(f"_manifest-{after['version']:010d}.json", json.dumps(after))
+        self.files.write_text(_MANIFEST.format(after["version"]), json.dumps(after))
+        self.files.discard(_MANIFEST.format(after["version"] - _MANIFESTS_KEPT))
         for folder in _folders(before["parts"]) - _folders(after["parts"]):
             self.files.discard(folder)
 

@@ -5,10 +5,10 @@ from __future__ import annotations
 from collections.abc import Iterable
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stockframe.functions.times import sheet_label, time_literal
+from stockframe.functions.times import time_literal
 from stockframe.layout import with_headers
 from stockframe.sinks.parts import PartedTable
 from stockframe.sources.baseline import BASELINE_COLUMNS
@@ -16,17 +16,13 @@ from stockframe.sources.baseline import BASELINE_COLUMNS
 _SHEET_FORMAT = "Export_%Y%m%d_%H%M%S"
 
 
-def sheet_name(run_ts: datetime) -> str:
+def sheet_name(run_ts: datetime | str) -> str:
     """A run's name in a store: its sheet label, and its microseconds if it has any."""
+    if isinstance(run_ts, str):
+        run_ts = datetime.fromisoformat(run_ts)
     return run_ts.strftime(_SHEET_FORMAT + (".%f" if run_ts.microsecond else ""))
 
 
-def sheet_name_column() -> Column:
-    """``sheet_name`` of each row's ``run_ts``."""
-    fraction = F.regexp_extract(F.col("run_ts").cast("string"), r"\.\d+", 0)
-    return F.concat(sheet_label(), F.when(fraction == "", "").otherwise(F.rpad(fraction, 7, "0")))
-
-
 def _run_of(name: str) -> datetime:
     return datetime.strptime(name, _SHEET_FORMAT + (".%f" if "." in name else ""))
 
@@ -65,7 +61,7 @@ class SnapshotStore:
         """
         if self.keep:
             raise ValueError("Only a store that keeps every run can be backfilled.")
-        names = self.table.put_split(rows, sheet_name_column(), map(sheet_name, at_least))
+        names = self.table.put_split(rows, ["run_ts"], sheet_name, map(sheet_name, at_least))
         return [_run_of(name) for name in names]
 
     def location(self, run_ts: datetime) -> str:

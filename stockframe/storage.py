@@ -40,9 +40,11 @@ class Files:
     def exists(self, name: str = "") -> bool:
         return self._system.exists(self._path(self.path(name)))
 
-    def names(self, pattern: str = "*") -> list[str]:
-        found = self._system.globStatus(self._path(self.path(pattern)))
-        return sorted(status.getPath().getName() for status in found or ())
+    def names(self, pattern: str) -> list[str]:
+        """What matches a glob pattern, as paths below the root."""
+        found = self._system.globStatus(self._path(self.path(pattern))) or ()
+        depth = pattern.count("/") + 1
+        return sorted("/".join(status.getPath().toString().split("/")[-depth:]) for status in found)
 
     def reserve(self, prefix: str) -> str:
         """A name that nothing has used, and that ``discard`` may therefore remove later."""
@@ -51,7 +53,7 @@ class Files:
         return name
 
     def discard(self, name: str) -> None:
-        """Remove ``name`` if this process reserved it. Anything else is left alone."""
+        """Remove ``name`` if this process made it. Anything else is left alone."""
         path = self.path(name)
         if path in _made_by_this_process:
             self._system.delete(self._path(path), True)
@@ -68,6 +70,7 @@ class Files:
         if self._system.exists(target) or not self._system.rename(source, target):
             self.discard(draft)
             raise FileExistsError(self.path(name))
+        _made_by_this_process.discard(self.path(draft))
 
     def read_text(self, name: str) -> str:
         stream = self._system.open(self._path(self.path(name)))
@@ -85,6 +88,7 @@ class Files:
         finally:
             stream.close()
         self.reveal(draft, name)
+        _made_by_this_process.add(self.path(name))
 
 
 def shared_folder(spark: SparkSession) -> str:

@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
 
 from stockframe.operators.catalog import reported_stock
 from stockframe.operators.diff import change_history
-from stockframe.operators.runs import of_runs, run_times
+from stockframe.operators.runs import RunIndex, run_times
 from stockframe.sinks.snapshots import SnapshotStore
 from stockframe.streaming.base import StreamJob
 
@@ -28,15 +29,15 @@ class ChangeFeed(StreamJob):
         self.feed = SnapshotStore(spark, f"{output_dir}/feed")
 
     def process(self, batch: DataFrame) -> None:
-        items, known = self.read_items(), self.feed.runs()
-        marked = set(run_times(batch.where("feed = 'assortment'"))) - set(known)
-        released = run_times(of_runs(items, sorted(marked))) if marked else []
+        index, known = RunIndex(self.read_items()), self.feed.runs()
+        marked = run_times(batch.where("feed = 'assortment'"))
+        released = {run for run in marked if run in index.times and run not in known}
         if known and not released:
             return
         runs = sorted([*known, *released])
-        followers = [later for earlier, later in zip(runs, runs[1:]) if earlier in released]
-        affected = sorted({*released, *followers})
-        rows = reported_stock(items).select("run_ts", "row_id", "code", "stock")
+        pairs = [pair for pair in pairwise(runs) if released.intersection(pair)]
+        affected = sorted(released.union(later for _, later in pairs))
+        rows = reported_stock(index.rows(*released.union(*pairs))).select("run_ts", "row_id", "code", "stock")
         self.feed.backfill(change_history(rows, runs, only=affected), at_least=affected)
 
     def result(self) -> DataFrame | None:

@@ -97,7 +97,7 @@ def test_the_diff_reads_only_its_runs_and_columns(spark, data_dir, capsys):
     scans = [scan for scan in scans if "ReadSchema" in scan]
     assert scans
     for scan in scans:
-        assert "EqualTo(run_ts," in scan
+        assert "EqualTo(run_ts," in scan and "GreaterThanOrEqual(row_id," in scan
         assert not any(column in scan for column in ("sale_prices", "barcodes", "things", "href"))
 
 

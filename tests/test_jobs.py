@@ -226,22 +226,22 @@ def filed(spark):
 def test_each_request_with_rows_gets_a_dataset_under_a_safe_name(output_dir, filed):
     exported = exports.export_barcodes(*filed, output_dir, file_format="csv")
     assert rows_of(exported.groupBy("request_id").count()) == [(0, 4), (1, 3)]
-    assert sorted("/".join(path.parts[-2:]) for path in Path(output_dir).glob("*/*/request_id=*")) == [
-        "export=_Bolty_2025-01-01_09-05-00/request_id=0",
-        "export=_Bolty_2025-01-01_09-05-00/request_id=1",
+    assert sorted("/".join(path.parts[-2:]) for path in Path(output_dir).glob("*/request_id=*/*")) == [
+        "request_id=0/file_name=_Bolty_2025-01-01_09-05-00",
+        "request_id=1/file_name=_Bolty_2025-01-01_09-05-00",
     ]
 
 
 def test_category_files_are_in_line_order(spark, output_dir, filed):
     exports.export_categories(*filed, table(spark, "item_details", [product("1")]), output_dir)
-    parts = sorted(Path(output_dir).glob("*/*/request_id=0/*.parquet"))
+    parts = sorted(Path(output_dir).glob("*/request_id=0/*/*.parquet"))
     assert [code for part in parts for code in pq.ParquetFile(part).read()["code"].to_pylist()] == ["1", "3", "2"]
 
 
 def test_unplaced_items_get_a_folder_of_their_own(output_dir, filed):
     exports.export_by_root(*filed[:2], output_dir)
-    top, unplaced = sorted(Path(output_dir).glob("*/root=*"))
-    assert top.name.startswith("root=top_") and unplaced.name == "root=unplaced"
+    top, unplaced = sorted(Path(output_dir).glob("*/file_name=*"))
+    assert top.name.startswith("file_name=top_") and unplaced.name == "file_name=unplaced"
     assert pq.read_table(unplaced)["code"].to_pylist() == ["5"]
 
 

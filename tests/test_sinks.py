@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from stockframe import storage
 from stockframe.operators.relational import last_per_key
 from stockframe.sinks.exports import export_table
-from stockframe.sinks.incremental import UpsertTable
+from stockframe.sinks.incremental import RunLog, UpsertTable
 from stockframe.sinks.parts import PartedTable
 from stockframe.sinks.snapshots import BaselineStore, SnapshotStore
 from stockframe.sinks.sql_table import replace_database_table, replace_table
@@ -151,3 +151,14 @@ def test_compaction_changes_no_rows(spark, output_dir):
         table.upsert(sheet(spark, day(run), *codes))
     assert rows_of(table.read(), "code", "run_ts") == list(zip("abcd", map(day, (4, 3, 2, 2))))
     assert len(table.table.names()) == 2
+
+
+def test_a_run_log_folds_the_many_parts_of_one_run_and_keeps_few_manifests(spark, output_dir):
+    log = RunLog(spark, output_dir, max_parts=3)
+    log.append(sheet(spark, day(1), "old").withColumn("kind", F.lit("rows")))
+    for number in range(11):
+        log.append(sheet(spark, day(2), f"{number:02d}").withColumn("kind", F.lit("rows")))
+    second_run = log.read("rows", runs_of=sheet(spark, day(2), "any"))
+    assert rows_of(second_run, "code") == [(f"{number:02d}",) for number in range(11)]
+    assert log.read("rows").count() == 12 and len(log.table.names()) == 3
+    assert len(list(Path(output_dir).glob("_manifest-*"))) == 10
