@@ -85,7 +85,9 @@ def _pull(options: Namespace) -> None:
         timeout=options.timeout,
         max_in_flight=options.max_in_flight,
     )
-    if options.table:
+    if options.table == "page_fetches":
+        pull.pull_pages(build_session(), endpoint, options.data, _now())
+    elif options.table:
         pull.pull_table(build_session(), endpoint, options.table, options.data, _now())
     else:
         pull.pull_documents(build_session(), endpoint, options.entity_type, options.data, _now())
@@ -178,7 +180,7 @@ def _parser() -> ArgumentParser:
     puller.epilog = f"Credentials come from {client.USERNAME_VARIABLE} and {client.PASSWORD_VARIABLE}."
     puller.add_argument("--url", required=True, help="the collection, or the address above all entity types")
     target = puller.add_mutually_exclusive_group(required=True)
-    target.add_argument("--table", choices=pull.PULLED_TABLES)
+    target.add_argument("--table", choices=[*pull.PULLED_TABLES, "page_fetches"])
     target.add_argument("--entity-type", choices=ENTITY_TYPES, metavar="TYPE")
     puller.add_argument("--filter", nargs="*", default=[], help="such as stockMode=positiveOnly")
     puller.add_argument("--page-size", type=int, default=client.MAX_PAGE_SIZE)

@@ -83,12 +83,13 @@ def export_categories(
 
 
 def _export_per_request(
-    rows: DataFrame, output_dir: str, name: str, file_format: str, order: Sequence[str] = ()
+    rows: DataFrame, output_dir: str, label: str, file_format: str, order: Sequence[str] = ()
 ) -> DataFrame:
     """One dataset per request with rows. Labels can repeat, so the request id is in the path too."""
     split = ["request_id", "file_name"]
     if order:
         rows = rows.repartitionByRange("request_id", *order).sortWithinPartitions(*split, *order)
+    name = export_name(label, datetime.now())
     return export_table(rows, output_dir, name, file_format, split).drop("file_name")
 
 
@@ -100,7 +101,8 @@ def export_by_root(
     Rows are not gathered by root first: a few roots hold nearly everything.
     """
     placed = placement.items_by_root(items, folder_nodes(folders))
-    return export_table(placed, output_dir, "by_root", file_format, ["file_name"]).drop("file_name")
+    name = export_name("by_root", datetime.now())
+    return export_table(placed, output_dir, name, file_format, ["file_name"]).drop("file_name")
 
 
 def export_entities(

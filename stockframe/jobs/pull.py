@@ -14,8 +14,7 @@ from stockframe.schemas import TABLES
 from stockframe.sinks.snapshots import SnapshotStore
 from stockframe.sources import api
 from stockframe.sources.client import Endpoint
-from stockframe.sources.tables import read_table
-from stockframe.storage import Files
+from stockframe.sources.tables import read_table_if_exists
 
 FEEDS = ("assortment", "stock_rows")
 PULLED_TABLES = (*FEEDS, "item_details", "folders")
@@ -29,7 +28,7 @@ def pull_table(spark: SparkSession, endpoint: Endpoint, table: str, data_dir: st
     """
     if table not in PULLED_TABLES:
         raise ValueError(f"Cannot pull {table!r}; choose one of {', '.join(PULLED_TABLES)}.")
-    known = _existing(spark, data_dir, table)
+    known = read_table_if_exists(spark, data_dir, table)
     if table in FEEDS and known is not None and not of_runs(known, [run_ts]).isEmpty():
         raise ValueError(f"{table} already has rows for the run of {run_ts}.")
 
@@ -48,22 +47,32 @@ def pull_table(spark: SparkSession, endpoint: Endpoint, table: str, data_dir: st
         _append(spark.range(0, 1, 1, 1).withColumns(marker), data_dir, "run_markers")
 
 
+def pull_pages(spark: SparkSession, endpoint: Endpoint, data_dir: str, run_ts: datetime) -> None:
+    """Append one scan of the item list to ``page_fetches``: every request, with its answer unparsed."""
+    first_id = _next_id(read_table_if_exists(spark, data_dir, "page_fetches"), "fetch_id")
+    page_number = F.expr(f"page_offset DIV {endpoint.page_size}")
+    ours = {
+        "fetch_id": first_id + page_number * endpoint.max_attempts + F.col("attempt") - 1,
+        "scan_id": F.lit(first_id).cast("long"),
+        "run_ts": time_literal(run_ts),
+        "page_limit": F.lit(endpoint.page_size),
+    }
+    _append(api.fetch_log(spark, endpoint).withColumns(ours), data_dir, "page_fetches", api.PAGES_PER_FILE)
+
+
 def pull_documents(
     spark: SparkSession, entities: Endpoint, entity_type: str, data_dir: str, fetched_at: datetime
 ) -> None:
     """Append all documents of one registered type, unparsed, to ``entity_docs``."""
-    first_id = _next_id(_existing(spark, data_dir, "entity_docs"), "doc_id")
+    first_id = _next_id(read_table_if_exists(spark, data_dir, "entity_docs"), "doc_id")
     docs = api.scan_documents(spark, entities, entity_type, fetched_at)
     _append(docs.withColumn("doc_id", F.col("doc_id") + first_id), data_dir, "entity_docs")
 
 
-def _existing(spark: SparkSession, data_dir: str, table: str) -> DataFrame | None:
-    return read_table(spark, data_dir, table) if Files(spark, data_dir).exists(f"{table}.parquet") else None
-
-
 def _next_id(known: DataFrame | None, id_column: str) -> int:
     return 0 if known is None else known.selectExpr(f"coalesce(max({id_column}) + 1, 0)").first()[0]
 
 
-def _append(rows: DataFrame, data_dir: str, table: str) -> None:
-    rows.select(*TABLES[table].names).write.mode("append").parquet(f"{data_dir}/{table}.parquet")
+def _append(rows: DataFrame, data_dir: str, table: str, rows_per_file: int = 0) -> None:
+    sink = rows.select(*TABLES[table].names).write.option("maxRecordsPerFile", rows_per_file)
+    sink.parquet(f"{data_dir}/{table}.parquet", mode="append")

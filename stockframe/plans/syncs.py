@@ -18,7 +18,7 @@ from stockframe.operators.runs import RunIndex, last_two_runs
 from stockframe.sinks.snapshots import BaselineStore, SnapshotStore
 from stockframe.sinks.sql_table import replace_table
 from stockframe.sources.baseline import BASELINE_COLUMNS, check_baseline_lines
-from stockframe.sources.tables import read_feed, read_table
+from stockframe.sources.tables import read_feed, read_table, read_table_if_exists
 from stockframe.storage import new_folder, stage
 
 _REPORT = ["path", "name", "category", "code", "stock_days", "stock"]
@@ -27,12 +27,9 @@ _REPORT = ["path", "name", "category", "code", "stock_days", "stock"]
 def catalog_sync(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The main job: the newest raw pages as the catalog report, with what changed since the baseline."""
     run_ts, fetches = RunIndex(read_table(spark, data_dir, "page_fetches"), "fetch_id").newest()
-    diff = sync_catalog(
-        fetches,
-        output_dir or new_folder(spark, "catalog-sync"),
-        run_ts,
-        baseline_lines=check_baseline_lines(read_table(spark, data_dir, "baseline_lines")),
-    )
+    lines = read_table_if_exists(spark, data_dir, "baseline_lines")
+    baseline = None if lines is None else check_baseline_lines(lines)
+    diff = sync_catalog(fetches, output_dir or new_folder(spark, "catalog-sync"), run_ts, baseline)
     return diff.select(*_REPORT, "id", "ean13", *PRICE_COLUMNS, "change", "highlight")
 
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Iterable
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stockframe.functions.times import time_literal
@@ -97,7 +97,7 @@ class BaselineStore:
         self.initial = initial
 
     def save(self, run_ts: datetime, report: DataFrame) -> None:
-        self.snapshots.publish(run_ts, with_headers(report.select(*BASELINE_COLUMNS)))
+        self.snapshots.publish(run_ts, with_headers(report.select("code", _plain_number("stock"))))
 
     def latest_run(self) -> datetime | None:
         return max(self.snapshots.runs(), default=None)
@@ -105,4 +105,13 @@ class BaselineStore:
     def load(self, before: datetime = datetime.max) -> DataFrame | None:
         """The latest baseline from before a run, or ``None`` if that run is the first."""
         stored = self.snapshots.latest(before=before)
-        return self.initial if stored is None else stored.toDF(*BASELINE_COLUMNS)
+        if stored is None:
+            return self.initial
+        return stored.toDF(*BASELINE_COLUMNS).withColumn("stock", F.col("stock").cast("double"))
+
+
+def _plain_number(name: str) -> Column:
+    """A double as text without an exponent, which baseline files may not have, unless digits would be lost."""
+    text, digits = F.col(name).cast("string"), F.col(name).try_cast("decimal(38,18)")
+    spelt_out = text.contains("E") & (digits.cast("double") == F.col(name))
+    return F.when(spelt_out, digits.cast("string")).otherwise(text).alias(name)

@@ -8,7 +8,6 @@ gets the first one's rows.
 from __future__ import annotations
 
 import itertools
-import json
 from dataclasses import replace
 from datetime import datetime
 
@@ -16,6 +15,7 @@ import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import StructType
 
 from stockframe.functions.times import time_literal
@@ -24,47 +24,62 @@ from stockframe.operators.relational import union_all
 from stockframe.schemas import ITEM
 from stockframe.sources import client
 from stockframe.sources.client import Endpoint
-from stockframe.sources.pages import parse_elements
+from stockframe.sources.pages import page_elements, parse_elements
 from stockframe.storage import stage
 
 # The client travels with the tasks, so executors need not have this package installed.
 cloudpickle.register_pickle_by_value(client)
 
 PAGES_PER_TASK = 500
-
-
-def scan_raw(spark: SparkSession, endpoint: Endpoint, pages_per_task: int = PAGES_PER_TASK) -> DataFrame:
-    """Every element of a collection once: ``position``, ``page_offset`` and its JSON as ``raw``.
+# A page takes up to 2 MB, and Spark's reader loads thousands of a file's rows at a time.
+PAGES_PER_FILE = 64
+
+_FETCH = pa.schema(
+    {
+        "page_offset": pa.int64(),
+        "attempt": pa.int32(),
+        "requested_at": pa.timestamp("us"),
+        "elapsed_ms": pa.int32(),
+        "status": pa.int32(),
+        "retry_after": pa.int32(),
+        "body": pa.string(),
+        "row_count": pa.int32(),
+    }
+)
+
+
+def fetch_log(spark: SparkSession, endpoint: Endpoint, pages_per_task: int = PAGES_PER_TASK) -> DataFrame:
+    """Read a whole collection, and return every request with its raw answer.
 
     ``max_in_flight`` tasks take turns at the pages, one request at a time each. They work in waves
-    that are stored at once, so a lost executor repeats at most ``pages_per_task`` requests and later
-    steps never call the API again. A page that cannot be read fails the scan.
+    that are stored at once, so a lost executor repeats at most ``pages_per_task`` pages and later
+    steps never call the API again. A page that cannot be read fails the scan. ``row_count`` is set
+    on the one request that brought each page.
     """
     readers = endpoint.max_in_flight
     wave_pages = readers * pages_per_task
 
     def read(batches):
         for first in (number for batch in batches for number in batch["id"].to_pylist()):
-            for page in endpoint.pages(range(first, first + wave_pages, readers)):
-                count = len(page.rows)
-                yield pa.record_batch(
-                    {
-                        "position": pa.array(range(page.offset, page.offset + count), pa.int64()),
-                        "page_offset": pa.array([page.offset] * count, pa.int64()),
-                        "raw": pa.array(map(json.dumps, page.rows), pa.string()),
-                    }
-                )
+            for fetch in endpoint.fetch_pages(range(first, first + wave_pages, readers)):
+                yield pa.RecordBatch.from_pylist([vars(fetch)], _FETCH)
 
     waves = []
     for start in itertools.count(0, wave_pages):
         tasks = spark.range(start, start + readers, numPartitions=readers)
-        elements = tasks.mapInArrow(read, "position bigint, page_offset bigint, raw string")
-        wave = stage(elements, count=F.count("*"))
+        fetches = tasks.mapInArrow(read, from_arrow_schema(_FETCH, prefer_timestamp_ntz=True))
+        wave = stage(fetches, rows_per_file=PAGES_PER_FILE, rows_read=F.sum("row_count"))
         waves.append(wave.rows)
-        if wave.totals["count"] < wave_pages * endpoint.page_size:
+        if wave.totals["rows_read"] < wave_pages * endpoint.page_size:
             return union_all(*waves)
 
 
+def scan_raw(spark: SparkSession, endpoint: Endpoint, pages_per_task: int = PAGES_PER_TASK) -> DataFrame:
+    """Every element of a collection once: ``position``, ``page_offset`` and its JSON as ``raw``."""
+    answered = fetch_log(spark, endpoint, pages_per_task).where("row_count IS NOT NULL")
+    return page_elements(answered).selectExpr("page_offset + page_index AS position", "page_offset", "raw")
+
+
 def scan_paged(spark: SparkSession, endpoint: Endpoint, schema: StructType = ITEM) -> DataFrame:
     """A collection parsed with ``schema``: each element's place and its ``item`` or ``reason``."""
     return parse_elements(scan_raw(spark, endpoint), schema)

@@ -13,8 +13,9 @@ import urllib.parse
 import urllib.request
 import zlib
 from collections.abc import Callable, Iterable, Iterator, Mapping
-from dataclasses import dataclass, field
-from time import sleep
+from dataclasses import dataclass, field, replace
+from datetime import datetime
+from time import monotonic, sleep
 
 MAX_PAGE_SIZE = 1000
 MAX_IN_FLIGHT = 5
@@ -37,7 +38,7 @@ class Answer:
     """What came back for one request. ``status`` is ``None`` if nothing did."""
 
     status: int | None
-    body: str = ""
+    body: str | None = None
     retry_after: int | None = None
 
 
@@ -61,10 +62,18 @@ def http_get(url: str, headers: Mapping[str, str], timeout: float) -> Answer:
 
 
 @dataclass(frozen=True)
-class Page:
-    offset: int
-    rows: list
-    size: int | None
+class Fetch:
+    """One request for a page, as a row of the fetch log. ``row_count`` is set if it brought the page."""
+
+    page_offset: int
+    attempt: int
+    requested_at: datetime
+    elapsed_ms: int
+    status: int | None
+    retry_after: int | None
+    body: str | None
+    row_count: int | None = None
+    declared_size: int | None = None
 
 
 @dataclass(frozen=True)
@@ -95,46 +104,59 @@ class Endpoint:
         if self.max_in_flight < 1 or self.max_attempts < 1:
             raise ValueError("max_in_flight and max_attempts must be at least 1.")
 
-    def pages(self, page_numbers: Iterable[int]) -> Iterator[Page]:
-        """The pages with these rising numbers, as far as the collection goes."""
+    def fetch_pages(self, page_numbers: Iterable[int]) -> Iterator[Fetch]:
+        """All requests for the pages with these rising numbers, as far as the collection goes."""
         end = math.inf
         for offset in (number * self.page_size for number in page_numbers):
             if offset >= end:
                 return
-            page = self.fetch(offset)
-            yield page
-            if len(page.rows) < self.page_size:
+            *_, last = attempts = self.fetch_page(offset)
+            yield from attempts
+            if last.row_count < self.page_size:
                 return
-            end = math.inf if page.size is None else page.size
-
-    def fetch(self, offset: int) -> Page:
-        """One page. Throttling, network errors and damaged answers are retried; refusals are not."""
-        url = self._page_url(offset)
-        for attempt in range(self.max_attempts):
-            try:
-                answer = self.transport(url, self._headers(), self.timeout)
-            except _NETWORK_ERRORS:
-                answer = Answer(None)
-            if answer.status == 200 and (page := self._whole_page(offset, answer.body)):
-                return page
-            if answer.status not in (None, 200, 429):
-                raise ScanError(f"{url} was refused with status {answer.status}.")
-            if attempt + 1 < self.max_attempts:
-                own_wait = self.wait_seconds * self.backoff**attempt
-                sleep(own_wait if answer.retry_after is None else answer.retry_after)
-        raise ScanError(f"{url} gave no whole page in {self.max_attempts} attempts.")
-
-    def _whole_page(self, offset: int, body: str) -> Page | None:
-        """The page, unless it is unreadable or has fewer rows than its own ``meta.size`` promises."""
+            end = math.inf if last.declared_size is None else last.declared_size
+
+    def fetch_page(self, offset: int) -> list[Fetch]:
+        """The requests that it took to get one page, which the last of them holds.
+
+        Throttling, network errors and damaged answers are retried; refusals are not.
+        """
+        attempts = []
+        for number in range(1, self.max_attempts + 1):
+            attempts.append(fetch := self._request(offset, number))
+            if fetch.row_count is not None:
+                return attempts
+            if fetch.status not in (None, 200, 429):
+                raise ScanError(f"{self._page_url(offset)} was refused with status {fetch.status}.")
+            if number < self.max_attempts:
+                own_wait = self.wait_seconds * self.backoff ** (number - 1)
+                sleep(own_wait if fetch.retry_after is None else fetch.retry_after)
+        raise ScanError(f"{self._page_url(offset)} gave no whole page in {self.max_attempts} attempts.")
+
+    def _request(self, offset: int, attempt: int) -> Fetch:
+        requested_at, started = datetime.now(), monotonic()
+        try:
+            answer = self.transport(self._page_url(offset), self._headers(), self.timeout)
+        except _NETWORK_ERRORS:
+            answer = Answer(None)
+        elapsed_ms = round((monotonic() - started) * 1000)
+        fetch = Fetch(offset, attempt, requested_at, elapsed_ms, answer.status, answer.retry_after, answer.body)
+        return self._counted(fetch) if answer.status == 200 else fetch
+
+    def _counted(self, fetch: Fetch) -> Fetch:
+        """The fetch with its ``row_count``, if its body is a page with all the rows that it promises."""
         try:
-            envelope = json.loads(body)
+            # Python alone would let NaN and Infinity pass, which int refuses as Spark does.
+            envelope = json.loads(fetch.body, parse_constant=int)
             rows, size = envelope.get("rows") or [], (envelope.get("meta") or {}).get("size")
-        except (ValueError, AttributeError):
-            return None
+        except (ValueError, TypeError, AttributeError):
+            return fetch
         size = size if isinstance(size, int) else None
-        promised = 0 if size is None else min(self.page_size, size - offset)
-        is_whole = isinstance(rows, list) and promised <= len(rows) <= self.page_size
-        return Page(offset, rows, size) if is_whole else None
+        promised = 0 if size is None else min(self.page_size, size - fetch.page_offset)
+        if isinstance(rows, list) and promised <= len(rows) <= self.page_size:
+            return replace(fetch, row_count=len(rows), declared_size=size)
+        # Readers of the log would accept this well-formed body in place of the whole page.
+        return replace(fetch, body=None)
 
     def _page_url(self, offset: int) -> str:
         parameters = {"limit": self.page_size, "offset": offset}

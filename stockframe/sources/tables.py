@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from stockframe.operators.runs import finished_run_times
 from stockframe.schemas import TABLES
+from stockframe.storage import Files
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -15,6 +16,10 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(TABLES[name]).parquet(f"{data_dir}/{name}.parquet")
 
 
+def read_table_if_exists(spark: SparkSession, data_dir: str, name: str) -> DataFrame | None:
+    return read_table(spark, data_dir, name) if Files(spark, data_dir).exists(f"{name}.parquet") else None
+
+
 def read_feed(
     spark: SparkSession, data_dir: str, feed: str, by_arrival: bool = False
 ) -> tuple[DataFrame, list[datetime]]:

@@ -12,8 +12,10 @@ from urllib.parse import parse_qs, urlsplit
 
 import pytest
 
-from stockframe.jobs.pull import pull_documents, pull_table
+from stockframe.jobs.pull import pull_documents, pull_pages, pull_table
 from stockframe.plans.changes import snapshot_diff
+from stockframe.plans.ingest import scan_completeness, scan_with_retry
+from stockframe.plans.syncs import catalog_sync
 from stockframe.sources import api, client
 from stockframe.sources.client import Answer, Endpoint, ScanError
 from stockframe.sources.tables import read_feed, read_table
@@ -58,20 +60,22 @@ def waits(monkeypatch):
 
 def test_passing_failures_are_retried_after_the_right_wait(waits):
     transport = scripted(Answer(429, retry_after=7), Answer(429), TimeoutError(), Answer(200, "<html>"), PAGE)
-    assert Endpoint(URL, transport=transport).fetch(0).rows == [{"id": "a"}]
+    attempts = Endpoint(URL, transport=transport).fetch_page(0)
+    assert [fetch.status for fetch in attempts] == [429, 429, None, 200, 200]
+    assert (attempts[-1].body, attempts[-1].row_count) == (PAGE.body, 1)
     assert waits == [7, 1, 1, 1]
 
 
 def test_a_page_is_lost_after_five_attempts(waits):
     with pytest.raises(ScanError, match="5 attempts"):
-        Endpoint(URL, backoff=2, transport=scripted(*[ConnectionError()] * 5, PAGE)).fetch(0)
+        Endpoint(URL, backoff=2, transport=scripted(*[ConnectionError()] * 5, PAGE)).fetch_page(0)
     assert waits == [1, 2, 4, 8]
 
 
 def test_a_page_with_fewer_rows_than_promised_is_not_taken_for_the_end(waits):
     capped = Answer(200, '{"meta": {"size": 5000}, "rows": [{}]}')
     with pytest.raises(ScanError, match="no whole page"):
-        Endpoint(URL, transport=scripted(*[capped] * 5)).fetch(0)
+        Endpoint(URL, transport=scripted(*[capped] * 5)).fetch_page(0)
 
 
 @pytest.mark.parametrize("status", [401, 500])
@@ -79,7 +83,7 @@ def test_a_refusal_fails_at_once_without_showing_credentials(waits, status):
     transport = scripted(Answer(status))
     endpoint = Endpoint(URL, USERNAME, PASSWORD, transport=transport)
     with pytest.raises(ScanError, match=str(status)) as refusal:
-        endpoint.fetch(0)
+        endpoint.fetch_page(0)
     assert transport.headers == {"Authorization": f"Basic {BASIC_TOKEN}"} and not waits
     assert not any(secret in f"{endpoint!r} {refusal.value}" for secret in (USERNAME, PASSWORD, BASIC_TOKEN))
 
@@ -88,7 +92,7 @@ def test_credentials_come_from_the_environment_and_never_from_the_address(monkey
     monkeypatch.setenv(client.USERNAME_VARIABLE, USERNAME)
     monkeypatch.setenv(client.PASSWORD_VARIABLE, PASSWORD)
     transport = scripted(PAGE)
-    Endpoint(URL, transport=transport).fetch(0)
+    Endpoint(URL, transport=transport).fetch_page(0)
     assert transport.headers == {"Authorization": f"Basic {BASIC_TOKEN}"}
     with pytest.raises(ValueError, match="not inside the address"):
         Endpoint(f"https://{USERNAME}:{PASSWORD}@erp.example/entity")
@@ -153,6 +157,29 @@ def test_pulled_runs_feed_the_diff_and_a_lost_page_appends_nothing(spark, output
     ]
 
 
+def test_from_the_api_to_the_published_report(spark, tmp_path, output_dir):
+    def pull_and_sync(run, elements):
+        whole, asked = serving(elements), set()
+
+        def short_at_first(url, headers, timeout):
+            answer = whole(url, headers, timeout) if url in asked else Answer(200, '{"meta": {"size": 9}}')
+            asked.add(url)
+            return answer
+
+        endpoint = Endpoint(URL, page_size=1, max_in_flight=2, wait_seconds=0, transport=short_at_first)
+        pull_pages(spark, endpoint, str(tmp_path), day(run))
+        return rows_of(catalog_sync(spark, str(tmp_path), output_dir), "code", "change")
+
+    assert pull_and_sync(1, [sent_variant("a"), sent_variant("b")]) == [("a", ""), ("b", "")]
+    assert pull_and_sync(2, [sent_variant("a", 2), sent_variant("c")]) == [
+        ("a", "Stock Changed"),
+        ("b", "Disappeared"),
+        ("c", "New"),
+    ]
+    assert rows_of(scan_with_retry(spark, str(tmp_path)), "outcome", "attempts") == [("ok", 2)] * 4
+    assert rows_of(scan_completeness(spark, str(tmp_path)), "complete") == [(True,)] * 2
+
+
 def test_pulled_documents_get_fresh_ids(spark, output_dir):
     entities = Endpoint("https://erp.example/entity", transport=serving([{"id": "a"}]))
     for entity_type in ("store", "project"):
@@ -160,6 +187,6 @@ def test_pulled_documents_get_fresh_ids(spark, output_dir):
     with pytest.raises(ValueError, match="Unregistered"):
         pull_documents(spark, entities, "spaceship", output_dir, day(1))
     assert rows_of(read_table(spark, output_dir, "entity_docs")) == [
-        (0, "store", day(1), '{"id": "a"}'),
-        (1, "project", day(1), '{"id": "a"}'),
+        (0, "store", day(1), '{"id":"a"}'),
+        (1, "project", day(1), '{"id":"a"}'),
     ]

@@ -85,6 +85,14 @@ def test_the_baseline_reads_back_without_loss(spark, output_dir):
         assert part.read_text(encoding="utf-8").startswith(HEADER_LINE + "\n")
 
 
+def test_a_saved_baseline_can_start_another_sync(spark, output_dir):
+    stocks = [("huge", 123456789.5), ("plain", -0.25), ("tiny", 0.0001)]
+    store = BaselineStore(spark, output_dir)
+    store.save(day(1), spark.createDataFrame(stocks, "code string, stock double"))
+    lines = read_baseline_file(spark, store.snapshots.location(day(1)))
+    assert rows_of(baseline_entries(lines)) == rows_of(store.load()) == stocks
+
+
 def test_a_failed_write_leaves_the_old_baseline_readable(spark, output_dir):
     store = BaselineStore(spark, output_dir)
     store.save(day(1), sheet(spark, day(1), "old"))
