@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stockframe.functions import links
@@ -17,26 +17,31 @@ from stockframe.operators.relational import Keys, key_list, last_per_key, lookup
 from stockframe.storage import stage
 
 
-def with_folder(items: DataFrame, *columns: ColumnOrName) -> DataFrame:
-    """``run_ts``, ``row_id`` and ``columns`` of every item, and the ``folder_href`` it is filed in.
+def _filing() -> list[Column]:
+    """An item's own ``folder_href`` or, for a variant, the ``parent`` that it is filed with."""
+    own_folder = F.when(~links.is_variant(), F.col(links.FOLDER_LINK))
+    return [own_folder.alias("folder_href"), links.parent_href().alias("parent")]
 
-    A variant is filed where its product is, in the same run.
-    """
-    own_folder = F.when(~links.is_variant(), F.col(links.FOLDER_LINK)).alias("folder_href")
-    rows = items.select("run_ts", "row_id", *columns, own_folder, links.parent_href().alias("parent"))
-    parents = last_per_key(
-        items.selectExpr(
-            "run_ts", f"{links.HREF} AS parent", "row_id", f"{links.FOLDER_LINK} AS parent_folder"
-        ),
-        ["run_ts", "parent"],
-    ).drop("row_id")
+
+def _inherit_parent_folder(rows: DataFrame, items: DataFrame, spread_by: str) -> DataFrame:
+    """Fill ``folder_href`` of the ``rows`` that have a ``parent`` from that item in the same run."""
+    filed = items.selectExpr(
+        "run_ts", f"{links.HREF} AS parent", "row_id", f"{links.FOLDER_LINK} AS parent_folder"
+    )
+    parents = last_per_key(filed, ["run_ts", "parent"]).where("parent_folder IS NOT NULL").drop("row_id")
     return (
-        lookup(rows, parents, ["run_ts", "parent"], spread_by="row_id")
+        lookup(rows, parents, ["run_ts", "parent"], spread_by=spread_by)
         .withColumn("folder_href", F.coalesce("folder_href", "parent_folder"))
         .drop("parent", "parent_folder")
     )
 
 
+def with_folder(items: DataFrame, *columns: ColumnOrName) -> DataFrame:
+    """``run_ts``, ``row_id`` and ``columns`` of every item, and the ``folder_href`` it is filed in."""
+    rows = items.select("run_ts", "row_id", *columns, *_filing())
+    return _inherit_parent_folder(rows, items, spread_by="row_id")
+
+
 def requested_folders(requests: DataFrame, nodes: DataFrame) -> DataFrame:
     """The requests that name an existing folder, each with a ``label`` and a ``file_name`` for its export."""
     named = lookup(requests, nodes.selectExpr("href AS folder_href", "name"), "folder_href", "inner")
@@ -132,13 +137,23 @@ def items_by_root(items: DataFrame, nodes: DataFrame) -> DataFrame:
 def folder_stock_rollup(items: DataFrame, nodes: DataFrame) -> DataFrame:
     """Items and stock of one run for every folder, alone and with its subtree.
 
-    Items are counted per folder first, so only one row per folder travels up the tree.
+    Items are counted per folder, and variants per product, before anything is joined.
     """
-    filed = last_per_key(with_folder(items, links.HREF, "stock"), "href")
+    counted = (
+        last_per_href(items, "run_ts", "stock", *_filing())
+        .groupBy("run_ts", "folder_href", "parent")
+        .agg(
+            F.expr("count(*) AS item_count"),
+            F.expr("count_if(stock > 0) AS in_stock"),
+            F.expr("sum(stock) AS stock"),
+        )
+    )
     own = stage(
-        filed.groupBy("folder_href").agg(
-            F.expr("count(*) AS subtree_items"),
-            F.expr("count_if(stock > 0) AS subtree_in_stock"),
+        _inherit_parent_folder(counted, items, spread_by="folder_href")
+        .groupBy("folder_href")
+        .agg(
+            F.expr("sum(item_count) AS subtree_items"),
+            F.expr("sum(in_stock) AS subtree_in_stock"),
             F.expr("sum(stock) AS subtree_stock"),
         )
     ).rows
@@ -153,18 +168,20 @@ def folder_stock_rollup(items: DataFrame, nodes: DataFrame) -> DataFrame:
 
 def folder_change_rollup(two_runs: DataFrame, nodes: DataFrame) -> DataFrame:
     """New, vanished and changed items per subtree, from ``runs.last_two_runs``."""
-    filed = with_folder(two_runs, links.HREF, "is_newest", or_default("stock", 0.0).alias("stock"))
     changes = (
-        filed.where("href IS NOT NULL")
+        two_runs.select(links.HREF, "run_ts", "row_id", "is_newest", "stock", *_filing())
+        .where("href IS NOT NULL")
         .groupBy("href")
         .agg(
-            F.expr("max_by(folder_href, struct(run_ts, row_id)) AS folder_href"),
-            F.expr("max_by(stock, if(is_newest, NULL, row_id)) AS old_stock"),
-            F.expr("max_by(stock, if(is_newest, row_id, NULL)) AS new_stock"),
+            F.expr("max_by(struct(run_ts, folder_href, parent), struct(run_ts, row_id)) AS last"),
+            F.expr("max_by(coalesce(stock, 0), if(is_newest, NULL, row_id)) AS old_stock"),
+            F.expr("max_by(coalesce(stock, 0), if(is_newest, row_id, NULL)) AS new_stock"),
         )
         .where("old_stock IS DISTINCT FROM new_stock")
+        .select("href", "last.*", "old_stock", "new_stock")
     )
-    own = changes.groupBy("folder_href").agg(
+    filed = _inherit_parent_folder(changes, two_runs, spread_by="href")
+    own = filed.groupBy("folder_href").agg(
         F.expr("count_if(old_stock IS NULL) AS new_items"),
         F.expr("count_if(new_stock IS NULL) AS disappeared_items"),
         F.expr("count_if(old_stock != new_stock) AS changed_items"),
@@ -175,8 +192,7 @@ def folder_change_rollup(two_runs: DataFrame, nodes: DataFrame) -> DataFrame:
 
 def stale_paths(items: DataFrame, nodes: DataFrame) -> DataFrame:
     """The items of one run whose stored path disagrees with the folder tree."""
-    own_folder = F.when(~links.is_variant(), F.col(links.FOLDER_LINK)).alias("folder_href")
-    filed = last_per_href(items, "code", "path_name", own_folder).where("folder_href IS NOT NULL")
+    filed = last_per_href(items, "code", "path_name", *_filing()).where("folder_href IS NOT NULL")
     paths = folder_roots(nodes, with_paths=True).select("href", "path")
     folders = nodes.join(paths, "href", "left").selectExpr(
         "href AS folder_href", "path AS tree_path", "true AS known"

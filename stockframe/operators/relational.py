@@ -68,6 +68,9 @@ def lookup(
     many values that scatters them evenly.
     """
     keys = key_list(on)
+    row_types, table_types = dict(rows.dtypes), dict(table.dtypes)
+    if any(row_types[key] != table_types[key] for key in keys):
+        raise TypeError(f"The keys {keys} must have the same types on both sides, or their digests differ.")
     digest = row_digest = F.xxhash64(*keys)
     if spread_by:
         row_digest = F.when(_all_known(keys), digest).otherwise(F.xxhash64(spread_by))

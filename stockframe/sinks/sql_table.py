@@ -6,6 +6,7 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
+from stockframe.sinks.parts import PartedTable
 from stockframe.storage import Files
 
 
@@ -32,10 +33,10 @@ def point_table_at(spark: SparkSession, table: str, location: str) -> DataFrame:
 
 def replace_table(rows: DataFrame, table: str, root: str) -> DataFrame:
     """Replace the rows and columns of ``table``. It is switched only after the write succeeded."""
-    files = Files(rows.sparkSession, root)
-    location = files.path(files.reserve("rows"))
-    rows.write.parquet(location)
-    return point_table_at(rows.sparkSession, table, location)
+    generations = PartedTable(rows.sparkSession, root)
+    name = f"rows-{generations.version():010d}"
+    generations.put(name, rows, drop=generations.names()[:-1])
+    return point_table_at(rows.sparkSession, table, generations.location(name))
 
 
 def replace_database_table(

@@ -103,9 +103,13 @@ def shared_folder(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
+def scratch_files(spark: SparkSession) -> Files:
+    return Files(spark, f"{shared_folder(spark).rstrip('/')}/stockframe")
+
+
 def new_folder(spark: SparkSession, purpose: str) -> str:
     """An unused path in the shared folder, for output that the caller gave no place."""
-    return f"{shared_folder(spark).rstrip('/')}/stockframe/{purpose}-{uuid.uuid4().hex}"
+    return scratch_files(spark).path(f"{purpose}-{uuid.uuid4().hex}")
 
 
 @dataclass(frozen=True)
@@ -126,7 +130,7 @@ def stage(rows: DataFrame, rows_per_file: int = 0, **totals: Column) -> Stage:
     are aggregates that cost no further pass. ``rows_per_file`` keeps files of very large rows short.
     """
     spark = rows.sparkSession
-    files = Files(spark, f"{shared_folder(spark).rstrip('/')}/stockframe")
+    files = scratch_files(spark)
     name = files.reserve("stage")
     observation = Observation()
     if totals:

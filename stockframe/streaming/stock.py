@@ -103,7 +103,8 @@ class StockoutAlerts(StreamJob):
         rows = _linked(batch).select("item", "run_ts", "row_id", "stock")
         self.readings.upsert(rows)
         touched = rows.select("item").distinct()
-        readings = self.readings.read(lambda stored: lookup(stored, touched, "item", "left_semi"))
+        # Deltas hold one row per item and run, so no item is hot, and one shuffle serves all steps.
+        readings = self.readings.read(lambda deltas: deltas.join(touched, "item", "semi").repartition("item"))
         crossings = zero_crossings(readings)
         alert = F.when(F.isnotnull("alert"), F.struct(*crossings.drop("item").columns))
         per_item = crossings.groupBy("item").agg(F.collect_list(alert).alias("alerts"))

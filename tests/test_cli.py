@@ -7,7 +7,7 @@ import pytest
 from stockframe import cli
 from stockframe.sinks.formats import writer
 from stockframe.streaming.stock import LatestStock
-from tests.building import day, fetch, folder, link, product, rows_of, sent_variant, stock_row, table
+from tests.building import day, fetch, folder, link, product, rows_of, sent_variant, stock_row, table, traits, variant
 
 
 @pytest.fixture(autouse=True)
@@ -50,6 +50,22 @@ def test_barcodes_are_exported_for_the_chosen_subtree(spark, tmp_path, output_di
     assert part.read_text().splitlines()[1].endswith('007,"",001')
 
 
+def test_categories_and_entities_are_exported_side_by_side(spark, tmp_path, output_dir):
+    inputs = {
+        "assortment": [product("007", product_folder=link("top"), stock=2)],
+        "item_details": [variant("v", "007", characteristics=traits(("Size", "XL")))],
+        "folders": [folder("top")],
+        "entity_docs": [{"entity_type": "store", "fetched_at": day(1), "doc": '{"name": "Main"}'}],
+    }
+    for name, rows in inputs.items():
+        table(spark, name, rows).write.parquet(f"{tmp_path}/{name}.parquet")
+    run("export-categories", "--data", tmp_path, "--output", output_dir, "--folder", "top")
+    run("export-entities", "--data", tmp_path, "--output", output_dir, "--types", "store")
+    categories, stores = (spark.read.parquet(str(path)) for path in sorted(Path(output_dir).iterdir()))
+    assert rows_of(categories, "code", "variant_values", "stock") == [("007", "XL", 2)]
+    assert rows_of(stores, "name") == [("Main",)]
+
+
 def test_a_stream_catches_up_and_ends(spark, tmp_path, output_dir):
     writer(table(spark, "stock_rows", [stock_row("a", 1, 5)]), "json").save(f"{tmp_path}/inbox")
     run("stream", "latest-stock", "--inbox", tmp_path / "inbox", "--output", output_dir, "--format", "json")

@@ -53,6 +53,11 @@ def test_lookup_splits_a_hot_key_that_a_plain_join_leaves_in_one_task(skewed):
     assert largest_task_share(lookup(skewed, latest, "code")) < 0.05
 
 
+def test_lookup_refuses_keys_that_would_hash_differently(skewed):
+    with pytest.raises(TypeError, match="same types"):
+        lookup(skewed, skewed.selectExpr("int(row_id) AS row_id"), "row_id")
+
+
 @pytest.mark.usefixtures("as_if_large")
 def test_the_diff_splits_a_hot_code(skewed):
     changed = snapshot_diff(skewed, skewed.selectExpr("code", "2D AS stock"))
