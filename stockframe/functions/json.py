@@ -18,17 +18,24 @@ from stockframe.functions.times import parse_time
 
 STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
+_END = "_end_of_text"
 
-def is_json_object(text: ColumnOrName) -> Column:
-    """Whether ``text`` is one whole JSON object and nothing else; never null.
+
+def whole_object(text: ColumnOrName, *fields: str) -> Column:
+    """A struct of the declared ``fields`` if ``text`` is one whole JSON object and nothing else, or null.
 
     Spark stops reading after the first value and would accept an answer with an error page glued
     to its end. The text is therefore read as the first element of a list that ends in a marker.
     """
-    wrapped = F.concat(F.lit("["), text, F.lit(',{"end-of-text":"yes"}]'))
-    markers = F.from_json(wrapped, "array<struct<`end-of-text`: string>>", STANDARD_JSON)
-    reaches_marker = markers["end-of-text"].eqNullSafe(F.lit([None, "yes"]))
-    return column(text).rlike(r"\A\s*\{") & reaches_marker
+    declared = ", ".join([*fields, f"{_END} string"])
+    wrapped = F.concat(F.lit("["), text, F.lit(f',{{"{_END}":"yes"}}]'))
+    values = F.from_json(wrapped, f"array<struct<{declared}>>", STANDARD_JSON)
+    whole = F.filter(F.array(values), lambda read: read[_END] == F.lit([None, "yes"]))
+    return F.get(F.get(whole, 0), 0)
+
+
+def is_json_object(text: ColumnOrName) -> Column:
+    return whole_object(text).isNotNull()
 
 
 def parse_object(text: ColumnOrName) -> Column:

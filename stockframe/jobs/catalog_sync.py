@@ -109,9 +109,8 @@ def sync_catalog(
     def record(name: str, rows: DataFrame) -> None:
         SnapshotStore(spark, f"{output_dir}/{name}").publish(run_ts, rows)
 
-    elements = pages.page_elements(pages.best_fetches(of_runs(fetches, [run_ts])), with_receipts=True)
     parsed = stage(
-        pages.parse_elements(elements),
+        pages.parse_fetches(of_runs(fetches, [run_ts])),
         rows_fetched=F.expr("count_if(page_index >= 0)"),
         rows_rejected=F.expr("count_if(page_index >= 0 AND NOT valid)"),
     )

@@ -121,11 +121,13 @@ def export_entities(
     spark = docs.sparkSession
     wanted = docs.where(F.col("entity_type").isin(list(entity_types))).dropDuplicates(["doc_id"])
     target = F.when(is_json_object("doc"), F.col("entity_type")).otherwise("rejects")
+    parsed = entities.with_fields(wanted.withColumn("target", target))
     # Sorted files let each type's job skip the pages of all other types.
     sorted_out = stage(
-        wanted.withColumn("target", target).sortWithinPartitions("target"), targets=F.collect_set("target")
+        parsed.withColumn("doc", F.expr("if(target = 'rejects', doc, NULL)")).sortWithinPartitions("target"),
+        targets=F.collect_set("target"),
     )
-    rejects = sorted_out.rows.where("target = 'rejects'").drop("target")
+    rejects = sorted_out.rows.where("target = 'rejects'").select(*docs.columns)
     documents = sorted_out.rows.where("target != 'rejects'")
     columns = _columns_by_type(documents)
 

@@ -3,8 +3,8 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from stockframe.operators.runs import run_times
 from stockframe.sinks.snapshots import SnapshotStore
 from stockframe.sources import pages
 from stockframe.storage import in_parallel, stage
@@ -17,10 +17,9 @@ def land_pages(fetches: DataFrame, output_dir: str) -> tuple[DataFrame, DataFram
     their nested fields and their place in the scan. The bodies are read and parsed once.
     """
     spark = fetches.sparkSession
-    elements = pages.page_elements(pages.best_fetches(fetches), with_receipts=True)
-    parsed = stage(pages.parse_elements(elements))
+    parsed = stage(pages.parse_fetches(fetches), runs=F.collect_set("run_ts"))
     items, rejects = pages.valid_items(parsed.rows), pages.rejected_elements(parsed.rows)
-    runs = run_times(parsed.rows)
+    runs = parsed.totals["runs"]
     if not runs:
         return items, rejects
 

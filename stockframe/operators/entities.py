@@ -38,9 +38,6 @@ ENTITY_TYPES = (
 
 _FILTER_TYPES = {bool: BooleanType(), int: LongType(), float: DoubleType(), str: StringType()}
 
-# A document's top-level values as text, and with their JSON types. Reading it twice is faster than
-# printing variants, and keeps nested keys in their order.
-_TEXTS = "from_json(doc, 'map<string, string>')"
 _VALUES = "from_json(doc, 'map<string, variant>')"
 
 
@@ -81,27 +78,35 @@ def scan_entity(
     return matching.select("doc_id", *columns).dropDuplicates(["doc_id"])
 
 
-def _keys(documents: DataFrame) -> DataFrame:
-    """One row per top-level key with its ``json_type``; an empty document has one with a null ``field``."""
-    entries = f"posexplode_outer({_VALUES}) AS (key_no, field, value)"
-    keys = documents.selectExpr("entity_type", "fetched_at", entries)
-    return keys.withColumn("json_type", json_type("value"))
+def with_fields(documents: DataFrame) -> DataFrame:
+    """Add a document's top-level ``fields``, with their ``texts`` and ``json_types``, as parallel lists.
+
+    A string's text is its content, and that of any other value its JSON. The document is read twice,
+    which is faster than printing variants and keeps nested keys in their order.
+    """
+    read = documents.withColumn("texts", once(F.from_json("doc", "map<string, string>")))
+    return read.withColumns(
+        {
+            "fields": F.map_keys("texts"),
+            "texts": F.map_values("texts"),
+            "json_types": F.transform(F.map_values(F.expr(_VALUES)), json_type),
+        }
+    )
 
 
 def entity_cells(documents: DataFrame) -> DataFrame:
-    """One row per readable document and top-level key with a value. Nested values stay JSON text."""
-    entries = f"inline(arrays_zip(map_entries({_TEXTS}), map_values({_VALUES}))) AS (text, value)"
+    """One row per document of ``with_fields`` and key with a value. Nested values stay JSON text."""
+    entries = "inline(arrays_zip(fields, texts, json_types)) AS (field, text, json_type)"
     return (
         documents.selectExpr("entity_type", "doc_id", entries)
-        .where("text.value IS NOT NULL")
-        .withColumn("json_type", json_type("value"))
+        .where("text IS NOT NULL")
         .selectExpr(
             "entity_type",
             "doc_id",
-            "text.key AS field",
-            "if(json_type IN ('string', 'boolean'), text.value, NULL) AS text_value",
-            "if(json_type = 'number', try_cast(value AS double), NULL) AS number_value",
-            "if(json_type IN ('object', 'array'), text.value, NULL) AS json_value",
+            "field",
+            "if(json_type IN ('string', 'boolean'), text, NULL) AS text_value",
+            "if(json_type = 'number', double(text), NULL) AS number_value",
+            "if(json_type IN ('object', 'array'), text, NULL) AS json_value",
         )
     )
 
@@ -109,7 +114,8 @@ def entity_cells(documents: DataFrame) -> DataFrame:
 def key_profile(documents: DataFrame) -> DataFrame:
     """Per entity type, key and JSON type: how many readable documents have it, and since when."""
     seen = stage(
-        _keys(documents)
+        documents.selectExpr("entity_type", "fetched_at", f"posexplode_outer({_VALUES}) AS (key_no, field, value)")
+        .withColumn("json_type", json_type("value"))
         .groupBy("entity_type", "field", "json_type")
         .agg(
             F.expr("count(*) AS docs"),
@@ -131,8 +137,9 @@ def key_profile(documents: DataFrame) -> DataFrame:
 
 
 def column_types(documents: DataFrame) -> DataFrame:
-    """For each entity type and key, the one ``json_type`` of its non-null values, or ``mixed``."""
-    kinds = _keys(documents).where("field IS NOT NULL").select("entity_type", "field", "json_type").distinct()
+    """For each entity type and key of ``with_fields``, the one ``json_type`` of its values, or ``mixed``."""
+    entries = "inline(arrays_zip(fields, json_types)) AS (field, json_type)"
+    kinds = documents.selectExpr("entity_type", entries).distinct()
     only_kind = """CASE count_if(json_type != 'null')
                         WHEN 0 THEN 'null'
                         WHEN 1 THEN max(nullif(json_type, 'null'))
@@ -141,22 +148,25 @@ def column_types(documents: DataFrame) -> DataFrame:
 
 
 def widen(documents: DataFrame, columns: Mapping[str, str]) -> DataFrame:
-    """One row per readable document, with one column per key of ``column_types``.
+    """One row per document of ``with_fields``, with one column per key of ``column_types``.
 
     Numbers, booleans and strings keep their type. Nested values and keys of mixed type are JSON text.
     """
 
     def cell(key: str, kind: str) -> Column:
+        text = F.col("text_of")[key]
         if kind == "mixed":
-            return F.when(F.col("texts")[key].isNotNull(), F.to_json(F.col("values")[key]))
-        return F.col("texts")[key].try_cast({"number": "double", "boolean": "boolean"}.get(kind, "string"))
+            return F.when(F.col("type_of")[key] == "string", F.to_json(text.cast("variant"))).otherwise(text)
+        return text.cast({"number": "double", "boolean": "boolean"}.get(kind, "string"))
 
     id_column = "doc_id"
     while id_column in columns:
         id_column = f"_{id_column}"
-    return documents.selectExpr("doc_id", f"{_TEXTS} AS texts", f"{_VALUES} AS values").select(
-        F.col("doc_id").alias(id_column), *(cell(key, kind).alias(key) for key, kind in columns.items())
+    by_key = documents.selectExpr(
+        "doc_id", "map_from_arrays(fields, texts) AS text_of", "map_from_arrays(fields, json_types) AS type_of"
     )
+    cells = [cell(key, kind).alias(key) for key, kind in columns.items()]
+    return by_key.select(F.col("doc_id").alias(id_column), *cells)
 
 
 def link_audit(documents: DataFrame) -> DataFrame:

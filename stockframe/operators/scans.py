@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from stockframe.functions.json import once
 from stockframe.sources import pages
 from stockframe.sources.client import DEFAULT_WAIT_SECONDS, MAX_ATTEMPTS
 
@@ -24,21 +23,16 @@ def retry_outcomes(fetches: DataFrame, max_attempts: int = MAX_ATTEMPTS) -> Data
 
     Throttling, no answer and an unreadable body are retried; any other answer ends the page.
     """
-    answers = fetches.withColumn("good", once(pages.is_good_answer()))
-    judged = (
-        pages.open_pages(answers.withColumn("body", F.expr("if(good, body, NULL)")))
-        .selectExpr(
-            *pages.PAGE,
-            "attempt",
-            "fetch_id",
-            """CASE WHEN good THEN 'ok'
-                    WHEN status = 401 THEN 'unauthorized'
-                    WHEN status NOT IN (200, 429) THEN 'failed' END AS ending""",
-            f"coalesce(if(status = 429, retry_after, NULL), {DEFAULT_WAIT_SECONDS}) AS wait",
-            "if(good, coalesce(array_size(texts), 0), NULL) AS row_count",
-        )
-        .distinct()
-    )
+    judged = pages.open_answers(fetches).selectExpr(
+        *pages.PAGE,
+        "attempt",
+        "fetch_id",
+        """CASE WHEN good THEN 'ok'
+                WHEN status = 401 THEN 'unauthorized'
+                WHEN status NOT IN (200, 429) THEN 'failed' END AS ending""",
+        f"coalesce(if(status = 429, retry_after, NULL), {DEFAULT_WAIT_SECONDS}) AS wait",
+        "if(good, coalesce(array_size(texts), 0), NULL) AS row_count",
+    ).distinct()
     in_turn = Window.partitionBy(*pages.PAGE).orderBy("attempt", "fetch_id")
     return (
         judged.withColumn("turn", F.row_number().over(in_turn))
@@ -61,10 +55,10 @@ def retry_outcomes(fetches: DataFrame, max_attempts: int = MAX_ATTEMPTS) -> Data
 
 def scan_completeness(fetches: DataFrame) -> DataFrame:
     """Each scan against the size that the API declared for it."""
-    elements = pages.page_elements(pages.best_fetches(fetches), with_receipts=True)
+    elements = pages.page_elements(pages.best_answers(fetches), with_receipts=True)
     scans = pages.with_element_id(elements).groupBy("run_ts", "scan_id").agg(
         F.expr("count_if(page_index < 0) AS pages_asked"),
-        F.expr("count_if(page_index < 0 AND fetch_id IS NOT NULL) AS pages_accepted"),
+        F.expr("count_if(page_index < 0 AND good) AS pages_accepted"),
         F.expr("min_by(declared_size, if(declared_size IS NULL, NULL, page_offset)) AS declared_size"),
         F.expr("coalesce(min(declared_size) < max(declared_size), false) AS size_changed"),
         F.expr("count_if(page_index >= 0) AS rows_received"),
@@ -80,7 +74,7 @@ def lost_pages(receipts: DataFrame) -> DataFrame:
     A page that was never asked for counts too if it opens a scan, or if the page before it says
     that more rows follow: that is how a scan looks that simply broke off.
     """
-    asked = F.expr("struct(page_offset, fetch_id IS NOT NULL AS accepted)")
+    asked = F.expr("struct(page_offset, good AS accepted)")
     opening = F.expr("struct(0L AS page_offset, false AS accepted)")
     following = F.when(
         F.expr("page_offset + page_limit < declared_size"),

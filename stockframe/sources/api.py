@@ -24,7 +24,7 @@ from stockframe.operators.relational import union_all
 from stockframe.schemas import ITEM
 from stockframe.sources import client
 from stockframe.sources.client import Endpoint
-from stockframe.sources.pages import page_elements, parse_elements
+from stockframe.sources.pages import open_answers, page_elements, parse_elements
 from stockframe.storage import stage
 
 # The client travels with the tasks, so executors need not have this package installed.
@@ -77,7 +77,8 @@ def fetch_log(spark: SparkSession, endpoint: Endpoint, pages_per_task: int = PAG
 def scan_raw(spark: SparkSession, endpoint: Endpoint, pages_per_task: int = PAGES_PER_TASK) -> DataFrame:
     """Every element of a collection once: ``position``, ``page_offset`` and its JSON as ``raw``."""
     answered = fetch_log(spark, endpoint, pages_per_task).where("row_count IS NOT NULL")
-    return page_elements(answered).selectExpr("page_offset + page_index AS position", "page_offset", "raw")
+    elements = page_elements(open_answers(answered))
+    return elements.selectExpr("page_offset + page_index AS position", "page_offset", "raw")
 
 
 def scan_paged(spark: SparkSession, endpoint: Endpoint, schema: StructType = ITEM) -> DataFrame:

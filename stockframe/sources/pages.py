@@ -11,14 +11,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
-from stockframe.functions.json import (
-    STANDARD_JSON,
-    is_json_object,
-    json_type,
-    once,
-    string_at,
-    typed_value,
-)
+from stockframe.functions.json import STANDARD_JSON, json_type, once, string_at, typed_value, whole_object
+from stockframe.operators.relational import last_per_key
 from stockframe.schemas import ITEM, TABLES, as_sent
 
 PAGE = ["run_ts", "scan_id", "page_offset"]
@@ -38,51 +32,51 @@ def read_pages(spark: SparkSession, path: str, schema: StructType = ITEM) -> Dat
 
     ``position`` is an element's place in the whole collection. A cut-off file fails the read.
     """
-    files = spark.read.text(path, wholetext=True)
-    damage = F.raise_error(F.concat(F.lit("Not a whole JSON page: "), "_metadata.file_path"))
-    body = F.when(is_json_object("value"), F.col("value")).otherwise(damage)
-    elements = parse_elements(page_elements(files.select(once(body).alias("body"))), schema)
+    files = spark.read.text(path, wholetext=True).selectExpr("value AS body", "_metadata.file_path")
+    damage = F.concat(F.lit("Not a whole JSON page: "), "file_path")
+    answers = open_answers(files.withColumn("status", F.lit(200))).where(F.isnull(F.assert_true("good", damage)))
+    elements = parse_elements(page_elements(answers.select("declared_offset", "texts")), schema)
     return elements.withColumn("position", F.expr("coalesce(declared_offset, 0) + page_index"))
 
 
-def is_good_answer() -> Column:
-    return F.expr("status <=> 200") & is_json_object("body")
+def open_answers(fetches: DataFrame) -> DataFrame:
+    """Read each fetch's ``body``, once. It is kept only where it has status 200 but is unreadable.
 
-
-def best_fetches(fetches: DataFrame) -> DataFrame:
-    """One row per page that was asked for; ``fetch_id`` and ``body`` are null if it was lost.
-
-    Failed and repeated answers are dropped before the shuffle.
+    ``good`` tells whether the answer can be accepted. ``texts`` has the JSON text of each element of
+    ``rows``, and is null without such a list. ``declared_size`` and ``declared_offset`` are taken from
+    ``meta`` where they are whole numbers.
     """
-    answer = F.when(is_good_answer(), F.struct("fetch_id", "page_limit", "body"))
-    return fetches.groupBy(*PAGE).agg(F.min(answer).alias("answer")).select(*PAGE, "answer.*")
-
-
-def accepted_pages(fetches: DataFrame) -> DataFrame:
-    return best_fetches(fetches).where("fetch_id IS NOT NULL")
-
-
-def open_pages(pages: DataFrame) -> DataFrame:
-    """Replace each page's ``body`` by what one reading of it gives.
-
-    ``texts`` has the JSON text of each element of ``rows``, and is null without such a list.
-    ``declared_size`` and ``declared_offset`` are taken from ``meta`` where they are whole numbers.
-    """
-    body, texts = F.col("body"), F.col("envelope.rows")
+    body, texts = F.expr("if(status = 200, body, NULL)"), F.col("envelope.rows")
     # That reading unquotes string elements, so one that holds JSON would pass for an object. The
     # rare page where this is possible is read again with types.
+    in_doubt = body.contains('"{') | body.contains('"\\u007')
     requoted = F.zip_with(
         texts,
         F.from_json(body, "rows array<variant>")["rows"],
         lambda text, value: F.when(json_type(value) == "string", F.to_json(value)).otherwise(text),
     )
-    in_doubt = body.contains('"{') | body.contains('"\\u007')
-    return pages.withColumn("envelope", once(F.from_json(body, "meta variant, rows array<string>"))).select(
-        *(name for name in pages.columns if name != "body"),
-        typed_value("envelope.meta", "$.size", LongType()).alias("declared_size"),
-        typed_value("envelope.meta", "$.offset", LongType()).alias("declared_offset"),
-        F.when(in_doubt, requoted).otherwise(texts).alias("texts"),
-    )
+    opened = {
+        "good": F.isnotnull("envelope"),
+        "declared_size": typed_value("envelope.meta", "$.size", LongType()),
+        "declared_offset": typed_value("envelope.meta", "$.offset", LongType()),
+        "texts": F.when(in_doubt, requoted).otherwise(texts),
+        "body": F.when(F.isnull("envelope"), body),
+    }
+    envelope = whole_object(body, "meta variant", "rows array<string>")
+    return fetches.withColumn("envelope", once(envelope)).withColumns(opened).drop("envelope")
+
+
+def best_answers(fetches: DataFrame) -> DataFrame:
+    """``open_answers`` of each page's accepted fetch; for a lost page, of one that is not ``good``.
+
+    Each task passes on only its best answer per page, however often the page was delivered.
+    """
+    return last_per_key(open_answers(fetches).drop("body"), PAGE, order=F.expr("struct(good, -fetch_id)"))
+
+
+def parse_fetches(fetches: DataFrame) -> DataFrame:
+    """The parsed elements of each page's accepted fetch, and a receipt for every page asked for."""
+    return parse_elements(page_elements(best_answers(fetches), with_receipts=True))
 
 
 def is_object(raw: Column) -> Column:
@@ -96,15 +90,14 @@ def with_element_id(elements: DataFrame) -> DataFrame:
     return elements.withColumn("id", once(sent)).withColumn("id", string_at("id", "$"))
 
 
-def page_elements(pages: DataFrame, with_receipts: bool = False) -> DataFrame:
-    """One row per element of ``open_pages``, with its ``page_index`` and its text as ``raw``.
+def page_elements(answers: DataFrame, with_receipts: bool = False) -> DataFrame:
+    """One row per element of ``open_answers``, with its ``page_index`` and its text as ``raw``.
 
     ``with_receipts`` adds a row with index -1 for each page itself, so that a job learns about
     empty and lost pages from the same pass over the bodies.
     """
     texts = "posexplode(concat(array('receipt'), coalesce(texts, array()))) AS (place, raw)"
-    elements = open_pages(pages).selectExpr("*", texts)
-    elements = elements.selectExpr("* EXCEPT (texts, place)", "place - 1 AS page_index")
+    elements = answers.selectExpr("*", texts).selectExpr("* EXCEPT (texts, place)", "place - 1 AS page_index")
     return elements if with_receipts else elements.where("page_index >= 0")
 
 

@@ -44,7 +44,7 @@ class StreamJob(ABC):
             files = files.option("maxFilesPerTrigger", max_files_per_batch)
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
         return (
-            files.load(inbox, recursiveFileLookup=True)
+            files.load(inbox, recursiveFileLookup=True, mode="FAILFAST")
             .writeStream.foreachBatch(lambda batch, _: self.process(batch))
             .option("checkpointLocation", f"{self.output_dir}/checkpoint")
             .trigger(**trigger)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stockframe.operators.relational import lookup, union_aligned
+from stockframe.operators.relational import last_per_key, lookup, union_aligned
 from stockframe.operators.scans import fetch_health, minute_totals
 from stockframe.sinks.incremental import RunLog
 from stockframe.sources import pages
@@ -15,7 +15,7 @@ from stockframe.streaming.base import StreamJob
 class PageIngest(StreamJob):
     """Lands each page's items exactly once, despite retries and repeated deliveries.
 
-    A receipt records the fetch that a page was landed from. Another fetch of that page is parsed
+    A receipt records the fetch that a page was landed from. Another fetch of that page is landed
     only if it is an earlier one, and its receipt then retires the items landed before.
     """
 
@@ -26,17 +26,27 @@ class PageIngest(StreamJob):
         self.log = RunLog(spark, f"{output_dir}/pages")
 
     def process(self, batch: DataFrame) -> None:
-        offered = pages.accepted_pages(batch)
+        answers = pages.open_answers(batch.where("status = 200")).selectExpr(
+            *pages.PAGE, "fetch_id", "good", "body", "texts", "false AS landed"
+        )
+        # Receipts compete with the new answers, so that one shuffle settles every page.
         receipts = self.log.read("receipts", runs_of=batch)
         if receipts is not None:
-            offered = offered.join(_landed_fetches(receipts), pages.PAGE, "left")
-            offered = offered.where("landed IS NULL OR fetch_id < landed").drop("landed")
-        kind = "CASE WHEN page_index < 0 THEN 'receipts' WHEN valid THEN 'items' ELSE 'rejects' END"
-        parsed = pages.parse_elements(pages.page_elements(offered, with_receipts=True))
-        unreadable = batch.where((F.col("status") == 200) & ~pages.is_good_answer()).selectExpr(
-            *pages.PAGE, "fetch_id", "body AS raw", "'unreadable' AS kind"
+            answers = union_aligned(answers, receipts.selectExpr(*pages.PAGE, "fetch_id", "good", "true AS landed"))
+        # Each unreadable answer is a group of its own, so that it reaches the quarantine.
+        winners = last_per_key(
+            answers.withColumn("unreadable_id", F.expr("if(good, NULL, fetch_id)")),
+            [*pages.PAGE, "unreadable_id"],
+            order=F.expr("struct(-fetch_id, landed)"),
+            keep_null_keys=True,
         )
-        self.log.append(union_aligned(parsed.withColumn("kind", F.expr(kind)), unreadable))
+        fresh = winners.where("NOT landed").drop("landed", "unreadable_id")
+        elements = pages.page_elements(fresh, with_receipts=True)
+        kind = """CASE WHEN NOT good THEN 'unreadable'
+                       WHEN page_index < 0 THEN 'receipts'
+                       WHEN valid THEN 'items'
+                       ELSE 'rejects' END"""
+        self.log.append(pages.parse_elements(elements).withColumn("kind", F.expr(kind)))
 
     def result(self) -> DataFrame | None:
         """The valid items of each page's accepted fetch."""
@@ -51,20 +61,17 @@ class PageIngest(StreamJob):
     def unreadable_bodies(self) -> DataFrame | None:
         """The answers with status 200 that were no whole JSON object."""
         stored = self.log.read("unreadable")
-        return None if stored is None else stored.select(*pages.PAGE, "fetch_id", "raw").distinct()
+        return None if stored is None else stored.select(*pages.PAGE, "fetch_id", "body").distinct()
 
     def _of_accepted_fetches(self, kind: str) -> DataFrame | None:
         rows, receipts = self.log.read(kind), self.log.read("receipts")
         if rows is None:
             return None
-        retired = receipts.join(_landed_fetches(receipts), pages.PAGE).where("fetch_id > landed")
+        accepted = receipts.groupBy(*pages.PAGE).agg(F.expr("min(fetch_id) AS accepted_id"))
+        retired = receipts.join(accepted, pages.PAGE).where("fetch_id > accepted_id")
         return rows.join(retired.select("fetch_id"), "fetch_id", "left_anti")
 
 
-def _landed_fetches(receipts: DataFrame) -> DataFrame:
-    return receipts.groupBy(*pages.PAGE).agg(F.min("fetch_id").alias("landed"))
-
-
 class FetchHealth(StreamJob):
     """Counts requests, throttling, failures and answer times per minute, each fetch once."""
 

@@ -55,7 +55,7 @@ def test_an_earlier_fetch_that_arrives_later_replaces_the_page(spark, output_dir
     deliver(job, first, second, emptied, unreadable)
     assert rows_of(deliver(job, first, fetch([sent_variant("d")], fetch_id=3)), "code") == [("a",)]
     assert job.rejects().isEmpty()
-    assert rows_of(job.unreadable_bodies(), "raw") == [("<html>",)]
+    assert rows_of(job.unreadable_bodies(), "body") == [("<html>",)]
 
 
 def test_late_fetches_count_once_in_their_own_minute(spark, output_dir, deliver):
