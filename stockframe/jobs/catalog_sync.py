@@ -23,7 +23,7 @@ from stockframe.sinks.snapshots import BaselineStore, SnapshotStore
 from stockframe.sinks.sql_table import point_table_at
 from stockframe.sources import pages
 from stockframe.sources.baseline import baseline_entries, malformed_lines
-from stockframe.storage import in_parallel, stage
+from stockframe.storage import in_parallel
 
 PRODUCTS_TABLE = "products"
 
@@ -109,7 +109,7 @@ def sync_catalog(
     def record(name: str, rows: DataFrame) -> None:
         SnapshotStore(spark, f"{output_dir}/{name}").publish(run_ts, rows)
 
-    parsed = stage(
+    parsed = pages.stage_from_bodies(
         pages.parse_fetches(of_runs(fetches, [run_ts])),
         rows_fetched=F.expr("count_if(page_index >= 0)"),
         rows_rejected=F.expr("count_if(page_index >= 0 AND NOT valid)"),

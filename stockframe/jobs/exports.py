@@ -3,12 +3,11 @@
 from __future__ import annotations
 
 from collections import defaultdict
-from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Sequence
 from datetime import datetime
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stockframe.functions.json import is_json_object
@@ -19,6 +18,7 @@ from stockframe.operators.hierarchy import folder_nodes
 from stockframe.operators.relational import split_rejects
 from stockframe.operators.runs import of_runs
 from stockframe.operators.stock import item_cards, stock_report
+from stockframe.session import temporary_settings
 from stockframe.sinks.exports import export_name, export_table
 from stockframe.storage import in_parallel, stage
 
@@ -136,7 +136,8 @@ def export_entities(
         table = rejects if target == "rejects" else entities.widen(of_type, columns[target])
         export_table(table, output_dir, export_name(target, run_ts), file_format)
 
-    with _case_sensitive(spark):
+    # JSON keys may differ only in case, which Spark's writers otherwise take for a clash.
+    with temporary_settings(spark, {"spark.sql.caseSensitive": "true"}):
         in_parallel(spark, [partial(export, target) for target in sorted_out.totals["targets"]])
     return entities.entity_cells(documents)
 
@@ -149,15 +150,3 @@ def _columns_by_type(documents: DataFrame) -> dict[str, dict[str, str]]:
     for entity_type, field, json_type in found:
         columns[entity_type][field] = json_type
     return columns
-
-
-@contextmanager
-def _case_sensitive(spark: SparkSession) -> Iterator[None]:
-    """JSON keys may differ only in case, which Spark's writers otherwise take for a clash."""
-    setting = "spark.sql.caseSensitive"
-    before = spark.conf.get(setting)
-    spark.conf.set(setting, "true")
-    try:
-        yield
-    finally:
-        spark.conf.set(setting, before)

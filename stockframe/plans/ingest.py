@@ -8,6 +8,7 @@ from stockframe.jobs import landing
 from stockframe.operators import audits, catalog, scans
 from stockframe.sinks.parts import PartedTable
 from stockframe.sources.baseline import check_baseline_lines, malformed_lines
+from stockframe.sources.pages import stage_from_bodies
 from stockframe.sources.tables import read_table
 from stockframe.storage import new_folder
 
@@ -21,12 +22,12 @@ def quarantine_items(spark: SparkSession, data_dir: str, output_dir: str | None
 
 def scan_with_retry(spark: SparkSession, data_dir: str) -> DataFrame:
     """How each page ended under the retry rules, and the attempts and waiting that it cost."""
-    return scans.retry_outcomes(read_table(spark, data_dir, "page_fetches"))
+    return stage_from_bodies(scans.retry_outcomes(read_table(spark, data_dir, "page_fetches"))).rows
 
 
 def scan_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each scan against its declared size, so that a partial read is not taken for the catalog."""
-    return scans.scan_completeness(read_table(spark, data_dir, "page_fetches"))
+    return stage_from_bodies(scans.scan_completeness(read_table(spark, data_dir, "page_fetches"))).rows
 
 
 def read_baseline(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -14,10 +14,18 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType
 from stockframe.functions.json import STANDARD_JSON, json_type, once, string_at, typed_value, whole_object
 from stockframe.operators.relational import last_per_key
 from stockframe.schemas import ITEM, TABLES, as_sent
+from stockframe.session import temporary_settings
+from stockframe.storage import Stage, stage
 
 PAGE = ["run_ts", "scan_id", "page_offset"]
 PLACE = [*PAGE, "page_index"]
 
+# A body takes up to 2 MB. By default Spark would hold 4,096 Parquet rows at a time in each task.
+LARGE_ROW_SETTINGS = {
+    "spark.sql.parquet.columnarReaderBatchSize": "32",
+    "parquet.page.size.row.check.min": "1",
+}
+
 _MISFIT = StructField("_misfit", StringType())
 _NOTE_MISFITS = {**STANDARD_JSON, "columnNameOfCorruptRecord": _MISFIT.name}
 
@@ -39,6 +47,12 @@ def read_pages(spark: SparkSession, path: str, schema: StructType = ITEM) -> Dat
     return elements.withColumn("position", F.expr("coalesce(declared_offset, 0) + page_index"))
 
 
+def stage_from_bodies(rows: DataFrame, **totals: Column) -> Stage:
+    """``storage.stage`` for rows that are computed from page bodies, a few bodies at a time."""
+    with temporary_settings(rows.sparkSession, LARGE_ROW_SETTINGS):
+        return stage(rows, **totals)
+
+
 def open_answers(fetches: DataFrame) -> DataFrame:
     """Read each fetch's ``body``, once. It is kept only where it has status 200 but is unreadable.
 

@@ -3,17 +3,24 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from stockframe.schemas import TABLES
+from stockframe.session import temporary_settings
 
 
 class StreamJob(ABC):
-    """A job over arriving files of the table ``source``, with all its state in ``output_dir``."""
+    """A job over arriving files of the table ``source``, with all its state in ``output_dir``.
+
+    Spark does not prune the columns of a batch, so those that a job ``ignores`` are dropped before.
+    """
 
     source: str
+    ignores: Sequence[str] = ()
+    settings: Mapping[str, str] = {}
 
     def __init__(self, spark: SparkSession, output_dir: str):
         self.spark = spark
@@ -43,10 +50,12 @@ class StreamJob(ABC):
         if max_files_per_batch:
             files = files.option("maxFilesPerTrigger", max_files_per_batch)
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
-        return (
-            files.load(inbox, recursiveFileLookup=True, mode="FAILFAST")
-            .writeStream.foreachBatch(lambda batch, _: self.process(batch))
-            .option("checkpointLocation", f"{self.output_dir}/checkpoint")
-            .trigger(**trigger)
-            .start()
-        )
+        with temporary_settings(self.spark, self.settings):
+            return (
+                files.load(inbox, recursiveFileLookup=True, mode="FAILFAST")
+                .drop(*self.ignores)
+                .writeStream.foreachBatch(lambda batch, _: self.process(batch))
+                .option("checkpointLocation", f"{self.output_dir}/checkpoint")
+                .trigger(**trigger)
+                .start()
+            )

@@ -20,6 +20,7 @@ class PageIngest(StreamJob):
     """
 
     source = "page_fetches"
+    settings = pages.LARGE_ROW_SETTINGS
 
     def __init__(self, spark: SparkSession, output_dir: str):
         super().__init__(spark, output_dir)
@@ -76,13 +77,15 @@ class FetchHealth(StreamJob):
     """Counts requests, throttling, failures and answer times per minute, each fetch once."""
 
     source = "page_fetches"
+    ignores = ("body",)
+    settings = pages.LARGE_ROW_SETTINGS
 
     def __init__(self, spark: SparkSession, output_dir: str):
         super().__init__(spark, output_dir)
         self.log = RunLog(spark, f"{output_dir}/health")
 
     def process(self, batch: DataFrame) -> None:
-        fresh = batch.drop("body").distinct()
+        fresh = batch.dropDuplicates(["fetch_id"])
         counted = self.log.read("counted", runs_of=batch)
         if counted is not None:
             fresh = lookup(fresh, counted.select("fetch_id"), "fetch_id", "left_anti")

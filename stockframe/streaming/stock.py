@@ -30,6 +30,7 @@ class LatestStock(StreamJob):
     """Keeps each item's latest known stock. A late older row only moves ``first_run_ts``."""
 
     source = "stock_rows"
+    ignores = ("landed_at", "folder", "stock_days")
 
     def __init__(self, spark: SparkSession, output_dir: str):
         super().__init__(spark, output_dir)
@@ -89,6 +90,7 @@ class StockoutAlerts(StreamJob):
     """
 
     source = "stock_rows"
+    ignores = ("landed_at", "name", "code", "folder", "stock_days")
 
     def __init__(self, spark: SparkSession, output_dir: str):
         super().__init__(spark, output_dir)

@@ -184,6 +184,13 @@ def test_landing_a_run_again_replaces_only_that_run(spark, output_dir):
     assert stored(spark, output_dir, "rejects").isEmpty()
 
 
+def test_jobs_leave_the_session_settings_as_they_were(spark, output_dir, configure):
+    configure({"spark.sql.parquet.columnarReaderBatchSize": "1000"})
+    before = spark.conf.getAll
+    land_pages(table(spark, "page_fetches", [fetch([sent_variant("a")])]), output_dir)
+    assert spark.conf.getAll == before
+
+
 def test_saved_answers_are_read_with_their_positions_unless_one_is_cut_off(spark, tmp_path):
     for offset, codes in [(0, ["007", 8]), (2, ["Ж"]), (4, None)]:
         page = {"meta": {"offset": offset}, "rows": codes and [sent_variant(code) for code in codes]}
