@@ -155,7 +155,7 @@ def _folder_inputs(spark: SparkSession, options: Namespace, subfolders: bool) ->
 
 
 def _report(exported: DataFrame) -> None:
-    exported.groupBy("request_id", "label").count().orderBy("request_id").show(truncate=False)
+    print(f"Exported {exported.count()} rows.")
 
 
 def _parser() -> ArgumentParser:

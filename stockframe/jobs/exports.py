@@ -1,9 +1,13 @@
-"""One-off exports. Each writes new datasets, named by what they hold and when, and returns the rows."""
+"""One-off exports. Each writes new datasets, named by what they hold and when, and returns the rows.
+
+Parquet and JSON are for programs and have all columns. CSV is for people: a report in it has only the
+sheet's own columns, under their headers.
+"""
 
 from __future__ import annotations
 
 from collections import defaultdict
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from datetime import datetime
 from functools import partial
 
@@ -11,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stockframe.functions.json import is_json_object
-from stockframe.layout import report_layout, with_headers
+from stockframe.layout import BARCODE_HEADERS, CATEGORY_HEADERS, report_layout, with_headers
 from stockframe.operators import entities, placement
 from stockframe.operators.catalog import catalog_report
 from stockframe.operators.hierarchy import folder_nodes
@@ -24,6 +28,9 @@ from stockframe.storage import in_parallel, stage
 
 MAX_ENTITY_COLUMNS = 20_000
 
+# Labels can repeat, so the request id is in a dataset's path too.
+_PER_REQUEST = ["request_id", "file_name"]
+
 
 def export_catalog(
     items: DataFrame, output_dir: str, run_ts: datetime, label: str = "catalog"
@@ -53,7 +60,7 @@ def export_stock_report(
     name = export_name("products", run_ts)
     report, _ = split_rejects(stock_report(of_runs(stock_rows, [run_ts]), item_cards(details), "leaf"))
     sheet = report_layout(report.drop("run_ts", "item").withColumn("label", F.lit(name)))
-    return export_table(sheet, output_dir, name, file_format)
+    return export_table(with_headers(sheet) if file_format == "csv" else sheet, output_dir, name, file_format)
 
 
 def export_barcodes(
@@ -66,7 +73,8 @@ def export_barcodes(
 ) -> DataFrame:
     """A barcode list, or a stocktaking list, for each request for a folder or its subtree."""
     lists = placement.barcode_lists(items, folder_nodes(folders), requests, with_stock)
-    return _export_per_request(lists, output_dir, "stocktaking" if with_stock else "barcodes", file_format)
+    label = "stocktaking" if with_stock else "barcodes"
+    return _export_per_request(lists, output_dir, label, file_format, BARCODE_HEADERS)
 
 
 def export_categories(
@@ -79,18 +87,18 @@ def export_categories(
 ) -> DataFrame:
     """Each requested folder's items in stock, grouped by path. Files and their rows are in line order."""
     lists = placement.category_lists(items, folder_nodes(folders), requests, details)
-    return _export_per_request(lists, output_dir, "categories", file_format, order=["line_no"])
+    in_order = lists.repartitionByRange("request_id", "line_no").sortWithinPartitions(*_PER_REQUEST, "line_no")
+    return _export_per_request(in_order, output_dir, "categories", file_format, CATEGORY_HEADERS)
 
 
 def _export_per_request(
-    rows: DataFrame, output_dir: str, label: str, file_format: str, order: Sequence[str] = ()
+    rows: DataFrame, output_dir: str, label: str, file_format: str, headers: Mapping[str, str]
 ) -> DataFrame:
-    """One dataset per request with rows. Labels can repeat, so the request id is in the path too."""
-    split = ["request_id", "file_name"]
-    if order:
-        rows = rows.repartitionByRange("request_id", *order).sortWithinPartitions(*split, *order)
+    """One dataset per request with rows."""
+    if file_format == "csv":
+        rows = with_headers(rows, headers, keep=_PER_REQUEST)
     name = export_name(label, datetime.now())
-    return export_table(rows, output_dir, name, file_format, split).drop("file_name")
+    return export_table(rows, output_dir, name, file_format, _PER_REQUEST).drop("file_name")
 
 
 def export_by_root(

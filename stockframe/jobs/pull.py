@@ -25,6 +25,7 @@ def pull_table(spark: SparkSession, endpoint: Endpoint, table: str, data_dir: st
 
     Nothing is appended unless the whole collection could be read. Invalid elements go to
     ``quarantine/<table>``. A feed's run gets its marker last, which makes it count as finished.
+    Folders and cards have no runs: newer rows supersede older ones, and deleted ones stay.
     """
     if table not in PULLED_TABLES:
         raise ValueError(f"Cannot pull {table!r}; choose one of {', '.join(PULLED_TABLES)}.")

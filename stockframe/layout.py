@@ -1,7 +1,9 @@
-"""The report's fixed layout: its columns, their order and the headers that people know."""
+"""The fixed layouts of reports: their columns, the order of these and the headers that people know."""
 
 from __future__ import annotations
 
+from collections.abc import Mapping, Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -23,6 +25,17 @@ HEADERS = {
     **{f"price_{short_name}": name for short_name, name in PRICE_TYPES.items()},
 }
 
+# The columns and headers of the two kinds of folder export.
+BARCODE_HEADERS = {"code": "Code", "name": "Name", "barcode": "Barcode", "stock": "Stock"}
+CATEGORY_HEADERS = {
+    "category": "Category",
+    "name": "Product Name",
+    "variant_values": "Categories",
+    "code": "Code",
+    "price": "Price",
+    "stock": "Stock",
+}
+
 # The cells that people fill in by hand, and the answers that they may give.
 REVIEW_FLAGS = ["in_placement_plan", "photo_on_server"]
 YES, NO, UNANSWERED = "Да", "Нет", "-"
@@ -38,7 +51,7 @@ def report_layout(report: DataFrame) -> DataFrame:
     return report.select(*known, *(name for name in report.columns if name not in known))
 
 
-def with_headers(report: DataFrame) -> DataFrame:
-    """Only the sheet's own columns, under their headers."""
-    present = [name for name in HEADERS if name in report.columns]
-    return report.select(*present).toDF(*(HEADERS[name] for name in present))
+def with_headers(report: DataFrame, headers: Mapping[str, str] = HEADERS, keep: Sequence[str] = ()) -> DataFrame:
+    """Only the sheet's own columns, under their headers, followed by those to ``keep`` as they are."""
+    shown = [F.col(name).alias(header) for name, header in headers.items() if name in report.columns]
+    return report.select(*shown, *keep)

@@ -28,8 +28,8 @@ RUNS = [
     datetime(2025, 3, 9, 2, 30, 0),
 ]
 CODES = ["", " ", "7", "007", "7 ", "a,b", 'q"q', '"', "#1", "x\ny", "x\r\ny", "\\", "АРТ-1", "None"]
-CODES += [f"{number:05d}" for number in range(25)]
-WORDS = ["Болт", "болт", "ГАЙКА", "м8", "про", "10", "мм", "a", "b", '"x"']
+CODES += ["😀", "\uffff", "\ufeff7", *(f"{number:05d}" for number in range(25))]
+WORDS = ["Болт", "болт", "ГАЙКА", "м8", "про", "10", "мм", "a", "b", '"x"', "😀", "back\\slash", "\u2028"]
 STOCKS = [None, 0.0, 0.0, -2.0, 0.25, 1.0, 1.0, 2.0, 3.0, 50.0]
 TIMES = ["2025-01-31 09:05:00.123", "2025-02-30 09:05:00.123", "2025-01-31 09:05:00", "", None]
 TIMES += ["2025-03-09 02:30:00.000", "2025-01-31 24:00:00.000", " 2025-01-31 09:05:00.123"]

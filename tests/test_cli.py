@@ -47,7 +47,7 @@ def test_barcodes_are_exported_for_the_chosen_subtree(spark, tmp_path, output_di
     choice = ["--folder", "top", "--subfolders", "--format", "csv"]
     run("export-barcodes", "--data", tmp_path, "--output", output_dir, *choice)
     (part,) = Path(output_dir).rglob("*.csv")
-    assert part.read_text().splitlines()[1].endswith('007,"",001')
+    assert part.read_text().splitlines() == ["Code,Name,Barcode", '007,"",001']
 
 
 def test_categories_and_entities_are_exported_side_by_side(spark, tmp_path, output_dir):

@@ -245,6 +245,14 @@ def test_category_files_are_in_line_order(spark, output_dir, filed):
     assert [code for part in parts for code in pq.ParquetFile(part).read()["code"].to_pylist()] == ["1", "3", "2"]
 
 
+def test_category_sheets_keep_line_order_without_showing_line_numbers(spark, output_dir, filed):
+    exports.export_categories(*filed, table(spark, "item_details", [product("1")]), output_dir, "csv")
+    parts = sorted(Path(output_dir).glob("*/request_id=0/*/*.csv"))
+    lines = [line for part in parts for line in csv.DictReader(part.read_text().splitlines())]
+    assert list(lines[0]) == ["Category", "Product Name", "Categories", "Code", "Price", "Stock"]
+    assert [line["Code"] for line in lines] == ["1", "3", "2"]
+
+
 def test_unplaced_items_get_a_folder_of_their_own(output_dir, filed):
     exports.export_by_root(*filed[:2], output_dir)
     top, unplaced = sorted(Path(output_dir).glob("*/file_name=*"))
