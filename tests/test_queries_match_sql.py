@@ -1,7 +1,14 @@
-"""Every ready-made query with an exact result equals its SQL statement, types included."""
+"""Every ready-made query with an exact result equals its SQL statement, types included.
+
+On tables this small a query mostly waits for Spark to plan and schedule, so the comparisons run a
+few at a time, each in a session of its own, and every test reports the outcome of its one.
+"""
 
 from __future__ import annotations
 
+import re
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from stockframe.plans import changes, exports, sql, syncs
@@ -18,19 +25,38 @@ def defined_in(*modules) -> list[str]:
     return [name for name in STATEMENTS if QUERIES[name].__module__ in names]
 
 
-@pytest.fixture(scope="module")
-def awkward_dir(tmp_path_factory):
-    return write_tables(tmp_path_factory.mktemp("awkward"), seed=1)
+QUERIES_BY_TABLES = {
+    "sample": STATEMENTS,
+    "awkward": STATEMENTS,
+    "first_run": [*defined_in(syncs, changes), "folder_change_rollup", "top_stock_changes"],
+    "empty": defined_in(syncs, exports),
+}
+CASES = [(tables, name) for tables, names in QUERIES_BY_TABLES.items() for name in names]
 
 
 @pytest.fixture(scope="module")
-def first_run_dir(tmp_path_factory):
-    return write_tables(tmp_path_factory.mktemp("first-run"), seed=3, runs=1)
+def comparisons(request, spark, data_dir, tmp_path_factory):
+    folders = {
+        "sample": data_dir,
+        "awkward": write_tables(tmp_path_factory.mktemp("awkward"), seed=1),
+        "first_run": write_tables(tmp_path_factory.mktemp("first-run"), seed=3, runs=1),
+        "empty": write_tables(tmp_path_factory.mktemp("empty"), runs=0),
+    }
 
+    def compare(tables: str, name: str) -> None:
+        session = spark.newSession()
+        session.sql(f"CREATE DATABASE {tables}_{name}")
+        session.catalog.setCurrentDatabase(f"{tables}_{name}")
+        if tables == "awkward":
+            session.conf.set("spark.sql.session.timeZone", "America/New_York")
+        rows = QUERIES[name](session, folders[tables])
+        assert_matches_sql(rows, STATEMENTS[name], folders[tables])
+        assert not re.search("Cartesian|NestedLoop|EvalPython", rows._jdf.queryExecution().executedPlan().toString())
 
-@pytest.fixture(scope="module")
-def empty_dir(tmp_path_factory):
-    return write_tables(tmp_path_factory.mktemp("empty"), runs=0)
+    selected = [test.callspec.params["case"] for test in request.session.items if "comparisons" in test.fixturenames]
+    pool = ThreadPoolExecutor(4)
+    yield {case: pool.submit(compare, *case) for case in selected}
+    pool.shutdown(cancel_futures=True)
 
 
 def test_only_estimates_lack_a_statement():
@@ -43,22 +69,6 @@ def test_only_estimates_lack_a_statement():
     }
 
 
-@pytest.mark.parametrize("name", STATEMENTS)
-def test_on_the_sample_tables(spark, data_dir, name):
-    assert_matches_sql(QUERIES[name](spark, data_dir), STATEMENTS[name], data_dir)
-
-
-@pytest.mark.parametrize("name", STATEMENTS)
-def test_on_awkward_tables_in_a_zone_with_daylight_saving(spark, configure, awkward_dir, name):
-    configure({"spark.sql.session.timeZone": "America/New_York"})
-    assert_matches_sql(QUERIES[name](spark, awkward_dir), STATEMENTS[name], awkward_dir)
-
-
-@pytest.mark.parametrize("name", [*defined_in(syncs, changes), "folder_change_rollup", "top_stock_changes"])
-def test_without_a_previous_run(spark, first_run_dir, name):
-    assert_matches_sql(QUERIES[name](spark, first_run_dir), STATEMENTS[name], first_run_dir)
-
-
-@pytest.mark.parametrize("name", defined_in(syncs, exports))
-def test_on_empty_tables(spark, empty_dir, name):
-    assert_matches_sql(QUERIES[name](spark, empty_dir), STATEMENTS[name], empty_dir)
+@pytest.mark.parametrize("case", CASES, ids="-".join)
+def test_query_matches_its_sql(comparisons, case):
+    comparisons[case].result()
