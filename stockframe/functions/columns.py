@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from typing import Any
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 ColumnOrName = Column | str
@@ -14,6 +14,19 @@ def column(value: ColumnOrName) -> Column:
     return F.col(value) if isinstance(value, str) else value
 
 
+def named(name: str) -> Column:
+    """The column of exactly this name, even if it holds dots or backticks."""
+    return F.col("`{}`".format(name.replace("`", "``")))
+
+
+def free_name(wish: str, *frames: DataFrame) -> str:
+    """``wish``, lengthened until none of the frames has a column of that name."""
+    taken = {name.lower() for frame in frames for name in frame.columns}
+    while wish.lower() in taken:
+        wish += "_"
+    return wish
+
+
 def or_default(value: ColumnOrName, default: Any) -> Column:
     """``default`` in place of null. An empty string is a value and stays."""
     return F.coalesce(value, F.lit(default))

@@ -8,11 +8,13 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from stockframe.functions.columns import ColumnOrName
+from stockframe.functions.columns import ColumnOrName, free_name
 from stockframe.storage import stage
 
 Keys = str | Sequence[str]
 
+BROADCAST_BYTES = 32 << 20
+
 
 def key_list(keys: Keys) -> list[str]:
     return [keys] if isinstance(keys, str) else list(keys)
@@ -74,10 +76,15 @@ def lookup(
     digest = row_digest = F.xxhash64(*keys)
     if spread_by:
         row_digest = F.when(_all_known(keys), digest).otherwise(F.xxhash64(spread_by))
-    joined = rows.withColumn("_digest", row_digest).join(
-        table.withColumn("_digest", digest), ["_digest", *keys], how
-    )
-    return joined.drop("_digest")
+    name = free_name("_digest", rows, table)
+    return rows.withColumn(name, row_digest).join(table.withColumn(name, digest), [name, *keys], how).drop(name)
+
+
+def sized_lookup(rows: DataFrame, table: DataFrame, on: Keys, how: str, table_bytes: int | None) -> DataFrame:
+    """``lookup`` in a table whose size was measured. A small one is broadcast, so ``rows`` do not move."""
+    if (table_bytes or 0) <= BROADCAST_BYTES:
+        return rows.join(F.broadcast(table), key_list(on), how)
+    return lookup(rows, table, on, how)
 
 
 def number_rows(rows: DataFrame, name: str, order: Keys, within: Keys = ()) -> DataFrame:

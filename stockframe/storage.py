@@ -121,13 +121,14 @@ class Stage:
     release: Callable[[], None]
 
 
-def stage(rows: DataFrame, rows_per_file: int = 0, **totals: Column) -> Stage:
+def stage(rows: DataFrame, rows_per_file: int = 0, codec: str | None = None, **totals: Column) -> Stage:
     """Compute ``rows`` once and keep them as Parquet in the shared folder.
 
     Unlike a cache, the table survives the loss of executors and cuts the lineage. Unlike a
     checkpoint, it has a true size for the planner, can be read column by column, and can be
     released as soon as a loop has moved on; otherwise it goes when the application ends. ``totals``
-    are aggregates that cost no further pass. ``rows_per_file`` keeps files of very large rows short.
+    are aggregates that cost no further pass. ``rows_per_file`` keeps files of very large rows short,
+    and ``codec`` replaces the session's Parquet compression.
     """
     spark = rows.sparkSession
     files = scratch_files(spark)
@@ -135,7 +136,7 @@ def stage(rows: DataFrame, rows_per_file: int = 0, **totals: Column) -> Stage:
     observation = Observation()
     if totals:
         rows = rows.observe(observation, *(total.alias(key) for key, total in totals.items()))
-    rows.write.option("maxRecordsPerFile", rows_per_file).parquet(files.path(name))
+    rows.write.option("maxRecordsPerFile", rows_per_file).parquet(files.path(name), compression=codec)
     files.discard_at_exit(name)
     return Stage(
         rows=spark.read.schema(rows.schema).parquet(files.path(name)),
