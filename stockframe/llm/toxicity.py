@@ -45,6 +45,9 @@ _PAIR_SALTS = {1: 1, 2: 2, 3: 2}
 _PAIR_VALUE = 0.3
 _MIX_FIRST, _MIX_ALL = np.uint64(0xD6E8FEB86659FD93), np.uint64(0xBF58476D1CE4E5B9)
 
+_BIAS = -1
+_PRIOR_RATE = 0.1
+
 
 @dataclass(frozen=True)
 class Ftrl:
@@ -109,7 +112,7 @@ def fit_toxicity(
                 examples += np.split(features.astype(np.int32), np.searchsorted(rows, np.arange(1, len(some))))
         bias, weights = _learn(examples, targets, settings)
         kept = np.flatnonzero(weights)
-        yield pa.record_batch({"feature": np.append(kept, -1), "weight": np.append(weights[kept].astype(float), bias)})
+        yield pa.record_batch({"feature": np.append(kept, _BIAS), "weight": [*weights[kept].tolist(), bias]})
 
     learned = dict(
         texts.join(F.broadcast(chosen), "id")
@@ -120,7 +123,7 @@ def fit_toxicity(
         .mapInArrow(learn, "feature long, weight double")
         .collect()
     )
-    return ToxicityModel(bias=learned.pop(-1), weights=learned)
+    return ToxicityModel(bias=learned.pop(_BIAS, _log_odds(_PRIOR_RATE)), weights=learned)
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, text_col: str = "text") -> DataFrame:
@@ -171,6 +174,10 @@ def _distinct(rows: np.ndarray, features: np.ndarray) -> tuple[np.ndarray, np.nd
     return np.divmod(both[np.diff(both, prepend=-1) != 0], FEATURES)
 
 
+def _log_odds(rate: float) -> float:
+    return math.log(rate / (1 - rate))
+
+
 def _feature_values(examples: list[np.ndarray], targets: list[int], rate: float, prior_texts: float) -> np.ndarray:
     """The value of each feature where it occurs: how far it moves the log odds when taken alone.
 
@@ -181,17 +188,17 @@ def _feature_values(examples: list[np.ndarray], targets: list[int], rate: float,
     texts_with[0], texts_with[1] = prior_texts * (1 - rate), prior_texts * rate
     for features, target in zip(examples, targets):
         texts_with[target, features] += 1
-    values = np.abs(np.log(texts_with[1] / texts_with[0]) - np.float32(math.log(rate / (1 - rate))))
+    values = np.abs(np.log(texts_with[1] / texts_with[0]) - np.float32(_log_odds(rate)))
     values[1 << _HALF_BITS :] *= _PAIR_VALUE
     return values
 
 
 def _learn(examples: list[np.ndarray], targets: list[int], settings: Ftrl) -> tuple[float, np.ndarray]:
     """The bias, and for every feature its weight times its value."""
-    rate = (sum(targets) + 0.1) / (len(targets) + 1)
+    rate = (sum(targets) + _PRIOR_RATE) / (len(targets) + 1)
     values = _feature_values(examples, targets, rate, settings.prior_texts)
     pull, squares = np.zeros((2, FEATURES), np.float32)
-    bias, bias_squares = math.log(rate / (1 - rate)), 0.0
+    bias, bias_squares = _log_odds(rate), 0.0
 
     def weights_from(pulls: np.ndarray, roots: np.ndarray) -> np.ndarray:
         beyond_l1 = pulls - np.clip(pulls, -settings.l1, settings.l1)
