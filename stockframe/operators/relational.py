@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stockframe.functions.columns import ColumnOrName, free_name
-from stockframe.storage import stage
+from stockframe.storage import Stage, stage
 
 Keys = str | Sequence[str]
 
@@ -87,6 +87,22 @@ def sized_lookup(rows: DataFrame, table: DataFrame, on: Keys, how: str, table_by
     return lookup(rows, table, on, how)
 
 
+def measured(table: DataFrame) -> Stage:
+    """``table`` stored, with an upper estimate of its ``bytes`` for ``measured_lookup``."""
+    return stage(table, bytes=F.sum(F.octet_length(F.to_json(F.struct("*"))) + 16 * len(table.columns)))
+
+
+def measured_lookup(rows: DataFrame, table: Stage, on: Keys, how: str) -> DataFrame:
+    return sized_lookup(rows, table.rows, on, how, table.totals["bytes"])
+
+
+def without_copies(rows: DataFrame, key: str) -> DataFrame:
+    """One row per ``key``, for wide rows of which few come twice: only those few are shuffled."""
+    repeated = measured(rows.groupBy(key).count().where("count > 1").select(key))
+    copies = measured_lookup(rows, repeated, key, "left_semi").dropDuplicates([key])
+    return measured_lookup(rows, repeated, key, "left_anti").unionByName(copies)
+
+
 def number_rows(rows: DataFrame, name: str, order: Keys, within: Keys = ()) -> DataFrame:
     """``row_number()`` from 1 that never brings a whole group into one task.
 

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from typing import Any, TypeVar
@@ -46,6 +46,10 @@ class Files:
         depth = pattern.count("/") + 1
         return sorted("/".join(status.getPath().toString().split("/")[-depth:]) for status in found)
 
+    def size(self, name: str) -> int:
+        """The bytes of a file, or of all files below a folder."""
+        return self._system.getContentSummary(self._path(self.path(name))).getLength()
+
     def reserve(self, prefix: str) -> str:
         """A name that nothing has used, and that ``discard`` may therefore remove later."""
         name = f"{prefix}-{uuid.uuid4().hex}"
@@ -53,9 +57,9 @@ class Files:
         return name
 
     def discard(self, name: str) -> None:
-        """Remove ``name`` if this process made it. Anything else is left alone."""
+        """Remove ``name`` if this process made it, or the folder that it lies in. Anything else is left alone."""
         path = self.path(name)
-        if path in _made_by_this_process:
+        if self.path(name.partition("/")[0]) in _made_by_this_process and ".." not in name.split("/"):
             self._system.delete(self._path(path), True)
             _made_by_this_process.discard(path)
 
@@ -121,14 +125,16 @@ class Stage:
     release: Callable[[], None]
 
 
-def stage(rows: DataFrame, rows_per_file: int = 0, codec: str | None = None, **totals: Column) -> Stage:
+def stage(
+    rows: DataFrame, rows_per_file: int = 0, codec: str | None = None, split_by: Sequence[str] = (), **totals: Column
+) -> Stage:
     """Compute ``rows`` once and keep them as Parquet in the shared folder.
 
     Unlike a cache, the table survives the loss of executors and cuts the lineage. Unlike a
     checkpoint, it has a true size for the planner, can be read column by column, and can be
     released as soon as a loop has moved on; otherwise it goes when the application ends. ``totals``
     are aggregates that cost no further pass. ``rows_per_file`` keeps files of very large rows short,
-    and ``codec`` replaces the session's Parquet compression.
+    ``codec`` replaces the session's Parquet compression, and ``split_by`` makes a subfolder per value.
     """
     spark = rows.sparkSession
     files = scratch_files(spark)
@@ -136,7 +142,8 @@ def stage(rows: DataFrame, rows_per_file: int = 0, codec: str | None = None, **t
     observation = Observation()
     if totals:
         rows = rows.observe(observation, *(total.alias(key) for key, total in totals.items()))
-    rows.write.option("maxRecordsPerFile", rows_per_file).parquet(files.path(name), compression=codec)
+    sink = rows.write.option("maxRecordsPerFile", rows_per_file).partitionBy(*split_by)
+    sink.parquet(files.path(name), compression=codec)
     files.discard_at_exit(name)
     return Stage(
         rows=spark.read.schema(rows.schema).parquet(files.path(name)),

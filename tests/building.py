@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import json
 from datetime import datetime
+from pathlib import Path
 
 import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 
@@ -17,11 +19,22 @@ def day(number: int) -> datetime:
     return datetime(2025, 1, number, 9, 5)
 
 
-def table(spark: SparkSession, name: str, rows: list[dict]) -> DataFrame:
-    """The rows as a table. Its first column, the id, counts up unless a row sets it."""
+def _numbered(name: str, rows: list[dict]) -> pa.Table:
     schema = TABLES[name]
     numbered = [{schema.names[0]: number, **row} for number, row in enumerate(rows)]
-    return spark.createDataFrame(pa.Table.from_pylist(numbered, to_arrow_schema(schema)), schema)
+    return pa.Table.from_pylist(numbered, to_arrow_schema(schema))
+
+
+def table(spark: SparkSession, name: str, rows: list[dict]) -> DataFrame:
+    """The rows as a table. Its first column, the id, counts up unless a row sets it."""
+    return spark.createDataFrame(_numbered(name, rows), TABLES[name])
+
+
+def write_shop(data_dir: Path, tables: dict[str, list[dict]]) -> str:
+    """Write such tables as the files of a data folder."""
+    for name, rows in tables.items():
+        pq.write_table(_numbered(name, rows), data_dir / f"{name}.parquet")
+    return str(data_dir)
 
 
 def rows_of(frame: DataFrame, *columns: str) -> list[tuple]:

@@ -26,15 +26,15 @@ def run_sql(statement: str, data_dir: str) -> pa.Table:
         return pa.table(connection.sql(statement))
 
 
-def assert_matches_sql(frame: DataFrame, statement: str, data_dir: str) -> None:
-    assert_same_rows(frame.toArrow(), run_sql(statement, data_dir))
+def assert_matches_sql(frame: DataFrame, statement: str, data_dir: str, as_json: set[str] = JSON_COLUMNS) -> None:
+    assert_same_rows(frame.toArrow(), run_sql(statement, data_dir), as_json)
 
 
-def assert_same_rows(actual: pa.Table, expected: pa.Table) -> None:
+def assert_same_rows(actual: pa.Table, expected: pa.Table, as_json: set[str] = JSON_COLUMNS) -> None:
     assert {field.name: field.type for field in actual.schema} == {
         field.name: field.type for field in expected.schema
     }
-    got, wanted = _counted_rows(actual), _counted_rows(expected)
+    got, wanted = _counted_rows(actual, as_json), _counted_rows(expected, as_json)
     extra = sorted((got - wanted).elements(), key=_sort_key)
     missing = sorted((wanted - got).elements(), key=_sort_key)
     assert len(extra) == len(missing) and all(map(_nearly_equal, extra, missing)), (
@@ -43,11 +43,11 @@ def assert_same_rows(actual: pa.Table, expected: pa.Table) -> None:
     )
 
 
-def _counted_rows(table: pa.Table) -> Counter:
+def _counted_rows(table: pa.Table, as_json: set[str]) -> Counter:
     columns = []
     for name in sorted(table.column_names):
         values = table[name].to_pylist()
-        columns.append(map(_canonical_json, values) if name in JSON_COLUMNS else values)
+        columns.append(map(_canonical_json, values) if name in as_json else values)
     return Counter(zip(*columns))
 
 

@@ -16,8 +16,10 @@ def spark(tmp_path_factory):
         "local[*]",
         {
             "spark.sql.shuffle.partitions": "8",
-            "spark.driver.memory": "3g",
+            "spark.driver.memory": "4g",
             "spark.ui.showConsoleProgress": "false",
+            # The plan checks find their actions by position, so none may be evicted.
+            "spark.sql.ui.retainedExecutions": "1000000",
             "spark.sql.warehouse.dir": str(scratch / "warehouse"),
         },
     )
@@ -29,6 +31,8 @@ def spark(tmp_path_factory):
 
 @pytest.fixture(scope="session")
 def data_dir() -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1.", pytrace=False)
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
 
 

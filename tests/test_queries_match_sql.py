@@ -6,7 +6,6 @@ few at a time, each in a session of its own, and every test reports the outcome
 
 from __future__ import annotations
 
-import re
 from concurrent.futures import ThreadPoolExecutor
 
 import pytest
@@ -15,6 +14,7 @@ from stockframe.plans import changes, exports, sql, syncs
 from stockframe.plans.index import ready_made_queries
 from tests.awkward_tables import write_tables
 from tests.comparing import assert_matches_sql
+from tests.plans import executed_plans
 
 QUERIES = ready_made_queries()
 STATEMENTS = sql.statements()
@@ -49,9 +49,9 @@ def comparisons(request, spark, data_dir, tmp_path_factory):
         session.catalog.setCurrentDatabase(f"{tables}_{name}")
         if tables == "awkward":
             session.conf.set("spark.sql.session.timeZone", "America/New_York")
-        rows = QUERIES[name](session, folders[tables])
-        assert_matches_sql(rows, STATEMENTS[name], folders[tables])
-        assert not re.search("Cartesian|NestedLoop|EvalPython", rows._jdf.queryExecution().executedPlan().toString())
+        with executed_plans(session) as plans:
+            assert_matches_sql(QUERIES[name](session, folders[tables]), STATEMENTS[name], folders[tables])
+        assert not plans.nodes("Cartesian|NestedLoop|EvalPython")
 
     selected = [test.callspec.params["case"] for test in request.session.items if "comparisons" in test.fixturenames]
     pool = ThreadPoolExecutor(4)
