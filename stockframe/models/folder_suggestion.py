@@ -1,27 +1,48 @@
-"""Suggests an item's top folder from its name, with naive Bayes over the name's terms."""
+"""Suggests an item's top folder from its name, with naive Bayes over the name's terms.
+
+The model is two tables, so it knows every term and every folder however many there are. Scoring a
+name against all folders would take names times folders; instead each of its terms nominates the
+folder that it is most often seen in, and the nominees are compared on all the terms.
+"""
 
 from __future__ import annotations
 
-from pyspark.ml import PipelineModel
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import IndexToString, StringIndexerModel
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stockframe.functions.links import is_variant
 from stockframe.functions.paths import first_segment
 from stockframe.functions.words import terms
-from stockframe.models.training import DECIMALS, commonest, publish, split_of, term_encoder
+from stockframe.models.training import DECIMALS, publish, split_of
 from stockframe.operators.catalog import last_per_href
+from stockframe.operators.relational import lookup
 from stockframe.storage import stage
 
-# Together these bound the model, a table of folders by terms that every task holds, at 80 MB.
-MAX_FOLDERS = 500
-MAX_TERMS = 20_000
 SMOOTHING = 0.5
 
 _COLUMNS = ["href", "name", "top_folder", "split"]
+# Every name has the empty term, which therefore nominates the commonest folder.
+_EACH_TERM = "explode(array_append(terms, '')) AS term"
+
+
+@dataclass(frozen=True)
+class FolderModel:
+    """``evidence`` has the ``gain`` of each ``term`` for each ``folder`` that it was seen in, and whether it
+    ``nominates`` it. ``folders`` has each folder's ``prior``, and the ``cost`` of any known term there.
+    """
+
+    evidence: DataFrame
+    folders: DataFrame
+
+    def save(self, path: str) -> None:
+        self.evidence.write.parquet(f"{path}/evidence")
+        self.folders.write.parquet(f"{path}/folders")
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> FolderModel:
+        return cls(spark.read.parquet(f"{path}/evidence"), spark.read.parquet(f"{path}/folders"))
 
 
 def examples(details: DataFrame) -> DataFrame:
@@ -33,21 +54,54 @@ def examples(details: DataFrame) -> DataFrame:
     )
 
 
-def train(rows: DataFrame) -> PipelineModel | None:
+def train(rows: DataFrame) -> FolderModel | None:
     """A model of the given examples, or ``None`` if there are none."""
-    folders = commonest(rows, F.col("top_folder"), MAX_FOLDERS)
-    if not folders:
+    counts = rows.selectExpr("top_folder AS folder", _EACH_TERM).groupBy("term", "folder").count()
+    favourites = counts.groupBy("term").agg(F.expr("min(struct(-count, folder)).folder AS favourite"))
+    seen = stage(
+        lookup(counts, favourites, "term").withColumn("nominates", F.expr("folder = favourite")),
+        terms=F.count_if("nominates"),
+    )
+    if not seen.totals["terms"]:
         return None
-    encoder = term_encoder(rows, MAX_TERMS)
-    labeller = StringIndexerModel.from_labels(folders, "top_folder", "label", handleInvalid="skip")
-    classifier = NaiveBayes(smoothing=SMOOTHING).fit(encoder.transform(labeller.transform(rows)))
-    namer = IndexToString(inputCol="prediction", outputCol="suggested_folder", labels=folders)
-    return PipelineModel([encoder, classifier, namer])
+    return FolderModel(
+        seen.rows.select("term", "folder", "nominates", _exact_log(1 + F.col("count") / SMOOTHING).alias("gain")),
+        seen.rows.groupBy("folder").agg(
+            _exact_log(F.max("count")).alias("prior"),
+            _exact_log(seen.totals["terms"] + F.sum("count") / SMOOTHING).alias("cost"),
+        ),
+    )
+
+
+def suggest(model: FolderModel, rows: DataFrame) -> DataFrame:
+    """The best nominee of each row, and its probability among the nominees as ``confidence``."""
+    nominations = model.evidence.where("nominates").select("term", "folder")
+    hearings = (
+        lookup(rows.selectExpr("href", _EACH_TERM), nominations, "term", "inner")
+        .groupBy("href")
+        .agg(F.collect_set("folder").alias("nominees"), F.collect_list("term").alias("terms"))
+        .selectExpr("href", "explode(nominees) AS folder", "terms")
+        .selectExpr("href", "folder", "explode(terms) AS term")
+    )
+    heard = (
+        lookup(hearings, model.evidence, ["term", "folder"])
+        .groupBy("href", "folder")
+        .agg(F.expr("sum(gain) AS gain"), F.expr("count(*) AS terms"))
+    )
+    ranked = (
+        lookup(heard, model.folders, "folder", "inner")
+        .groupBy("href")
+        .agg(F.expr("sort_array(collect_list(struct(double(terms * cost - gain - prior) AS loss, folder))) AS ranked"))
+    )
+    odds = "aggregate(ranked, 0D, (total, each) -> total + exp(ranked[0].loss - each.loss))"
+    return rows.join(ranked, "href").selectExpr(
+        *_COLUMNS, "ranked[0].folder AS suggested_folder", f"round(1 / {odds}, {DECIMALS}) AS confidence"
+    )
 
 
-def suggest(model: PipelineModel, rows: DataFrame) -> DataFrame:
-    confidence = F.round(F.array_max(vector_to_array("probability")), DECIMALS)
-    return model.transform(rows).select(*_COLUMNS, "suggested_folder", confidence.alias("confidence"))
+def _exact_log(value: Column) -> Column:
+    """Decimals add up alike in any order, so equal names get equal scores."""
+    return F.ln(value).cast(f"decimal(8, {DECIMALS})")
 
 
 def run(details: DataFrame, output_dir: str) -> DataFrame:

@@ -1,12 +1,13 @@
 """Estimates an item's retail price from its description.
 
 Kind, brand, line and grade each scale a price rather than add to it, so this is a ridge regression
-on the price's logarithm. Its normal equations take one pass over the data.
+on the price's logarithm. Terms are hashed, so every one of them counts and no vocabulary is gathered.
 """
 
 from __future__ import annotations
 
 from pyspark.ml import PipelineModel
+from pyspark.ml.feature import HashingTF
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -14,11 +15,14 @@ from pyspark.sql import functions as F
 from stockframe.functions.paths import first_segment
 from stockframe.functions.prices import retail_price
 from stockframe.functions.words import terms
-from stockframe.models.training import DECIMALS, publish, split_of, term_encoder
+from stockframe.models.training import DECIMALS, publish, split_of
 from stockframe.operators.catalog import last_per_href
 from stockframe.storage import stage
 
-MAX_TERMS = 1_000
+# With this many features per term, few terms share one. The solver keeps some twenty vectors of all
+# features, so they stop growing at 2**22; further terms then share more often, and still count.
+FEATURES_PER_TERM = 16
+_MOST_FEATURE_BITS = 22
 # The logarithms between which a double is still finite and above 0.
 _LOG_RANGE = 700
 
@@ -39,8 +43,10 @@ def train(rows: DataFrame) -> PipelineModel | None:
     count = rows.count()
     if not count:
         return None
-    encoder = term_encoder(rows, MAX_TERMS)
-    ridge = LinearRegression(solver="normal", regParam=1 / count, standardization=False)
+    distinct_terms = rows.select(F.explode("terms")).agg(F.approx_count_distinct("col")).first()[0]
+    bits = min((FEATURES_PER_TERM * distinct_terms).bit_length(), _MOST_FEATURE_BITS)
+    encoder = HashingTF(numFeatures=1 << bits, binary=True, inputCol="terms", outputCol="features")
+    ridge = LinearRegression(solver="l-bfgs", regParam=1 / count, standardization=False, maxIter=60, tol=1e-7)
     labelled = encoder.transform(rows).withColumn("label", F.ln("price_retail"))
     return PipelineModel([encoder, ridge.fit(labelled)])
 

@@ -1,11 +1,10 @@
-"""What the models share: the hold-out split, a vocabulary, and saving the outcome."""
+"""What the models share: the hold-out split and saving the outcome."""
 
 from __future__ import annotations
 
 from collections.abc import Callable
+from typing import Protocol
 
-from pyspark.ml import PipelineModel
-from pyspark.ml.feature import CountVectorizerModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -25,21 +24,12 @@ def split_of(target: str, without_target: str) -> Column:
     )
 
 
-def commonest(rows: DataFrame, value: Column, size: int, min_rows: int = 1) -> list[str]:
-    """The ``size`` most frequent values. Ties go by the value, so the list is repeatable."""
-    counts = rows.select(value.alias("value")).groupBy("value").count()
-    ranked = counts.where(F.col("count") >= min_rows).orderBy(F.desc("count"), "value")
-    return [row.value for row in ranked.take(size)]
-
-
-def term_encoder(train: DataFrame, size: int) -> CountVectorizerModel:
-    """From ``terms`` to ``features``, over the most frequent terms that more than one row has."""
-    vocabulary = commonest(train, F.explode("terms"), size, min_rows=2) or [""]
-    return CountVectorizerModel.from_vocabulary(vocabulary, "terms", "features", binary=True)
+class Saveable(Protocol):
+    def save(self, path: str) -> None: ...
 
 
 def publish(
-    model: PipelineModel, scored: DataFrame, measure: Callable[[DataFrame], DataFrame], output_dir: str
+    model: Saveable, scored: DataFrame, measure: Callable[[DataFrame], DataFrame], output_dir: str
 ) -> DataFrame:
     """Save the model and the metrics that ``measure`` takes of the scored rows, and return these."""
 
