@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
@@ -13,7 +15,7 @@ from pyspark.sql.types import (
     TimestampNTZType,
 )
 
-from stockframe.functions.columns import ColumnOrName, column
+from stockframe.functions.columns import ColumnOrName
 from stockframe.functions.times import parse_time
 
 STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
@@ -28,10 +30,22 @@ def whole_object(text: ColumnOrName, *fields: str) -> Column:
     to its end. The text is therefore read as the first element of a list that ends in a marker.
     """
     declared = ", ".join([*fields, f"{_END} string"])
+    return _before_the_end(text, f"struct<{declared}>", lambda read: read[_END] == F.lit([None, "yes"]))
+
+
+def whole_members(text: ColumnOrName) -> Column:
+    """Like ``whole_object``, but a map from every top-level key to its value as a variant."""
+
+    def ends_well(read: Column) -> Column:
+        return (F.size(read) == 2) & F.map_contains_key(F.get(read, 1), _END)
+
+    return _before_the_end(text, "map<string, variant>", ends_well)
+
+
+def _before_the_end(text: ColumnOrName, element_type: str, ends_well: Callable[[Column], Column]) -> Column:
     wrapped = F.concat(F.lit("["), text, F.lit(f',{{"{_END}":"yes"}}]'))
-    values = F.from_json(wrapped, f"array<struct<{declared}>>", STANDARD_JSON)
-    whole = F.filter(F.array(values), lambda read: read[_END] == F.lit([None, "yes"]))
-    return F.get(F.get(whole, 0), 0)
+    values = F.from_json(wrapped, f"array<{element_type}>", STANDARD_JSON)
+    return F.get(F.get(F.filter(F.array(values), ends_well), 0), 0)
 
 
 def is_json_object(text: ColumnOrName) -> Column:

@@ -10,7 +10,10 @@ from stockframe.functions.columns import ColumnOrName, column, or_default
 # The Russian alphabet and the nearest single Latin letter for each of its letters.
 _CYRILLIC = "абвгдеёжзийклмнопрстуфхцчшщъыьэюя"
 _LATIN = "abvgdeezzijklmnoprstufhccss-y-eua"
-_MAX_NAME_LENGTH = 120
+
+# File systems allow 255 bytes for one step of a path and 4,096 for all of it.
+STEP_LENGTH = 200
+_PATH_ROOM = 3_000
 
 
 def folder_path(folder: ColumnOrName = "folder", mode: str = "lenient") -> Column:
@@ -40,9 +43,23 @@ def top_folder(folder: ColumnOrName = "folder") -> Column:
 
 
 def safe_file_name(label: ColumnOrName) -> Column:
-    """A label as a short ASCII name that every file system and locale accepts.
+    """A whole label in the ASCII letters that every file system and locale accepts.
 
-    Labels end in their time, so a long one loses its beginning.
+    Only a label that no path can hold gives up its middle, for a digest of all of it.
     """
     latin = F.translate(label, _CYRILLIC + _CYRILLIC.upper(), _LATIN + _LATIN.upper())
-    return F.right(F.regexp_replace(latin, "[^A-Za-z0-9_-]+", "_"), F.lit(_MAX_NAME_LENGTH))
+    safe, end = F.regexp_replace(latin, "[^A-Za-z0-9_-]+", "_"), F.lit(STEP_LENGTH)
+    abridged = F.concat_ws("_", F.left(safe, end), F.md5(label), F.right(safe, end))
+    return F.when(F.length(safe) > _PATH_ROOM, abridged).otherwise(safe)
+
+
+def path_steps(name: str, longest: int) -> dict[str, Column]:
+    """The column ``name`` cut into the steps of a path: ``name``, ``name_2`` and so on, as ``longest`` needs.
+
+    Spark wants all folders of a dataset equally deep, so a shorter value ends in steps of ``-``.
+    """
+    steps = {}
+    for number, start in enumerate(range(1, max(longest, 1) + 1, STEP_LENGTH), 1):
+        step = F.nullif(F.substring(name, start, STEP_LENGTH), F.lit(""))
+        steps[name if number == 1 else f"{name}_{number}"] = or_default(step, "-")
+    return steps

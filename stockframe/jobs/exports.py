@@ -6,31 +6,25 @@ sheet's own columns, under their headers.
 
 from __future__ import annotations
 
-from collections import defaultdict
 from collections.abc import Mapping, Sequence
 from datetime import datetime
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stockframe.functions.json import is_json_object
+from stockframe.functions.paths import path_steps
 from stockframe.layout import BARCODE_HEADERS, CATEGORY_HEADERS, report_layout, with_headers
 from stockframe.operators import entities, placement
 from stockframe.operators.catalog import catalog_report
-from stockframe.operators.hierarchy import folder_nodes
-from stockframe.operators.relational import split_rejects
+from stockframe.operators.hierarchy import child_folders, folder_nodes
+from stockframe.operators.relational import measured, split_rejects, without_copies
 from stockframe.operators.runs import of_runs
 from stockframe.operators.stock import item_cards, stock_report
 from stockframe.session import temporary_settings
 from stockframe.sinks.exports import export_name, export_table
 from stockframe.storage import in_parallel, stage
 
-MAX_ENTITY_COLUMNS = 20_000
-
-# Labels can repeat, so the request id is in a dataset's path too.
-_PER_REQUEST = ["request_id", "file_name"]
-
 
 def export_catalog(
     items: DataFrame, output_dir: str, run_ts: datetime, label: str = "catalog"
@@ -72,9 +66,10 @@ def export_barcodes(
     file_format: str = "parquet",
 ) -> DataFrame:
     """A barcode list, or a stocktaking list, for each request for a folder or its subtree."""
-    lists = placement.barcode_lists(items, folder_nodes(folders), requests, with_stock)
+    covered = placement.requested_subtrees(requests, folder_nodes(folders))
+    lists = placement.barcode_lists(items, covered, with_stock)
     label = "stocktaking" if with_stock else "barcodes"
-    return _export_per_request(lists, output_dir, label, file_format, BARCODE_HEADERS)
+    return export_per_request(lists, covered.rows, output_dir, label, file_format, BARCODE_HEADERS)
 
 
 def export_categories(
@@ -86,19 +81,33 @@ def export_categories(
     file_format: str = "parquet",
 ) -> DataFrame:
     """Each requested folder's items in stock, grouped by path. Files and their rows are in line order."""
-    lists = placement.category_lists(items, folder_nodes(folders), requests, details)
-    in_order = lists.repartitionByRange("request_id", "line_no").sortWithinPartitions(*_PER_REQUEST, "line_no")
-    return _export_per_request(in_order, output_dir, "categories", file_format, CATEGORY_HEADERS)
+    chosen = measured(placement.requested_folders(requests, folder_nodes(folders)))
+    lists = placement.category_lists(items, chosen, details)
+    return export_per_request(lists, chosen.rows, output_dir, "categories", file_format, CATEGORY_HEADERS, "line_no")
 
 
-def _export_per_request(
-    rows: DataFrame, output_dir: str, label: str, file_format: str, headers: Mapping[str, str]
+def export_per_request(
+    rows: DataFrame,
+    requested: DataFrame,
+    output_dir: str,
+    label: str,
+    file_format: str,
+    headers: Mapping[str, str],
+    order: str | None = None,
 ) -> DataFrame:
-    """One dataset per request with rows."""
+    """One dataset for each of the ``requested`` folders that has rows, under its whole ``file_name``."""
+    steps = path_steps("file_name", _longest(requested, F.col("file_name")))
+    # Labels can repeat, so the request id is in a dataset's path too.
+    rows, split_by = rows.withColumns(steps), ["request_id", *steps]
+    if order:
+        rows = rows.repartitionByRange("request_id", order).sortWithinPartitions(*split_by, order)
     if file_format == "csv":
-        rows = with_headers(rows, headers, keep=_PER_REQUEST)
-    name = export_name(label, datetime.now())
-    return export_table(rows, output_dir, name, file_format, _PER_REQUEST).drop("file_name")
+        rows = with_headers(rows, headers, keep=split_by)
+    return export_table(rows, output_dir, export_name(label, datetime.now()), file_format, split_by).drop(*steps)
+
+
+def _longest(rows: DataFrame, name: Column) -> int:
+    return rows.agg(F.max(F.length(name))).first()[0] or 0
 
 
 def export_by_root(
@@ -108,9 +117,10 @@ def export_by_root(
 
     Rows are not gathered by root first: a few roots hold nearly everything.
     """
-    placed = placement.items_by_root(items, folder_nodes(folders))
-    name = export_name("by_root", datetime.now())
-    return export_table(placed, output_dir, name, file_format, ["file_name"]).drop("file_name")
+    nodes = folder_nodes(folders)
+    steps = path_steps("file_name", _longest(child_folders(nodes), placement.root_file_name("href")))
+    placed = placement.items_by_root(items, nodes).withColumns(steps)
+    return export_table(placed, output_dir, export_name("by_root", datetime.now()), file_format, [*steps]).drop(*steps)
 
 
 def export_entities(
@@ -127,34 +137,23 @@ def export_entities(
     """
     entities.require_registered(entity_types)
     spark = docs.sparkSession
-    wanted = docs.where(F.col("entity_type").isin(list(entity_types))).dropDuplicates(["doc_id"])
-    target = F.when(is_json_object("doc"), F.col("entity_type")).otherwise("rejects")
-    parsed = entities.with_fields(wanted.withColumn("target", target))
-    # Sorted files let each type's job skip the pages of all other types.
+    wanted = without_copies(docs.where(F.col("entity_type").isin(list(entity_types))), "doc_id")
+    sorting = {"target": "if(fields IS NULL, 'rejects', entity_type)", "doc": "if(fields IS NULL, doc, NULL)"}
     sorted_out = stage(
-        parsed.withColumn("doc", F.expr("if(target = 'rejects', doc, NULL)")).sortWithinPartitions("target"),
+        entities.with_fields(wanted).withColumns({name: F.expr(value) for name, value in sorting.items()}),
+        split_by=["target"],
         targets=F.collect_set("target"),
     )
-    rejects = sorted_out.rows.where("target = 'rejects'").select(*docs.columns)
-    documents = sorted_out.rows.where("target != 'rejects'")
-    columns = _columns_by_type(documents)
 
     def export(target: str) -> None:
-        of_type = documents.where(F.col("target") == target)
-        table = rejects if target == "rejects" else entities.widen(of_type, columns[target])
+        own = sorted_out.rows.where(F.col("target") == target)
+        if target == "rejects":
+            table = own.select(*docs.columns)
+        else:
+            table = entities.widen(own, dict(sorted(entities.column_types(own).collect())))
         export_table(table, output_dir, export_name(target, run_ts), file_format)
 
     # JSON keys may differ only in case, which Spark's writers otherwise take for a clash.
     with temporary_settings(spark, {"spark.sql.caseSensitive": "true"}):
         in_parallel(spark, [partial(export, target) for target in sorted_out.totals["targets"]])
-    return entities.entity_cells(documents)
-
-
-def _columns_by_type(documents: DataFrame) -> dict[str, dict[str, str]]:
-    found = entities.column_types(documents).orderBy("field").take(MAX_ENTITY_COLUMNS + 1)
-    if len(found) > MAX_ENTITY_COLUMNS:
-        raise ValueError(f"Over {MAX_ENTITY_COLUMNS} distinct keys; use entity_cells for such data.")
-    columns = defaultdict(dict)
-    for entity_type, field, json_type in found:
-        columns[entity_type][field] = json_type
-    return columns
+    return entities.entity_cells(sorted_out.rows.where("target != 'rejects'"))

@@ -169,16 +169,19 @@ def in_stock_report(items: DataFrame, details: DataFrame) -> DataFrame:
     return resolved.withColumn("reject_reason", reason).drop("is_variant", "parent_found")
 
 
-def with_variant_values(rows: DataFrame, details: DataFrame) -> DataFrame:
+def with_variant_values(rows: DataFrame, details: DataFrame, only: DataFrame | None = None) -> DataFrame:
     """Add ``variant_count`` and ``variant_values`` to rows that have a product's ``id``.
 
     The values are those of all the product's variants in ``details``, in source order, with repeats.
+    Where the rows are a small choice, ``only`` names their ids, and no text is built for other products.
     """
     cards = last_per_href(
         details,
         links.parent_id().alias("id"),
         F.nullif(F.array_join(filled_values(), ", "), F.lit("")).alias("variant_values"),
     ).where("id IS NOT NULL")
+    if only is not None:
+        cards = lookup(cards, only.select("id").distinct(), "id", "left_semi")
     block = F.shiftright("row_id", _ROW_BLOCK_BITS)
     families = concat_in_order(cards, "id", "variant_values", "row_id", block, ", ")
     joined = lookup(rows, families.withColumnRenamed("row_count", "variant_count"), "id")

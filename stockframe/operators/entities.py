@@ -9,7 +9,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DoubleType, LongType, StringType, StructType
 
-from stockframe.functions.json import is_json_object, json_type, once, parse_object, string_at, typed_value
+from stockframe.functions.json import (
+    is_json_object,
+    json_type,
+    once,
+    parse_object,
+    string_at,
+    typed_value,
+    whole_members,
+)
 from stockframe.operators.relational import last_per_key, lookup
 from stockframe.storage import stage
 
@@ -81,17 +89,20 @@ def scan_entity(
 def with_fields(documents: DataFrame) -> DataFrame:
     """Add a document's top-level ``fields``, with their ``texts`` and ``json_types``, as parallel lists.
 
-    A string's text is its content, and that of any other value its JSON. The document is read twice,
-    which is faster than printing variants and keeps nested keys in their order.
+    All three are null for a document that is no whole JSON object. A string's text is its content, and
+    that of any other value its JSON. Texts come from a second reading, which is faster than printing
+    variants and keeps nested keys in their order, but would round numbers.
     """
-    read = documents.withColumn("texts", once(F.from_json("doc", "map<string, string>")))
-    return read.withColumns(
-        {
-            "fields": F.map_keys("texts"),
-            "texts": F.map_values("texts"),
-            "json_types": F.transform(F.map_values(F.expr(_VALUES)), json_type),
-        }
-    )
+    values = F.map_values("members")
+    texts = F.map_values(F.when(F.isnotnull("members"), F.from_json("doc", "map<string, string>")))
+    read = documents.withColumn("members", once(whole_members("doc")))
+    typed = read.withColumn("json_types", once(F.transform(values, json_type)))
+
+    def exact(text: Column, place: Column) -> Column:
+        is_fraction = (F.col("json_types")[place] == "number") & text.contains(".")
+        return F.when(is_fraction, F.to_json(values[place])).otherwise(text)
+
+    return typed.withColumns({"fields": F.map_keys("members"), "texts": F.transform(texts, exact)}).drop("members")
 
 
 def entity_cells(documents: DataFrame) -> DataFrame:
@@ -137,27 +148,34 @@ def key_profile(documents: DataFrame) -> DataFrame:
 
 
 def column_types(documents: DataFrame) -> DataFrame:
-    """For each entity type and key of ``with_fields``, the one ``json_type`` of its values, or ``mixed``."""
-    entries = "inline(arrays_zip(fields, json_types)) AS (field, json_type)"
-    kinds = documents.selectExpr("entity_type", entries).distinct()
-    only_kind = """CASE count_if(json_type != 'null')
-                        WHEN 0 THEN 'null'
-                        WHEN 1 THEN max(nullif(json_type, 'null'))
-                        ELSE 'mixed' END AS json_type"""
-    return kinds.groupBy("entity_type", "field").agg(F.expr(only_kind))
+    """For each ``field`` of ``with_fields``, the ``column_type`` that holds all its values exactly, or ``json``."""
+    cells = documents.selectExpr("inline(arrays_zip(fields, texts, json_types)) AS (field, text, json_type)")
+    number = "if(json_type = 'number', text, NULL)"
+    shapes = cells.groupBy("field").agg(
+        F.expr("collect_set(nullif(json_type, 'null')) AS kinds"),
+        F.expr(f"any(contains({number}, 'E')) AS has_exponent"),
+        F.expr(f"max(length(substring_index({number}, '.', 1))) AS digits"),
+        F.expr(f"max(if(contains({number}, '.'), length(substring_index(text, '.', -1)), 0)) AS decimals"),
+    )
+    column_type = """CASE WHEN kinds = array('boolean') THEN 'boolean'
+                          WHEN kinds = array('string') THEN 'string'
+                          WHEN kinds != array('number') OR has_exponent OR digits + decimals > 38 THEN 'json'
+                          WHEN decimals = 0 AND digits <= 18 THEN 'bigint'
+                          ELSE concat('decimal(38, ', decimals, ')') END AS column_type"""
+    return shapes.selectExpr("field", column_type)
 
 
 def widen(documents: DataFrame, columns: Mapping[str, str]) -> DataFrame:
     """One row per document of ``with_fields``, with one column per key of ``column_types``.
 
-    Numbers, booleans and strings keep their type. Nested values and keys of mixed type are JSON text.
+    Numbers, booleans and strings keep their type and every digit. Other keys are JSON text.
     """
 
-    def cell(key: str, kind: str) -> Column:
+    def cell(key: str, column_type: str) -> Column:
         text = F.col("text_of")[key]
-        if kind == "mixed":
+        if column_type == "json":
             return F.when(F.col("type_of")[key] == "string", F.to_json(text.cast("variant"))).otherwise(text)
-        return text.cast({"number": "double", "boolean": "boolean"}.get(kind, "string"))
+        return text.cast(column_type)
 
     id_column = "doc_id"
     while id_column in columns:

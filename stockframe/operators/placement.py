@@ -13,8 +13,18 @@ from stockframe.functions.prices import first_price
 from stockframe.functions.times import export_label
 from stockframe.operators.catalog import in_stock, last_per_href, with_variant_values
 from stockframe.operators.hierarchy import folder_roots, subtree_members, subtree_sums
-from stockframe.operators.relational import Keys, key_list, last_per_key, lookup, number_rows
-from stockframe.storage import stage
+from stockframe.operators.relational import (
+    Keys,
+    key_list,
+    last_per_key,
+    lookup,
+    measured,
+    measured_lookup,
+    number_rows,
+)
+from stockframe.storage import Stage, stage
+
+_PARENT = ["run_ts", "parent"]
 
 
 def _filing() -> list[Column]:
@@ -28,9 +38,9 @@ def _inherit_parent_folder(rows: DataFrame, items: DataFrame, spread_by: str) ->
     filed = items.selectExpr(
         "run_ts", f"{links.HREF} AS parent", "row_id", f"{links.FOLDER_LINK} AS parent_folder"
     )
-    parents = last_per_key(filed, ["run_ts", "parent"]).where("parent_folder IS NOT NULL").drop("row_id")
+    parents = last_per_key(filed, _PARENT).where("parent_folder IS NOT NULL").drop("row_id")
     return (
-        lookup(rows, parents, ["run_ts", "parent"], spread_by=spread_by)
+        lookup(rows, parents, _PARENT, spread_by=spread_by)
         .withColumn("folder_href", F.coalesce("folder_href", "parent_folder"))
         .drop("parent", "parent_folder")
     )
@@ -50,33 +60,45 @@ def requested_folders(requests: DataFrame, nodes: DataFrame) -> DataFrame:
     return labelled.select("request_id", "label", "file_name", "folder_href", "include_subfolders")
 
 
-def requested_subtrees(requests: DataFrame, nodes: DataFrame) -> DataFrame:
-    """Every ``folder_href`` that a request covers, once per request.
-
-    The list is stored, so that its true size decides whether Spark broadcasts it to the items.
-    """
+def requested_subtrees(requests: DataFrame, nodes: DataFrame) -> Stage:
+    """Every ``folder_href`` that a request covers, once per request, stored and measured."""
     chosen = requested_folders(requests, nodes)
     members = subtree_members(nodes, requests.where("include_subfolders").select("folder_href"))
     tops = chosen.where("include_subfolders").withColumnRenamed("folder_href", "ancestor_href")
     whole_subtrees = lookup(members, tops, "ancestor_href", "inner").drop("ancestor_href")
-    return stage(chosen.where("NOT include_subfolders").unionByName(whole_subtrees)).rows
+    return measured(chosen.where("NOT include_subfolders").unionByName(whole_subtrees))
+
+
+def filed_in(items: DataFrame, covered: Stage, *columns: ColumnOrName) -> DataFrame:
+    """``columns`` of the items in the ``covered`` folders, once for each row that names their folder.
+
+    The folders narrow the items before anything else, so the work follows the choice and not the catalog.
+    Only a product with some row in these folders can have its last row, and so its variants, there.
+    """
+    filings = items.selectExpr("run_ts", f"{links.HREF} AS parent", "row_id", f"{links.FOLDER_LINK} AS folder_href")
+    seen_there = measured(measured_lookup(filings, covered, "folder_href", "left_semi").select(*_PARENT))
+    last_filings = last_per_key(measured_lookup(filings, seen_there, _PARENT, "left_semi"), _PARENT)
+    parents = measured(measured_lookup(last_filings, covered, "folder_href", "left_semi").drop("row_id"))
+    rows = items.select("run_ts", "row_id", *columns, *_filing())
+    variants = measured_lookup(rows.drop("folder_href"), parents, _PARENT, "inner")
+    return measured_lookup(rows.unionByName(variants).drop("parent"), covered, "folder_href", "inner")
 
 
 def items_in_folders(
     items: DataFrame, nodes: DataFrame, requests: DataFrame, *columns: ColumnOrName
 ) -> DataFrame:
     """``columns`` of the items in each requested folder or subtree, once per request."""
-    covered = requested_subtrees(requests, nodes)
-    return lookup(with_folder(items, *columns), covered, "folder_href", "inner")
+    return filed_in(items, requested_subtrees(requests, nodes), *columns)
 
 
-def barcode_lists(
-    items: DataFrame, nodes: DataFrame, requests: DataFrame, with_stock: bool = False
-) -> DataFrame:
-    """Code, name and barcodes per request. ``with_stock`` makes it a list for stocktaking."""
-    listed = items_in_folders(
-        items, nodes, requests, "code", "name", barcode_digits().alias("barcode"), "stock"
-    ).fillna("", ["code", "name"])
+def barcode_cells() -> list[Column]:
+    """What a barcode list shows of an item."""
+    return [*(or_default(name, "").alias(name) for name in ("code", "name")), barcode_digits().alias("barcode")]
+
+
+def barcode_lists(items: DataFrame, covered: Stage, with_stock: bool = False) -> DataFrame:
+    """Code, name and barcodes for ``requested_subtrees``. ``with_stock`` makes it a list for stocktaking."""
+    listed = filed_in(items, covered, *barcode_cells(), "stock")
     columns = ["request_id", "label", "file_name", "row_id", "code", "name", "barcode"]
     return in_stock(listed).select(*columns, "stock") if with_stock else listed.select(*columns)
 
@@ -89,12 +111,11 @@ def cluster_by_category(rows: DataFrame, key: str = "category", within: Keys = (
     return number_rows(placed, "line_no", order=["_start", "row_id"], within=within).drop("_start")
 
 
-def category_lists(
-    items: DataFrame, nodes: DataFrame, requests: DataFrame, details: DataFrame
-) -> DataFrame:
-    """Per request, the items in stock in exactly that folder, grouped by their own path."""
-    filed = with_folder(
+def category_lists(items: DataFrame, chosen: Stage, details: DataFrame) -> DataFrame:
+    """For the measured ``requested_folders``, the items in stock in exactly each, grouped by their own path."""
+    filed = filed_in(
         items,
+        chosen,
         "id",
         "stock",
         or_default("path_name", "Unknown").alias("category"),
@@ -102,9 +123,9 @@ def category_lists(
         or_default("code", "No Code").alias("code"),
         first_price().alias("price"),
     )
-    listed = lookup(in_stock(filed), requested_folders(requests, nodes), "folder_href", "inner")
-    numbered = cluster_by_category(stage(listed).rows, within="request_id")
-    return with_variant_values(numbered, details).select(
+    listed = stage(in_stock(filed)).rows
+    numbered = cluster_by_category(listed, within="request_id")
+    return with_variant_values(numbered, details, only=listed).select(
         "request_id",
         "label",
         "file_name",
@@ -119,13 +140,17 @@ def category_lists(
     )
 
 
+def root_file_name(href: ColumnOrName) -> Column:
+    """A safe name that differs for each root."""
+    return F.concat_ws("_", safe_file_name(links.href_id(href)), F.md5(href))
+
+
 def items_by_root(items: DataFrame, nodes: DataFrame) -> DataFrame:
     """Every item with the top folder above it and its depth there; nulls if it is unplaced.
 
-    ``file_name`` is a safe name that differs for each root, or ``unplaced``.
+    ``file_name`` is the ``root_file_name``, or ``unplaced``.
     """
-    readable, unique = safe_file_name(links.href_id("root_href")), F.substring(F.md5("root_href"), 1, 8)
-    roots = folder_roots(nodes).withColumn("file_name", F.concat_ws("_", readable, unique))
+    roots = folder_roots(nodes).withColumn("file_name", root_file_name("root_href"))
     filed = with_folder(items, "code", "name")
     return (
         lookup(filed, roots.withColumnRenamed("href", "folder_href"), "folder_href", spread_by="row_id")

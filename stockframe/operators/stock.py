@@ -24,8 +24,12 @@ def last_per_item(stock_rows: DataFrame, *columns: ColumnOrName) -> DataFrame:
 
 
 def preview(rows: DataFrame, count: int = 5) -> DataFrame:
-    """The first ``count`` rows in source order, not counting repeated deliveries."""
-    return rows.dropDuplicates(["row_id"]).orderBy("row_id").limit(count)
+    """The first ``count`` rows in source order, not counting repeated deliveries.
+
+    They are chosen on the ids alone, so no other row is read whole.
+    """
+    first = rows.select("row_id").distinct().orderBy("row_id").take(count)
+    return rows.where(F.col("row_id").isin([row.row_id for row in first])).dropDuplicates(["row_id"])
 
 
 def item_cards(details: DataFrame, no_category: str = NO_CATEGORY) -> DataFrame:
