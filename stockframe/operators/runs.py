@@ -6,8 +6,10 @@ selected by constants, which a scan can act on.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
 from datetime import datetime
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -44,24 +46,32 @@ def of_runs(rows: DataFrame, runs: Sequence[datetime]) -> DataFrame:
     return rows.where(F.col("run_ts").isin([time_literal(run) for run in runs]))
 
 
+def _partition_times(rows: DataFrame) -> set[datetime]:
+    """The runs that the folders of a table name; none unless it is partitioned by run."""
+    folders = {re.search(r"/run_ts=([^/]+)/|$", path)[1] for path in rows.inputFiles()}
+    return set() if None in folders else {datetime.fromisoformat(unquote(unquote(name))) for name in folders}
+
+
 class RunIndex:
-    """The runs of a table and the range of row ids that each spans.
+    """The runs of a table, and how to read one without the others.
 
-    Spark skips no Parquet row groups for a filter on a zone-free timestamp, but it does for one on
-    an integer. Selecting a run by its id range as well therefore reads that run alone, even from a
-    table that is not partitioned by run.
+    A table that is partitioned by run tells them by its folders. In any other, Spark skips no Parquet
+    row groups for a filter on a zone-free timestamp, but it does for one on an integer. There a run is
+    selected by its range of row ids as well, which takes one pass over these two columns.
     """
 
     def __init__(self, rows: DataFrame, id_column: str = "row_id"):
-        spans = rows.groupBy("run_ts").agg(F.min(id_column), F.max(id_column)).collect()
+        partitions = _partition_times(rows)
+        spans = [] if partitions else rows.groupBy("run_ts").agg(F.min(id_column), F.max(id_column)).collect()
         self._rows, self._id = rows, F.col(id_column)
         self._spans = {run_ts: (first, last) for run_ts, first, last in spans}
-        self.times = sorted(self._spans)
+        self.times = sorted(partitions or self._spans)
 
     def rows(self, *runs: datetime) -> DataFrame:
         """The rows of some of the table's runs."""
         ids = [bound for run in runs for bound in self._spans.get(run, ())]
-        return of_runs(self._rows, runs).where(self._id.between(min(ids, default=0), max(ids, default=0)))
+        chosen = of_runs(self._rows, runs)
+        return chosen.where(self._id.between(min(ids), max(ids))) if ids else chosen
 
     def newest(self) -> tuple[datetime, DataFrame]:
         """The latest run's time and rows. An empty table is taken for an empty run of just now."""

@@ -2,22 +2,39 @@
 
 from __future__ import annotations
 
+import math
 import uuid
-from collections.abc import Callable
-from itertools import groupby
+from collections import defaultdict
+from collections.abc import Callable, Hashable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from stockframe.operators.runs import run_times
 from stockframe.sinks.parts import PartedTable
 from stockframe.sinks.snapshots import sheet_name
 
+# All parts below this size count as equally small.
+SMALL_PART_BYTES = 1 << 20
+
+
+def _parts_to_merge(table: PartedTable, most: int, group_of: Callable[[str], Hashable] = lambda _: None) -> list[str]:
+    """The parts of which a group has ``most`` of similar size.
+
+    Merging only equals rewrites a row once per ``most``-fold growth of the table, and never because
+    of a few small batches.
+    """
+    tiers = defaultdict(list)
+    for name, size in table.sizes().items():
+        tiers[group_of(name), math.ceil(math.log(max(size / SMALL_PART_BYTES, 1), most))].append(name)
+    return [name for names in tiers.values() if len(names) >= most for name in names]
+
 
 class UpsertTable:
     """A keyed table. Each batch is stored as a delta, and deltas are merged when read.
 
     ``merge`` reduces rows to one per key. It must not depend on their order, grouping or repeats,
-    which makes a replayed batch harmless. After ``max_deltas`` batches the table is rewritten as one.
+    which makes a replayed batch harmless. ``max_deltas`` deltas of similar size are rewritten as one.
+    Files are sorted by the column ``sorted_by``, if given, so that a filter on it skips most of them.
     """
 
     def __init__(
@@ -25,18 +42,22 @@ class UpsertTable:
         spark: SparkSession,
         root: str,
         merge: Callable[[DataFrame], DataFrame],
-        max_deltas: int = 16,
+        max_deltas: int = 8,
+        sorted_by: str | None = None,
     ):
         self.table = PartedTable(spark, root)
         self.merge = merge
         self.max_deltas = max_deltas
+        self.sorted_by = sorted_by
 
     def upsert(self, rows: DataFrame) -> None:
-        stored = self.table.names()
-        absorbed = stored if len(stored) >= self.max_deltas else []
+        absorbed = _parts_to_merge(self.table, self.max_deltas)
         if absorbed:
             rows = rows.unionByName(self.table.read(absorbed))
-        self.table.put(f"delta-{uuid.uuid4().hex}", self.merge(rows), drop=absorbed)
+        delta = self.merge(rows)
+        if self.sorted_by:
+            delta = delta.repartition(self.sorted_by).sortWithinPartitions(self.sorted_by)
+        self.table.put(f"delta-{uuid.uuid4().hex}", delta, drop=absorbed)
 
     def read(self, keep: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame | None:
         """The merged rows. ``keep`` narrows the deltas to some keys before they are merged."""
@@ -50,33 +71,40 @@ class RunLog:
     """An append-only table, divided by each row's ``kind`` and ``run_ts``.
 
     A batch's results, rejects and bookkeeping are kinds of one append. They are computed once, land
-    in folders of their own, and become visible together. A kind and run that has gathered
-    ``max_parts`` folders is rewritten as one.
+    in folders of their own, and become visible together. ``max_parts`` folders of one kind and run
+    and of similar size are rewritten as one.
     """
 
     _SEPARATOR = "--"
 
-    def __init__(self, spark: SparkSession, root: str, max_parts: int = 32):
+    def __init__(self, spark: SparkSession, root: str, max_parts: int = 16):
         self.table = PartedTable(spark, root)
         self.max_parts = max_parts
 
     def append(self, rows: DataFrame) -> None:
-        groups = [list(names) for _, names in groupby(self.table.names(), self._kind_and_sheet)]
-        absorbed = [name for names in groups if len(names) >= self.max_parts for name in names]
+        absorbed = _parts_to_merge(self.table, self.max_parts, self._kind_and_sheet)
         if absorbed:
             rows = rows.unionByName(self.table.read(absorbed))
         self.table.put_split(rows, ["kind", "run_ts"], self._new_name, drop=absorbed)
 
-    def read(self, *kinds: str, runs_of: DataFrame | None = None) -> DataFrame | None:
-        """The rows of some kinds, in all runs or in those of a batch. ``None`` before the first append."""
+    def read(self, *kinds: str, runs_of: DataFrame | None = None, id_column: str = "run_ts") -> DataFrame | None:
+        """The rows of some kinds. ``None`` before the first append.
+
+        ``runs_of`` narrows them to the runs of a batch and to its range of ``id_column``. Ids rise over
+        time, so that range skips nearly all the files of a run.
+        """
         names = [name for name in self.table.names() if self._kind_and_sheet(name)[0] in kinds]
-        if names and runs_of is not None:
-            sheets = set(map(sheet_name, run_times(runs_of)))
-            names = [name for name in names if self._kind_and_sheet(name)[1] in sheets]
-        return self.table.read(names)
+        if not names or runs_of is None:
+            return self.table.read(names)
+        spans = runs_of.groupBy("run_ts").agg(F.min(id_column), F.max(id_column)).collect()
+        sheets = {sheet_name(span.run_ts) for span in spans}
+        rows = self.table.read(name for name in names if self._kind_and_sheet(name)[1] in sheets)
+        if not spans or id_column == "run_ts":
+            return rows
+        return rows.where(F.col(id_column).between(min(span[1] for span in spans), max(span[2] for span in spans)))
 
     def _new_name(self, kind: str, run_ts: str) -> str:
         return self._SEPARATOR.join([kind, sheet_name(run_ts), uuid.uuid4().hex])
 
-    def _kind_and_sheet(self, name: str) -> list[str]:
-        return name.split(self._SEPARATOR)[:2]
+    def _kind_and_sheet(self, name: str) -> tuple[str, ...]:
+        return tuple(name.split(self._SEPARATOR)[:2])

@@ -40,6 +40,11 @@ class PartedTable:
         """What the writer chose to remember together with the rows."""
         return self._manifest()["notes"]
 
+    def sizes(self) -> dict[str, int]:
+        """The bytes of each part."""
+        manifest = self._manifest()
+        return {name: manifest.get("bytes", {}).get(name, 0) for name in manifest["parts"]}
+
     def location(self, name: str) -> str:
         """The folder of one part, for tools that read the files directly."""
         return self.files.path(self._manifest()["parts"][name])
@@ -99,7 +104,10 @@ class PartedTable:
     def unused_folders(self) -> list[str]:
         """Replaced or unfinished folders that other processes left, for a retention job to clear."""
         used = _folders(self._manifest()["parts"])
-        return [self.files.path(name) for name in self.files.names("[!_]*") if name not in used]
+        tops, sheets = self.files.names("[!_]*"), []
+        for shared, depth in {(path.partition("/")[0], path.count("/")) for path in used if "/" in path}:
+            sheets += self.files.names(shared + "/[!_]*" * depth)
+        return [self.files.path(name) for name in sorted({*tops, *sheets} - used)]
 
     def _manifest(self) -> dict[str, Any]:
         versions = self.files.names("_manifest-*.json")
@@ -120,6 +128,10 @@ class PartedTable:
             "version": before["version"] + 1,
             "schema": schema.jsonValue(),
             "parts": {**kept, **written},
+            "bytes": {
+                **{name: size for name, size in before.get("bytes", {}).items() if name in kept},
+                **{name: self.files.size(path) for name, path in written.items()},
+            },
             "notes": {**before["notes"], **(notes or {})},
         }
         self.files.write_text(_MANIFEST.format(after["version"]), json.dumps(after))
@@ -129,4 +141,5 @@ class PartedTable:
 
 
 def _folders(parts: Mapping[str, str]) -> set[str]:
-    return {path.split("/")[0] for path in parts.values()}
+    """The folder of each part, and the shared folders that some of them lie in."""
+    return {folder for path in parts.values() for folder in (path, path.partition("/")[0])}

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from stockframe.operators.catalog import reported_stock
 from stockframe.operators.diff import change_history
-from stockframe.operators.runs import RunIndex, run_times
+from stockframe.operators.runs import RunIndex, of_runs, run_times
 from stockframe.sinks.snapshots import SnapshotStore
 from stockframe.streaming.base import StreamJob
 
@@ -17,8 +17,8 @@ from stockframe.streaming.base import StreamJob
 class ChangeFeed(StreamJob):
     """Follows run markers rather than items: an item is gone only once a whole run lacks it.
 
-    ``read_items`` is called for every batch, so that it sees the runs that landed since the last.
-    A late run also corrects the diff of the run after it.
+    ``read_items`` is called per batch, so that it sees the runs that landed since the last.
+    Only newly marked runs and their neighbours are read. A late run also corrects the diff after it.
     """
 
     source = "run_markers"
@@ -29,9 +29,13 @@ class ChangeFeed(StreamJob):
         self.feed = SnapshotStore(spark, f"{output_dir}/feed")
 
     def process(self, batch: DataFrame) -> None:
-        index, known = RunIndex(self.read_items()), self.feed.runs()
-        marked = run_times(batch.where("feed = 'assortment'"))
-        released = {run for run in marked if run in index.times and run not in known}
+        known = self.feed.runs()
+        marked = set(run_times(batch.where("feed = 'assortment'"))) - set(known)
+        if known and not marked:
+            return
+        neighbours = [pair for pair in pairwise(sorted([*known, *marked])) if marked.intersection(pair)]
+        index = RunIndex(of_runs(self.read_items(), sorted(marked.union(*neighbours))))
+        released = marked.intersection(index.times)
         if known and not released:
             return
         runs = sorted([*known, *released])

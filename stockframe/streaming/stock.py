@@ -15,6 +15,8 @@ from stockframe.sinks.incremental import RunLog, UpsertTable
 from stockframe.storage import stage
 from stockframe.streaming.base import StreamJob
 
+ITEM_BUCKETS = 4096
+
 
 def _linked(stock_rows: DataFrame) -> DataFrame:
     return stock_rows.withColumn("item", without_query(HREF)).where("item IS NOT NULL")
@@ -67,7 +69,7 @@ class StockReport(StreamJob):
         self.log = RunLog(spark, f"{output_dir}/report")
 
     def process(self, batch: DataFrame) -> None:
-        seen = self.log.read("report", "rejects", runs_of=batch)
+        seen = self.log.read("report", "rejects", runs_of=batch, id_column="row_id")
         if seen is not None:
             batch = lookup(batch, seen.select("row_id"), "row_id", "left_anti")
         kind = F.expr("if(reject_reason IS NULL, 'report', 'rejects')")
@@ -86,7 +88,8 @@ class StockoutAlerts(StreamJob):
     """Raises an alert when an item runs out or comes back, and corrects alerts for late rows.
 
     The alerts of the items in a batch are worked out afresh from their stored readings, and replace
-    those items' earlier alerts as a whole. That is how a disproved alert is withdrawn.
+    those items' earlier alerts as a whole. That is how a disproved alert is withdrawn. Readings are
+    stored in order of a hash bucket of their item, so a batch reads only its own buckets.
     """
 
     source = "stock_rows"
@@ -95,18 +98,22 @@ class StockoutAlerts(StreamJob):
     def __init__(self, spark: SparkSession, output_dir: str):
         super().__init__(spark, output_dir)
         self.readings = UpsertTable(
-            spark, f"{output_dir}/readings", partial(last_per_key, keys=["item", "run_ts"])
+            spark, f"{output_dir}/readings", partial(last_per_key, keys=["item", "run_ts"]), sorted_by="bucket"
         )
         self.alerts = UpsertTable(
             spark, f"{output_dir}/alerts", partial(last_per_key, keys="item", order="revision")
         )
 
     def process(self, batch: DataFrame) -> None:
-        rows = _linked(batch).select("item", "run_ts", "row_id", "stock")
+        bucket = F.pmod(F.xxhash64("item"), ITEM_BUCKETS).alias("bucket")
+        rows = _linked(batch).select("item", "run_ts", "row_id", "stock", bucket)
         self.readings.upsert(rows)
         touched = rows.select("item").distinct()
+        buckets = ", ".join(map(str, rows.agg(F.collect_set("bucket")).first()[0])) or "NULL"
         # Deltas hold one row per item and run, so no item is hot, and one shuffle serves all steps.
-        readings = self.readings.read(lambda deltas: deltas.join(touched, "item", "semi").repartition("item"))
+        readings = self.readings.read(
+            lambda deltas: deltas.where(f"bucket IN ({buckets})").join(touched, "item", "semi").repartition("item")
+        )
         crossings = zero_crossings(readings)
         alert = F.when(F.isnotnull("alert"), F.struct(*crossings.drop("item").columns))
         per_item = crossings.groupBy("item").agg(F.collect_list(alert).alias("alerts"))

@@ -66,6 +66,17 @@ def test_folders_of_other_processes_are_listed_but_never_removed(spark, output_d
     assert Path(old_folder).is_dir()
 
 
+def test_a_sheet_replaced_inside_a_shared_folder_is_removed_or_listed(spark, output_dir, monkeypatch):
+    store = SnapshotStore(spark, output_dir)
+    store.backfill(sheet(spark, day(1), "a").union(sheet(spark, day(2), "b")).union(sheet(spark, day(3), "c")))
+    own, inherited = store.location(day(1)), store.location(day(2))
+    store.publish(day(1), sheet(spark, day(1), "A"))
+    monkeypatch.setattr(storage, "_made_by_this_process", set())
+    store.publish(day(2), sheet(spark, day(2), "B"))
+    assert not Path(own).exists() and Path(inherited).is_dir() and store.table.unused_folders() == [inherited]
+    assert rows_of(store.read(), "code") == [("A",), ("B",), ("c",)]
+
+
 def test_a_cluster_must_name_its_shared_folder():
     session = mock.Mock()
     session.conf.get.return_value = session.sparkContext.getCheckpointDir.return_value = None
@@ -170,3 +181,19 @@ def test_a_run_log_folds_the_many_parts_of_one_run_and_keeps_few_manifests(spark
     assert rows_of(second_run, "code") == [(f"{number:02d}",) for number in range(11)]
     assert log.read("rows").count() == 12 and len(log.table.names()) == 3
     assert len(list(Path(output_dir).glob("_manifest-*"))) == 10
+
+
+def test_small_batches_never_rewrite_a_large_part(spark, tmp_path):
+    def rows(count):
+        values = ["timestamp_ntz'2025-01-01 09:05:00' AS run_ts", "md5(string(id)) AS code", "'rows' AS kind"]
+        return spark.range(0, count, 1, 1).selectExpr(*values)
+
+    keyed = UpsertTable(spark, str(tmp_path / "keyed"), lambda delta: delta.distinct(), max_deltas=2)
+    log = RunLog(spark, str(tmp_path / "log"), max_parts=2)
+    for table, add in [(keyed.table, keyed.upsert), (log.table, log.append)]:
+        add(rows(60_000))
+        (large,) = table.names()
+        for _ in range(4):
+            add(rows(2))
+        assert large in table.names() and len(table.names()) <= 3
+    assert (keyed.read().count(), log.read("rows").count()) == (60_000, 60_008)

@@ -7,11 +7,13 @@ from pyspark.errors import StreamingQueryException
 
 from stockframe.operators.catalog import reported_stock
 from stockframe.operators.diff import change_history
+from stockframe.schemas import TABLES
 from stockframe.streaming.catalog import ChangeFeed
 from stockframe.streaming.entities import EntityMirror
 from stockframe.streaming.pages import FetchHealth, PageIngest
 from stockframe.streaming.stock import LatestStock, StockoutAlerts, StockReport
 from tests.building import day, fetch, product, rows_of, sent_variant, stock_row, table, variant
+from tests.plans import executed_plans
 
 
 @pytest.fixture
@@ -107,3 +109,28 @@ def test_the_mirror_keeps_the_version_edited_last(spark, output_dir, deliver):
     older = [doc(3, '{"id": "s", "updated": "2025-01", "name": "old"}'), doc(4, '{"id": "s"}')]
     assert rows_of(deliver(job, *older, nameless, doc(5, None)), "id", "name") == [("s", "new")]
     assert rows_of(job.rejects(), "doc_id", "reject_reason") == [(2, "no_id"), (5, "not_object")]
+
+
+def test_a_small_batch_reads_only_its_share_of_the_store(spark, tmp_path):
+    many = table(spark, "stock_rows", [stock_row(str(number), 1, 5) for number in range(50)])
+    one = table(spark, "stock_rows", [stock_row("7", 1, 0, row_id=900)])
+    report = StockReport(spark, str(tmp_path / "report"), table(spark, "item_details", [product("7")]))
+    alerts = StockoutAlerts(spark, str(tmp_path / "alerts"))
+    for job, narrowing in [(report, "GreaterThanOrEqual(row_id,900)"), (alerts, "EqualTo(bucket,")]:
+        job.process(many)
+        with executed_plans(spark) as plans:
+            job.process(one)
+        scans = [scan for scan in plans.nodes("Scan parquet") if "row_id" in scan]
+        assert scans and all(narrowing in scan for scan in scans)
+
+
+def test_the_feed_reads_only_new_runs_and_their_neighbours(spark, tmp_path, output_dir):
+    stored = str(tmp_path / "assortment")
+    table(spark, "assortment", [variant("a", run=run) for run in (1, 2, 3)]).write.parquet(stored, partitionBy="run_ts")
+    job = ChangeFeed(spark, output_dir, lambda: spark.read.schema(TABLES["assortment"]).parquet(stored))
+    job.process(table(spark, "run_markers", [marker(1), marker(2)]))
+    # The oldest run is damaged on purpose, so that reading it would fail.
+    for part in tmp_path.glob("assortment/run_ts=2025-01-01*/*.parquet"):
+        part.write_bytes(b"not a table")
+    job.process(table(spark, "run_markers", [marker(1), marker(3)]))
+    assert rows_of(job.result(), "run_ts") == [(day(1),), (day(2),), (day(3),)]
