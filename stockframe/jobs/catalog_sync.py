@@ -1,7 +1,8 @@
 """The catalog sync: report a run, label what changed since the baseline, and publish it.
 
-The output folder holds ``reports`` (current and previous), ``baseline``, and per run its
-``quarantine`` and ``audit`` row. The baseline is saved last and so marks a run as complete.
+The output folder holds ``reports`` (current and previous), the current report as a CSV ``sheet`` for
+people, ``baseline``, and per run its ``quarantine`` and ``audit`` row. The baseline is saved last and
+so marks a run as complete.
 """
 
 from __future__ import annotations
@@ -13,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stockframe.functions.times import time_literal
-from stockframe.layout import report_layout
+from stockframe.layout import SYNC_HEADERS, report_layout, with_headers
 from stockframe.operators.catalog import catalog_report
 from stockframe.operators.diff import DISAPPEARED, change_highlight, disappeared_rows, snapshot_diff
 from stockframe.operators.relational import union_aligned
@@ -22,7 +23,7 @@ from stockframe.operators.scans import lost_pages
 from stockframe.sinks.snapshots import BaselineStore, SnapshotStore
 from stockframe.sinks.sql_table import point_table_at
 from stockframe.sources import pages
-from stockframe.sources.baseline import baseline_entries, malformed_lines
+from stockframe.sources.baseline import BASELINE_COLUMNS, baseline_entries, malformed_lines
 from stockframe.storage import in_parallel
 
 PRODUCTS_TABLE = "products"
@@ -46,6 +47,7 @@ class CatalogSync:
     ):
         self.spark = spark
         self.reports = SnapshotStore(spark, f"{output_dir}/reports", keep=2)
+        self.sheet = SnapshotStore(spark, f"{output_dir}/sheet", keep=1, file_format="csv")
         self.baselines = BaselineStore(spark, f"{output_dir}/baseline", first_baseline)
         self.table = table
 
@@ -75,14 +77,20 @@ class CatalogSync:
         self.reports.publish(run_ts, report_layout(labelled))
 
     def finish(self, run_ts: datetime) -> None:
-        """Bring the SQL table, and last of all the baseline, up to a published report."""
+        """Bring the sheet, the SQL table, and last of all the baseline, up to a published report."""
+        report = self.reports.read([run_ts])
+        self.sheet.publish(run_ts, with_headers(report, SYNC_HEADERS))
         if self.table:
             point_table_at(self.spark, self.table, self.reports.location(run_ts))
-        self.baselines.save(run_ts, self.reports.read([run_ts]))
+        self.baselines.save(run_ts, report)
 
     def changes(self, run_ts: datetime) -> DataFrame:
-        """The current report together with the rows that disappeared since its baseline."""
-        report, baseline = self.reports.read([run_ts]), self.baselines.load(run_ts)
+        """The current report together with the rows that disappeared since its baseline.
+
+        These come from the previous report where there is one: CSV cannot tell an empty code from none.
+        """
+        report, previous = self.reports.read([run_ts]), self.reports.latest(before=run_ts)
+        baseline = self.baselines.load(run_ts) if previous is None else previous.select(*BASELINE_COLUMNS)
         if baseline is None:
             return report
         gone = disappeared_rows(report, baseline).withColumn("change", F.lit(DISAPPEARED))
@@ -109,25 +117,22 @@ def sync_catalog(
     def record(name: str, rows: DataFrame) -> None:
         SnapshotStore(spark, f"{output_dir}/{name}").publish(run_ts, rows)
 
-    parsed = pages.stage_from_bodies(
-        pages.parse_fetches(of_runs(fetches, [run_ts])),
-        rows_fetched=F.expr("count_if(page_index >= 0)"),
-        rows_rejected=F.expr("count_if(page_index >= 0 AND NOT valid)"),
-    )
+    parsed = pages.parse_fetches(of_runs(fetches, [run_ts]))
     source_order = F.struct("scan_id", "page_offset", "page_index")
     items = pages.valid_items(parsed.rows).withColumn("row_id", source_order)
     report = catalog_report(items).drop("row_id")
 
     checks = [
+        parsed.rows.where("page_index >= 0").selectExpr("count(*)", "count_if(NOT valid)").first,
         lost_pages(parsed.rows.where("page_index < 0")).count,
         report.count,
         lambda: record("quarantine/items", pages.rejected_elements(parsed.rows)),
     ]
     if baseline_lines is not None:
         checks.append(lambda: record("quarantine/baseline", malformed_lines(baseline_lines)))
-    pages_lost, rows_produced, *_ = in_parallel(spark, checks)
-    publishable = not pages_lost and parsed.totals["rows_fetched"] > parsed.totals["rows_rejected"]
-    counts = {**parsed.totals, "rows_produced": rows_produced, "pages_lost": pages_lost}
+    (fetched, rejected), pages_lost, produced, *_ = in_parallel(spark, checks)
+    publishable = not pages_lost and fetched > rejected
+    counts = {"rows_fetched": fetched, "rows_rejected": rejected, "rows_produced": produced, "pages_lost": pages_lost}
     record("audit", _audit_row(spark, run_ts, counts, publishable))
 
     if not publishable:

@@ -17,7 +17,7 @@ def land_pages(fetches: DataFrame, output_dir: str) -> tuple[DataFrame, DataFram
     their nested fields and their place in the scan. The bodies are read and parsed once.
     """
     spark = fetches.sparkSession
-    parsed = pages.stage_from_bodies(pages.parse_fetches(fetches), runs=F.collect_set("run_ts"))
+    parsed = pages.parse_fetches(fetches, runs=F.collect_set("run_ts"))
     items, rejects = pages.valid_items(parsed.rows), pages.rejected_elements(parsed.rows)
     runs = parsed.totals["runs"]
     if not runs:

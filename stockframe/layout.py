@@ -24,6 +24,7 @@ HEADERS = {
     "ean13": "EAN13",
     **{f"price_{short_name}": name for short_name, name in PRICE_TYPES.items()},
 }
+SYNC_HEADERS = {**HEADERS, "change": "Change"}
 
 # The columns and headers of the two kinds of folder export.
 BARCODE_HEADERS = {"code": "Code", "name": "Name", "barcode": "Barcode", "stock": "Stock"}

@@ -55,8 +55,9 @@ def retry_outcomes(fetches: DataFrame, max_attempts: int = MAX_ATTEMPTS) -> Data
 
 def scan_completeness(fetches: DataFrame) -> DataFrame:
     """Each scan against the size that the API declared for it."""
-    elements = pages.page_elements(pages.best_answers(fetches), with_receipts=True)
-    scans = pages.with_element_id(elements).groupBy("run_ts", "scan_id").agg(
+    answers = pages.open_answers(fetches).select(*pages.PAGE, "fetch_id", "good", "declared_size", "texts")
+    elements = pages.accepted_elements(answers, lambda rows: pages.with_element_id(rows).drop("raw")).rows
+    scans = elements.groupBy("run_ts", "scan_id").agg(
         F.expr("count_if(page_index < 0) AS pages_asked"),
         F.expr("count_if(page_index < 0 AND good) AS pages_accepted"),
         F.expr("min_by(declared_size, if(declared_size IS NULL, NULL, page_offset)) AS declared_size"),

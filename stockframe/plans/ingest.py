@@ -2,16 +2,21 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 
 from stockframe.jobs import landing
 from stockframe.operators import audits, catalog, scans
+from stockframe.schemas import TABLES
 from stockframe.sinks.parts import PartedTable
 from stockframe.sources.baseline import check_baseline_lines, malformed_lines
 from stockframe.sources.pages import stage_from_bodies
-from stockframe.sources.tables import read_table
+from stockframe.sources.tables import read_table, read_table_if_exists
 from stockframe.storage import new_folder
 
+logger = logging.getLogger(__name__)
+
 
 def quarantine_items(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The page elements that cannot be processed, with place and reason. The others are landed."""
@@ -27,14 +32,21 @@ def scan_with_retry(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def scan_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each scan against its declared size, so that a partial read is not taken for the catalog."""
-    return stage_from_bodies(scans.scan_completeness(read_table(spark, data_dir, "page_fetches"))).rows
+    return scans.scan_completeness(read_table(spark, data_dir, "page_fetches"))
 
 
 def read_baseline(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """The saved baseline line by line, codes kept as text. Damaged lines are set aside."""
-    checked = check_baseline_lines(read_table(spark, data_dir, "baseline_lines"))
+    """The saved baseline line by line, codes kept as text. Damaged lines are set aside.
+
+    A missing baseline has no lines either, but is logged and noted in the quarantine as ``first_run``.
+    """
+    lines = read_table_if_exists(spark, data_dir, "baseline_lines")
+    if first_run := lines is None:
+        logger.info("There is no baseline in %s, so this is a first run.", data_dir)
+        lines = spark.createDataFrame([], TABLES["baseline_lines"]).limit(0)
+    checked = check_baseline_lines(lines)
     quarantine = PartedTable(spark, output_dir or new_folder(spark, "quarantine"))
-    quarantine.put("baseline", malformed_lines(checked))
+    quarantine.put("baseline", malformed_lines(checked), notes={"first_run": first_run})
     return checked.drop("line")
 
 

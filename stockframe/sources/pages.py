@@ -7,12 +7,14 @@ does not cost the page.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from stockframe.functions.json import STANDARD_JSON, json_type, once, string_at, typed_value, whole_object
-from stockframe.operators.relational import last_per_key
+from stockframe.operators.relational import measured, measured_lookup, union_aligned
 from stockframe.schemas import ITEM, TABLES, as_sent
 from stockframe.session import temporary_settings
 from stockframe.storage import Stage, stage
@@ -61,9 +63,9 @@ def open_answers(fetches: DataFrame) -> DataFrame:
     ``meta`` where they are whole numbers.
     """
     body, texts = F.expr("if(status = 200, body, NULL)"), F.col("envelope.rows")
-    # That reading unquotes string elements, so one that holds JSON would pass for an object. The
-    # rare page where this is possible is read again with types.
-    in_doubt = body.contains('"{') | body.contains('"\\u007')
+    # That reading unquotes string elements, so one that holds JSON would pass for an object or a
+    # number. The rare page where this is possible is read again with types.
+    in_doubt = F.exists(texts, lambda text: ~text.startswith("{")) | body.contains('"{') | body.contains('"\\u007')
     requoted = F.zip_with(
         texts,
         F.from_json(body, "rows array<variant>")["rows"],
@@ -80,17 +82,40 @@ def open_answers(fetches: DataFrame) -> DataFrame:
     return fetches.withColumn("envelope", once(envelope)).withColumns(opened).drop("envelope")
 
 
-def best_answers(fetches: DataFrame) -> DataFrame:
-    """``open_answers`` of each page's accepted fetch; for a lost page, of one that is not ``good``.
+def accepted_elements(
+    answers: DataFrame,
+    read: Callable[[DataFrame], DataFrame],
+    landed: DataFrame | None = None,
+    keep_unreadable: bool = False,
+    **totals: Column,
+) -> Stage:
+    """What ``read`` makes of the ``page_elements`` of each page's accepted fetch, and one receipt per page.
 
-    Each task passes on only its best answer per page, however often the page was delivered.
+    Every answer is read in the task that scans it. The winners are then chosen from the narrow receipts,
+    so no page text is shuffled. A lost page has the receipt of an answer that is not ``good``; with
+    ``keep_unreadable`` every such fetch keeps its own. A page is left out if the receipts in ``landed``
+    hold a fetch of it that is at least as early. ``totals`` are taken over all answers.
     """
-    return last_per_key(open_answers(fetches).drop("body"), PAGE, order=F.expr("struct(good, -fetch_id)"))
+    elements = page_elements(answers.withColumn("delivery", F.monotonically_increasing_id()), with_receipts=True)
+    staged = stage_from_bodies(read(elements), **totals)
+    receipts = staged.rows.where("page_index < 0").select(*PAGE, "good", "fetch_id", "delivery")
+    rivals = receipts if landed is None else union_aligned(receipts, landed.select(*PAGE, "good", "fetch_id"))
+    merit = "struct(good, -fetch_id, delivery IS NULL, delivery)"
+    contest = [*PAGE, F.expr("if(good, NULL, fetch_id)")] if keep_unreadable else PAGE
+    winners = rivals.groupBy(*contest).agg(F.expr(f"max({merit}).delivery AS delivery"))
+    losers = measured(receipts.join(winners, "delivery", "left_anti").select("delivery"))
+    accepted = measured_lookup(staged.rows, losers, "delivery", "left_anti").drop("delivery")
+
+    def release() -> None:
+        staged.release()
+        losers.release()
+
+    return Stage(accepted, staged.totals, release)
 
 
-def parse_fetches(fetches: DataFrame) -> DataFrame:
+def parse_fetches(fetches: DataFrame, **totals: Column) -> Stage:
     """The parsed elements of each page's accepted fetch, and a receipt for every page asked for."""
-    return parse_elements(page_elements(best_answers(fetches), with_receipts=True))
+    return accepted_elements(open_answers(fetches).drop("body"), parse_elements, **totals)
 
 
 def is_object(raw: Column) -> Column:
@@ -139,17 +164,11 @@ def parse_elements(elements: DataFrame, schema: StructType = ITEM) -> DataFrame:
             "valid": valid,
             "item": F.col("item").dropFields(_MISFIT.name),
             "reason": F.when(~valid, reason),
-            "raw": F.when(~valid, _requoted(raw)),
+            "raw": F.when(~valid, F.coalesce(raw, F.lit("null"))),
         }
     )
 
 
-def _requoted(raw: Column) -> Column:
-    """An element as valid JSON, putting back the quotes that a string element lost."""
-    is_json = raw.rlike(r'(?s)\A(true|false|-?\d+(\.\d+(E-?\d+)?)?|\[.*]|\{.*}|".*")\z')
-    return F.when(is_json, raw).otherwise(F.coalesce(F.to_json(raw.cast("variant")), F.lit("null")))
-
-
 def valid_items(parsed: DataFrame) -> DataFrame:
     """The valid items with their place, their fetch and all their fields."""
     return parsed.where("valid").select(*PLACE, "fetch_id", "item.*")

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stockframe.operators.relational import last_per_key, lookup, union_aligned
+from stockframe.operators.relational import lookup, union_aligned
 from stockframe.operators.scans import fetch_health, minute_totals
 from stockframe.sinks.incremental import RunLog
 from stockframe.sources import pages
@@ -27,27 +27,16 @@ class PageIngest(StreamJob):
         self.log = RunLog(spark, f"{output_dir}/pages")
 
     def process(self, batch: DataFrame) -> None:
-        answers = pages.open_answers(batch.where("status = 200")).selectExpr(
-            *pages.PAGE, "fetch_id", "good", "body", "texts", "false AS landed"
-        )
-        # Receipts compete with the new answers, so that one shuffle settles every page.
-        receipts = self.log.read("receipts", runs_of=batch)
-        if receipts is not None:
-            answers = union_aligned(answers, receipts.selectExpr(*pages.PAGE, "fetch_id", "good", "true AS landed"))
-        # Each unreadable answer is a group of its own, so that it reaches the quarantine.
-        winners = last_per_key(
-            answers.withColumn("unreadable_id", F.expr("if(good, NULL, fetch_id)")),
-            [*pages.PAGE, "unreadable_id"],
-            order=F.expr("struct(-fetch_id, landed)"),
-            keep_null_keys=True,
-        )
-        fresh = winners.where("NOT landed").drop("landed", "unreadable_id")
-        elements = pages.page_elements(fresh, with_receipts=True)
+        opened = pages.open_answers(batch.where("status = 200"))
+        answers = opened.select(*pages.PAGE, "fetch_id", "good", "body", "texts")
+        landed = self.log.read("receipts", runs_of=batch)
+        fresh = pages.accepted_elements(answers, pages.parse_elements, landed, keep_unreadable=True)
         kind = """CASE WHEN NOT good THEN 'unreadable'
                        WHEN page_index < 0 THEN 'receipts'
                        WHEN valid THEN 'items'
                        ELSE 'rejects' END"""
-        self.log.append(pages.parse_elements(elements).withColumn("kind", F.expr(kind)))
+        self.log.append(fresh.rows.withColumn("kind", F.expr(kind)))
+        fresh.release()
 
     def result(self) -> DataFrame | None:
         """The valid items of each page's accepted fetch."""
@@ -86,7 +75,7 @@ class FetchHealth(StreamJob):
 
     def process(self, batch: DataFrame) -> None:
         fresh = batch.dropDuplicates(["fetch_id"])
-        counted = self.log.read("counted", runs_of=batch)
+        counted = self.log.read("counted", runs_of=batch, id_column="fetch_id")
         if counted is not None:
             fresh = lookup(fresh, counted.select("fetch_id"), "fetch_id", "left_anti")
         self.log.append(

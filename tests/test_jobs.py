@@ -15,6 +15,8 @@ from stockframe.jobs.catalog_sync import CatalogSync, sync_catalog
 from stockframe.jobs.landing import land_pages
 from stockframe.jobs.stock_sync import sync_in_stock, sync_stock_report
 from stockframe.layout import HEADERS
+from stockframe.plans import ingest
+from stockframe.sinks.parts import PartedTable
 from stockframe.sinks.snapshots import BaselineStore, SnapshotStore
 from stockframe.sources.baseline import check_baseline_lines
 from stockframe.sources.pages import read_pages
@@ -30,7 +32,9 @@ from tests.building import (
     stock_row,
     table,
     variant,
+    write_shop,
 )
+from tests.plans import executed_plans
 
 
 class Stop(Exception):
@@ -273,3 +277,39 @@ def test_entities_become_wide_tables_with_their_exact_keys(spark, output_dir):
         {"doc_id": 1, "Name": None, "a.b": None, "mixed": "5", "name": None, "tags": '["x"]'},
     ]
     assert pq.read_table(rejects)["doc"].to_pylist() == ["[1]"]
+
+
+def entity_docs(spark, **texts):
+    docs = [{"entity_type": name, "fetched_at": day(1), "doc": doc} for name in texts for doc in texts[name]]
+    return table(spark, "entity_docs", docs)
+
+
+def test_dumped_numbers_keep_every_digit_and_each_type_reads_only_its_files(spark, output_dir):
+    texts = ['{"a": 12345678, "b": 12345678.123456789012, "c": 1e21}', '{"a": 9007199254740993, "b": -1, "c": 5}']
+    with executed_plans(spark) as plans:
+        exports.export_entities(entity_docs(spark, store=texts, project=["{}"]), output_dir, day(1), file_format="csv")
+    lines = {line for part in Path(output_dir).glob("store*/*.csv") for line in part.read_text().splitlines()}
+    assert lines == {"doc_id,a,b,c", "0,12345678,12345678.123456789012,1.0E21", "1,9007199254740993,-1.000000000000,5"}
+    scans = [scan for scan in plans.nodes("Scan parquet") if "json_types" in scan]
+    assert scans and all("PartitionFilters: [isnotnull(target" in scan for scan in scans)
+
+
+def test_a_long_label_is_kept_whole_over_several_steps_of_the_path(spark, output_dir, filed):
+    name = "".join(f"{number:03d}" for number in range(100))
+    items, _, requests = filed
+    exported = exports.export_barcodes(items, table(spark, "folders", [folder("top", name=name)]), requests, output_dir)
+    (dataset,) = Path(output_dir).glob("*/request_id=0/*/*")
+    assert "".join(step.partition("=")[2] for step in dataset.parts[-2:]) == f"{name}_2025-01-01_09-05-00"
+    assert exported.count() == 6
+
+
+def test_quarantined_strings_stay_strings(spark, output_dir):
+    elements = ["123", 123, "true", True, "[1]", [1], None]
+    _, rejects = land_pages(table(spark, "page_fetches", [fetch(elements)]), output_dir)
+    assert [json.loads(raw) for _, raw in rows_of(rejects, "page_index", "raw")] == elements
+
+
+def test_a_missing_baseline_is_a_first_run_and_an_empty_one_is_not(spark, tmp_path, output_dir):
+    for tables in ({}, {"baseline_lines": []}):
+        assert ingest.read_baseline(spark, write_shop(tmp_path, tables), output_dir).isEmpty()
+        assert PartedTable(spark, output_dir).notes() == {"first_run": not tables}
