@@ -121,11 +121,12 @@ def daily_stock_by_path(stock_rows: DataFrame, runs: Sequence[datetime]) -> Data
 def stock_pattern_segments(stock_rows: DataFrame, runs: Sequence[datetime]) -> DataFrame:
     """Each item's ``segment`` by how its stock behaves over ``runs``, with the figures behind it.
 
-    A fall in stock counts as a sale. An item is watched from its first run on; once it drops out
-    of the report its stock is 0, and a null stock repeats the reading before it.
+    A fall in stock between two sightings counts as a sale. The report shows an item that sold out
+    at zero for a long while, so a run that lacks it says nothing: it is no reading, and a null stock
+    repeats the reading before it. An item is watched from its first run on.
 
     ================  ====================================================================
-    too_new           seen only in the latest run, or first in stock there
+    too_new           seen only in the latest run, or first in stock when last seen
     never_stocked     never above 0
     dead_stock        in stock, but never fell
     steady_seller     sells in most of its runs in stock, in similar amounts
@@ -136,21 +137,19 @@ def stock_pattern_segments(stock_rows: DataFrame, runs: Sequence[datetime]) -> D
     """
     timeline = item_timeline()
     known = F.greatest(F.last("stock", ignorenulls=True).over(timeline), F.lit(0.0))
-    listed_next = F.lead("run_ts").over(timeline) == F.col("next_run_ts")
-    next_level = F.when(listed_next, F.lead("level").over(timeline)).otherwise(0.0)
     steps = (
         on_calendar(last_per_item(stock_rows, "stock"), runs)
         .withColumn("level", known)
-        .withColumn("fall", F.when(F.isnotnull("next_run_ts"), F.col("level") - next_level))
+        .withColumn("fall", F.col("level") - F.lead("level").over(timeline))
         .withColumn("sold", F.expr("if(fall > 0, fall, NULL)"))
     )
     behaviour = steps.groupBy("item").agg(
         F.expr(f"{len(runs)}L - min(run_no) AS runs_watched"),
         F.expr("count_if(level > 0) AS runs_in_stock"),
-        F.expr("count_if(level > 0 AND next_run_ts IS NOT NULL) AS chances_to_sell"),
+        F.expr("count_if(level > 0 AND fall IS NOT NULL) AS chances_to_sell"),
         F.expr("count(sold) AS sales"),
         F.expr("coalesce(sum(sold), 0) AS units_sold"),
-        F.expr("max(if(next_run_ts IS NULL, level, 0)) AS last_stock"),
+        F.expr("max_by(level, run_ts) AS last_stock"),
         F.expr("round(var_pop(sold) / pow(avg(sold), 2), 9) AS size_variation"),
     )
     segment = f"""CASE

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from stockframe.operators import audits, duplicates, sketches
-from stockframe.operators.runs import RunIndex, newest_run
+from stockframe.operators.runs import RunIndex, newest_run, run_times
 from stockframe.sinks.snapshots import SnapshotStore
 from stockframe.sources.tables import read_table
 from stockframe.storage import new_folder
@@ -58,14 +58,14 @@ def duplicate_item_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_run_cardinality(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Estimated distinct items, codes and serial numbers, per run and over the history so far.
 
-    A small sketch of each run is stored. With the same ``output_dir``, later calls read only the
-    runs that have none, and the latest sketched run, which may still have been landing.
+    A small sketch of each run is stored. With the same ``output_dir``, later calls count the rows
+    of each run, and sketch only the runs that are new or have changed in size.
     """
     items = read_table(spark, data_dir, "assortment")
     store = SnapshotStore(spark, output_dir or new_folder(spark, "run-sketches"))
-    if settled := store.runs()[:-1]:
-        index = RunIndex(items)
-        items = index.rows(*(run for run in index.times if run not in settled))
+    if store.runs():
+        sizes = items.groupBy("run_ts").count()
+        items = RunIndex(items).rows(*run_times(sizes.subtract(store.read().select("run_ts", "row_count"))))
     store.backfill(sketches.run_sketches(items))
     return sketches.run_cardinality(store.read())
 

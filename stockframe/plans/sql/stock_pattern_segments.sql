@@ -1,16 +1,15 @@
-WITH grid AS (
-    SELECT item, run_no, next_run_ts, count(row_id) OVER w > 0 AS watched,
-           if(row_id IS NULL, 0, greatest(last_value(stock IGNORE NULLS) OVER w, 0)) AS level
-    FROM (FROM (SELECT DISTINCT item FROM stock_by_item), stock_runs) LEFT JOIN stock_by_item USING (item, run_ts)
-    WINDOW w AS (PARTITION BY item ORDER BY run_no)
+WITH sightings AS (
+    SELECT item, run_no, greatest(last_value(stock IGNORE NULLS) OVER (PARTITION BY item ORDER BY run_no), 0) AS level
+    FROM stock_by_item JOIN stock_runs USING (run_ts)
 ),
 behaviour AS (
-    SELECT item, count(*) AS runs_watched, count(*) FILTER (level > 0) AS runs_in_stock,
+    SELECT item, (SELECT count(*) FROM stock_runs) - min(run_no) + 1 AS runs_watched,
+           count(*) FILTER (level > 0) AS runs_in_stock,
            count(fall) FILTER (level > 0) AS chances, count(*) FILTER (fall > 0) AS sales,
            coalesce(sum(fall) FILTER (fall > 0), 0) AS units_sold, chances / nullif(sales, 0) AS runs_per_sale,
            round(var_pop(fall) FILTER (fall > 0) / avg(fall) FILTER (fall > 0) ** 2, 9) AS size_variation,
            arg_max(level, run_no) AS last_stock
-    FROM (SELECT *, level - lead(level) OVER (PARTITION BY item ORDER BY run_no) AS fall FROM grid WHERE watched)
+    FROM (SELECT *, level - lead(level) OVER (PARTITION BY item ORDER BY run_no) AS fall FROM sightings)
     GROUP BY item
 )
 SELECT * EXCLUDE (chances),

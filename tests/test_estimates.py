@@ -7,7 +7,6 @@ import os
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
-from pyspark.ml import PipelineModel
 
 from stockframe.functions.prices import PRICE_TYPES
 from stockframe.models import folder_suggestion, price_estimate, stockout_risk
@@ -17,7 +16,7 @@ from stockframe.operators.stock_history import stock_pattern_segments
 from stockframe.plans import predictions, quality
 from stockframe.sources.tables import read_feed, read_table
 from tests.awkward_tables import write_tables
-from tests.building import day, prices, product, rows_of, stock_row, table
+from tests.building import day, prices, product, rows_of, stock_row, table, write_shop
 
 
 @pytest.fixture(scope="module", params=["sample", "awkward"])
@@ -63,6 +62,13 @@ def test_totals_so_far_need_only_the_stored_sketches_of_old_runs(spark, tmp_path
     assert rows_of(totals, "run_ts", "ids", "ids_so_far") == [(day(1), 2, 2), (day(2), 2, 3), (day(3), 1, 4)]
 
 
+def test_an_older_run_that_grew_is_sketched_again(spark, tmp_path, output_dir):
+    for keys in ("a", "abc"):
+        shop = write_shop(tmp_path, {"assortment": [*(product(key, 1) for key in keys), product("a", 2)]})
+        totals = quality.approx_run_cardinality(spark, shop, output_dir)
+    assert rows_of(totals, "run_ts", "row_count", "ids_so_far") == [(day(1), 3, 3), (day(2), 1, 3)]
+
+
 def test_price_quantiles_have_nearly_the_right_rank(spark, tables):
     folder, items = tables
     exact = {}
@@ -96,7 +102,22 @@ def test_folder_suggestions_beat_the_commonest_folder(spark, data_dir, output_di
     assert rows.suggested_folder.isin(train.top_folder).all() and rows.confidence.between(0, 1).all()
     assert metrics(spark, output_dir).accuracy == pytest.approx(accuracy)
     examples = folder_suggestion.examples(read_table(spark, data_dir, "item_details"))
-    assert rows_of(folder_suggestion.suggest(PipelineModel.load(f"{output_dir}/model"), examples)) == rows_of(scored)
+    saved = folder_suggestion.FolderModel.load(spark, f"{output_dir}/model")
+    assert rows_of(folder_suggestion.suggest(saved, examples)) == rows_of(scored)
+
+
+def test_models_learn_all_of_thousands_of_kinds_and_folders(spark, tmp_path):
+    def card(number: int) -> dict:
+        kind = number // 10
+        price = prices(("retail", 100 * 1.05 ** (kind * 37 % 100)))
+        return product(str(number), name=f"kind{kind} steel", path_name=f"top{kind}/sub", sale_prices=price)
+
+    details = table(spark, "item_details", list(map(card, range(30_000))))
+    folder_suggestion.run(details, str(tmp_path / "folders"))
+    price_estimate.run(details, str(tmp_path / "prices"))
+    assert metrics(spark, tmp_path / "folders") == (6_000, 1.0)
+    # Always answering the median price is off by about 1.2.
+    assert metrics(spark, tmp_path / "prices").median_log_error < 0.2
 
 
 def test_price_estimates_beat_the_median_price_and_are_repeatable(spark, data_dir, output_dir):
@@ -148,8 +169,8 @@ def test_segments_of_textbook_histories(spark):
         "steady_seller": [12, 10, 8, 6, 4, 2],
         "erratic_seller": [60, 59, 29, 28, 27, 2],
         "rare_mover": [3, 3, None, 2, 2, 2],
-        "lumpy_mover": [31, 31, 30, 30, 30, absent],
-        "dead_stock": [4, 4, None, 4, 6, 6],
+        "lumpy_mover": [31, 31, 30, 30, 30, 0],
+        "dead_stock": [4, absent, None, 4, 6, absent],
         "never_stocked": [0, -1, absent, absent, absent, absent],
         "too_new": [absent, absent, absent, absent, absent, 9],
     }
