@@ -15,13 +15,15 @@ from pyspark.sql import functions as F
 
 from stockframe.functions.columns import ColumnOrName, column, decode
 from stockframe.functions.times import time_literal
-from stockframe.operators.relational import lookup, union_aligned
+from stockframe.operators.relational import lookup, measured, measured_lookup, union_aligned
 from stockframe.operators.runs import of_runs, on_calendar
 
 # The change labels, and the fill colours that spreadsheets show for them.
 NEW, DISAPPEARED, CHANGED, UNCHANGED = "New", "Disappeared", "Stock Changed", ""
 HIGHLIGHTS = {NEW: "C6EFCE", DISAPPEARED: "FFC7CE", CHANGED: "FFEB9C"}
 
+PAIRS_PER_LANE = 20_000
+
 
 def string_key(key: ColumnOrName) -> Column:
     """The key as it is matched: text, and null where it is empty."""
@@ -170,11 +172,30 @@ def changed_pairs(
         .groupBy("_key", F.col(value).alias(old))
         .agg(F.count("*").alias("_copies"))
     )
-    pairs = lookup(_keyed(current, key).withColumnRenamed(value, new), levels, "_key", "inner")
+    pairs = _join_in_lanes(_keyed(current, key).withColumnRenamed(value, new), levels)
     differs = (F.col(new) != F.col(old)) | _is_unknown(pairs, new) | _is_unknown(pairs, old)
     return _repeat(pairs.where(differs), "_copies").drop("_key")
 
 
+def _join_in_lanes(rows: DataFrame, levels: DataFrame) -> DataFrame:
+    """Join on ``_key``, dealing the rows of a key with very many pairs to many tasks first.
+
+    Adaptive execution would not: it sees the few bytes that go into the join, not the pairs that come out.
+    """
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    lanes = f"least({16 * tasks}, ceil(count_if(_copies IS NULL) / {PAIRS_PER_LANE} * coalesce(sum(_copies), 0)))"
+    sides = union_aligned(rows.select("_key"), levels.select("_key", "_copies")).where("_key IS NOT NULL")
+    hot = measured(sides.groupBy("_key").agg(F.expr(f"{lanes} AS _lanes")).where("_lanes > 1"))
+    if not hot.totals["bytes"]:
+        return lookup(rows, levels, "_key", "inner")
+    lane = F.pmod(F.xxhash64(F.to_json(F.struct(*rows.columns))), F.col("_lanes"))
+    dealt = measured_lookup(rows, hot, "_key", "inner").withColumn("_lane", lane).repartition(tasks, "_key", "_lane")
+    every_lane = F.expr("explode(sequence(0, _lanes - 1))")
+    copied = measured_lookup(levels, hot, "_key", "inner").withColumn("_lane", every_lane)
+    ordinary = lookup(measured_lookup(rows, hot, "_key", "left_anti"), levels, "_key", "inner")
+    return ordinary.unionByName(dealt.drop("_lanes").join(copied.drop("_lanes"), ["_key", "_lane"]).drop("_lane"))
+
+
 def _repeat(rows: DataFrame, copies: str, chunk: int = 10_000) -> DataFrame:
     """Each row ``copies`` times, in two steps so that no list grows with the count."""
     return (

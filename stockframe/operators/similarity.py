@@ -1,4 +1,4 @@
-"""An exact self-join on the Jaccard similarity of word sets.
+"""A self-join on the Jaccard similarity of word sets.
 
 Catalog names are short and drawn from a small vocabulary, so even a name's rarest word is shared
 by a fixed share of the catalog, and joining on words would be quadratic. Instead:
@@ -6,14 +6,17 @@ by a fixed share of the catalog, and joining on words would be quadratic. Instea
 * Equal sets are compared once.
 * Two short sets are similar only if dropping a word or two from each leaves the same rest. They
   are joined on a hash of that rest, which forms no pairs but similar ones.
-* Long sets have too many such rests. They use the prefix filter of Xiao et al., "Efficient
-  Similarity Joins for Near Duplicate Detection" (2008), on their rarest words.
+* Long sets have too many such rests. They are joined on seeded MinHash bands, which unrelated sets
+  do not share, and at once on one of their rarest words, which sets that only share a template do not
+  (Xiao et al., "Efficient Similarity Joins for Near Duplicate Detection", 2008).
+
+Every similarity is exact. Only a pair with a long set can be missed, with the chance ``MISS_CHANCE``.
 """
 
 from __future__ import annotations
 
 from fractions import Fraction
-from math import ceil
+from math import ceil, log
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -21,7 +24,11 @@ from pyspark.sql import functions as F
 from stockframe.operators.relational import Keys, lookup, union_all
 from stockframe.storage import stage
 
+MISS_CHANCE = 1e-4
+
 _MAX_DROPPED = 2
+# A band has as many hashes as still let a pair at the threshold agree on it this often.
+_BAND_CHANCE = 0.15
 
 
 def similar_sets(rows: DataFrame, threshold: float) -> DataFrame:
@@ -100,26 +107,31 @@ def _short_candidates(sets: DataFrame, least: Fraction) -> DataFrame:
 
 
 def _long_candidates(sets: DataFrame, least: Fraction, long_from: int) -> DataFrame:
-    """Pairs with a long set that share one of their rarest words, as similar sets must."""
-    keyed = sets.selectExpr("words", "sha2(to_json(words), 256) AS set_id")
+    """Pairs with a long set that share a band, and one of their rarest words as similar sets must."""
+    keyed = sets.selectExpr("words", "unhex(md5(to_json(words))) AS set_id")
     words = keyed.selectExpr("set_id", "explode(words) AS word")
-    rarest_first = (
+    hashes = max(1, int(log(_BAND_CHANCE) / log(least)))
+    bands = f"""transform(sequence(1, {ceil(log(MISS_CHANCE) / log(1 - least**hashes))}), band -> xxhash64(
+        transform(sequence(1, {hashes}), n -> array_min(transform(words, word -> xxhash64(band, n, word))))))"""
+    rarest_first = stage(
         lookup(words, words.groupBy("word").count(), "word", "inner")
         .groupBy("set_id")
         .agg(F.expr("sort_array(collect_list(struct(count, word))).word AS words"))
-    )
+        .withColumn("bands", F.expr(bands))
+    ).rows
 
     def prefixes(side: str, unshared: Fraction) -> DataFrame:
-        return rarest_first.selectExpr(
+        return rarest_first.withColumn("band", F.explode("bands")).selectExpr(
             f"set_id AS set_{side}",
             f"size(words) AS size_{side}",
+            "band",
             f"explode(slice(words, 1, int({_floor('size(words)', unshared)}) + 1)) AS word",
         )
 
     smaller = prefixes("a", (1 - least) / (1 + least))
     larger = prefixes("b", 1 - least).where(f"size_b >= {long_from}")
     pairs = (
-        _join_exploded(smaller, larger, "word")
+        _join_exploded(smaller, larger, ["band", "word"])
         .where(f"set_a != set_b AND size_b BETWEEN size_a AND {_floor('size_a', 1 / least)}")
         .select("set_a", "set_b")
         .distinct()

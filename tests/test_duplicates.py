@@ -10,7 +10,7 @@ import pytest
 
 from stockframe.operators.components import connected_components
 from stockframe.operators.duplicates import duplicate_item_clusters, similar_product_names
-from stockframe.operators.similarity import similar_sets
+from stockframe.operators.similarity import _long_candidates, similar_sets
 from tests.building import product, rows_of, table, variant
 
 
@@ -43,6 +43,14 @@ def test_names_that_share_all_but_one_word_are_not_paired_up(spark):
     assert similar_sets(rows, 0.8).count() == 0
 
 
+def test_long_names_from_a_small_vocabulary_give_few_candidates(spark):
+    generator = random.Random(0)
+    names = [sorted(f"w{number}" for number in generator.sample(range(300), 16)) for _ in range(4_000)]
+    twins = [[*name[:-1], "twin"] for name in names[:500]]
+    sets = spark.createDataFrame([(name,) for name in names + twins], "words array<string>")
+    assert 500 <= _long_candidates(sets, Fraction(4, 5), 15).count() < 520
+
+
 def test_case_order_and_spacing_of_names_do_not_matter(spark):
     items = [
         product("a", name="Болт  М8 про"),

@@ -2,15 +2,18 @@
 
 from __future__ import annotations
 
+import re
+
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from stockframe.operators.catalog import catalog_report
-from stockframe.operators.diff import snapshot_diff
+from stockframe.operators.diff import changed_pairs, snapshot_diff
 from stockframe.operators.relational import concat_in_order, last_per_key, lookup, number_rows
-from stockframe.plans import changes, inventory
+from stockframe.plans import changes, exports, ingest, inventory, syncs
 from tests.building import product, rows_of, table
+from tests.plans import executed_plans
 
 ROWS = 60_000
 
@@ -65,6 +68,14 @@ def test_the_diff_splits_a_hot_code(skewed):
     assert largest_task_share(changed) < 0.05
 
 
+def test_the_pairs_of_a_hot_code_are_made_by_many_tasks(skewed, configure):
+    configure({"spark.sql.shuffle.partitions": "64"})
+    current = skewed.where("row_id < 6000").select("row_id", "code", "stock")
+    pairs = changed_pairs(current, current.selectExpr("code", "double(2 + row_id % 2) AS stock")).select("row_id")
+    assert pairs.count() == 2_000 * 2_000 + 4_000
+    assert largest_task_share(pairs) < 0.1
+
+
 @pytest.mark.usefixtures("as_if_large")
 def test_the_report_splits_a_product_with_very_many_variants(spark, skewed):
     variants = skewed.selectExpr(
@@ -108,3 +119,33 @@ def test_the_diff_reads_only_its_runs_and_columns(spark, data_dir, capsys):
 
 def test_top_changes_are_limited_before_the_shuffle(spark, data_dir, capsys):
     assert "row_number(), 10, Partial" in plan_of(inventory.top_stock_changes(spark, data_dir), capsys)
+
+
+@pytest.mark.parametrize(
+    ("query", "never_shuffled"),
+    [
+        (syncs.catalog_sync, ["body", "texts", "raw", "item"]),
+        (ingest.quarantine_items, ["body", "texts", "raw", "item"]),
+        (ingest.scan_completeness, ["body", "texts", "raw"]),
+        (exports.barcode_export, ["code", "barcode"]),
+    ],
+    ids=lambda value: getattr(value, "__name__", ""),
+)
+def test_wide_columns_are_not_shuffled(spark, data_dir, query, never_shuffled):
+    with executed_plans(spark) as plans:
+        query(spark, data_dir).count()
+    moved = {name for exchange in plans.nodes("Exchange") for name in re.findall(r"(\w+)#\d", exchange)}
+    assert moved and not moved.intersection(never_shuffled)
+
+
+def test_the_preview_reads_only_its_own_rows_whole(spark, data_dir):
+    with executed_plans(spark) as plans:
+        exports.stock_report_preview(spark, data_dir).collect()
+    scans = [scan for scan in plans.nodes("Scan parquet") if "stock_days" in scan]
+    assert scans and all("In(row_id" in scan for scan in scans)
+
+
+def test_variant_values_are_joined_up_only_for_the_listed_products(spark, data_dir):
+    with executed_plans(spark) as plans:
+        exports.category_export(spark, data_dir)
+    assert any(", id#" in join and "LeftSemi" in join for join in plans.nodes("Join"))
