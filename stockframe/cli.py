@@ -46,6 +46,7 @@ _SHARED_OPTIONS = {
     "--run-ts": dict(type=datetime.fromisoformat, required=True, help="start of the run"),
     "--format": dict(choices=FORMATS, default="parquet"),
     "--folder": dict(nargs="+", required=True, metavar="HREF", help="catalog folders to export"),
+    "--subfolders": dict(action="store_true", help="include all folders below"),
 }
 
 
@@ -76,15 +77,20 @@ def _query(options: Namespace) -> None:
         rows.show(truncate=40)
 
 
-def _pull(options: Namespace) -> None:
-    """Read a collection from the API and append it to an input table."""
-    endpoint = client.Endpoint(
+def _endpoint(options: Namespace) -> client.Endpoint:
+    return client.Endpoint(
         options.url,
         filters=tuple(options.filter),
+        parameters=dict(parameter.partition("=")[::2] for parameter in options.parameter),
         page_size=options.page_size,
         timeout=options.timeout,
         max_in_flight=options.max_in_flight,
     )
+
+
+def _pull(options: Namespace) -> None:
+    """Read a collection from the API into an input table."""
+    endpoint = _endpoint(options)
     if options.table == "page_fetches":
         pull.pull_pages(build_session(), endpoint, options.data, _now())
     elif options.table:
@@ -93,6 +99,19 @@ def _pull(options: Namespace) -> None:
         pull.pull_documents(build_session(), endpoint, options.entity_type, options.data, _now())
 
 
+def _pull_catalog(options: Namespace) -> None:
+    """The daily job: pull the item list from the API, and publish its report and what changed."""
+    run_ts = options.run_ts or _now()
+    diff = pull.pull_catalog(build_session(), _endpoint(options), options.data, options.output, run_ts, options.table)
+    diff.groupBy("change").count().show()
+
+
+def _pull_subtrees(options: Namespace) -> None:
+    """Export the barcodes of some folders straight from the API."""
+    requests = _requests(build_session(), options, options.subfolders)
+    _report(pull.pull_subtrees(_endpoint(options), requests, options.output, _now(), options.format))
+
+
 def _sync_catalog(options: Namespace) -> None:
     """Publish the catalog report of one run of raw pages, labelled with what changed."""
     spark = build_session()
@@ -145,12 +164,16 @@ def _now() -> datetime:
     return datetime.now().replace(microsecond=0)
 
 
-def _folder_inputs(spark: SparkSession, options: Namespace, subfolders: bool) -> list[DataFrame]:
+def _requests(spark: SparkSession, options: Namespace, subfolders: bool) -> DataFrame:
     requests = [(number, href, subfolders, _now()) for number, href in enumerate(options.folder, 1)]
+    return spark.createDataFrame(requests, TABLES["export_requests"])
+
+
+def _folder_inputs(spark: SparkSession, options: Namespace, subfolders: bool) -> list[DataFrame]:
     return [
         newest_run(read_table(spark, options.data, "assortment")),
         read_table(spark, options.data, "folders"),
-        spark.createDataFrame(requests, TABLES["export_requests"]),
+        _requests(spark, options, subfolders),
     ]
 
 
@@ -169,6 +192,17 @@ def _parser() -> ArgumentParser:
             added.add_argument(option, **_SHARED_OPTIONS[option])
         return added
 
+    def api_command(name: str, run: Callable[[Namespace], None], address: str, *shared: str) -> ArgumentParser:
+        added = command(name, run, *shared)
+        added.epilog = f"Credentials come from {client.USERNAME_VARIABLE} and {client.PASSWORD_VARIABLE}."
+        added.add_argument("--url", required=True, help=address)
+        added.add_argument("--filter", nargs="*", default=[], help="such as stockMode=positiveOnly")
+        added.add_argument("--parameter", nargs="*", default=[], help="passed on as it is, such as expand=agent")
+        added.add_argument("--page-size", type=int, default=client.MAX_PAGE_SIZE)
+        added.add_argument("--timeout", type=float, default=client.TIMEOUT_SECONDS)
+        added.add_argument("--max-in-flight", type=int, default=client.MAX_IN_FLIGHT)
+        return added
+
     command("list", _list)
 
     query = command("query", _query, "--data", "--format")
@@ -176,16 +210,17 @@ def _parser() -> ArgumentParser:
     query.add_argument("--output", help="folder to publish in, for queries that publish")
     query.add_argument("--save", help="new folder to write the resulting rows to")
 
-    puller = command("pull", _pull, "--data")
-    puller.epilog = f"Credentials come from {client.USERNAME_VARIABLE} and {client.PASSWORD_VARIABLE}."
-    puller.add_argument("--url", required=True, help="the collection, or the address above all entity types")
+    puller = api_command("pull", _pull, "the collection, or the address above all entity types", "--data")
     target = puller.add_mutually_exclusive_group(required=True)
     target.add_argument("--table", choices=[*pull.PULLED_TABLES, "page_fetches"])
-    target.add_argument("--entity-type", choices=ENTITY_TYPES, metavar="TYPE")
-    puller.add_argument("--filter", nargs="*", default=[], help="such as stockMode=positiveOnly")
-    puller.add_argument("--page-size", type=int, default=client.MAX_PAGE_SIZE)
-    puller.add_argument("--timeout", type=float, default=client.TIMEOUT_SECONDS)
-    puller.add_argument("--max-in-flight", type=int, default=client.MAX_IN_FLIGHT)
+    target.add_argument("--entity-type", nargs="+", choices=ENTITY_TYPES, metavar="TYPE")
+
+    daily = api_command("pull-catalog", _pull_catalog, "the item list", "--data", "--output")
+    daily.add_argument("--run-ts", type=datetime.fromisoformat, help="repeat it to finish a stopped run")
+    daily.add_argument("--table", help="SQL table to keep at the current report")
+
+    address = "the address above all entity types"
+    api_command("pull-subtrees", _pull_subtrees, address, "--output", "--folder", "--subfolders", "--format")
 
     sync = command("sync-catalog", _sync_catalog, "--pages", "--output", "--run-ts")
     sync.add_argument("--baseline", help="CSV of code and stock to compare the first run with")
@@ -193,11 +228,11 @@ def _parser() -> ArgumentParser:
 
     command("land-pages", _land_pages, "--pages", "--output")
 
-    barcodes = command("export-barcodes", _export_barcodes, "--data", "--output", "--folder", "--format")
-    barcodes.add_argument("--subfolders", action="store_true", help="include all folders below")
+    choice = ["--data", "--output", "--folder", "--format"]
+    barcodes = command("export-barcodes", _export_barcodes, *choice, "--subfolders")
     barcodes.add_argument("--in-stock", action="store_true", help="only items in stock, with their stock")
 
-    command("export-categories", _export_categories, "--data", "--output", "--folder", "--format")
+    command("export-categories", _export_categories, *choice)
 
     dump = command("export-entities", _export_entities, "--data", "--output", "--format")
     dump.add_argument("--types", nargs="+", choices=ENTITY_TYPES, default=ENTITY_TYPES, metavar="TYPE")

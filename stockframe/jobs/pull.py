@@ -1,56 +1,130 @@
-"""Pulling a collection from the API into the input table that all other jobs read."""
+"""Pulling collections from the API: into the input tables that all other jobs read, or straight to a report.
+
+Nothing is stored unless the whole collection could be read. Invalid elements go to ``quarantine``.
+"""
 
 from __future__ import annotations
 
+import logging
+from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from stockframe.functions import links
 from stockframe.functions.times import time_literal
+from stockframe.jobs.catalog_sync import CatalogSync
+from stockframe.jobs.exports import export_per_request
+from stockframe.layout import BARCODE_HEADERS, report_layout
+from stockframe.operators import placement
+from stockframe.operators.catalog import catalog_report, last_per_href
+from stockframe.operators.diff import snapshot_diff
+from stockframe.operators.entities import ENTITY_TYPES
+from stockframe.operators.hierarchy import folder_nodes
+from stockframe.operators.relational import lookup, measured_lookup
 from stockframe.operators.runs import of_runs
 from stockframe.schemas import TABLES
+from stockframe.sinks.exports import export_name, export_table
 from stockframe.sinks.snapshots import SnapshotStore
 from stockframe.sources import api
 from stockframe.sources.client import Endpoint
-from stockframe.sources.tables import read_table_if_exists
+from stockframe.sources.tables import MASTER_TABLES, master_store, read_table, read_table_if_exists
+from stockframe.storage import Files, stage
 
 FEEDS = ("assortment", "stock_rows")
-PULLED_TABLES = (*FEEDS, "item_details", "folders")
+PULLED_TABLES = (*FEEDS, *MASTER_TABLES)
 
+logger = logging.getLogger(__name__)
 
-def pull_table(spark: SparkSession, endpoint: Endpoint, table: str, data_dir: str, run_ts: datetime) -> None:
-    """Append the collection at ``endpoint`` to ``table``, after all the rows that it has.
 
-    Nothing is appended unless the whole collection could be read. Invalid elements go to
-    ``quarantine/<table>``. A feed's run gets its marker last, which makes it count as finished.
-    Folders and cards have no runs: newer rows supersede older ones, and deleted ones stay.
-    """
+def pull_table(spark: SparkSession, endpoint: Endpoint, table: str, data_dir: str, run_ts: datetime) -> None:
+    """Store the collection at ``endpoint`` as a new run of a feed, or as the new state of a master table."""
     if table not in PULLED_TABLES:
         raise ValueError(f"Cannot pull {table!r}; choose one of {', '.join(PULLED_TABLES)}.")
-    known = read_table_if_exists(spark, data_dir, table)
-    if table in FEEDS and known is not None and not of_runs(known, [run_ts]).isEmpty():
+    if table in MASTER_TABLES:
+        pull_master_table(spark, endpoint, table, data_dir, run_ts)
+    elif not _pull_run(spark, endpoint, table, data_dir, run_ts):
         raise ValueError(f"{table} already has rows for the run of {run_ts}.")
 
-    ours = {
-        "row_id": F.col("position") + _next_id(known, "row_id"),
-        "run_ts": time_literal(run_ts),
-        "landed_at": F.localtimestamp(),
-    }
-    sent = StructType([field for field in TABLES[table] if field.name not in ours])
-    scanned = api.scan_paged(spark, endpoint, sent)
-    rejects = scanned.where("NOT valid").select("position", "reason", "raw")
-    SnapshotStore(spark, f"{data_dir}/quarantine/{table}").publish(run_ts, rejects)
-    _append(scanned.where("valid").select("position", "item.*").withColumns(ours), data_dir, table)
-    if table in FEEDS:
-        marker = {"run_ts": time_literal(run_ts), "feed": F.lit(table), "marked_at": F.localtimestamp()}
-        _append(spark.range(0, 1, 1, 1).withColumns(marker), data_dir, "run_markers")
+
+def pull_catalog(
+    spark: SparkSession, endpoint: Endpoint, data_dir: str, output_dir: str, run_ts: datetime, table: str | None = None
+) -> DataFrame:
+    """The daily job: pull the item list, publish its report, and return that with the rows that disappeared.
+
+    Starting it again with the same ``run_ts`` finishes whatever a stop left undone, and asks the API
+    only if the run is not stored yet. An empty pull, or one older than the published run, gives no rows.
+    """
+    _pull_run(spark, endpoint, "assortment", data_dir, run_ts)
+    items, sync = read_table(spark, data_dir, "assortment"), CatalogSync(spark, output_dir, table)
+    sync.run(items, run_ts)
+    if sync.baselines.latest_run() == run_ts:
+        return sync.changes(run_ts)
+    return report_layout(snapshot_diff(catalog_report(items.limit(0)), None))
+
+
+def pull_master_table(
+    spark: SparkSession, endpoint: Endpoint, table: str, data_dir: str, pulled_at: datetime
+) -> DataFrame:
+    """Replace the stored ``folders`` or ``item_details`` in one step, so that deleted ones are retired.
+
+    Returns every ``href`` of this pull or the last with its ``status``: added, changed, retired or kept.
+    That list is also recorded under ``changes``. A row has changed if its name, code or parent has.
+    """
+    pulled = _scan_table(spark, endpoint, table, data_dir, pulled_at)
+    fields = [name for name in TABLES[table].names if name != "row_id"]
+    latest = stage(last_per_href(pulled, *fields).select(*TABLES[table].names))
+
+    def outline(rows: DataFrame, side: str) -> DataFrame:
+        parent, code = F.col(links.FOLDER_LINK), F.lit(None).cast("string")
+        if table == "item_details":
+            parent, code = F.when(links.is_variant(), F.col(links.PRODUCT_LINK)).otherwise(parent), F.col("code")
+        shown = F.struct("name", code.alias("code"), parent.alias("parent_href"))
+        return last_per_href(rows, shown.alias(side)).drop("row_id")
+
+    before = read_table_if_exists(spark, data_dir, table) or latest.rows.limit(0)
+    status = """CASE WHEN old IS NULL THEN 'added' WHEN new IS NULL THEN 'retired'
+                     WHEN old = new THEN 'kept' ELSE 'changed' END AS status"""
+    compared = outline(before, "old").join(outline(latest.rows, "new"), "href", "full")
+    changes = compared.selectExpr("href", "coalesce(new, old) AS last", status).select("href", "last.*", "status")
+    record = SnapshotStore(spark, f"{data_dir}/changes/{table}")
+    record.publish(pulled_at, changes)
+    master_store(spark, data_dir, table).put("rows", latest.rows)
+    latest.release()
+    return record.read([pulled_at])
+
+
+def pull_subtrees(
+    entities: Endpoint, requests: DataFrame, output_dir: str, pulled_at: datetime, file_format: str = "parquet"
+) -> DataFrame:
+    """Export a barcode list for each request straight from the API below ``entities``, without a stored catalog.
+
+    The folder list is read afresh, and then only the items of the covered folders, each folder once.
+    They are stored whole as the dataset ``items``, never as a run, and returned with their
+    ``folder_href``, their ``position`` there and the number of ``requests`` that cover it.
+    """
+    spark = requests.sparkSession
+    folders = _scan_table(spark, entities.below("productfolder"), "folders", output_dir, pulled_at)
+    covered = placement.requested_subtrees(requests, folder_nodes(folders))
+    wanted = covered.rows.groupBy("folder_href").agg(F.expr("count(*) AS requests"))
+    scanned = stage(api.scan_folders(entities.below("assortment"), wanted))
+    rejects = scanned.rows.where("NOT valid").select("folder_href", "position", "reason", "raw")
+    SnapshotStore(spark, f"{output_dir}/quarantine/items").publish(pulled_at, rejects)
+    valid = scanned.rows.where("valid").select("folder_href", "position", "item.*")
+    items = export_table(valid, output_dir, export_name("items", pulled_at))
+    scanned.release()
+
+    cells = items.select("folder_href", "position", *placement.barcode_cells())
+    lists = measured_lookup(cells, covered, "folder_href", "inner").drop("include_subfolders")
+    export_per_request(lists, covered.rows, output_dir, "barcodes", file_format, BARCODE_HEADERS)
+    return lookup(items, wanted, "folder_href", "inner")
 
 
 def pull_pages(spark: SparkSession, endpoint: Endpoint, data_dir: str, run_ts: datetime) -> None:
     """Append one scan of the item list to ``page_fetches``: every request, with its answer unparsed."""
-    first_id = _next_id(read_table_if_exists(spark, data_dir, "page_fetches"), "fetch_id")
+    first_id = _next_id(spark, data_dir, "page_fetches")
     page_number = F.expr(f"page_offset DIV {endpoint.page_size}")
     ours = {
         "fetch_id": first_id + page_number * endpoint.max_attempts + F.col("attempt") - 1,
@@ -62,16 +136,60 @@ def pull_pages(spark: SparkSession, endpoint: Endpoint, data_dir: str, run_ts: d
 
 
 def pull_documents(
-    spark: SparkSession, entities: Endpoint, entity_type: str, data_dir: str, fetched_at: datetime
-) -> None:
-    """Append all documents of one registered type, unparsed, to ``entity_docs``."""
-    first_id = _next_id(read_table_if_exists(spark, data_dir, "entity_docs"), "doc_id")
-    docs = api.scan_documents(spark, entities, entity_type, fetched_at)
-    _append(docs.withColumn("doc_id", F.col("doc_id") + first_id), data_dir, "entity_docs")
+    spark: SparkSession, entities: Endpoint, entity_types: Sequence[str], data_dir: str, fetched_at: datetime
+) -> DataFrame:
+    """Append all documents of some registered types, exactly as sent, to ``entity_docs``.
+
+    Returns them with their ``position`` in their collection, with which their ``doc_id`` rises.
+    """
+    type_number = F.array_position(F.lit(list(ENTITY_TYPES)), F.col("entity_type")) - 1
+    doc_id = _next_id(spark, data_dir, "entity_docs") + F.col("position") * len(ENTITY_TYPES) + type_number
+    docs = api.scan_documents(spark, entities, entity_types, fetched_at).withColumn("doc_id", doc_id)
+    _append(docs, data_dir, "entity_docs")
+    return docs
+
 
+def _pull_run(spark: SparkSession, endpoint: Endpoint, feed: str, data_dir: str, run_ts: datetime) -> bool:
+    """Store a run as one partition of ``feed``, then mark it finished. Returns false if it was finished already.
 
-def _next_id(known: DataFrame | None, id_column: str) -> int:
-    return 0 if known is None else known.selectExpr(f"coalesce(max({id_column}) + 1, 0)").first()[0]
+    The partition appears whole or not at all, so after a stop only the marker can be missing.
+    """
+    markers = read_table_if_exists(spark, data_dir, "run_markers")
+    if markers is not None and not of_runs(markers, [run_ts]).where(F.col("feed") == feed).isEmpty():
+        return False
+    known = read_table_if_exists(spark, data_dir, feed)
+    if known is not None and not all("/run_ts=" in path for path in known.inputFiles()):
+        raise ValueError(f"Runs can be pulled only into a table {feed} that is partitioned by run_ts.")
+    if known is None or of_runs(known, [run_ts]).isEmpty():
+        pulled = _scan_table(spark, endpoint, feed, data_dir, run_ts, _next_id(spark, data_dir, feed))
+        files = Files(spark, f"{data_dir}/{feed}.parquet")
+        draft = files.reserve("_draft")
+        pulled.write.parquet(files.path(draft), partitionBy="run_ts")
+        for partition in files.names(f"{draft}/run_ts=*"):
+            files.reveal(partition, partition.removeprefix(f"{draft}/"))
+        files.discard(draft)
+    else:
+        logger.info("The run of %s is stored already and only lacks its marker.", run_ts)
+    marker = {"run_ts": time_literal(run_ts), "feed": F.lit(feed), "marked_at": F.localtimestamp()}
+    _append(spark.range(0, 1, 1, 1).withColumns(marker), data_dir, "run_markers")
+    return True
+
+
+def _scan_table(
+    spark: SparkSession, endpoint: Endpoint, table: str, data_dir: str, run_ts: datetime, first_id: int = 0
+) -> DataFrame:
+    """The valid elements of a collection in the shape of ``table``, numbered from ``first_id``."""
+    ours = {"row_id": F.col("position") + first_id, "run_ts": time_literal(run_ts), "landed_at": F.localtimestamp()}
+    sent = StructType([field for field in TABLES[table] if field.name not in ours])
+    scanned = stage(api.scan_paged(spark, endpoint, sent)).rows
+    rejects = scanned.where("NOT valid").select("position", "reason", "raw")
+    SnapshotStore(spark, f"{data_dir}/quarantine/{table}").publish(run_ts, rejects)
+    return scanned.where("valid").select("position", "item.*").withColumns(ours).select(*TABLES[table].names)
+
+
+def _next_id(spark: SparkSession, data_dir: str, table: str) -> int:
+    known = read_table_if_exists(spark, data_dir, table)
+    return 0 if known is None else known.selectExpr(f"coalesce(max({TABLES[table].names[0]}) + 1, 0)").first()[0]
 
 
 def _append(rows: DataFrame, data_dir: str, table: str, rows_per_file: int = 0) -> None:

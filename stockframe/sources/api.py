@@ -8,7 +8,8 @@ gets the first one's rows.
 from __future__ import annotations
 
 import itertools
-from dataclasses import replace
+import math
+from collections.abc import Callable, Sequence
 from datetime import datetime
 
 import pyarrow as pa
@@ -20,10 +21,10 @@ from pyspark.sql.types import StructType
 
 from stockframe.functions.times import time_literal
 from stockframe.operators.entities import require_registered
-from stockframe.operators.relational import union_all
+from stockframe.operators.relational import last_per_key, union_all
 from stockframe.schemas import ITEM
 from stockframe.sources import client
-from stockframe.sources.client import Endpoint
+from stockframe.sources.client import Endpoint, ScanError, verbatim_rows
 from stockframe.sources.pages import open_answers, page_elements, parse_elements
 from stockframe.storage import stage
 
@@ -36,6 +37,7 @@ PAGES_PER_FILE = 64
 
 _FETCH = pa.schema(
     {
+        "scan": pa.string(),
         "page_offset": pa.int64(),
         "attempt": pa.int32(),
         "requested_at": pa.timestamp("us"),
@@ -44,8 +46,18 @@ _FETCH = pa.schema(
         "retry_after": pa.int32(),
         "body": pa.string(),
         "row_count": pa.int32(),
+        "declared_size": pa.int64(),
     }
 )
+_FETCH_ROW = from_arrow_schema(_FETCH, prefer_timestamp_ntz=True)
+
+# What the pages of one scan add up to, and when that shows that rows are missing.
+_TALLY = {
+    "rows_read": "coalesce(sum(row_count), 0)",
+    "reached": "max(if(row_count > 0, page_offset + row_count, 0))",
+    "declared": "min(declared_size)",
+}
+_INCOMPLETE = "rows_read < greatest(reached, declared)"
 
 
 def fetch_log(spark: SparkSession, endpoint: Endpoint, pages_per_task: int = PAGES_PER_TASK) -> DataFrame:
@@ -53,8 +65,8 @@ def fetch_log(spark: SparkSession, endpoint: Endpoint, pages_per_task: int = PAG
 
     ``max_in_flight`` tasks take turns at the pages, one request at a time each. They work in waves
     that are stored at once, so a lost executor repeats at most ``pages_per_task`` pages and later
-    steps never call the API again. A page that cannot be read fails the scan. ``row_count`` is set
-    on the one request that brought each page.
+    steps never call the API again. The scan fails if a page cannot be read, or if the pages leave a
+    gap or fall short of the declared size. ``row_count`` is set on the one request that brought each page.
     """
     readers = endpoint.max_in_flight
     wave_pages = readers * pages_per_task
@@ -64,14 +76,55 @@ def fetch_log(spark: SparkSession, endpoint: Endpoint, pages_per_task: int = PAG
             for fetch in endpoint.fetch_pages(range(first, first + wave_pages, readers)):
                 yield pa.RecordBatch.from_pylist([vars(fetch)], _FETCH)
 
-    waves = []
+    waves, tally = [], {name: F.expr(total) for name, total in _TALLY.items()}
     for start in itertools.count(0, wave_pages):
         tasks = spark.range(start, start + readers, numPartitions=readers)
-        fetches = tasks.mapInArrow(read, from_arrow_schema(_FETCH, prefer_timestamp_ntz=True))
-        wave = stage(fetches, rows_per_file=PAGES_PER_FILE, rows_read=F.sum("row_count"))
-        waves.append(wave.rows)
-        if wave.totals["rows_read"] < wave_pages * endpoint.page_size:
-            return union_all(*waves)
+        waves.append(stage(tasks.mapInArrow(read, _FETCH_ROW), rows_per_file=PAGES_PER_FILE, **tally))
+        if waves[-1].totals["rows_read"] < wave_pages * endpoint.page_size:
+            break
+    rows_read, reached, declared = ([wave.totals[name] for wave in waves] for name in _TALLY)
+    if sum(rows_read) < max(filter(None, [*reached, min(set(declared) - {None}, default=0)]), default=0):
+        raise ScanError(f"The pages of {endpoint.url} hold {sum(rows_read)} rows and leave others out.")
+    return union_all(*(wave.rows for wave in waves)).drop("scan", "declared_size")
+
+
+def fetch_scans(
+    endpoint: Endpoint,
+    scans: DataFrame,
+    narrow: Callable[[Endpoint, str], Endpoint],
+    pages_per_task: int = PAGES_PER_TASK,
+) -> DataFrame:
+    """The whole pages of many collections: ``narrow(endpoint, scan)`` for each distinct ``scan`` in ``scans``.
+
+    The first pages tell the sizes. All further pages are then dealt to the same ``max_in_flight`` tasks,
+    so neither thousands of small collections nor one large one wait for a single reader. Waves and
+    failures are as in ``fetch_log``.
+    """
+    readers, step = endpoint.max_in_flight, endpoint.page_size
+
+    def read(batches):
+        for page in (page for batch in batches for page in batch.to_pylist()):
+            fetch = narrow(endpoint, page["scan"]).fetch_page(page["page_offset"])[-1]
+            yield pa.RecordBatch.from_pylist([{"scan": page["scan"], **vars(fetch)}], _FETCH)
+
+    # Without a declared size, a scan whose last page was full is tried to twice its length.
+    last_row = f"coalesce(declared_size, 2 * (page_offset + {step})) - 1"
+    log, due = [], stage(scans.selectExpr("scan", "0L AS page_offset").distinct(), pages=F.count("*"))
+    while not log or due.totals["pages"]:
+        wave_count = max(1, math.ceil(due.totals["pages"] / (readers * pages_per_task)))
+        wave_of = F.pmod(F.xxhash64("scan", "page_offset"), wave_count)
+        waves = [due.rows.where(wave_of == wave).repartition(readers) for wave in range(wave_count)]
+        log.append(union_all(*(stage(wave.mapInArrow(read, _FETCH_ROW), PAGES_PER_FILE).rows for wave in waves)))
+        unfinished = last_per_key(log[-1].drop("body"), "scan", "page_offset").where(
+            f"row_count = {step} AND page_offset + {step} <= {last_row}"
+        )
+        further = f"explode(sequence(page_offset + {step}, {last_row}, {step})) AS page_offset"
+        due = stage(unfinished.selectExpr("scan", further), pages=F.count("*"))
+    pages = union_all(*log)
+    tallies = pages.groupBy("scan").agg(*(F.expr(total).alias(name) for name, total in _TALLY.items()))
+    if broken := tallies.where(_INCOMPLETE).first():
+        raise ScanError(f"The pages of {broken.scan} hold {broken.rows_read} rows and leave others out.")
+    return pages.select("scan", "page_offset", "status", "body")
 
 
 def scan_raw(spark: SparkSession, endpoint: Endpoint, pages_per_task: int = PAGES_PER_TASK) -> DataFrame:
@@ -96,28 +149,44 @@ def scan_filtered(
     product_id: str | None = None,
 ) -> DataFrame:
     """``scan_paged`` of only the items in stock, in one folder or of one product, chosen by the API."""
-    filters = list(endpoint.filters)
+    filters = []
     if in_stock:
         filters.append("stockMode=positiveOnly")
     if folder_href is not None:
         filters.append(f"productFolder={folder_href}")
     if product_id is not None:
         filters.append(f"product={product_id}")
-    return scan_paged(spark, replace(endpoint, filters=tuple(filters)), schema)
+    return scan_paged(spark, endpoint.where(*filters), schema)
+
+
+def scan_folders(endpoint: Endpoint, folders: DataFrame, schema: StructType = ITEM) -> DataFrame:
+    """``scan_paged`` of only the items in each ``folder_href`` of ``folders``, numbered within their folder."""
+    pages = fetch_scans(
+        endpoint, folders.selectExpr("folder_href AS scan"), lambda items, href: items.where(f"productFolder={href}")
+    )
+    elements = page_elements(open_answers(pages))
+    return parse_elements(
+        elements.selectExpr("scan AS folder_href", "page_offset + page_index AS position", "raw"), schema
+    )
 
 
 def scan_documents(
-    spark: SparkSession, entities: Endpoint, entity_type: str, fetched_at: datetime
+    spark: SparkSession, entities: Endpoint, entity_types: Sequence[str], fetched_at: datetime
 ) -> DataFrame:
-    """One registered type below the API's ``entities`` address, in the shape of ``entity_docs``.
+    """Registered types below the API's ``entities`` address: each ``doc`` as sent, and its ``position``.
 
-    ``doc_id`` is a document's place in this scan.
+    Spark's JSON readers would round long numbers, so these pages are cut up in Python.
     """
-    require_registered([entity_type])
-    elements = scan_raw(spark, replace(entities, url=f"{entities.url.rstrip('/')}/{entity_type}"))
-    return elements.select(
-        F.col("position").alias("doc_id"),
-        F.lit(entity_type).alias("entity_type"),
-        time_literal(fetched_at).alias("fetched_at"),
-        F.col("raw").alias("doc"),
-    )
+    require_registered(entity_types)
+    columns = ["entity_type", "position", "doc"]
+
+    def cut_up(batches):
+        for page in (page for batch in batches for page in batch.to_pylist()):
+            docs = pa.array(verbatim_rows(page["body"]), pa.string())
+            positions = pa.array(range(page["page_offset"], page["page_offset"] + len(docs)), pa.int64())
+            yield pa.record_batch([pa.repeat(page["scan"], len(docs)), positions, docs], columns)
+
+    names = F.explode(F.lit(list(entity_types)).cast("array<string>"))
+    pages = fetch_scans(entities, spark.range(0, 1, 1, 1).select(names.alias("scan")), Endpoint.below)
+    docs = pages.mapInArrow(cut_up, "entity_type string, position long, doc string")
+    return docs.withColumn("fetched_at", time_literal(fetched_at))

@@ -8,6 +8,7 @@ import http.client
 import json
 import math
 import os
+import re
 import urllib.error
 import urllib.parse
 import urllib.request
@@ -27,6 +28,7 @@ USERNAME_VARIABLE = "STOCKFRAME_API_USERNAME"
 PASSWORD_VARIABLE = "STOCKFRAME_API_PASSWORD"
 
 _NETWORK_ERRORS = (OSError, EOFError, http.client.HTTPException, zlib.error)
+_BETWEEN_VALUES = re.compile(r"[ \t\r\n,:]*")
 
 
 class ScanError(RuntimeError):
@@ -61,6 +63,22 @@ def http_get(url: str, headers: Mapping[str, str], timeout: float) -> Answer:
         return Answer(refusal.code, retry_after=int(wait) if wait.isdecimal() else None)
 
 
+def json_parts(text: str) -> list[str]:
+    """The elements of a valid JSON array, or the keys and values of an object in turn, exactly as spelt."""
+    parts, place, decoder = [], _BETWEEN_VALUES.match(text).end() + 1, json.JSONDecoder()
+    while text[start := _BETWEEN_VALUES.match(text, place).end()] not in "]}":
+        place = decoder.raw_decode(text, start)[1]
+        parts.append(text[start:place])
+    return parts
+
+
+def verbatim_rows(body: str) -> list[str]:
+    """The elements of a whole page, each exactly as it was sent."""
+    parts = json_parts(body)
+    rows = dict(zip(map(json.loads, parts[::2]), parts[1::2])).get("rows", "null")
+    return [] if rows == "null" else json_parts(rows)
+
+
 @dataclass(frozen=True)
 class Fetch:
     """One request for a page, as a row of the fetch log. ``row_count`` is set if it brought the page."""
@@ -81,7 +99,8 @@ class Endpoint:
     """One collection of the API and how to ask for it.
 
     Credentials default to the environment of the process that makes the request, so they need not
-    appear in a job's arguments. ``backoff`` multiplies the wait after each network failure.
+    appear in a job's arguments. ``parameters`` go unchanged with every request, and ``backoff``
+    multiplies the wait after each network failure.
     """
 
     url: str
@@ -94,6 +113,7 @@ class Endpoint:
     max_attempts: int = MAX_ATTEMPTS
     wait_seconds: float = DEFAULT_WAIT_SECONDS
     backoff: float = 1.0
+    parameters: Mapping[str, str] = field(default_factory=dict)
     transport: Transport = field(default=http_get, repr=False)
 
     def __post_init__(self) -> None:
@@ -103,6 +123,16 @@ class Endpoint:
             raise ValueError(f"page_size must be between 1 and {MAX_PAGE_SIZE}.")
         if self.max_in_flight < 1 or self.max_attempts < 1:
             raise ValueError("max_in_flight and max_attempts must be at least 1.")
+        if self.parameters.keys() & {"limit", "offset"}:
+            raise ValueError("The scan sets limit and offset itself.")
+
+    def below(self, name: str) -> Endpoint:
+        """The collection ``name`` below this address, asked for in the same way."""
+        address = urllib.parse.urlsplit(self.url)
+        return replace(self, url=address._replace(path=f"{address.path.rstrip('/')}/{name}").geturl())
+
+    def where(self, *filters: str) -> Endpoint:
+        return replace(self, filters=(*self.filters, *filters))
 
     def fetch_pages(self, page_numbers: Iterable[int]) -> Iterator[Fetch]:
         """All requests for the pages with these rising numbers, as far as the collection goes."""
@@ -144,24 +174,29 @@ class Endpoint:
         return self._counted(fetch) if answer.status == 200 else fetch
 
     def _counted(self, fetch: Fetch) -> Fetch:
-        """The fetch with its ``row_count``, if its body is a page with all the rows that it promises."""
+        """The fetch with its ``row_count``, if its body is a page with all the rows that it promises.
+
+        An answer without a list of rows, such as an error report, is a page only past the declared end.
+        """
         try:
             # Python alone would let NaN and Infinity pass, which int refuses as Spark does.
             envelope = json.loads(fetch.body, parse_constant=int)
-            rows, size = envelope.get("rows") or [], (envelope.get("meta") or {}).get("size")
+            rows, size = envelope.get("rows"), (envelope.get("meta") or {}).get("size")
         except (ValueError, TypeError, AttributeError):
             return fetch
         size = size if isinstance(size, int) else None
         promised = 0 if size is None else min(self.page_size, size - fetch.page_offset)
+        if rows is None and size is not None:
+            rows = []
         if isinstance(rows, list) and promised <= len(rows) <= self.page_size:
             return replace(fetch, row_count=len(rows), declared_size=size)
         # Readers of the log would accept this well-formed body in place of the whole page.
         return replace(fetch, body=None)
 
     def _page_url(self, offset: int) -> str:
-        parameters = {"limit": self.page_size, "offset": offset}
+        parameters = {"limit": self.page_size, "offset": offset, **self.parameters}
         if self.filters:
-            parameters["filter"] = ";".join(self.filters)
+            parameters["filter"] = ";".join(filter(None, [parameters.get("filter"), *self.filters]))
         return f"{self.url}{'&' if '?' in self.url else '?'}{urllib.parse.urlencode(parameters)}"
 
     def _headers(self) -> dict[str, str]:

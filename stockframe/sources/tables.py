@@ -8,16 +8,31 @@ from pyspark.sql import DataFrame, SparkSession
 
 from stockframe.operators.runs import finished_run_times
 from stockframe.schemas import TABLES
+from stockframe.sinks.parts import PartedTable
 from stockframe.storage import Files
 
+# These have no runs: each pull replaces them as a whole.
+MASTER_TABLES = ("item_details", "folders")
+
+
+def master_store(spark: SparkSession, data_dir: str, name: str) -> PartedTable:
+    """Where the last pull of a master table lies. Once there is one, it takes the place of the plain table."""
+    return PartedTable(spark, f"{data_dir}/{name}.pulled")
+
+
+def _pulled(spark: SparkSession, data_dir: str, name: str) -> DataFrame | None:
+    return master_store(spark, data_dir, name).read() if name in MASTER_TABLES else None
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """A table with its declared schema. It may be one file or a folder partitioned by ``run_ts``."""
-    return spark.read.schema(TABLES[name]).parquet(f"{data_dir}/{name}.parquet")
+    return _pulled(spark, data_dir, name) or spark.read.schema(TABLES[name]).parquet(f"{data_dir}/{name}.parquet")
 
 
 def read_table_if_exists(spark: SparkSession, data_dir: str, name: str) -> DataFrame | None:
-    return read_table(spark, data_dir, name) if Files(spark, data_dir).exists(f"{name}.parquet") else None
+    if Files(spark, data_dir).exists(f"{name}.parquet"):
+        return read_table(spark, data_dir, name)
+    return _pulled(spark, data_dir, name)
 
 
 def read_feed(

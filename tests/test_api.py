@@ -183,10 +183,9 @@ def test_from_the_api_to_the_published_report(spark, tmp_path, output_dir):
 def test_pulled_documents_get_fresh_ids(spark, output_dir):
     entities = Endpoint("https://erp.example/entity", transport=serving([{"id": "a"}]))
     for entity_type in ("store", "project"):
-        pull_documents(spark, entities, entity_type, output_dir, day(1))
+        pull_documents(spark, entities, [entity_type], output_dir, day(1))
     with pytest.raises(ValueError, match="Unregistered"):
-        pull_documents(spark, entities, "spaceship", output_dir, day(1))
-    assert rows_of(read_table(spark, output_dir, "entity_docs")) == [
-        (0, "store", day(1), '{"id":"a"}'),
-        (1, "project", day(1), '{"id":"a"}'),
-    ]
+        pull_documents(spark, entities, ["spaceship"], output_dir, day(1))
+    first, second = rows_of(read_table(spark, output_dir, "entity_docs"))
+    assert first[0] < second[0]
+    assert [first[1:], second[1:]] == [("store", day(1), '{"id": "a"}'), ("project", day(1), '{"id": "a"}')]
