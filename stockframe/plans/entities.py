@@ -4,8 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stockframe.operators import entities
+from stockframe.operators import entities, trade
+from stockframe.operators.relational import split_rejects
+from stockframe.sinks.parts import PartedTable
 from stockframe.sources.tables import read_table
+from stockframe.storage import new_folder
 
 
 def scan_entity(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -29,3 +32,16 @@ def entity_link_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether the dump is complete: per type and key, the links that lead to no dumped document."""
     docs = read_table(spark, data_dir, "entity_docs")
     return entities.link_audit(entities.readable_documents(docs))
+
+
+def order_fulfilment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every confirmed customer and purchase order: how much was delivered, returned, invoiced and paid."""
+    return trade.order_fulfilment(read_table(spark, data_dir, "entity_docs"))
+
+
+def counterparty_ledger(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """A daily account per counterparty with its running balance. What cannot be posted is set aside."""
+    docs = read_table(spark, data_dir, "entity_docs")
+    posted, rejects = split_rejects(trade.postings(docs))
+    PartedTable(spark, output_dir or new_folder(spark, "ledger")).put("unposted", rejects)
+    return trade.counterparty_ledger(posted, docs)

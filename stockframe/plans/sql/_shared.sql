@@ -234,6 +234,14 @@ checked_baseline AS (
 -- Raw entity documents that are whole JSON objects, and their top-level keys.
 parsed_docs AS MATERIALIZED (SELECT DISTINCT *, try_cast(doc AS JSON) AS j FROM entity_docs),
 whole_docs AS MATERIALIZED (SELECT * FROM parsed_docs WHERE json_type(j) = 'OBJECT'),
+latest_docs AS (
+    SELECT entity_type, j ->> 'id' AS id, j, (j -> 'applicable')::VARCHAR = 'true' AS confirmed,
+           if(json_type(j, '$.sum') IN ('BIGINT', 'UBIGINT', 'DOUBLE'), try_cast(j ->> 'sum' AS DOUBLE), NULL) AS amount
+    FROM whole_docs WHERE json_type(j, '$.id') = 'VARCHAR'
+    QUALIFY 1 = row_number() OVER (
+        PARTITION BY entity_type, id
+        ORDER BY if(json_type(j, '$.updated') = 'VARCHAR', j ->> 'updated', NULL) DESC NULLS LAST, doc_id DESC)
+),
 doc_entries AS (
     SELECT entity_type, doc_id, fetched_at, e.key AS field, e.type AS kind, e.value
     FROM whole_docs, json_each(j) e

@@ -33,6 +33,7 @@ WORDS = ["Болт", "болт", "ГАЙКА", "м8", "про", "10", "мм", "a
 STOCKS = [None, 0.0, 0.0, -2.0, 0.25, 1.0, 1.0, 2.0, 3.0, 50.0]
 TIMES = ["2025-01-31 09:05:00.123", "2025-02-30 09:05:00.123", "2025-01-31 09:05:00", "", None]
 TIMES += ["2025-03-09 02:30:00.000", "2025-01-31 24:00:00.000", " 2025-01-31 09:05:00.123"]
+TRADE_TYPES = ["customerorder", "demand", "salesreturn", "counterparty"]
 JSON_VALUES = [None, True, "", "x", "5", "NaN", 5, 2.5, [], [1], [None], [{}], {}, {"meta": 1}]
 
 
@@ -201,7 +202,7 @@ class _Maker:
 
     def element(self):
         if self.random.random() < 0.08:
-            return self.pick([None, "gone", "12 left", 5, True, [], [{"id": "x"}], '{"id": "x"}'])
+            return self.pick([None, "gone", "12 left", "123", "true", "[1]", 5, True, [], [{"id": "x"}], '{"id": "x"}'])
         item = {key: value for key, value in _camel_cased(self.item()).items() if self.random.random() < 0.9}
         while self.random.random() < 0.25:
             item[self.pick([*item, "unknown", "STOCK"])] = self.pick(JSON_VALUES)
@@ -268,6 +269,7 @@ class _Maker:
                 "applicable": self.pick([True, True, False, "true", 1]),
                 "sum": self.pick([0, 12.5, 1e21, 0.1, -3]),
                 "agent": {"meta": address()},
+                **{key: {"meta": {"href": f"doc/{self.pick('abcd')}"}} for key in ("customerOrder", "demand")},
                 "positions": [{"meta": address()}],
             }
             for key in self.random.sample([*fields, "Name", "a.b", "doc_id", "a `b`", "ключ", ""], 3):
@@ -278,10 +280,10 @@ class _Maker:
             [
                 {
                     "doc_id": self.next_id(),
-                    "entity_type": self.pick(["customerorder", "customerorder", "store", "unregistered"]),
+                    "entity_type": self.pick([*TRADE_TYPES, "customerorder", "store", "unregistered"]),
                     "fetched_at": self.pick(RUNS),
                     "doc": self.sometimes_damaged(self.as_json(doc())),
                 }
-                for _ in range(120)
+                for _ in range(240)
             ]
         )
