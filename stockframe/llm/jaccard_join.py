@@ -126,7 +126,11 @@ class JaccardJoin:
         may_link = (F.col("size") > 0) & (F.expr("all_sizes - coalesce(private, 0)") >= self._least_overlap())
         documents = (
             identified.groupBy("id")
-            .agg(F.expr("min(struct(digest, size)) AS set"), F.expr("count(*) AS copies"), F.expr("sum(size) all_sizes"))
+            .agg(
+                F.expr("min(struct(digest, size)) AS set"),
+                F.expr("count(*) AS copies"),
+                F.expr("sum(size) AS all_sizes"),
+            )
             .select("id", "set.*", "copies", "all_sizes")
         )
         representatives = documents.where("size > 0").groupBy("digest").agg(F.min("id").alias("representative"))

@@ -14,7 +14,7 @@ from stockframe.llm.text import SLICE_BYTES, map_texts, runs
 
 
 def shingle_set(text: ColumnOrName, words: int, share: float = 1.0) -> Column:
-    """A struct of the set's ``size``, a 128-bit ``digest`` of it, and the ``shingles`` in the lowest ``share`` of hashes.
+    """The set's ``size``, its 128-bit ``digest``, and its ``shingles`` in the lowest ``share`` of hashes.
 
     Words lie between ASCII white space, and only A to Z are put in lower case. A text with fewer than
     ``words`` words is one shingle; one without words has none.
