@@ -28,7 +28,7 @@ def join_labels(labels: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.n
 def components(links: DataFrame) -> DataFrame:
     """Each linked ``id`` with the least id of its ``component``. ``links`` is a stored table of ``a`` and ``b``.
 
-    Every task first turns a bounded share of the links into stars. That leaves few rounds of joins
+    Every task first turns a bounded share of the links into stars. That leaves few passes of joins
     for the groups that span tasks.
     """
 

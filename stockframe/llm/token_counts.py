@@ -1,7 +1,7 @@
 """Token counts of a SentencePiece BPE model by rank-synchronous array merging.
 
 A task cuts its texts wherever no piece could join two characters, and holds the distinct pre-tokens
-as one ragged array. In each round every pre-token merges its pair of lowest rank, all at the same
+as one ragged array. In each step every pre-token merges its pair of lowest rank, all at the same
 time. The symbols that survive are counted; no ids are built and nothing is shuffled.
 """
 

@@ -93,7 +93,7 @@ class SortedLists:
         """Three rows: the query id, the row id and the score of each result.
 
         A query reads a list from the top where its weight is positive, and from the bottom where it
-        is negative. The queries advance together, twice as deep each round, and share the rows met.
+        is negative. The queries advance together, twice as deep each time, and share the rows met.
         """
         size = len(self.ids)
         largest_score = np.abs(queries.astype(float)).sum(axis=1).max(initial=1) * self._largest_value()
