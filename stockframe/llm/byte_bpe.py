@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from stockframe.functions.columns import ColumnOrName, named
 from stockframe.llm import ragged
-from stockframe.llm.expressions import let, literal
+from stockframe.llm.expressions import concatenated, let, literal
 from stockframe.llm.merging import LONG_WORD, merge_word
 from stockframe.llm.text import (
     BLOCK_BYTES,
@@ -83,11 +83,12 @@ class ByteBpe:
 
     def decode(self, token_ids: ColumnOrName) -> Column:
         """The bytes that an array of ids stands for. Null stays null; an unknown or null id adds nothing."""
-        by_id = {rank: base64.b64encode(token).decode() for token, rank in self.ranks.items()}
-        pieces = literal([by_id.get(rank) for rank in range(max(by_id) + 1)], "array<binary>")
-        # Spark joins only strings in one pass. The casts keep every byte, also of half a character.
-        in_order = F.transform(token_ids, lambda token: F.get(pieces, token).cast("string"))
-        return F.array_join(in_order, "").cast("binary").alias("decoded")
+        by_id = {rank: token for token, rank in self.ranks.items()}
+        return concatenated(token_ids, [by_id.get(rank, b"") for rank in range(max(by_id) + 1)]).alias("decoded")
+
+    def packed(self, token_ids: ColumnOrName) -> Column:
+        """Ids of this vocabulary as little-endian unsigned integers of four bytes."""
+        return concatenated(token_ids, [rank.to_bytes(4, "little") for rank in range(max(self.ranks.values()) + 1)])
 
     def _fold_repeated_words(self, docs: DataFrame, text_col: str, split: partial, table_bytes: int) -> pa.Table:
         """``word`` and ``ids`` of the most frequent words, as many as fit into ``table_bytes``."""

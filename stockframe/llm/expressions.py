@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
+import base64
 import json
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from typing import Any
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from stockframe.functions.columns import ColumnOrName
+
 
 def literal(value: Any, data_type: str) -> Column:
     """A large array or map as one constant. ``lit`` would make a call to the JVM for every element."""
@@ -20,6 +23,14 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.aggregate(F.array(), value, lambda same, _: same, body)
 
 
+def concatenated(numbers: ColumnOrName, pieces: Sequence[bytes]) -> Column:
+    """The binary ``pieces`` that an array of numbers names, end to end. Other numbers add nothing."""
+    table = literal([base64.b64encode(piece).decode() for piece in pieces], "array<binary>")
+    # Spark joins only strings in one pass. The casts keep every byte, also of half a character.
+    in_order = F.transform(numbers, lambda number: F.get(table, number).cast("string"))
+    return F.array_join(in_order, "").cast("binary")
+
+
 def blocks_for(count: Column, block_size: int | Column) -> Column:
     """How many blocks ``count`` things need."""
     return F.ceil(count / block_size)

@@ -11,7 +11,7 @@ from stockframe.llm.embedding_dedup import embedding_groups
 from stockframe.llm.jaccard_join import JaccardJoin
 from stockframe.llm.language_id import identify_language
 from stockframe.llm.mixing import Recipe, mix, word_count
-from stockframe.llm.packed_ids import pack_ids, tokenize
+from stockframe.llm.packed_ids import tokenize
 from stockframe.llm.sharding import Sharding, SlotMapStore
 from stockframe.llm.text import tokenizer_file
 from stockframe.llm.token_counts import count_tokens
@@ -33,7 +33,7 @@ def bpe_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | None
     return bpe.encode(corpus.read(spark, data_dir, "documents")).select(
         "doc_id",
         F.size("token_ids").cast("long").alias("n_tokens"),
-        F.sha2(pack_ids("token_ids"), 256).alias("ids_sha256"),
+        F.sha2(bpe.packed("token_ids"), 256).alias("ids_sha256"),
         F.sha2(bpe.decode("token_ids"), 256).alias("decoded_sha256"),
     )
 

@@ -115,8 +115,9 @@ def distinct_words(
     """The distinct words that ``split`` finds, and each text as a row of their numbers, with offsets."""
     words, counts = zip(*map(split, slices(texts, SLICE_BYTES)))
     coded = pa.chunked_array(words).dictionary_encode().chunks
+    words = coded[0].dictionary if coded else words[0]
     numbers = pa.chunked_array([chunk.indices for chunk in coded], pa.int32()).to_numpy()
-    return coded[0].dictionary if coded else words[0], numbers, offsets_of(np.concatenate(counts))
+    return words, numbers, offsets_of(np.concatenate(counts))
 
 
 def lower_case_points(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
