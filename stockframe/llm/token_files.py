@@ -76,7 +76,7 @@ def write_token_files(
                         "n_tokens": some["n_tokens"],
                         "payload": ragged.to_binary(*payload),
                         "checkpoints": ragged.to_lists(*checkpoints),
-                        "part": part,
+                        "part": part.astype(np.int32),
                     }
                 )
 
@@ -84,9 +84,10 @@ def write_token_files(
     through_row = F.sum("n_tokens").over(in_part.rowsBetween(Window.unboundedPreceding, 0))
     files = Files(docs.sparkSession, path)
     (
-        staged.rows.mapInArrow(encode, f"{_ROW}, part long")
-        .withColumn("part", F.lpad(F.col("part").cast("string"), max(6, len(str(len(first_ids)))), "0"))
+        staged.rows.mapInArrow(encode, f"{_ROW}, part int")
+        .repartitionById(max(1, len(first_ids)), "part")
         .withColumn("start", F.col("start") + through_row - F.col("n_tokens"))
+        .withColumn("part", F.lpad(F.col("part").cast("string"), max(6, len(str(len(first_ids)))), "0"))
         .sortWithinPartitions("part", "doc_id", "payload", "n_tokens")
         .write.parquet(files.path("parts"), partitionBy="part")
     )
