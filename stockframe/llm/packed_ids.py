@@ -7,7 +7,9 @@ from __future__ import annotations
 
 import codecs
 import json
+from array import array
 from functools import partial
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -82,9 +84,11 @@ class _Encoder:
         if not len(texts):
             return []
         words, numbers, offsets = distinct_words(texts, self.split)
-        tokens_of, ids, ends = self.tokenizer.model.tokenize, [], [0]
-        for word in words.to_numpy(zero_copy_only=False):
-            ids += [token.id for token in tokens_of(codecs.charmap_decode(word, None, _BYTE_ALPHABET)[0])]
+        data, bounds = ragged.from_binary(words)
+        spelt = codecs.charmap_decode(data, None, _BYTE_ALPHABET)[0]
+        tokens_of, ids, ends = self.tokenizer.model.tokenize, array("I"), array("q", [0])
+        for start, end in pairwise(bounds.tolist()):
+            ids.fromlist([token.id for token in tokens_of(spelt[start:end])])
             ends.append(len(ids))
         word_ids = ragged.to_lists(np.array(ids, self.id_type), np.array(ends))
         return [
