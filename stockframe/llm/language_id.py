@@ -27,9 +27,11 @@ MIN_MARGIN = 0.01
 # A dictionary takes this much from the middle of each document, so that many documents are heard.
 _EXCERPT_CHARS = 1000
 _MODEL_BYTES = 256 << 20
+# A long text is compressed in pieces. As a whole it would be its own dictionary, and every margin would fade.
+_PIECE_BYTES = 4096
 
-_QUICK = {"strategy": zstandard.STRATEGY_LAZY, "min_match": 4, "search_log": 3}
-_THOROUGH = {"strategy": zstandard.STRATEGY_BTULTRA, "min_match": 3, "search_log": 6, "target_length": 64}
+_QUICK = {"strategy": zstandard.STRATEGY_LAZY, "min_match": 4, "search_log": 3, "chain_log": 17}
+_THOROUGH = {"strategy": zstandard.STRATEGY_BTULTRA, "min_match": 3, "search_log": 6, "chain_log": 19}
 _CLEAR_MARGIN = 0.06
 # zstandard stores a text as it is if it gains little, which makes short ones tie. This run always gains.
 _PADDING = bytes(64)
@@ -133,16 +135,21 @@ class _Judge:
         if search["strategy"] not in self.compressors:
             contents = [*self.dictionaries.values(), b""][: max(2, len(self.dictionaries))]
             self.compressors[search["strategy"]] = [_compressor(content, search) for content in contents]
-        sizes = [len(compressor.compress(letters)) for compressor in self.compressors[search["strategy"]]]
+        pieces = [letters[start : start + _PIECE_BYTES] for start in range(0, len(letters), _PIECE_BYTES)]
+        sizes = [sum(map(len, map(each.compress, pieces))) for each in self.compressors[search["strategy"]]]
         best = min(range(len(self.dictionaries)), key=sizes.__getitem__)
         smallest = sizes.pop(best)
         return list(self.dictionaries)[best], max(0.0, 1 - smallest / min(sizes))
 
 
 def _compressor(content: bytes, search: dict[str, int]) -> zstandard.ZstdCompressor:
-    """A compressor with the least framing, whose window keeps the dictionary in reach of a long text."""
+    """A compressor with the least framing, whose window spans the dictionary."""
     settings = zstandard.ZstdCompressionParameters(
-        format=zstandard.FORMAT_ZSTD1_MAGICLESS, write_content_size=0, window_log=23, hash_log=17, chain_log=19, **search
+        format=zstandard.FORMAT_ZSTD1_MAGICLESS,
+        write_content_size=0,
+        window_log=(len(content) + _PIECE_BYTES).bit_length(),
+        hash_log=17,
+        **search,
     )
     dictionary = zstandard.ZstdCompressionDict(content, dict_type=zstandard.DICT_TYPE_RAWCONTENT)
     dictionary.precompute_compress(compression_params=settings)
