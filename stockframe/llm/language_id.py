@@ -7,18 +7,18 @@ good. Only letters count, in lower case, so markup, digits and shouting do not s
 
 from __future__ import annotations
 
-import math
 from collections import defaultdict
 from collections.abc import Mapping
 
 import numpy as np
 import pyarrow as pa
 import zstandard
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stockframe.functions.columns import free_name, named
 from stockframe.llm import ragged
+from stockframe.llm.expressions import literal
 from stockframe.llm.text import LETTER, character_classes, lower_case_points, map_texts, runs, whole_text
 
 UNDETERMINED = "und"
@@ -42,33 +42,27 @@ def fit_dictionaries(
 ) -> dict[str, bytes]:
     """A dictionary of at most ``dictionary_bytes`` for each language, the commonest language first.
 
-    That size also bounds the sample: excerpts of the distinct texts of lowest hash, twice as many as
-    would fill it. Rows without a language or without letters teach nothing, and copies count once.
+    That size also bounds the sample: excerpts of the distinct texts of lowest hash, about twice as many
+    as would fill it. Rows without a language or without letters teach nothing, and copies count once.
     """
     labelled = (
         docs.select(named(lang_col).cast("string").alias("lang"), whole_text(named(text_col)).alias("text"))
         .where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
-        .withColumn("hash", F.xxhash64("text"))
+        .withColumn("draw", F.xxhash64("text") / 2.0**64 + 0.5)
     )
-    place = F.row_number().over(Window.partitionBy("lang").orderBy("hash"))
-    languages = docs.groupBy(named(lang_col).cast("string").alias("lang")).count().dropna()
     most = _MODEL_BYTES // dictionary_bytes
-    commonest_first = [row.lang for row in languages.orderBy(F.desc("count"), "lang").take(most + 1)]
+    sizes = labelled.groupBy("lang").agg(F.approx_count_distinct("draw").alias("texts"))
+    commonest_first = dict(sizes.orderBy(F.desc("texts"), "lang").take(most + 1))
     if len(commonest_first) > most:
         raise ValueError(f"Over {most} languages do not fit into memory; choose smaller dictionaries.")
-    sample = (
-        labelled.select("lang", "hash")
-        .distinct()
-        .withColumn("place", place)
-        .where(F.col("place") <= 2 * math.ceil(dictionary_bytes / _EXCERPT_CHARS))
-    )
+    shares = {lang: max(16, 2 * dictionary_bytes / _EXCERPT_CHARS) / texts for lang, texts in commonest_first.items()}
     middle = F.greatest(F.lit(1), F.expr(f"(length(text) - {_EXCERPT_CHARS}) DIV 2")).cast("int")
     excerpts = (
-        labelled.join(F.broadcast(sample), ["lang", "hash"])
-        .select("lang", "place", F.substring("text", middle, _EXCERPT_CHARS).alias("text"))
+        labelled.where(F.col("draw") <= literal(shares, "map<string, double>")[F.col("lang")])
+        .select("lang", "draw", F.substring("text", middle, _EXCERPT_CHARS).alias("text"))
         .distinct()
         .toArrow()
-        .sort_by("place")
+        .sort_by("draw")
     )
     content = defaultdict(list)
     for some in excerpts.to_batches(1000):
