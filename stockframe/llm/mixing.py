@@ -22,9 +22,6 @@ from stockframe.llm.expressions import literal
 from stockframe.operators.relational import lookup, sized_lookup
 from stockframe.storage import Stage, stage
 
-# The order of a leaf is cut into ranges of about this many documents. Only the last one needed is sorted.
-ROWS_PER_RANGE = 1 << 14
-
 
 @dataclass(frozen=True)
 class Level:
@@ -140,12 +137,16 @@ def _draw(identity: Column, epoch: Column) -> Column:
 
 
 def _cut_offs(sizes: DataFrame, budgets: Stage) -> DataFrame:
-    """For each funded leaf its ``whole_epochs``, and the ``last_draw`` that the epoch after them takes, if any."""
+    """For each funded leaf its ``whole_epochs``, and the ``last_draw`` that the epoch after them takes, if any.
+
+    A leaf of n documents is cut into sqrt(n) ranges of draws. Only their sums, and then the documents
+    of the one range in which the budget is met, pass through a window.
+    """
     funded = budgets.rows.where("budget > 0").selectExpr(
         "path",
         "int(budget DIV tokens) AS whole_epochs",
         "budget % tokens AS wanted",
-        f"{1 << 62} DIV ceil(documents / {ROWS_PER_RANGE}) AS width",
+        f"{1 << 62} DIV ceil(sqrt(documents)) AS width",
     )
     drawn = (
         sized_lookup(sizes, funded.where("wanted > 0"), "path", "inner", budgets.totals["bytes"])

@@ -8,7 +8,6 @@ from collections import defaultdict
 import pytest
 from pyspark.sql import functions as F
 
-from stockframe.llm import mixing
 from stockframe.llm.mixing import Level, Recipe, mix, word_count
 from tests.llm.samples import documents, frame, with_clutter
 
@@ -43,9 +42,8 @@ def test_a_shortage_goes_to_siblings_before_it_goes_up(spark):
     assert taken == {leaf: budget for leaf, budget in expected.items() if budget}
 
 
-@pytest.mark.parametrize(("seed", "rows_per_range"), [(0, 1 << 14), (1, 16)])
-def test_the_selection_equals_reading_epoch_after_epoch(spark, monkeypatch, seed, rows_per_range):
-    monkeypatch.setattr(mixing, "ROWS_PER_RANGE", rows_per_range)
+@pytest.mark.parametrize("seed", [0, 1])
+def test_the_selection_equals_reading_epoch_after_epoch(spark, seed):
     chance = random.Random(seed)
     leaves = [("web", "en", "hot")] * 12
     leaves += [("web", "de", "a"), ("web", None, None), ("books", "en", "a"), (None, "en", "a")]
