@@ -20,12 +20,15 @@ from stockframe.functions.columns import free_name, named
 from stockframe.llm import ragged
 from stockframe.llm.expressions import literal
 from stockframe.llm.text import LETTER, character_classes, lower_case_points, map_texts, runs, whole_text
+from stockframe.operators.relational import union_all
+from stockframe.storage import stage
 
 UNDETERMINED = "und"
 MIN_MARGIN = 0.01
 
 # A dictionary takes this much from the middle of each document, so that many documents are heard.
 _EXCERPT_CHARS = 1000
+_SNIPPET = r"(?s).{1,120}\S{0,30}"
 _MODEL_BYTES = 256 << 20
 # A long text is compressed in pieces. As a whole it would be its own dictionary, and every margin would fade.
 _PIECE_BYTES = 4096
@@ -44,7 +47,31 @@ def fit_dictionaries(
 
     That size also bounds the sample: excerpts of the distinct texts of lowest hash, about twice as many
     as would fill it. Rows without a language or without letters teach nothing, and copies count once.
+
+    Labelled texts quote other languages and share boilerplate, which would draw foreign texts to their
+    dictionary. Each half of the sample therefore judges the other, snippet by snippet.
     """
+    snippets, languages = _sample(docs, text_col, lang_col, dictionary_bytes)
+
+    def dictionaries_of(rows: DataFrame) -> dict[str, bytes]:
+        offered, trusted = defaultdict(list), defaultdict(list)
+        for some in rows.toArrow().sort_by([("draw", "ascending"), ("pos", "ascending")]).to_batches(5000):
+            cleaned = _letters(some["text"], character_classes())
+            for lang, foreign, letters in zip(some["lang"].to_pylist(), some["foreign"].to_pylist(), cleaned):
+                offered[lang].append(letters)
+                trusted[lang] += [] if foreign else [letters]
+        # If most of a language looks foreign, it is its judge that knows too little.
+        chosen = {lang: own if 2 * len(own) > len(offered[lang]) else offered[lang] for lang, own in trusted.items()}
+        return {lang: b"".join(chosen[lang])[:dictionary_bytes] for lang in languages if any(chosen.get(lang, ()))}
+
+    halves = [snippets.where(F.pmod(F.xxhash64("draw"), 2) == half) for half in range(2)]
+    judges = [dictionaries_of(half.withColumn("foreign", F.lit(False))) for half in reversed(halves)]
+    judged = union_all(*map(identify_language, halves, judges))
+    return dictionaries_of(judged.withColumn("foreign", F.expr("lang_pred != lang AND NOT lang_rejected")))
+
+
+def _sample(docs: DataFrame, text_col: str, lang_col: str, dictionary_bytes: int) -> tuple[DataFrame, list[str]]:
+    """Snippets with their ``lang``, their text's ``draw`` and their ``pos`` in it; and the languages by size."""
     labelled = (
         docs.select(named(lang_col).cast("string").alias("lang"), whole_text(named(text_col)).alias("text"))
         .where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
@@ -57,18 +84,13 @@ def fit_dictionaries(
         raise ValueError(f"Over {most} languages do not fit into memory; choose smaller dictionaries.")
     shares = {lang: max(16, 2 * dictionary_bytes / _EXCERPT_CHARS) / texts for lang, texts in commonest_first.items()}
     middle = F.greatest(F.lit(1), F.expr(f"(length(text) - {_EXCERPT_CHARS}) DIV 2")).cast("int")
-    excerpts = (
+    snippets = (
         labelled.where(F.col("draw") <= literal(shares, "map<string, double>")[F.col("lang")])
         .select("lang", "draw", F.substring("text", middle, _EXCERPT_CHARS).alias("text"))
         .distinct()
-        .toArrow()
-        .sort_by("draw")
+        .select("lang", "draw", F.posexplode(F.regexp_extract_all("text", F.lit(_SNIPPET), 0)).alias("pos", "text"))
     )
-    content = defaultdict(list)
-    for some in excerpts.to_batches(1000):
-        for lang, letters in zip(some["lang"].to_pylist(), _letters(some["text"], character_classes())):
-            content[lang].append(letters)
-    return {lang: b"".join(content[lang])[:dictionary_bytes] for lang in commonest_first if any(content[lang])}
+    return stage(snippets).rows, list(commonest_first)
 
 
 def identify_language(

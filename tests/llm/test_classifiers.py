@@ -42,6 +42,11 @@ def test_dictionaries_are_bounded_and_do_not_depend_on_partitions(labelled, dict
     assert fit_dictionaries(labelled.repartition(7), dictionary_bytes=8_000) == dictionaries
 
 
+def test_foreign_passages_stay_out_of_a_dictionary(spark, labelled):
+    quoting = frame(spark, [(f"{prose('aa', 700)} {prose('cc', 701)}", "aa")], "text string, lang string")
+    assert fit_dictionaries(labelled.union(quoting))["aa"].decode().count("жу") < prose("cc", 701).count("жу") / 3
+
+
 def test_held_out_texts_get_their_language_despite_case_and_markup(spark, dictionaries):
     cases = [(lang, prose(lang, seed, 12)) for lang in SYLLABLES for seed in range(1_000, 1_040)]
     cases += [(lang, text.upper().replace(" ", " 12 *** ")) for lang, text in cases]
