@@ -72,7 +72,11 @@ def pull_master_table(
 
     Returns every ``href`` of this pull or the last with its ``status``: added, changed, retired or kept.
     That list is also recorded under ``changes``. A row has changed if its name, code or parent has.
+    Repeating the latest pull changes nothing.
     """
+    store, record = master_store(spark, data_dir, table), SnapshotStore(spark, f"{data_dir}/changes/{table}")
+    if store.notes().get("pulled_at") == pulled_at.isoformat():
+        return record.read([pulled_at])
     pulled = _scan_table(spark, endpoint, table, data_dir, pulled_at)
     fields = [name for name in TABLES[table].names if name != "row_id"]
     latest = stage(last_per_href(pulled, *fields).select(*TABLES[table].names))
@@ -89,9 +93,8 @@ def pull_master_table(
                      WHEN old = new THEN 'kept' ELSE 'changed' END AS status"""
     compared = outline(before, "old").join(outline(latest.rows, "new"), "href", "full")
     changes = compared.selectExpr("href", "coalesce(new, old) AS last", status).select("href", "last.*", "status")
-    record = SnapshotStore(spark, f"{data_dir}/changes/{table}")
     record.publish(pulled_at, changes)
-    master_store(spark, data_dir, table).put("rows", latest.rows)
+    store.put("rows", latest.rows, notes={"pulled_at": pulled_at.isoformat()})
     latest.release()
     return record.read([pulled_at])
 
