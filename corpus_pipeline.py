@@ -7,6 +7,8 @@ extra ones included, and an empty table passes through all of them. Texts count
 
 from __future__ import annotations
 
+from argparse import ArgumentParser
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,6 +18,7 @@ from stockframe.llm.language_id import identify_language
 from stockframe.llm.mixing import Recipe, mix, word_count
 from stockframe.llm.text import whole_text
 from stockframe.llm.toxicity import TOXIC_FROM, score_toxicity
+from stockframe.session import build_session
 from stockframe.storage import stage
 
 # One epoch, so that mixing does not bring back the repeats that the stage before it removed.
@@ -78,3 +81,11 @@ def run(spark: SparkSession, data_dir: str) -> DataFrame:
 def _wrapped(docs: DataFrame, *columns: str) -> DataFrame:
     """``columns`` beside the whole row as ``document``, where no column that an operator adds can replace one."""
     return docs.select(*columns, F.struct("*").alias("document"))
+
+
+if __name__ == "__main__":
+    parser = ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("data", help="folder of documents.parquet and labels.parquet")
+    parser.add_argument("output", help="new folder for the encoded documents")
+    options = parser.parse_args()
+    run(build_session("corpus-pipeline"), options.data).write.parquet(options.output)
