@@ -18,7 +18,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stockframe.functions.columns import ColumnOrName, named
+from stockframe.functions.columns import ColumnOrName, free_name, named
 from stockframe.llm import ragged
 from stockframe.llm.expressions import concatenated, let, literal
 from stockframe.llm.merging import LONG_WORD, merge_word
@@ -34,13 +34,15 @@ from stockframe.llm.text import (
 from stockframe.storage import stage
 
 WORD_TABLE_BYTES = 64 << 20
-_LOOKUP_BYTES = 4 << 20
+_LOOKUP_BYTES = 8 << 20
 
 # A cell is one token of a word: its id, and above it the rank of merging it with the next token.
 # The least cell of a word is therefore its next merge. A rank is also the id of the merged token.
+# A pair, the key of the rank map, is a token's id with the next token's id above it.
 _ID_BITS = 32
+_ID_MASK = (1 << _ID_BITS) - 1
 _NO_MERGE = 1 << 62
-_WORD_EDGE = (1 << 31) - 1
+_WORD_EDGE = _NO_MERGE | (1 << 30) - 1
 
 # Spark searches a map from its start, so the rank map is dealt into this many small ones. It is prime.
 _BUCKETS = 16381
@@ -60,38 +62,49 @@ class ByteBpe:
         with open(path, "rb") as lines:
             return cls({base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)})
 
-    def encode(self, docs: DataFrame, text_col: str = "text", table_bytes: int = WORD_TABLE_BYTES) -> DataFrame:
+    def encode(
+        self, docs: DataFrame, text_col: str = "text", packed: bool = False, table_bytes: int = WORD_TABLE_BYTES
+    ) -> DataFrame:
         """``docs`` with ``token_ids``: the ids that tiktoken gives each text without special tokens.
 
-        ``table_bytes`` bounds the table of repeated words; it changes the speed, not the ids. A null or
-        empty text has no ids, and texts and words may be of any length. Of two equal pairs the left
-        merges first. Every row is kept, repeated or not, and an earlier ``token_ids`` is replaced.
+        ``packed`` adds them as ``packed_ids`` too, at four bytes each. ``table_bytes`` bounds the table of
+        repeated words; it changes the speed, not the ids. A null or empty text has no ids, and texts and
+        words may be of any length. Of two equal pairs the left merges first. Every row is kept, repeated
+        or not, and earlier columns of these names are replaced.
         """
         split = partial(split_for_bpe, classes=character_classes())
         table = _WordTable(self._fold_repeated_words(docs, text_col, split, table_bytes), self.ranks)
         stretches = map_texts(
             named(text_col),
-            lambda texts: table.stretches(*distinct_words(texts, split)),
-            "array<struct<ids: array<int>, word: array<tinyint>>>",
+            lambda texts: table.stretches(*distinct_words(texts, split), packed),
+            f"array<struct<word: array<tinyint>, ids: array<int>{', bytes: binary' * packed}>>",
             _LOOKUP_BYTES,
         )
 
-        def ids_of(stretch: Column) -> Column:
-            return F.when(F.size(stretch["word"]) > 0, self._fold(stretch["word"])).otherwise(stretch["ids"])
+        def filled(stretch: Column, ids: Column) -> Column:
+            fields = [stretch["word"].alias("word"), ids.alias("ids")]
+            if packed:
+                spellings = [rank.to_bytes(4, "little") for rank in range(max(self.ranks.values()) + 1)]
+                fields.append(concatenated(ids, spellings).alias("bytes"))
+            return F.struct(*fields)
 
-        return docs.withColumn("token_ids", F.flatten(F.transform(stretches, ids_of)))
+        def folded(stretch: Column) -> Column:
+            with_ids = let(self._fold(stretch["word"]), lambda ids: filled(stretch, ids))
+            return F.when(F.size(stretch["word"]) > 0, with_ids).otherwise(stretch)
+
+        name = free_name("_stretches", docs)
+        results = {"token_ids": F.flatten(F.col(name)["ids"])}
+        if packed:
+            results["packed_ids"] = F.array_join(F.col(name)["bytes"].cast("array<string>"), "").cast("binary")
+        return docs.withColumn(name, F.transform(stretches, folded)).withColumns(results).drop(name)
 
     def decode(self, token_ids: ColumnOrName) -> Column:
         """The bytes that an array of ids stands for. Null stays null; an unknown or null id adds nothing."""
         by_id = {rank: token for token, rank in self.ranks.items()}
         return concatenated(token_ids, [by_id.get(rank, b"") for rank in range(max(by_id) + 1)]).alias("decoded")
 
-    def packed(self, token_ids: ColumnOrName) -> Column:
-        """Ids of this vocabulary as little-endian unsigned integers of four bytes."""
-        return concatenated(token_ids, [rank.to_bytes(4, "little") for rank in range(max(self.ranks.values()) + 1)])
-
     def _fold_repeated_words(self, docs: DataFrame, text_col: str, split: partial, table_bytes: int) -> pa.Table:
-        """``word`` and ``ids`` of the most frequent words, as many as fit into ``table_bytes``."""
+        """``word`` and ``ids`` of the empty word, and of the most frequent that fit into ``table_bytes``."""
 
         def count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
@@ -125,8 +138,8 @@ class ByteBpe:
         repeated.release()
         # A word that is a token is never split, even if no chain of merges leads to it.
         unreachable = [token for token, parts in self._last_merges.items() if len(parts) > 2]
-        whole = pa.table([unreachable, [[self.ranks[token]] for token in unreachable]], table.schema)
-        return pa.concat_tables([whole, table.filter(pc.invert(pc.is_in(table["word"], whole["word"])))])
+        whole = pa.table([[b"", *unreachable], [[], *([self.ranks[token]] for token in unreachable)]], table.schema)
+        return pa.concat_tables([whole, table])
 
     @cached_property
     def _last_merges(self) -> dict[bytes, list[bytes]]:
@@ -134,40 +147,38 @@ class ByteBpe:
         return {token: merge_word(token, self.ranks, 2) for token in self.ranks if len(token) > 1}
 
     def _rank_map(self) -> Column:
-        """From a pair of ids to the rank of merging them."""
+        """From a pair of tokens that merge to the cell of the left one."""
         buckets: list[dict[int, int]] = [{} for _ in range(_BUCKETS)]
         for token, parts in self._last_merges.items():
             if len(parts) == 2:
-                pair = (self.ranks[parts[0]] << _ID_BITS) + self.ranks[parts[1]]
-                buckets[pair % _BUCKETS][pair] = self.ranks[token]
+                left, right = (self.ranks[part] for part in parts)
+                pair = right << _ID_BITS | left
+                buckets[pair % _BUCKETS][pair] = self.ranks[token] << _ID_BITS | left
         return literal(buckets, "array<map<string, bigint>>").cast("array<map<bigint, bigint>>")
 
     def _fold(self, word: Column) -> Column:
         """The ids of a word of at most ``LONG_WORD`` bytes, signed or not."""
         byte_ids = literal([self.ranks[bytes([value])] for value in range(256)], "array<bigint>")
-        edge = F.array(F.lit(_WORD_EDGE).cast("bigint"))
-        framed = F.concat(edge, F.transform(word, lambda byte: byte_ids[byte.bitwiseAND(0xFF)]), edge, edge)
-        return let(self._rank_map(), lambda rank_map: let(framed, lambda ids: _fold_merges(ids, rank_map)))
+        unmerged = F.transform(word, lambda byte: byte_ids[byte.bitwiseAND(0xFF)])
+        return let(self._rank_map(), lambda rank_map: let(unmerged, lambda ids: _fold_merges(ids, rank_map)))
 
 
-def _fold_merges(framed_ids: Column, rank_map: Column) -> Column:
-    """Merge the best pair once for every gap between the ids, which have one edge before and two after."""
+def _fold_merges(ids: Column, rank_map: Column) -> Column:
+    """Merge the best pair once for every gap between the ids. An edge at each end spares the tests for ends."""
 
-    def cell(left: Column, right: Column) -> Column:
-        pair = F.shiftleft(left, _ID_BITS).bitwiseOR(right)
-        rank = rank_map[(pair % _BUCKETS).cast("int")][pair]
-        return F.coalesce(F.shiftleft(rank, _ID_BITS), F.lit(_NO_MERGE)).bitwiseOR(left)
-
-    def token(of_cell: Column) -> Column:
-        return of_cell.bitwiseAND((1 << _ID_BITS) - 1)
+    def cells_of(pairs: Column) -> Column:
+        return F.transform(
+            pairs, lambda pair: F.coalesce(rank_map[(pair % _BUCKETS).cast("int")][pair], pair.bitwiseOR(_NO_MERGE))
+        )
 
     def from_place(values: Column, place: Column | int) -> Column:
         return F.slice(values, place, LONG_WORD + 2)
 
     def merge_best(cells: Column, _: Column) -> Column:
         def merge(best: Column, place: Column) -> Column:
-            merged = F.shiftright(best, _ID_BITS)
-            renewed = F.array(cell(token(cells[place - 2]), merged), cell(merged, token(cells[place + 1])))
+            with_left = cells[place - 2].bitwiseAND(_ID_MASK).bitwiseOR(best.bitwiseAND(~_ID_MASK))
+            with_right = F.shiftright(best, _ID_BITS).bitwiseOR(F.shiftleft(cells[place + 1], _ID_BITS))
+            renewed = cells_of(F.array(with_left, with_right))
             return F.flatten(F.array(F.slice(cells, 1, place - 2), renewed, from_place(cells, place + 2)))
 
         def step(best: Column) -> Column:
@@ -176,12 +187,14 @@ def _fold_merges(framed_ids: Column, rank_map: Column) -> Column:
 
         return let(F.array_min(cells), step)
 
-    return F.aggregate(
-        from_place(framed_ids, 5),
-        F.transform(from_place(framed_ids, 2), lambda right, place: cell(framed_ids[place], right)),
-        merge_best,
-        lambda cells: F.transform(F.slice(cells, 2, F.size(cells) - 2), lambda each: token(each).cast("int")),
-    )
+    def tokens(cells: Column) -> Column:
+        return F.transform(F.slice(cells, 2, F.size(cells) - 2), lambda cell: cell.bitwiseAND(_ID_MASK).cast("int"))
+
+    gaps, edge = from_place(ids, 2), F.lit(_WORD_EDGE)
+    pairs = F.transform(gaps, lambda right, place: F.shiftleft(right, _ID_BITS).bitwiseOR(ids[place]))
+    last = F.element_at(ids, -1).bitwiseOR(_NO_MERGE)
+    start = F.flatten(F.array(F.array(edge), cells_of(pairs), F.array(last, edge)))
+    return F.aggregate(gaps, start, merge_best, tokens)
 
 
 def _hashes(words: pa.Array) -> np.ndarray:
@@ -190,34 +203,31 @@ def _hashes(words: pa.Array) -> np.ndarray:
 
 
 class _WordTable:
-    """Folded words, found by their hash and then compared. The last entry is empty and stands for all others."""
+    """Folded words, found by their hash and then compared. The first is empty and stands for all others."""
 
     def __init__(self, folded: pa.Table, ranks: Mapping[bytes, int]):
-        words, ids = folded["word"].combine_chunks().cast(pa.binary()), folded["ids"].combine_chunks()
-        hashes = _hashes(words)
-        order = np.argsort(hashes, kind="stable")
-        self.hashes, self.ranks = hashes[order], ranks
-        self.words = pa.concat_arrays([words.take(order), pa.array([b""])])
-        self.ids = pa.concat_arrays([ids.take(order), pa.array([[]], ids.type)])
-
-    def stretches(self, words: pa.Array, numbers: np.ndarray, offsets: np.ndarray) -> pa.Array:
-        """Each text as stretches: the ``ids`` of a run of folded words, or one ``word`` that is still to fold."""
+        self.words, self.ids = folded["word"].combine_chunks().cast(pa.binary()), folded["ids"].combine_chunks()
+        self.hashes, places = np.unique(_hashes(self.words), return_index=True)
+        self.places, self.ranks = places.astype(np.int32), ranks
+
+    def stretches(self, words: pa.Array, numbers: np.ndarray, offsets: np.ndarray, packed: bool) -> pa.Array:
+        """Each text as stretches: one ``word`` that is still to fold, or the ``ids`` of a run of folded words."""
         word_ids = self._known_ids(words)
         to_fold = (word_ids.value_lengths().to_numpy() == 0)[numbers]
         opens = np.append(to_fold, True) | np.append(True, to_fold)
         opens[offsets] = True
         bounds = np.flatnonzero(opens)
         unfolded = words.take(pa.array(numbers[bounds[:-1]], mask=~to_fold[bounds[:-1]])).fill_null(b"")
-        fields = [
-            ragged.to_lists(*ragged.concatenate_rows(word_ids, numbers, bounds)),
-            ragged.to_lists(*ragged.from_binary(unfolded, np.int8)),
-        ]
-        return ragged.to_lists(pa.StructArray.from_arrays(fields, ["ids", "word"]), np.searchsorted(bounds, offsets))
+        ids = ragged.concatenate_rows(word_ids, numbers, bounds)
+        fields = {"word": ragged.to_lists(*ragged.from_binary(unfolded, np.int8)), "ids": ragged.to_lists(*ids)}
+        if packed:
+            fields["bytes"] = ragged.to_binary(*ids)
+        return ragged.to_lists(pa.record_batch(fields).to_struct_array(), np.searchsorted(bounds, offsets))
 
     def _known_ids(self, words: pa.Array) -> pa.Array:
         """The ids of the words that are in the table or too long to fold; none for the others."""
-        places = np.searchsorted(self.hashes, _hashes(words))
-        places[pc.not_equal(self.words.take(places), words).to_numpy(zero_copy_only=False)] = len(self.hashes)
+        places = self.places.take(np.searchsorted(self.hashes, _hashes(words)), mode="clip")
+        places[pc.not_equal(self.words.take(places), words).to_numpy(zero_copy_only=False)] = 0
         long_words = np.flatnonzero(pc.binary_length(words).to_numpy() > LONG_WORD)
         merged = [
             [self.ranks[piece] for piece in ([word] if word in self.ranks else merge_word(word, self.ranks))]

@@ -25,10 +25,9 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
 
 def concatenated(numbers: ColumnOrName, pieces: Sequence[bytes]) -> Column:
     """The binary ``pieces`` that an array of numbers names, end to end. Other numbers add nothing."""
-    table = literal([base64.b64encode(piece).decode() for piece in pieces], "array<binary>")
+    table = literal([base64.b64encode(piece).decode() for piece in pieces], "array<binary>").cast("array<string>")
     # Spark joins only strings in one pass. The casts keep every byte, also of half a character.
-    in_order = F.transform(numbers, lambda number: F.get(table, number).cast("string"))
-    return F.array_join(in_order, "").cast("binary")
+    return F.array_join(F.transform(numbers, lambda number: F.get(table, number)), "").cast("binary")
 
 
 def blocks_for(count: Column, block_size: int | Column) -> Column:

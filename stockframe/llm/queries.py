@@ -30,10 +30,10 @@ TRAINING_MIX = Recipe(corpus.MIX_LEVELS, share=1.0, max_epochs=1.5)
 def bpe_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Encode every document and decode it again: its number of tokens, and digests of ids and bytes."""
     bpe = corpus.multilingual_bpe(tokenizer_dir)
-    return bpe.encode(corpus.read(spark, data_dir, "documents")).select(
+    return bpe.encode(corpus.read(spark, data_dir, "documents"), packed=True).select(
         "doc_id",
         F.size("token_ids").cast("long").alias("n_tokens"),
-        F.sha2(bpe.packed("token_ids"), 256).alias("ids_sha256"),
+        F.sha2("packed_ids", 256).alias("ids_sha256"),
         F.sha2(bpe.decode("token_ids"), 256).alias("decoded_sha256"),
     )
 

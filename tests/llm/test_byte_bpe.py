@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import struct
+
 import pyarrow as pa
 import pytest
 import regex
@@ -47,10 +49,13 @@ def test_the_heap_merges_as_tiktoken_does(bpe):
 @pytest.mark.parametrize("table_bytes", [2_000, 1 << 20])
 def test_ids_equal_tiktoken_and_decode_exactly_whatever_the_table_holds(spark, bpe, table_bytes):
     texts, library = [*ODD_TEXTS, *scrambled_texts(2_000)], library_for(bpe)
-    docs = with_clutter(documents(spark, texts), "token_ids", "word", "ids")
-    rows = bpe.encode(docs, table_bytes=table_bytes).select("*", bpe.decode("token_ids")).toArrow().sort_by("doc_id")
-    assert rows.column_names == [*docs.columns, "decoded"]
-    assert rows["token_ids"].to_pylist() == [library.encode_ordinary(text or "") for text in texts]
+    docs = with_clutter(documents(spark, texts), "token_ids", "word", "ids", "_stretches")
+    encoded = bpe.encode(docs, packed=True, table_bytes=table_bytes)
+    rows = encoded.select("*", bpe.decode("token_ids")).toArrow().sort_by("doc_id")
+    expected = [library.encode_ordinary(text or "") for text in texts]
+    assert rows.column_names == [*docs.columns, "packed_ids", "decoded"]
+    assert rows["token_ids"].to_pylist() == expected
+    assert rows["packed_ids"].to_pylist() == [struct.pack(f"<{len(ids)}I", *ids) for ids in expected]
     assert rows["decoded"].to_pylist() == [(text or "").encode() for text in texts]
 
 
