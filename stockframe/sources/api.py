@@ -51,14 +51,6 @@ _FETCH = pa.schema(
 )
 _FETCH_ROW = from_arrow_schema(_FETCH, prefer_timestamp_ntz=True)
 
-# What the pages of one scan add up to, and when that shows that rows are missing.
-_TALLY = {
-    "rows_read": "coalesce(sum(row_count), 0)",
-    "reached": "max(if(row_count > 0, page_offset + row_count, 0))",
-    "declared": "min(declared_size)",
-}
-_INCOMPLETE = "rows_read < greatest(reached, declared)"
-
 
 def fetch_log(spark: SparkSession, endpoint: Endpoint, pages_per_task: int = PAGES_PER_TASK) -> DataFrame:
     """Read a whole collection, and return every request with its raw answer.
@@ -76,16 +68,24 @@ def fetch_log(spark: SparkSession, endpoint: Endpoint, pages_per_task: int = PAG
             for fetch in endpoint.fetch_pages(range(first, first + wave_pages, readers)):
                 yield pa.RecordBatch.from_pylist([vars(fetch)], _FETCH)
 
-    waves, tally = [], {name: F.expr(total) for name, total in _TALLY.items()}
+    waves = []
     for start in itertools.count(0, wave_pages):
         tasks = spark.range(start, start + readers, numPartitions=readers)
-        waves.append(stage(tasks.mapInArrow(read, _FETCH_ROW), rows_per_file=PAGES_PER_FILE, **tally))
-        if waves[-1].totals["rows_read"] < wave_pages * endpoint.page_size:
-            break
-    rows_read, reached, declared = ([wave.totals[name] for wave in waves] for name in _TALLY)
-    if sum(rows_read) < max(filter(None, [*reached, min(set(declared) - {None}, default=0)]), default=0):
-        raise ScanError(f"The pages of {endpoint.url} hold {sum(rows_read)} rows and leave others out.")
-    return union_all(*(wave.rows for wave in waves)).drop("scan", "declared_size")
+        wave = stage(tasks.mapInArrow(read, _FETCH_ROW), rows_per_file=PAGES_PER_FILE, rows_read=F.sum("row_count"))
+        waves.append(wave.rows)
+        if wave.totals["rows_read"] < wave_pages * endpoint.page_size:
+            return _whole(union_all(*waves), endpoint).drop("scan", "declared_size")
+
+
+def _whole(log: DataFrame, endpoint: Endpoint) -> DataFrame:
+    """``log``, unless the pages of one of its scans leave a gap or hold fewer rows than all of them declare."""
+    tallies = log.groupBy("scan").agg(
+        F.expr("sum(row_count) AS rows_read"),
+        F.expr("greatest(max(if(row_count > 0, page_offset + row_count, 0)), min(declared_size)) AS expected"),
+    )
+    if short := tallies.where("rows_read < expected").first():
+        raise ScanError(f"The pages of {short.scan or endpoint.url} hold {short.rows_read} rows and leave others out.")
+    return log
 
 
 def fetch_scans(
@@ -120,11 +120,7 @@ def fetch_scans(
         )
         further = f"explode(sequence(page_offset + {step}, {last_row}, {step})) AS page_offset"
         due = stage(unfinished.selectExpr("scan", further), pages=F.count("*"))
-    pages = union_all(*log)
-    tallies = pages.groupBy("scan").agg(*(F.expr(total).alias(name) for name, total in _TALLY.items()))
-    if broken := tallies.where(_INCOMPLETE).first():
-        raise ScanError(f"The pages of {broken.scan} hold {broken.rows_read} rows and leave others out.")
-    return pages.select("scan", "page_offset", "status", "body")
+    return _whole(union_all(*log), endpoint).select("scan", "page_offset", "status", "body")
 
 
 def scan_raw(spark: SparkSession, endpoint: Endpoint, pages_per_task: int = PAGES_PER_TASK) -> DataFrame:
