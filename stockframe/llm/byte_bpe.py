@@ -11,6 +11,7 @@ from __future__ import annotations
 import base64
 from collections.abc import Iterator, Mapping
 from functools import cached_property, partial
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -27,6 +28,7 @@ from stockframe.llm.text import (
     character_classes,
     distinct_words,
     map_texts,
+    release_arrow_memory,
     span_hashes,
     split_for_bpe,
     whole_text,
@@ -34,7 +36,7 @@ from stockframe.llm.text import (
 from stockframe.storage import stage
 
 WORD_TABLE_BYTES = 64 << 20
-_LOOKUP_BYTES = 8 << 20
+_LOOKUP_BYTES = 2 << 20
 
 # A cell is one token of a word: its id, and above it the rank of merging it with the next token.
 # The least cell of a word is therefore its next merge. A rank is also the id of the merged token.
@@ -73,10 +75,13 @@ class ByteBpe:
         or not, and earlier columns of these names are replaced.
         """
         split = partial(split_for_bpe, classes=character_classes())
-        table = _WordTable(self._fold_repeated_words(docs, text_col, split, table_bytes), self.ranks)
+        table = docs.sparkSession.sparkContext.broadcast(
+            tuple(_WordTable.of(self._fold_repeated_words(docs, text_col, split, table_bytes), self.ranks))
+        )
+        release_arrow_memory()
         stretches = map_texts(
             named(text_col),
-            lambda texts: table.stretches(*distinct_words(texts, split), packed),
+            lambda texts: _WordTable(*table.value).stretches(*distinct_words(texts, split), packed),
             f"array<struct<word: array<tinyint>, ids: array<int>{', bytes: binary' * packed}>>",
             _LOOKUP_BYTES,
         )
@@ -110,7 +115,9 @@ class ByteBpe:
             for batch in batches:
                 for texts in ragged.slices(batch[0], BLOCK_BYTES):
                     words, numbers, _ = distinct_words(texts, split)
-                    yield pa.record_batch({"word": words, "uses": np.bincount(numbers)})
+                    uses = np.zeros(len(words), np.int64)
+                    np.add.at(uses, numbers, 1)
+                    yield pa.record_batch({"word": words, "uses": uses})
 
         repeated = stage(
             docs.select(whole_text(named(text_col)).alias("text"))
@@ -198,17 +205,24 @@ def _fold_merges(ids: Column, rank_map: Column) -> Column:
 
 
 def _hashes(words: pa.Array) -> np.ndarray:
-    parts = [ragged.from_binary(part) for part in ragged.slices(words, 1 << 20)]
+    parts = [ragged.from_binary(part) for part in ragged.slices(words, 1 << 18)]
     return np.concatenate([np.empty(0, np.uint64), *(span_hashes(data, at[:-1], at[1:]) for data, at in parts)])
 
 
-class _WordTable:
+class _WordTable(NamedTuple):
     """Folded words, found by their hash and then compared. The first is empty and stands for all others."""
 
-    def __init__(self, folded: pa.Table, ranks: Mapping[bytes, int]):
-        self.words, self.ids = folded["word"].combine_chunks().cast(pa.binary()), folded["ids"].combine_chunks()
-        self.hashes, places = np.unique(_hashes(self.words), return_index=True)
-        self.places, self.ranks = places.astype(np.int32), ranks
+    words: pa.Array
+    ids: pa.Array
+    hashes: np.ndarray
+    places: np.ndarray
+    ranks: Mapping[bytes, int]
+
+    @classmethod
+    def of(cls, folded: pa.Table, ranks: Mapping[bytes, int]) -> _WordTable:
+        words = folded["word"].combine_chunks().cast(pa.binary())
+        hashes, places = np.unique(_hashes(words), return_index=True)
+        return cls(words, folded["ids"].combine_chunks(), hashes, places.astype(np.int32), ranks)
 
     def stretches(self, words: pa.Array, numbers: np.ndarray, offsets: np.ndarray, packed: bool) -> pa.Array:
         """Each text as stretches: one ``word`` that is still to fold, or the ``ids`` of a run of folded words."""

@@ -49,11 +49,17 @@ def map_texts(
     def over_slices(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
             yield from map(compute, slices(batch, slice_bytes))
+            release_arrow_memory()
 
     # The mark stops the optimizer from running the function again for a filter on its result.
     return over_slices.asNondeterministic()(whole_text(text))
 
 
+def release_arrow_memory() -> None:
+    """Return freed buffers to the system. A worker would otherwise carry them into all its later tasks."""
+    pa.default_memory_pool().release_unused()
+
+
 def code_points(utf8: bytes | np.ndarray) -> np.ndarray:
     return np.frombuffer(str(utf8, "utf-8").encode("utf-32-le"), np.uint32)
 
@@ -66,7 +72,7 @@ def character_places(data: np.ndarray) -> np.ndarray:
 @cache
 def character_classes() -> np.ndarray:
     """The class of every code point, asked of tiktoken so that both follow one version of Unicode."""
-    everything = "".join(map(chr, [*range(0xD800), *range(0xE000, sys.maxunicode + 1)]))
+    everything = str(np.arange(sys.maxunicode + 1, dtype="<u4"), "utf-32-le", "ignore")
     single_bytes = {bytes([value]): value for value in range(256)}
     classes = np.full(sys.maxunicode + 1, OTHER, np.uint8)
     for kind, pattern in ((LETTER, r"\p{L}"), (NUMBER, r"\p{N}"), (WHITE_SPACE, r"\s")):
@@ -117,6 +123,8 @@ def distinct_words(
     coded = pa.chunked_array(words).dictionary_encode().chunks
     words = coded[0].dictionary if coded else words[0]
     numbers = pa.chunked_array([chunk.indices for chunk in coded], pa.int32()).to_numpy()
+    del coded
+    release_arrow_memory()
     return words, numbers, offsets_of(np.concatenate(counts))
 
 
