@@ -106,7 +106,7 @@ class JaccardJoin:
         """The ``size`` of each row, the ``representative`` and ``copies`` of each id, and the links."""
         texts = docs.select(self._id.alias("id"), named(self.text_col).alias("text"))
         rows, members = self._screen(texts)
-        sets = stage(self._shared_shingles(texts, members)).rows
+        sets = self._shared_shingles(texts, members)
         return rows, members.select("id", "representative", "copies"), self._links(sets, every_link)
 
     def _screen(self, texts: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -152,16 +152,20 @@ class JaccardJoin:
         )
         held = whole_sets.rows.select("id", "size", F.explode("shingles").alias("shingle"))
         # Stored counts come to the join through a shuffle of their own, which lets Spark split a hot shingle.
-        shared = stage(held.groupBy("shingle").count().where("count > 1")).rows
-        return (
-            held.join(shared, "shingle")
+        shared = stage(held.groupBy("shingle").count().where("count > 1"))
+        sets = stage(
+            held.join(shared.rows, "shingle")
             .groupBy("id", "size")
             .agg(F.sort_array(F.collect_list(F.struct("count", "shingle")))["shingle"].alias("shingles"))
             .withColumn("shingles", F.array_distinct("shingles"))
             .where(F.size("shingles") >= self._least_overlap())
         )
+        whole_sets.release()
+        shared.release()
+        return sets.rows
 
-    def _links(self, sets: DataFrame, every_link: bool) -> DataFrame:
+    def _plant_trees(self, sets: DataFrame) -> tuple[DataFrame, int]:
+        """One row per ``tree`` and set in it, with the tree's ``tiles`` and sets ``per_tile``; and the most tiles."""
         rarest = F.slice("shingles", 1, (F.size("shingles") - self._least_overlap() + 1).cast("int"))
         prefixes = sets.select("id", "size", F.explode(rarest).alias("shingle"))
         anchors = prefixes.groupBy("shingle").agg(F.min("id").alias("tree"), F.count("*").alias("holders"))
@@ -172,22 +176,27 @@ class JaccardJoin:
             leaves.groupBy("tree").agg(per_tile.alias("per_tile"), blocks_for(F.count("*"), per_tile).alias("tiles")),
             most_tiles=F.max("tiles"),
         )
-        leaves = lookup(leaves, trees.rows, "tree", "inner").withColumn("group", F.col("id"))
-        meetings = leaves.where("tiles = 1").selectExpr("tree", "0L AS left", "0L AS right", "id", "group")
-        most_tiles, links = trees.totals["most_tiles"] or 0, []
-        if most_tiles > 1:
-            large = leaves.where("tiles > 1")
-            if not every_link:
-                # Joining each tile with the next finds the crowds. Sorted by crowd, whole subtrees then drop out.
-                neighbours = _tiled(large).withColumn("left", F.explode(F.expr("array(tile - 1, tile)")))
-                neighbours = neighbours.withColumn("right", F.col("left") + 1).where("left >= 0 AND right < tiles")
-                links.append(self._walk(neighbours.select(meetings.columns), sets, every_link))
-                large = lookup(large, components(links[0]), "id").withColumn("group", F.coalesce("component", "id"))
-            tiled = stage(_tiled(large).select("tree", "tile", "id", "group")).rows
-            pairs = promising_tile_pairs(lookup(tiled, sets, "id", "inner"), most_tiles, self._fraction)
-            sides = pairs.withColumn("tile", F.explode(F.array_distinct(F.array("left", "right"))))
-            meetings = meetings.unionByName(lookup(sides, tiled, ["tree", "tile"], "inner").drop("tile"))
-        return union_all(*links, self._walk(meetings, sets, every_link))
+        return lookup(leaves, trees.rows, "tree", "inner"), trees.totals["most_tiles"] or 0
+
+    def _links(self, sets: DataFrame, every_link: bool) -> DataFrame:
+        leaves, most_tiles = self._plant_trees(sets)
+        meetings = leaves.where("tiles = 1").selectExpr("tree", "0L AS left", "0L AS right", "id", "id AS group")
+        if most_tiles <= 1:
+            return self._walk(meetings, sets, every_link)
+
+        large, first_links = leaves.where("tiles > 1"), []
+        tiled = _tiled(large.withColumn("component", F.lit(None).cast("long")))
+        if not every_link:
+            # Joining each tile with the next finds the crowds. Sorted by crowd, whole subtrees then drop out.
+            neighbours = tiled.withColumn("left", F.explode(F.expr("array(tile - 1, tile)")))
+            neighbours = neighbours.withColumn("right", F.col("left") + 1).where("left >= 0 AND right < tiles")
+            first_links.append(self._walk(neighbours.select(meetings.columns), sets, every_link))
+            tiled = _tiled(lookup(large, components(first_links[0]), "id"))
+        tiled = stage(tiled.select("tree", "tile", "id", "group")).rows
+        pairs = promising_tile_pairs(tiled.join(sets, "id"), most_tiles, self._fraction)
+        sides = pairs.withColumn("tile", F.explode(F.array_distinct(F.array("left", "right"))))
+        meetings = meetings.unionByName(lookup(sides, tiled, ["tree", "tile"], "inner").drop("tile"))
+        return union_all(*first_links, self._walk(meetings, sets, every_link))
 
     def _walk(self, meetings: DataFrame, sets: DataFrame, every_link: bool) -> DataFrame:
         """The stored links among the sets that meet in each pair of tiles."""
@@ -209,8 +218,9 @@ class JaccardJoin:
 
 
 def _tiled(leaves: DataFrame) -> DataFrame:
-    numbered = number_rows(leaves, "place", ["group", "size", "id"], within="tree")
-    return numbered.withColumn("tile", F.expr("(place - 1) DIV per_tile"))
+    """Add each set's ``tile`` and ``group``. Sets of one known ``component`` lie together, the others by size."""
+    numbered = number_rows(leaves, "place", ["component", "size", "id"], within="tree")
+    return numbered.withColumns({"tile": F.expr("(place - 1) DIV per_tile"), "group": F.coalesce("component", "id")})
 
 
 def _with_component(members: DataFrame, links: DataFrame) -> DataFrame:
