@@ -79,9 +79,10 @@ class CatalogSync:
     def finish(self, run_ts: datetime) -> None:
         """Bring the sheet, the SQL table, and last of all the baseline, up to a published report."""
         report = self.reports.read([run_ts])
-        self.sheet.publish(run_ts, with_headers(report, SYNC_HEADERS))
+        steps = [lambda: self.sheet.publish(run_ts, with_headers(report, SYNC_HEADERS))]
         if self.table:
-            point_table_at(self.spark, self.table, self.reports.location(run_ts))
+            steps.append(lambda: point_table_at(self.spark, self.table, self.reports.location(run_ts)))
+        in_parallel(self.spark, steps)
         self.baselines.save(run_ts, report)
 
     def changes(self, run_ts: datetime) -> DataFrame:
