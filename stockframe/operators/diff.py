@@ -188,12 +188,16 @@ def _join_in_lanes(rows: DataFrame, levels: DataFrame) -> DataFrame:
     hot = measured(sides.groupBy("_key").agg(F.expr(f"{lanes} AS _lanes")).where("_lanes > 1"))
     if not hot.totals["bytes"]:
         return lookup(rows, levels, "_key", "inner")
-    lane = F.pmod(F.xxhash64(F.to_json(F.struct(*rows.columns))), F.col("_lanes"))
-    dealt = measured_lookup(rows, hot, "_key", "inner").withColumn("_lane", lane).repartition(tasks, "_key", "_lane")
+
+    # Both sides are dealt, so the pairs stay spread whichever of them Spark chooses to broadcast.
+    def dealt(side: DataFrame, lane: Column) -> DataFrame:
+        in_lanes = measured_lookup(side, hot, "_key", "inner").withColumn("_lane", lane).drop("_lanes")
+        return in_lanes.repartition(tasks, "_key", "_lane")
+
+    one_lane = F.pmod(F.xxhash64(F.to_json(F.struct(*rows.columns))), F.col("_lanes"))
     every_lane = F.expr("explode(sequence(0, _lanes - 1))")
-    copied = measured_lookup(levels, hot, "_key", "inner").withColumn("_lane", every_lane)
-    ordinary = lookup(measured_lookup(rows, hot, "_key", "left_anti"), levels, "_key", "inner")
-    return ordinary.unionByName(dealt.drop("_lanes").join(copied.drop("_lanes"), ["_key", "_lane"]).drop("_lane"))
+    spread = dealt(rows, one_lane).join(dealt(levels, every_lane), ["_key", "_lane"]).drop("_lane")
+    return lookup(measured_lookup(rows, hot, "_key", "left_anti"), levels, "_key", "inner").unionByName(spread)
 
 
 def _repeat(rows: DataFrame, copies: str, chunk: int = 10_000) -> DataFrame:
