@@ -28,11 +28,12 @@ from stockframe.llm.text import (
     character_classes,
     distinct_words,
     map_texts,
-    release_arrow_memory,
+    release_memory,
     span_hashes,
     split_for_bpe,
     whole_text,
 )
+from stockframe.session import temporary_settings
 from stockframe.storage import stage
 
 WORD_TABLE_BYTES = 64 << 20
@@ -48,6 +49,8 @@ _WORD_EDGE = _NO_MERGE | (1 << 30) - 1
 
 # Spark searches a map from its start, so the rank map is dealt into this many small ones. It is prime.
 _BUCKETS = 16381
+# Spark prints a plan, with its literals, each time that it adapts it, and keeps the text.
+_TERSE_PLANS = {"spark.sql.adaptive.enabled": "false", "spark.sql.maxPlanStringLength": "10000"}
 
 
 class ByteBpe:
@@ -78,7 +81,7 @@ class ByteBpe:
         table = docs.sparkSession.sparkContext.broadcast(
             tuple(_WordTable.of(self._fold_repeated_words(docs, text_col, split, table_bytes), self.ranks))
         )
-        release_arrow_memory()
+        release_memory()
         stretches = map_texts(
             named(text_col),
             lambda texts: _WordTable(*table.value).stretches(*distinct_words(texts, split), packed),
@@ -118,6 +121,7 @@ class ByteBpe:
                     uses = np.zeros(len(words), np.int64)
                     np.add.at(uses, numbers, 1)
                     yield pa.record_batch({"word": words, "uses": uses})
+                release_memory()
 
         repeated = stage(
             docs.select(whole_text(named(text_col)).alias("text"))
@@ -136,12 +140,11 @@ class ByteBpe:
                 too_rare = frequency
                 break
         byte_array = F.expr("transform(sequence(1, length(word)), i -> int(conv(hex(substring(word, i, 1)), 16, 10)))")
-        table = (
-            repeated.rows.where(F.col("frequency") > too_rare)
-            .repartition(docs.sparkSession.sparkContext.defaultParallelism)
-            .select("word", self._fold(byte_array).alias("ids"))
-            .toArrow()
-        )
+        chosen = repeated.rows.where(F.col("frequency") > too_rare)
+        release_memory()
+        with temporary_settings(docs.sparkSession, _TERSE_PLANS):
+            spread = chosen.repartition(docs.sparkSession.sparkContext.defaultParallelism)
+            table = spread.select("word", self._fold(byte_array).alias("ids")).toArrow()
         repeated.release()
         # A word that is a token is never split, even if no chain of merges leads to it.
         unreachable = [token for token, parts in self._last_merges.items() if len(parts) > 2]

@@ -49,15 +49,16 @@ def map_texts(
     def over_slices(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
             yield from map(compute, slices(batch, slice_bytes))
-            release_arrow_memory()
+            release_memory()
 
     # The mark stops the optimizer from running the function again for a filter on its result.
     return over_slices.asNondeterministic()(whole_text(text))
 
 
-def release_arrow_memory() -> None:
-    """Return freed buffers to the system. A worker would otherwise carry them into all its later tasks."""
+def release_memory() -> None:
+    """Return what Arrow and numpy have freed to the system. The process would otherwise keep it for good."""
     pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
 
 
 def code_points(utf8: bytes | np.ndarray) -> np.ndarray:
@@ -123,8 +124,6 @@ def distinct_words(
     coded = pa.chunked_array(words).dictionary_encode().chunks
     words = coded[0].dictionary if coded else words[0]
     numbers = pa.chunked_array([chunk.indices for chunk in coded], pa.int32()).to_numpy()
-    del coded
-    release_arrow_memory()
     return words, numbers, offsets_of(np.concatenate(counts))
 
 
