@@ -2,7 +2,9 @@
 
 Each pass sorts the vectors by their signs on 64 random hyperplanes, read as one number, and checks
 the exact cosine of every vector with the next ``window``. Close vectors share many leading signs,
-so each pass has a known chance to bring them together, and the passes' links are united.
+so each pass has a known chance to bring them together, and the passes' links are united. That chance
+falls where unrelated vectors are alike too, as in most learned embeddings, so their cosines are
+measured first and decide the number of passes.
 
 A window cannot hold all neighbours of a vector in a crowd of near copies. Such vectors only pass on
 which crowd they belong to, and the links inside each crowd are then counted exactly, without
@@ -14,6 +16,7 @@ Charikar, "Similarity Estimation Techniques from Rounding Algorithms" (2002).
 from __future__ import annotations
 
 import math
+from collections.abc import Mapping
 
 import numpy as np
 import pyarrow as pa
@@ -35,16 +38,22 @@ PASSES_AT_ONCE = 16
 TILE_ROWS = 2048
 
 _SIGNS = 64
+_LOT_ROWS = 256
 
 
-def passes_for(vectors: int, threshold: float, window: int, recall: float) -> int:
+def passes_for(
+    vectors: int, threshold: float, window: int, recall: float, unrelated: Mapping[float, int] | None = None
+) -> int:
     """The passes after which a pair just at ``threshold`` has been compared with probability ``recall``.
 
-    About ``window`` evenly spread vectors share their first ``log2(vectors / window)`` signs. Vectors
-    that lie in a narrow cone share more, and need more passes than this.
+    A pair meets if it shares so many leading signs that only about ``window`` other vectors do too.
+    ``unrelated`` counts pairs that do not link by their cosine; by default they are orthogonal. Vectors
+    in a narrow cone or in tight clusters share more signs, and so need more passes.
     """
-    same_sign = 1 - math.acos(threshold) / math.pi
-    meeting = same_sign ** math.log2(max(vectors / window, 1))
+    cosines, pairs = zip(*sorted((unrelated or {0.0: 1}).items()))
+    depths = np.linspace(0, _SIGNS, 16 * _SIGNS + 1)
+    sharing = vectors * np.average(_same_sign(np.array(cosines)) ** depths[:, None], axis=1, weights=pairs)
+    meeting = _same_sign(threshold) ** np.interp(-window, -sharing, depths)
     return 1 if meeting >= recall else math.ceil(math.log1p(-recall) / math.log1p(-meeting))
 
 
@@ -71,7 +80,8 @@ def embedding_groups(
         raise ValueError("threshold must be in (0, 1], recall in (0, 1) and window positive.")
     has_direction = F.exists("vector", lambda x: x != 0)
     vectors = stage(finite_vectors(rows, id_col, vector_col).where(has_direction), vectors=F.count("*"))
-    passes = passes or passes_for(vectors.totals["vectors"], threshold, window, recall)
+    count = vectors.totals["vectors"]
+    passes = passes or passes_for(count, threshold, window, recall, _unrelated_cosines(vectors.rows, count, threshold))
     waves = [range(passes)[first : first + PASSES_AT_ONCE] for first in range(0, passes, PASSES_AT_ONCE)]
     links = union_all(*(stage(_window_links(vectors.rows, wave, threshold, window, seed)).rows for wave in waves))
     groups = components(links)
@@ -97,6 +107,32 @@ def embedding_groups(
     )
 
 
+def _same_sign(cosine: float | np.ndarray) -> np.ndarray:
+    """The chance that a random hyperplane leaves two vectors on one side."""
+    return 1 - np.arccos(cosine) / np.pi
+
+
+def _unrelated_cosines(vectors: DataFrame, count: int, threshold: float) -> dict[float, int]:
+    """Pairs per cosine, to two places, within the small lots into which all vectors are dealt at random.
+
+    A vector that finds a link even there is left out. It mostly belongs to a crowd, which needs no more passes.
+    """
+
+    def histogram(lot: pa.Table) -> pa.Table:
+        units = _unit_rows(lot["vector"])
+        cosines = units @ units.T
+        np.fill_diagonal(cosines, -1)
+        alone = cosines.max(axis=1) < threshold
+        hundredths = np.rint(100 * cosines[np.triu(np.outer(alone, alone), 1)]).astype(np.int64)
+        pairs = np.bincount(hundredths + 100)
+        found = np.flatnonzero(pairs)
+        return pa.table({"cosine": (found - 100) / 100, "pairs": pairs[found]})
+
+    lot = F.pmod(F.xxhash64("id"), max(1, math.ceil(count / _LOT_ROWS))).alias("lot")
+    counted = vectors.select("vector", lot).groupBy("lot").applyInArrow(histogram, "cosine double, pairs long")
+    return dict(counted.groupBy("cosine").sum("pairs").collect())
+
+
 def _unit_rows(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
     matrix = as_matrix(vectors, np.float64)
     # Scaling by a power of two is exact, and keeps the squares from overflowing or vanishing.

@@ -114,3 +114,26 @@ def test_groups_among_odd_vectors(spark):
 
 def test_passes_grow_slowly_with_the_table():
     assert [passes_for(size, 0.9, 256, 0.99) for size in (0, 256, 10**5, 10**9)] == [1, 1, 16, 135]
+
+
+def test_vectors_in_a_narrow_cone_get_the_passes_that_their_recall_needs(spark):
+    chance = np.random.default_rng(5)
+    originals = at_cosine(chance, np.ones((600, 128)), math.sqrt(0.5))
+    # Each twin starts elsewhere in the cone, and is turned until it only just links with its original.
+    twins = at_cosine(chance, np.ones((600, 128)), math.sqrt(0.5))
+    twins -= originals * (twins * originals).sum(axis=1, keepdims=True)
+    twins = 0.901 * originals + math.sqrt(1 - 0.901**2) * twins / np.linalg.norm(twins, axis=1, keepdims=True)
+    matrix = np.vstack([originals, twins])
+    rows = frame(spark, enumerate(matrix.tolist()), SCHEMA)
+
+    def recall(**options) -> float:
+        return sum(row.n_links for row in embedding_groups(rows, window=16, **options).collect()) / links
+
+    links = true_links(matrix).sum()
+    assert recall(passes=passes_for(len(matrix), 0.9, 16, 0.99)) < 0.98 < recall()
+
+
+def test_passes_rise_with_the_likeness_of_unrelated_vectors():
+    needed = [passes_for(10**6, 0.9, 256, 0.99, {cosine: 1}) for cosine in (0.0, 0.3, 0.6)]
+    assert passes_for(10**6, 0.9, 256, 0.99, {}) == needed[0] < needed[1] < needed[2]
+    assert passes_for(0, 0.9, 256, 0.99) == passes_for(200, 0.9, 256, 0.99, {0.89: 5}) == 1
