@@ -208,7 +208,7 @@ def _fold_merges(ids: Column, rank_map: Column) -> Column:
 
 
 def _hashes(words: pa.Array) -> np.ndarray:
-    parts = [ragged.from_binary(part) for part in ragged.slices(words, 1 << 18)]
+    parts = map(ragged.from_binary, ragged.slices(words, 1 << 18))
     return np.concatenate([np.empty(0, np.uint64), *(span_hashes(data, at[:-1], at[1:]) for data, at in parts)])
 
 
@@ -223,9 +223,14 @@ class _WordTable(NamedTuple):
 
     @classmethod
     def of(cls, folded: pa.Table, ranks: Mapping[bytes, int]) -> _WordTable:
-        words = folded["word"].combine_chunks().cast(pa.binary())
-        hashes, places = np.unique(_hashes(words), return_index=True)
-        return cls(words, folded["ids"].combine_chunks(), hashes, places.astype(np.int32), ranks)
+        words, ids = folded["word"].combine_chunks().cast(pa.binary()), folded["ids"].combine_chunks()
+        # The chunks are as large as the table, and go before its index is built.
+        del folded
+        release_memory()
+        hashes = _hashes(words)
+        places = np.argsort(hashes, kind="stable").astype(np.int32)
+        hashes.sort()
+        return cls(words, ids, hashes, places, ranks)
 
     def stretches(self, words: pa.Array, numbers: np.ndarray, offsets: np.ndarray, packed: bool) -> pa.Array:
         """Each text as stretches: one ``word`` that is still to fold, or the ``ids`` of a run of folded words."""
