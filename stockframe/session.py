@@ -16,6 +16,8 @@ RECOMMENDED_SETTINGS = {
     "spark.shuffle.accurateBlockSkewedFactor": "5",
     # Recording the Python call site of every expression triples the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # One sync or micro-batch generates more than the default 100 classes, so the next would compile them all again.
+    "spark.sql.codegen.cache.maxEntries": "4000",
 }
 
 
