@@ -10,6 +10,7 @@ import tempfile
 import uuid
 from collections.abc import Callable, Iterable, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import ContextVar
 from dataclasses import dataclass
 from typing import Any, TypeVar
 
@@ -21,6 +22,7 @@ T = TypeVar("T")
 MAX_PARALLEL_WRITES = 8
 
 _made_by_this_process: set[str] = set()
+_staged_on_the_way: ContextVar[list[Stage]] = ContextVar("staged_on_the_way")
 
 
 class Files:
@@ -145,11 +147,31 @@ def stage(
     sink = rows.write.option("maxRecordsPerFile", rows_per_file).partitionBy(*split_by)
     sink.parquet(files.path(name), compression=codec)
     files.discard_at_exit(name)
-    return Stage(
+    staged = Stage(
         rows=spark.read.schema(rows.schema).parquet(files.path(name)),
         totals=observation.get if totals else {},
         release=lambda: files.discard(name),
     )
+    _staged_on_the_way.get([]).append(staged)
+    return staged
+
+
+def stage_result(build: Callable[[], DataFrame]) -> Stage:
+    """``stage`` what ``build`` returns, and release every table that it staged on the way, also if it fails.
+
+    A loop of such calls holds the intermediate tables of only one turn at a time.
+    """
+    steps: list[Stage] = []
+    outer = _staged_on_the_way.set(steps)
+    try:
+        result = stage(build())
+        steps.pop()
+    finally:
+        _staged_on_the_way.reset(outer)
+        for step in steps:
+            step.release()
+    _staged_on_the_way.get([]).append(result)
+    return result
 
 
 def in_parallel(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> list[T]:

@@ -6,6 +6,7 @@ from pathlib import Path
 from unittest import mock
 
 import pytest
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from stockframe import storage
@@ -85,6 +86,19 @@ def test_a_cluster_must_name_its_shared_folder():
         storage.shared_folder(session)
 
 
+def test_a_staged_result_outlives_the_tables_that_led_to_it(spark, output_dir, monkeypatch):
+    def doubled(rows):
+        return storage.stage(rows).rows.selectExpr("2 * id AS id")
+
+    monkeypatch.setattr(storage, "shared_folder", lambda _: output_dir)
+    given = storage.stage(spark.range(3)).rows
+    result = storage.stage_result(lambda: doubled(storage.stage_result(lambda: doubled(given)).rows))
+    with pytest.raises(AnalysisException):
+        storage.stage_result(lambda: doubled(given).select("unknown"))
+    assert len(storage.scratch_files(spark).names("stage-*")) == 2
+    assert (rows_of(given), rows_of(result.rows)) == ([(0,), (1,), (2,)], [(0,), (4,), (8,)])
+
+
 def test_the_baseline_reads_back_without_loss(spark, output_dir):
     codes = ["007", " 7 ", "a,b", 'q"q', '"', '""', "#1", "x\ny", "x\r\ny", "x\r", "\\", '\\"', "null", "Ж", "\t"]
     store = BaselineStore(spark, output_dir)
