@@ -8,6 +8,7 @@ extra ones included, and an empty table passes through all of them. Texts count
 from __future__ import annotations
 
 from argparse import ArgumentParser
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,7 +20,7 @@ from stockframe.llm.mixing import Recipe, mix, word_count
 from stockframe.llm.text import whole_text
 from stockframe.llm.toxicity import TOXIC_FROM, score_toxicity
 from stockframe.session import build_session
-from stockframe.storage import stage
+from stockframe.storage import stage_result
 
 # One epoch, so that mixing does not bring back the repeats that the stage before it removed.
 RECIPE = Recipe(corpus.MIX_LEVELS, share=0.8, max_epochs=1)
@@ -71,7 +72,7 @@ def run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply the stages to ``documents``. Each result is written as Parquet and read again by the next stage."""
     docs, written = corpus.read(spark, data_dir, "documents"), None
     for _, step in STAGES:
-        earlier, written = written, stage(step(spark, docs, data_dir))
+        earlier, written = written, stage_result(partial(step, spark, docs, data_dir))
         docs = written.rows
         if earlier:
             earlier.release()

@@ -17,6 +17,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Mapping
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -29,11 +30,11 @@ from stockframe.llm.linking import components, join_labels
 from stockframe.llm.ragged import to_lists
 from stockframe.llm.vectors import as_matrix, finite_vectors
 from stockframe.operators.relational import lookup, number_rows, union_all
-from stockframe.storage import stage
+from stockframe.storage import stage, stage_result
 
 WINDOW = 256
 WINDOWS_PER_TASK = 16
-# Every pass shuffles all vectors. This many run together and are stored before the next start.
+# Every pass shuffles all vectors. This many run together, and only their links are kept when the next start.
 PASSES_AT_ONCE = 16
 TILE_ROWS = 2048
 
@@ -83,7 +84,8 @@ def embedding_groups(
     count = vectors.totals["vectors"]
     passes = passes or passes_for(count, threshold, window, recall, _unrelated_cosines(vectors.rows, count, threshold))
     waves = [range(passes)[first : first + PASSES_AT_ONCE] for first in range(0, passes, PASSES_AT_ONCE)]
-    links = union_all(*(stage(_window_links(vectors.rows, wave, threshold, window, seed)).rows for wave in waves))
+    found = [stage_result(partial(_window_links, vectors.rows, wave, threshold, window, seed)) for wave in waves]
+    links = union_all(*(each.rows for each in found))
     groups = components(links)
 
     crowded = links.where("in_crowd").selectExpr("a AS id", "true AS in_crowd").distinct()

@@ -16,6 +16,7 @@ from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
 import corpus_pipeline
+from stockframe import storage
 from stockframe.llm import corpus, queries
 from stockframe.llm.text import tokenizer_file
 from stockframe.storage import stage
@@ -161,8 +162,10 @@ def test_every_stage_takes_effect_on_odd_rows_and_keeps_their_columns(spark, dat
     assert ids["byte_bpe"] == ids["mixing"] and all(kept["byte_bpe"]["round_trip"].to_pylist())
 
 
-def test_the_pipeline_runs_on_an_empty_corpus(spark, data_dir, tmp_path):
+def test_the_pipeline_runs_on_an_empty_corpus_and_keeps_only_its_result(spark, data_dir, tmp_path, monkeypatch):
     for name in ("documents", "labels"):
         pq.write_table(pq.read_table(f"{data_dir}/{name}.parquet").slice(0, 0), tmp_path / f"{name}.parquet")
+    monkeypatch.setattr(storage, "shared_folder", lambda _: str(tmp_path))
     result = corpus_pipeline.run(spark, str(tmp_path))
     assert result.collect() == [] and result.columns[-3:] == ["token_ids", "n_tokens", "round_trip"]
+    assert len(storage.scratch_files(spark).names("stage-*")) == 1
