@@ -6,9 +6,10 @@ so each pass has a known chance to bring them together, and the passes' links ar
 falls where unrelated vectors are alike too, as in most learned embeddings, so their cosines are
 measured first and decide the number of passes.
 
-A window cannot hold all neighbours of a vector in a crowd of near copies. Such vectors only pass on
-which crowd they belong to, and the links inside each crowd are then counted exactly, without
-listing them.
+A window cannot hold all neighbours of a vector in a crowd of near copies, and at the crowd's edge it
+fills up with members that the vector does not link with. The passes therefore only locate the crowds.
+A crowd and every vector near enough to link with it form a region, and the links inside each region
+are counted and followed exactly, without listing them.
 
 Charikar, "Similarity Estimation Techniques from Rounding Algorithms" (2002).
 """
@@ -21,7 +22,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stockframe.functions.columns import named
@@ -40,6 +41,7 @@ TILE_ROWS = 2048
 
 _SIGNS = 64
 _LOT_ROWS = 256
+_RIM = 0
 
 
 def passes_for(
@@ -88,15 +90,20 @@ def embedding_groups(
     links = union_all(*(each.rows for each in found))
     groups = components(links)
 
-    crowded = links.where("in_crowd").selectExpr("a AS id", "true AS in_crowd").distinct()
     listed = links.where("NOT in_crowd").select("a", "b").distinct()
-    for end in ("a", "b"):
-        listed = lookup(listed, crowded.toDF(end, f"{end}_in_crowd"), end)
-    listed = listed.where("a_in_crowd IS NULL OR b_in_crowd IS NULL")
-    crowds = vectors.rows.join(crowded, "id", "left_semi").join(groups, "id")
+    crowded = vectors.rows.join(links.where("in_crowd").selectExpr("a AS id"), "id", "left_semi")
+    crowds = stage(crowded.join(groups, "id"), members=F.count("*"))
+    counted = []
+    if crowds.totals["members"]:
+        regions = _regions(vectors.rows, count, crowds.rows, threshold)
+        exact = stage(_links_in_regions(regions, threshold)).rows
+        groups = components(union_all(groups.toDF("a", "b"), exact.selectExpr("id AS a", "leader AS b")))
+        for end in ("a", "b"):
+            listed = lookup(listed, regions.select("id", "region").toDF(end, f"{end}_region"), end)
+        listed = listed.where("coalesce(a_region != b_region, true)")
+        counted.append(exact.select("id", "n_links"))
     counts = (
-        listed.selectExpr("explode(array(a, b)) AS id", "1L AS n_links")
-        .unionByName(_links_in_crowds(crowds, threshold))
+        union_all(listed.selectExpr("explode(array(a, b)) AS id", "1L AS n_links"), *counted)
         .groupBy("id")
         .agg(F.sum("n_links").alias("n_links"))
     )
@@ -117,7 +124,8 @@ def _same_sign(cosine: float | np.ndarray) -> np.ndarray:
 def _unrelated_cosines(vectors: DataFrame, count: int, threshold: float) -> dict[float, int]:
     """Pairs per cosine, to two places, within the small lots into which all vectors are dealt at random.
 
-    A vector that finds a link even there is left out. It mostly belongs to a crowd, which needs no more passes.
+    A vector that finds a link even there mostly belongs to a crowd, which needs no more passes. It counts
+    only as a partner of the others, whose windows it fills all the same.
     """
 
     def histogram(lot: pa.Table) -> pa.Table:
@@ -125,7 +133,7 @@ def _unrelated_cosines(vectors: DataFrame, count: int, threshold: float) -> dict
         cosines = units @ units.T
         np.fill_diagonal(cosines, -1)
         alone = cosines.max(axis=1) < threshold
-        hundredths = np.rint(100 * cosines[np.triu(np.outer(alone, alone), 1)]).astype(np.int64)
+        hundredths = np.rint(100 * cosines[alone[:, None] & ~np.eye(len(units), dtype=bool)]).astype(np.int64)
         pairs = np.bincount(hundredths + 100)
         found = np.flatnonzero(pairs)
         return pa.table({"cosine": (found - 100) / 100, "pairs": pairs[found]})
@@ -197,49 +205,120 @@ def _window_links(vectors: DataFrame, passes: range, threshold: float, window: i
     )
 
 
-def _links_in_crowds(crowds: DataFrame, threshold: float) -> DataFrame:
-    """Parts of ``n_links`` per ``id`` that add up to its links with the crowded vectors of its component.
+def _leaders(close: np.ndarray, left: np.ndarray, right: np.ndarray, places: int) -> np.ndarray:
+    """The least place that each place is connected with, if ``close`` tells which of ``left`` and ``right`` link."""
+    # One link for each row and column connects nearly all of a dense tile, so few of its pairs are listed.
+    rows, columns = np.flatnonzero(close.any(axis=1)), np.flatnonzero(close.any(axis=0))
+    labels = join_labels(np.arange(places), left[rows], right[close.argmax(axis=1)[rows]])
+    labels = join_labels(labels, left[close.argmax(axis=0)[columns]], right[columns])
+    rows, columns = np.nonzero(close & (labels[left, None] != labels[right]))
+    return join_labels(labels, left[rows], right[columns])
 
-    The core of a crowd lies within half the linking angle of its centre, so all of it links without
-    being compared. Only the rim is multiplied out, tile by tile, against rim and core.
+
+def _regions(vectors: DataFrame, count: int, crowds: DataFrame, threshold: float) -> DataFrame:
+    """The vectors in and around the crowds, with their ``region`` and the ``core``, if any, that they lie in.
+
+    By the triangle inequality, whatever links with a crowd lies within its radius plus the linking angle
+    of its centre. Crowds that reach the same vector share a region, so no pair is in two regions. The
+    core of a crowd lies within half the linking angle of its centre.
     """
 
     def dot(left: str, right: str) -> Column:
         return F.aggregate(F.zip_with(left, right, lambda x, y: F.coalesce(x * y, F.lit(0))), F.lit(0.0), F.try_add)
 
+    angle = math.acos(threshold)
     unit = F.arrow_udf(lambda cells: _as_lists(_unit_rows(cells)), "array<double>")
-    members = stage(crowds.withColumn("unit", unit("vector"))).rows
-    centres = (
+    members = stage(crowds.select("component", "id", unit("vector").alias("unit"))).rows
+    # A centre that cancels out stays zero. It is then at a right angle to every vector, and reaches them all.
+    centres = stage(
         members.select("component", F.posexplode("unit"))
         .groupBy("component", "pos")
         .agg(F.sum("col").alias("total"))
         .groupBy("component")
-        .agg(F.sort_array(F.collect_list(F.struct("pos", "total")))["total"].alias("centre"))
-    )
-    core_cosine = math.cos(math.acos(threshold) / 2) + 1e-9
-    in_core = dot("unit", "centre") > core_cosine * F.sqrt(dot("centre", "centre"))
-    members = lookup(members, centres, "component").select("component", "id", "vector", in_core.alias("in_core"))
+        .agg(
+            F.sort_array(F.collect_list(F.struct("pos", "total")))["total"].alias("totals"),
+            F.expr("sqrt(sum(total * total)) AS norm"),
+        )
+        .selectExpr("component", "transform(totals, total -> coalesce(try_divide(total, norm), 0D)) AS centre")
+    ).rows
+    members = lookup(members, centres, "component").select("component", "id", dot("unit", "centre").alias("cosine"))
     members = stage(members).rows
-    sizes = members.groupBy("component").agg(F.expr("count_if(in_core) AS core"), F.expr("count_if(!in_core) AS rim"))
-    members = lookup(members, sizes, "component")
+    # The margins keep rounding from ruling a vector out.
+    radius = F.acos(F.greatest(F.min("cosine") - 1e-9, F.lit(-1.0)))
+    reach = F.cos(F.least(radius + angle, F.lit(math.pi))) - 1e-9
+    reaches = members.groupBy("component").agg(F.min("id").alias("id"), reach.alias("reach"))
+    reaches = stage(reaches.join(centres, "component"), crowds=F.count("*"))
+    reached = stage(_within_reach(vectors, count, reaches.rows, reaches.totals["crowds"])).rows
+    cores = members.where(F.col("cosine") > math.cos(angle / 2) + 1e-9).selectExpr("id", "component AS core")
+    return stage(vectors.join(components(reached).toDF("id", "region"), "id").join(cores, "id", "left")).rows
+
+
+def _within_reach(vectors: DataFrame, count: int, centres: DataFrame, crowds: int) -> DataFrame:
+    """Pairs ``a``, ``b`` that connect each centre's ``id`` with the vectors whose cosine is at least its ``reach``."""
+
+    def compare(tile: pa.Table, around: pa.Table) -> pa.Table:
+        if not (tile.num_rows and around.num_rows):
+            return pa.table(dict.fromkeys("ab", np.empty(0, np.int64)))
+        units, middles = _unit_rows(tile["vector"]), as_matrix(around["centre"], np.float64)
+        width = min(units.shape[1], middles.shape[1])
+        close = units[:, :width] @ middles[:, :width].T >= around["reach"].to_numpy()
+        ids = np.append(tile["id"].to_numpy(), around["id"].to_numpy())
+        leaders = _leaders(close, *np.split(np.arange(len(ids)), [len(units)]), len(ids))
+        met = np.append(close.any(axis=1), close.any(axis=0))
+        return pa.table({"a": ids[met], "b": ids[leaders[met]]})
+
+    def own_tile(rows: int) -> Column:
+        return F.pmod(F.xxhash64("id"), math.ceil(rows / TILE_ROWS)).cast("int")
+
+    def each_tile(rows: int) -> Column:
+        return F.explode(F.sequence(F.lit(0), F.lit(math.ceil(rows / TILE_ROWS) - 1)))
+
+    left = vectors.withColumn("left", own_tile(count)).withColumn("right", each_tile(crowds))
+    right = centres.withColumn("left", each_tile(count)).withColumn("right", own_tile(crowds))
+    return left.groupBy("left", "right").cogroup(right.groupBy("left", "right")).applyInArrow(compare, "a long, b long")
+
+
+def _links_in_regions(regions: DataFrame, threshold: float) -> DataFrame:
+    """Parts of ``n_links`` per ``id`` that add up to its links in its region, each with a ``leader`` they lead to.
+
+    All of a core links without being compared, and is one component already. The rest of a region is its
+    rim. Tile by tile, the rim is multiplied out against itself, and each core against all but itself.
+    """
 
     def count(key: tuple, tiles: pa.Table) -> pa.Table:
-        units, tile = _unit_rows(tiles["vector"]), tiles["tile"].to_numpy()
+        ids, units, tile = tiles["id"].to_numpy(), _unit_rows(tiles["vector"]), tiles["tile"].to_numpy()
         left, right = (np.flatnonzero(tile == side.as_py()) for side in key[1:])
         close = (units[left] @ units[right].T >= threshold) & (left[:, None] != right)
         n_links = np.zeros(len(units), np.int64)
         n_links[left], n_links[right] = close.sum(axis=1), close.sum(axis=0)
-        return pa.table({"id": tiles["id"], "n_links": n_links})
-
-    rim_tiles, core_tiles = blocks_for(F.col("rim"), TILE_ROWS), blocks_for(F.col("core"), TILE_ROWS)
-    lot = F.xxhash64("id")
-    tile = F.when(F.col("in_core"), rim_tiles + F.pmod(lot, core_tiles)).otherwise(F.pmod(lot, rim_tiles))
-    partners = rim_tiles + F.when(F.col("in_core"), 0).otherwise(core_tiles)
-    with_rim = (
-        members.where("rim > 0")
-        .select("component", "id", "vector", tile.alias("tile"), F.explode(F.sequence(F.lit(0), partners - 1)))
-        .selectExpr("component", "least(tile, col) AS lesser", "greatest(tile, col) AS greater", "id", "vector", "tile")
-        .groupBy("component", "lesser", "greater")
-        .applyInArrow(count, "id long, n_links long")
+        leaders = ids[_leaders(close, left, right, len(ids))] if close.any() else ids
+        return pa.table({"id": ids, "leader": leaders, "n_links": n_links}).filter(n_links > 0)
+
+    # Small cores beside a larger one are compared as rim, where they share tiles.
+    largest_first = Window.partitionBy("region").orderBy(F.desc("count"), "core")
+    cores = regions.where("core IS NOT NULL").groupBy("region", "core").count()
+    cores = cores.withColumn("part", F.row_number().over(largest_first)).where(f"part = 1 OR count >= {TILE_ROWS}")
+    members = lookup(regions, cores.select("core", "part"), "core", spread_by="id").fillna({"part": _RIM})
+    parts = members.groupBy("region", "part").count().withColumn("tiles", blocks_for(F.col("count"), TILE_ROWS))
+    of_region = Window.partitionBy("region")
+    parts = parts.withColumns(
+        {
+            "first_tile": F.sum("tiles").over(of_region.orderBy("part")) - F.col("tiles"),
+            "all_tiles": F.sum("tiles").over(of_region),
+            "skipped": F.when(F.col("part") == _RIM, 0).otherwise(F.col("tiles")),
+        }
+    )
+    members = lookup(members, stage(parts).rows, ["region", "part"])
+    compared = (
+        members.where("all_tiles > skipped")
+        .withColumn("tile", F.expr("first_tile + pmod(xxhash64(id), tiles)"))
+        .withColumn("other", F.explode(F.expr("sequence(0, all_tiles - skipped - 1)")))
+        .withColumn("other", F.expr("if(other < first_tile, other, other + skipped)"))
+        .selectExpr("region", "least(tile, other) AS low", "greatest(tile, other) AS high", "id", "vector", "tile")
+        .groupBy("region", "low", "high")
+        .applyInArrow(count, "id long, leader long, n_links long")
+        .groupBy("id", "leader")
+        .agg(F.sum("n_links").alias("n_links"))
     )
-    return members.where("in_core").selectExpr("id", "core - 1 AS n_links").unionByName(with_rim)
+    in_cores = members.where(F.col("part") != _RIM).selectExpr("id", "core AS leader", "count - 1 AS n_links")
+    return in_cores.unionByName(compared)

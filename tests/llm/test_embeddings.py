@@ -97,6 +97,33 @@ def test_crowds_far_larger_than_the_window_are_counted_exactly(spark, monkeypatc
     assert sorted(rows) == [(key, links[key].sum(), least[key], least[key] == key) for key in least]
 
 
+def true_groups(matrix: np.ndarray) -> list[tuple]:
+    links = true_links(matrix)
+    least = least_reachable(range(len(matrix)), np.argwhere(np.triu(links)).tolist())
+    return [(key, links[key].sum(), least[key], least[key] == key) for key in least]
+
+
+def test_the_edge_of_a_loose_group_of_a_hundred_windows_keeps_every_link(spark):
+    chance = np.random.default_rng(2)
+    cosines = np.append(chance.uniform(0.93, 0.96, 3_000), chance.uniform(0.84, 0.9, 200))
+    group = at_cosine(chance, np.ones((len(cosines), 32)), cosines)
+    twins = at_cosine(chance, group[-50:], 0.901)
+    matrix = chance.permutation(np.vstack([group, twins, chance.normal(size=(300, 32))]))
+    rows = embedding_groups(frame(spark, enumerate(matrix.tolist()), SCHEMA), window=32).collect()
+    assert sorted(rows) == true_groups(matrix)
+
+
+def test_crowds_that_barely_touch_are_joined_and_their_links_count_once(spark, monkeypatch):
+    monkeypatch.setattr(embedding_dedup, "TILE_ROWS", 90)
+    chance = np.random.default_rng(3)
+    angles = np.radians(np.repeat([0, 27.5, 55, 82.5, 180], [200, 200, 60, 60, 60]))
+    centres = np.pad(np.column_stack([np.cos(angles), np.sin(angles)]), [(0, 0), (0, 30)])
+    matrix = chance.permutation(at_cosine(chance, centres, 0.999))
+    rows = embedding_groups(frame(spark, enumerate(matrix.tolist()), SCHEMA), window=16, passes=3).collect()
+    assert sorted(rows) == true_groups(matrix)
+    assert sum(row.kept for row in rows) == 2
+
+
 def test_groups_among_odd_vectors(spark):
     usable = [(1, [1e-300, 0.0]), (2, [1e300, 1e290]), (2, [1e300, 1e290]), (3, [4.0]), (4, [-1.0, 0.0])]
     alone = list(enumerate([*UNUSABLE, [0.0, 0.0], [0.0, 0.0], []], 10))
