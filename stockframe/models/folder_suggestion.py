@@ -1,15 +1,16 @@
 """Suggests an item's top folder from its name, with naive Bayes over the name's terms.
 
-The model is two tables, so it knows every term and every folder however many there are. Scoring a
-name against all folders would take names times folders; instead each of its terms nominates the
-folder that it is most often seen in, and the nominees are compared on all the terms.
+The model is two tables, so it knows every term and every folder however many there are. Every folder
+counts for every name, but names share the work: those with the same common terms, and as many terms
+in all, are scored against all folders once. A name's rare terms then correct only the few folders
+that they were seen in.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from stockframe.functions.links import is_variant
@@ -21,16 +22,18 @@ from stockframe.operators.relational import lookup
 from stockframe.storage import stage
 
 SMOOTHING = 0.5
+# A term seen in at most this many folders is rare. This divides the work, and changes no result.
+RARE_FOLDERS = 16
 
 _COLUMNS = ["href", "name", "top_folder", "split"]
-# Every name has the empty term, which therefore nominates the commonest folder.
+# Every name has the empty term, which is therefore seen in every folder.
 _EACH_TERM = "explode(array_append(terms, '')) AS term"
 
 
 @dataclass(frozen=True)
 class FolderModel:
-    """``evidence`` has the ``gain`` of each ``term`` for each ``folder`` that it was seen in, and whether it
-    ``nominates`` it. ``folders`` has each folder's ``prior``, and the ``cost`` of any known term there.
+    """``evidence`` has the ``gain`` of each ``term`` for each ``folder`` that it was seen in.
+    ``folders`` has each folder's ``prior``, and the ``cost`` of any known term there.
     """
 
     evidence: DataFrame
@@ -56,46 +59,70 @@ def examples(details: DataFrame) -> DataFrame:
 
 def train(rows: DataFrame) -> FolderModel | None:
     """A model of the given examples, or ``None`` if there are none."""
-    counts = rows.selectExpr("top_folder AS folder", _EACH_TERM).groupBy("term", "folder").count()
-    favourites = counts.groupBy("term").agg(F.expr("min(struct(-count, folder)).folder AS favourite"))
-    seen = stage(
-        lookup(counts, favourites, "term").withColumn("nominates", F.expr("folder = favourite")),
-        terms=F.count_if("nominates"),
-    )
-    if not seen.totals["terms"]:
+    seen = stage(rows.selectExpr("top_folder AS folder", _EACH_TERM).groupBy("term", "folder").count()).rows
+    known_terms = seen.select("term").distinct().count()
+    if not known_terms:
         return None
     return FolderModel(
-        seen.rows.select("term", "folder", "nominates", _exact_log(1 + F.col("count") / SMOOTHING).alias("gain")),
-        seen.rows.groupBy("folder").agg(
+        seen.select("term", "folder", _exact_log(1 + F.col("count") / SMOOTHING).alias("gain")),
+        seen.groupBy("folder").agg(
             _exact_log(F.max("count")).alias("prior"),
-            _exact_log(seen.totals["terms"] + F.sum("count") / SMOOTHING).alias("cost"),
+            _exact_log(known_terms + F.sum("count") / SMOOTHING).alias("cost"),
         ),
     )
 
 
 def suggest(model: FolderModel, rows: DataFrame) -> DataFrame:
-    """The best nominee of each row, and its probability among the nominees as ``confidence``."""
-    nominations = model.evidence.where("nominates").select("term", "folder")
-    hearings = (
-        lookup(rows.selectExpr("href", _EACH_TERM), nominations, "term", "inner")
+    """The best folder of each row (of equals, the least), and its probability among all as ``confidence``."""
+    spread = model.evidence.groupBy("term").agg(F.expr(f"term != '' AND count(*) <= {RARE_FOLDERS} AS is_rare"))
+    names = stage(
+        lookup(rows.selectExpr("href", _EACH_TERM), spread, "term", "inner")
         .groupBy("href")
-        .agg(F.collect_set("folder").alias("nominees"), F.collect_list("term").alias("terms"))
-        .selectExpr("href", "explode(nominees) AS folder", "terms")
-        .selectExpr("href", "folder", "explode(terms) AS term")
+        .agg(
+            F.expr("sort_array(collect_list(term) FILTER (WHERE NOT is_rare)) AS common"),
+            F.expr("collect_list(term) FILTER (WHERE is_rare) AS rare"),
+            F.expr("count(*) AS terms"),
+        )
+        .withColumn("pattern", F.expr("unhex(sha2(to_json(struct(terms, common)), 256))"))
+    ).rows
+    shared = stage(_common_losses(model, names)).rows
+    overall = (
+        shared.withColumn("least", F.min("loss").over(Window.partitionBy("pattern")))
+        .groupBy("pattern")
+        .agg(F.expr("min(struct(loss, folder)) AS best"), F.expr("sum(exp(least - loss)) AS odds"))
     )
-    heard = (
-        lookup(hearings, model.evidence, ["term", "folder"])
-        .groupBy("href", "folder")
-        .agg(F.expr("sum(gain) AS gain"), F.expr("count(*) AS terms"))
+    by_common = lookup(names, overall, "pattern", "inner").select("href", "best.*", "odds")
+    gains = (
+        lookup(names.selectExpr("href", "pattern", "explode(rare) AS term"), model.evidence, "term", "inner")
+        .groupBy("href", "pattern", "folder")
+        .agg(F.expr("sum(gain) AS gain"))
     )
-    ranked = (
-        lookup(heard, model.folders, "folder", "inner")
+    # A row stands for ``odds`` times exp(-loss). A corrected folder adds only what the common terms had not.
+    by_rare = lookup(gains, shared, ["pattern", "folder"], "inner").selectExpr(
+        "href", "loss - gain AS loss", "folder", "-expm1(-gain) AS odds"
+    )
+    chosen = (
+        by_common.unionByName(by_rare)
+        .withColumn("least", F.min("loss").over(Window.partitionBy("href")))
         .groupBy("href")
-        .agg(F.expr("sort_array(collect_list(struct(double(terms * cost - gain - prior) AS loss, folder))) AS ranked"))
+        .agg(
+            F.expr("min(struct(loss, folder)).folder AS suggested_folder"),
+            F.expr(f"round(1 / sum(odds * exp(least - loss)), {DECIMALS}) AS confidence"),
+        )
+    )
+    return rows.select(*_COLUMNS).join(chosen, "href")
+
+
+def _common_losses(model: FolderModel, names: DataFrame) -> DataFrame:
+    """The ``loss`` of every ``folder`` for each ``pattern``, before the gains of rare terms."""
+    patterns = names.select("pattern", "terms", "common").distinct()
+    heard = (
+        lookup(patterns.selectExpr("pattern", "terms", "explode(common) AS term"), model.evidence, "term", "inner")
+        .groupBy("pattern", "terms", "folder")
+        .agg(F.expr("sum(gain) AS gain"))
     )
-    odds = "aggregate(ranked, 0D, (total, each) -> total + exp(ranked[0].loss - each.loss))"
-    return rows.join(ranked, "href").selectExpr(
-        *_COLUMNS, "ranked[0].folder AS suggested_folder", f"round(1 / {odds}, {DECIMALS}) AS confidence"
+    return lookup(heard, model.folders, "folder", "inner").selectExpr(
+        "pattern", "folder", "terms * cost - gain - prior AS loss"
     )
 
 

@@ -106,6 +106,30 @@ def test_folder_suggestions_beat_the_commonest_folder(spark, data_dir, output_di
     assert rows_of(folder_suggestion.suggest(saved, examples)) == rows_of(scored)
 
 
+@pytest.mark.parametrize("other_folders", [0, 40])
+def test_suggestion_and_confidence_are_those_of_all_folders(spark, other_folders):
+    # Each word of the small folder is commoner in another; only the two together tell it.
+    filed = [("Paint", "red tin")] * 30 + [("Bolts", "steel bolt")] * 20 + [("Red bolts", "red bolt")] * 8
+    filed += [(f"Other {n}", f"steel kind{n} {'tin' * (n % 2)}") for n in range(other_folders)]
+    unfiled = [(None, name) for name in ("red bolt", "tin", "steel tin", "steel kind3 kind5", "red unseen", "")]
+    rows = spark.createDataFrame(
+        [(str(n), name, folder, "train", name.split()) for n, (folder, name) in enumerate(filed + unfiled)],
+        "href string, name string, top_folder string, split string, terms array<string>",
+    )
+    model = folder_suggestion.train(rows.where("top_folder IS NOT NULL"))
+    gains = {(row.term, row.folder): row.gain for row in model.evidence.collect()}
+    folders = sorted(model.folders.select("folder", "prior", "cost").collect())
+    suggested = folder_suggestion.suggest(model, rows).collect()
+    assert len(suggested) == len(filed + unfiled)
+    assert {row.suggested_folder for row in suggested if row.name == "red bolt"} == {"Red bolts"}
+    for row in suggested:
+        known = {"", *row.name.split()} & {term for term, _ in gains}
+        scores = [prior + sum(gains.get((term, folder), 0) - cost for term in known) for folder, prior, cost in folders]
+        odds = np.exp([float(score - max(scores)) for score in scores])
+        assert row.suggested_folder == folders[odds.argmax()].folder
+        assert row.confidence == pytest.approx(1 / odds.sum(), abs=1e-6)
+
+
 def test_models_learn_all_of_thousands_of_kinds_and_folders(spark, tmp_path):
     def card(number: int) -> dict:
         kind = number // 10
