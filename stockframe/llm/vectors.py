@@ -6,18 +6,23 @@ import math
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stockframe.functions.columns import named
+from stockframe.functions.columns import ColumnOrName, named
 from stockframe.llm.ragged import from_lists
 
 
+def is_finite(vector: ColumnOrName) -> Column:
+    """Whether no component is null, infinite or NaN; null for a null vector."""
+    return F.forall(vector, lambda x: x.isNotNull() & (F.abs(x) < math.inf))
+
+
 def finite_vectors(rows: DataFrame, id_col: str, vector_col: str) -> DataFrame:
     """One ``vector`` per integer ``id``, without nulls and non-finite components; of several, the greatest."""
     return (
         rows.select(named(id_col).cast("long").alias("id"), named(vector_col).alias("vector"))
-        .where(F.col("id").isNotNull() & F.forall("vector", lambda x: x.isNotNull() & (F.abs(x) < math.inf)))
+        .where(F.col("id").isNotNull() & is_finite("vector"))
         .groupBy("id")
         .agg(F.max("vector").alias("vector"))
     )
