@@ -23,6 +23,22 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.aggregate(F.array(), value, lambda same, _: same, body)
 
 
+def running(values: Column, combine: Callable[[Column, Column], Column]) -> Column:
+    """The running sums, maxima or the like of an array of integers, none of them negative.
+
+    The distance doubles with each pass. Appending one total at a time would copy the array for every element.
+    """
+
+    def widened(totals: Column, level: Column) -> Column:
+        distance = F.call_function("shiftleft", F.lit(1), level)
+        return F.transform(totals, lambda own, at: combine(own, F.coalesce(F.get(totals, at - distance), F.lit(0))))
+
+    def scanned(start: Column) -> Column:
+        return F.aggregate(F.sequence(F.lit(0), F.log2(F.size(start) + 1).cast("int")), start, widened)
+
+    return let(values, scanned)
+
+
 def concatenated(numbers: ColumnOrName, pieces: Sequence[bytes]) -> Column:
     """The binary ``pieces`` that an array of numbers names, end to end. Other numbers add nothing."""
     table = literal([base64.b64encode(piece).decode() for piece in pieces], "array<binary>").cast("array<string>")
