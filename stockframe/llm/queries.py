@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stockframe.functions.columns import or_default
@@ -12,13 +12,16 @@ from stockframe.llm.jaccard_join import JaccardJoin
 from stockframe.llm.language_id import identify_language
 from stockframe.llm.mixing import Recipe, mix, word_count
 from stockframe.llm.packed_ids import tokenize
+from stockframe.llm.periodic_runs import find_runs, most_repeated
+from stockframe.llm.personal_data import find_personal_data, fit_span_model
 from stockframe.llm.sharding import Sharding, SlotMapStore
 from stockframe.llm.text import tokenizer_file
 from stockframe.llm.token_counts import count_tokens
 from stockframe.llm.token_files import read_token_files, write_token_files
 from stockframe.llm.top_k import top_k
 from stockframe.llm.toxicity import TOXIC_FROM, score_toxicity
-from stockframe.operators.relational import number_rows
+from stockframe.llm.vector_codes import Codebooks
+from stockframe.operators.relational import measured, measured_lookup, number_rows
 from stockframe.storage import new_folder, stage
 
 CONTEXT_TOKENS = 4096
@@ -135,6 +138,58 @@ def document_lengths(spark: SparkSession, data_dir: str, tokenizer_dir: str | No
     )
 
 
+def repetition_report(docs: DataFrame) -> DataFrame:
+    """Every document's number of periodic runs, its most repeated one, and digests of the runs and collapsed text."""
+    lines = F.transform("runs", lambda run: F.format_string("%d,%d,%d\n", run["start"], run["length"], run["period"]))
+    return (
+        find_runs(docs.select("doc_id", "text"))
+        .withColumn("top", most_repeated())
+        .select(
+            "doc_id",
+            F.size("runs").cast("long").alias("n_runs"),
+            "top.*",
+            F.expr("1000 * top.length DIV top.period AS exponent_milli"),
+            F.sha2(F.array_join(lines, ""), 256).alias("runs_sha256"),
+            F.sha2("collapsed", 256).alias("collapsed_sha256"),
+        )
+    )
+
+
+def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The personal data in every document. Counts and digest cover what the rules find, ``spans`` everything."""
+    docs = corpus.read(spark, data_dir, "documents").select("doc_id", "text")
+    found = find_personal_data(docs, fit_span_model(docs))
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter("ruled", lambda span: span["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    def spelt(spans: str) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    return found.withColumn("ruled", F.filter("spans", lambda span: span["by_rule"])).select(
+        "doc_id",
+        *map(count, ("email", "ip", "card", "phone")),
+        F.sha2(spelt("ruled"), 256).alias("base_sha256"),
+        spelt("spans").alias("spans"),
+    )
+
+
+def embedding_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every embedding as a code of eight bytes, with its error, that of its whole label, and the codebooks' digest."""
+    embeddings = corpus.read(spark, data_dir, "embeddings")
+    books = Codebooks.fit(embeddings)
+    # Inside a struct, a null label equals a null label.
+    codes = stage(books.encode(embeddings).select("vec_id", "code", "error", F.struct("label").alias("group"))).rows
+    totals = measured(codes.groupBy("group").agg(F.try_sum("error").alias("label_error")))
+    return measured_lookup(codes, totals, "group", "inner").select(
+        "vec_id",
+        F.lower(F.hex("code")).alias("code"),
+        "error",
+        "label_error",
+        F.lit(books.digest()).alias("codebooks_sha256"),
+    )
+
+
 # What two of the queries return, stated a second time as plain DuckDB SQL for the tests to compare with.
 
 NEAR_DUPLICATE_GROUPS_SQL = r"""
