@@ -37,7 +37,8 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
 
 def whole_text(text: ColumnOrName) -> Column:
     """The text that operators work on: null is empty, and bytes that are no UTF-8 become U+FFFD."""
-    return F.make_valid_utf8(F.coalesce(column(text).cast("string"), F.lit("")))
+    # A column that is named twice is not inlined. Spark 4.1 cannot plan a Python call on nested lambdas.
+    return F.when(F.isnull(text), "").otherwise(F.make_valid_utf8(column(text).cast("string")))
 
 
 def map_texts(
