@@ -16,12 +16,12 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stockframe.functions.columns import ColumnOrName, free_name, named
 from stockframe.llm import ragged
-from stockframe.llm.expressions import concatenated, let, literal
+from stockframe.llm.expressions import concatenated, constant, let, literal
 from stockframe.llm.merging import LONG_WORD, merge_word
 from stockframe.llm.text import (
     BLOCK_BYTES,
@@ -33,7 +33,6 @@ from stockframe.llm.text import (
     split_for_bpe,
     whole_text,
 )
-from stockframe.session import temporary_settings
 from stockframe.storage import stage
 
 WORD_TABLE_BYTES = 64 << 20
@@ -49,8 +48,6 @@ _WORD_EDGE = _NO_MERGE | (1 << 30) - 1
 
 # Spark searches a map from its start, so the rank map is dealt into this many small ones. It is prime.
 _BUCKETS = 16381
-# Spark prints a plan, with its literals, each time that it adapts it, and keeps the text.
-_TERSE_PLANS = {"spark.sql.adaptive.enabled": "false", "spark.sql.maxPlanStringLength": "10000"}
 
 
 class ByteBpe:
@@ -78,8 +75,10 @@ class ByteBpe:
         or not, and earlier columns of these names are replaced.
         """
         split = partial(split_for_bpe, classes=character_classes())
-        table = docs.sparkSession.sparkContext.broadcast(
-            tuple(_WordTable.of(self._fold_repeated_words(docs, text_col, split, table_bytes), self.ranks))
+        spark = docs.sparkSession
+        fold = partial(self._fold, rank_map=self._rank_map(spark))
+        table = spark.sparkContext.broadcast(
+            tuple(_WordTable.of(self._fold_repeated_words(docs, text_col, split, fold, table_bytes), self.ranks))
         )
         release_memory()
         stretches = map_texts(
@@ -93,11 +92,11 @@ class ByteBpe:
             fields = [stretch["word"].alias("word"), ids.alias("ids")]
             if packed:
                 spellings = [rank.to_bytes(4, "little") for rank in range(max(self.ranks.values()) + 1)]
-                fields.append(concatenated(ids, spellings).alias("bytes"))
+                fields.append(concatenated(spark, ids, spellings).alias("bytes"))
             return F.struct(*fields)
 
         def folded(stretch: Column) -> Column:
-            with_ids = let(self._fold(stretch["word"]), lambda ids: filled(stretch, ids))
+            with_ids = let(fold(stretch["word"]), lambda ids: filled(stretch, ids))
             return F.when(F.size(stretch["word"]) > 0, with_ids).otherwise(stretch)
 
         name = free_name("_stretches", docs)
@@ -106,12 +105,18 @@ class ByteBpe:
             results["packed_ids"] = F.array_join(F.col(name)["bytes"].cast("array<string>"), "").cast("binary")
         return docs.withColumn(name, F.transform(stretches, folded)).withColumns(results).drop(name)
 
-    def decode(self, token_ids: ColumnOrName) -> Column:
-        """The bytes that an array of ids stands for. Null stays null; an unknown or null id adds nothing."""
+    def decode(self, token_ids: ColumnOrName, spark: SparkSession | None = None) -> Column:
+        """The bytes that an array of ids stands for. Null stays null; an unknown or null id adds nothing.
+
+        The expression is for use in ``spark``, by default the active session.
+        """
         by_id = {rank: token for token, rank in self.ranks.items()}
-        return concatenated(token_ids, [by_id.get(rank, b"") for rank in range(max(by_id) + 1)]).alias("decoded")
+        pieces = [by_id.get(rank, b"") for rank in range(max(by_id) + 1)]
+        return concatenated(spark or SparkSession.active(), token_ids, pieces).alias("decoded")
 
-    def _fold_repeated_words(self, docs: DataFrame, text_col: str, split: partial, table_bytes: int) -> pa.Table:
+    def _fold_repeated_words(
+        self, docs: DataFrame, text_col: str, split: partial, fold: partial, table_bytes: int
+    ) -> pa.Table:
         """``word`` and ``ids`` of the empty word, and of the most frequent that fit into ``table_bytes``."""
 
         def count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -142,9 +147,8 @@ class ByteBpe:
         byte_array = F.expr("transform(sequence(1, length(word)), i -> int(conv(hex(substring(word, i, 1)), 16, 10)))")
         chosen = repeated.rows.where(F.col("frequency") > too_rare)
         release_memory()
-        with temporary_settings(docs.sparkSession, _TERSE_PLANS):
-            spread = chosen.repartition(docs.sparkSession.sparkContext.defaultParallelism)
-            table = spread.select("word", self._fold(byte_array).alias("ids")).toArrow()
+        spread = chosen.repartition(docs.sparkSession.sparkContext.defaultParallelism)
+        table = spread.select("word", fold(byte_array).alias("ids")).toArrow()
         repeated.release()
         # A word that is a token is never split, even if no chain of merges leads to it.
         unreachable = [token for token, parts in self._last_merges.items() if len(parts) > 2]
@@ -156,7 +160,7 @@ class ByteBpe:
         """Each token just before its last merge. Wherever a token arises, it arises from these two."""
         return {token: merge_word(token, self.ranks, 2) for token in self.ranks if len(token) > 1}
 
-    def _rank_map(self) -> Column:
+    def _rank_map(self, spark: SparkSession) -> Column:
         """From a pair of tokens that merge to the cell of the left one."""
         buckets: list[dict[int, int]] = [{} for _ in range(_BUCKETS)]
         for token, parts in self._last_merges.items():
@@ -164,13 +168,13 @@ class ByteBpe:
                 left, right = (self.ranks[part] for part in parts)
                 pair = right << _ID_BITS | left
                 buckets[pair % _BUCKETS][pair] = self.ranks[token] << _ID_BITS | left
-        return literal(buckets, "array<map<string, bigint>>").cast("array<map<bigint, bigint>>")
+        return constant(spark, buckets, pa.map_(pa.int64(), pa.int64()))
 
-    def _fold(self, word: Column) -> Column:
+    def _fold(self, word: Column, rank_map: Column) -> Column:
         """The ids of a word of at most ``LONG_WORD`` bytes, signed or not."""
         byte_ids = literal([self.ranks[bytes([value])] for value in range(256)], "array<bigint>")
         unmerged = F.transform(word, lambda byte: byte_ids[byte.bitwiseAND(0xFF)])
-        return let(self._rank_map(), lambda rank_map: let(unmerged, lambda ids: _fold_merges(ids, rank_map)))
+        return let(rank_map, lambda ranks: let(unmerged, lambda ids: _fold_merges(ids, ranks)))
 
 
 def _fold_merges(ids: Column, rank_map: Column) -> Column:

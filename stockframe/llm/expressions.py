@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-import base64
+import hashlib
 import json
 from collections.abc import Callable, Sequence
 from typing import Any
 
-from pyspark.sql import Column
+import pyarrow as pa
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from stockframe.functions.columns import ColumnOrName
@@ -18,6 +19,18 @@ def literal(value: Any, data_type: str) -> Column:
     return F.from_json(F.lit(json.dumps(value, separators=(",", ":"))), data_type)
 
 
+def constant(spark: SparkSession, values: Sequence, element_type: pa.DataType) -> Column:
+    """A very large array as a session variable, which the optimizer turns into a literal in binary form.
+
+    Spark prints every other literal in full, many times for each plan, and the driver keeps that text.
+    """
+    name = f"constant_{hashlib.sha256(repr((values, element_type)).encode()).hexdigest()[:24]}"
+    holder = spark.createDataFrame(pa.table({"value": pa.array([values], pa.list_(element_type))}))
+    spark.sql(f"DECLARE OR REPLACE VARIABLE {name} {holder.dtypes[0][1]}")
+    spark.sql(f"SET VARIABLE {name} = (SELECT value FROM {{holder}})", holder=holder)
+    return F.col(f"system.session.{name}")
+
+
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
     """``body(value)`` with ``value`` computed once. Inside a lambda Spark shares no subexpressions."""
     return F.aggregate(F.array(), value, lambda same, _: same, body)
@@ -39,11 +52,11 @@ def running(values: Column, combine: Callable[[Column, Column], Column]) -> Colu
     return let(values, scanned)
 
 
-def concatenated(numbers: ColumnOrName, pieces: Sequence[bytes]) -> Column:
+def concatenated(spark: SparkSession, numbers: ColumnOrName, pieces: Sequence[bytes]) -> Column:
     """The binary ``pieces`` that an array of numbers names, end to end. Other numbers add nothing."""
-    table = literal([base64.b64encode(piece).decode() for piece in pieces], "array<binary>").cast("array<string>")
+    table = constant(spark, pieces, pa.binary())
     # Spark joins only strings in one pass. The casts keep every byte, also of half a character.
-    return F.array_join(F.transform(numbers, lambda number: F.get(table, number)), "").cast("binary")
+    return F.array_join(F.transform(numbers, lambda number: F.get(table, number).cast("string")), "").cast("binary")
 
 
 def blocks_for(count: Column, block_size: int | Column) -> Column:

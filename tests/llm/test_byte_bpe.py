@@ -15,6 +15,7 @@ from stockframe.llm.corpus import multilingual_bpe
 from stockframe.llm.merging import merge_word
 from stockframe.llm.text import character_classes, split_for_bpe
 from tests.llm.samples import ODD_TEXTS, documents, frame, scrambled_texts, with_clutter
+from tests.plans import executed_plans
 
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
@@ -59,6 +60,13 @@ def test_ids_equal_tiktoken_and_decode_exactly_whatever_the_table_holds(spark, b
     assert rows["decoded"].to_pylist() == [(text or "").encode() for text in texts]
 
 
+def test_the_vocabulary_stays_out_of_the_plan_text(spark, bpe):
+    with executed_plans(spark) as plans:
+        encoded = bpe.encode(documents(spark, ["one two two"]), packed=True)
+        assert encoded.select("packed_ids", bpe.decode("token_ids")).first().decoded == b"one two two"
+    assert sum(map(len, plans)) < 100_000
+
+
 def test_ranks_out_of_order_and_tokens_that_no_merge_reaches(spark):
     odd = small_bpe(b"abc", b"aaa", b"bc", b"aa", b"ab", b"xyz", b"abcabc")
     texts = ["abc", "abcabcab", "aaaaaaa", "xyz", "xyzxyz xyz", "aabc"]
