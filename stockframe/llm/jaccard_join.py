@@ -6,7 +6,8 @@ bitmaps near its root, so three steps that lose no link first plant many small t
 1. A document with too many shingles that no other has cannot link, and of equal sets one stands for
    all. Counting a fixed share of the hashes proves this for most documents.
 2. The others count all their shingles. Two sets that link share one of the rarest few of each.
-3. Each such shingle names the least document that has it, and a set joins the trees of these anchors.
+3. Each such shingle names the least document of like size that has it, and a set joins the trees of
+   these anchors. A digest that quotes thousands of short texts so stays out of all their trees.
 
 Shingles are compared as 64-bit hashes. Counts are aggregated before they are shuffled, and a large
 tree is cut into tiles, so neither a common passage nor a crowd of copies meets in one task.
@@ -167,10 +168,12 @@ class JaccardJoin:
     def _plant_trees(self, sets: DataFrame) -> tuple[DataFrame, int]:
         """One row per ``tree`` and set in it, with the tree's ``tiles`` and sets ``per_tile``; and the most tiles."""
         rarest = F.slice("shingles", 1, (F.size("shingles") - self._least_overlap() + 1).cast("int"))
-        prefixes = sets.select("id", "size", F.explode(rarest).alias("shingle"))
-        anchors = prefixes.groupBy("shingle").agg(F.min("id").alias("tree"), F.count("*").alias("holders"))
-        leaves = lookup(prefixes, anchors.where("holders > 1"), "shingle", "inner").select("tree", "id", "size")
-        leaves = stage(leaves.distinct()).rows
+        # Two sets meet in the band of the smaller, which is at least as large as their overlap.
+        bands = F.sequence(*(F.floor(F.log2(size) / 3) for size in (self._least_overlap(), F.col("size"))))
+        prefixes = sets.select("id", "size", F.explode(bands).alias("band"), F.explode(rarest).alias("shingle"))
+        anchors = prefixes.groupBy("shingle", "band").agg(F.min("id").alias("tree"), F.count("*").alias("holders"))
+        leaves = lookup(prefixes, anchors.where("holders > 1"), ["shingle", "band"], "inner")
+        leaves = stage(leaves.select("tree", "id", "size").distinct()).rows
         per_tile = F.expr(f"greatest(1, least({self.tile_sets}, {self.tile_shingles} DIV max(size)))")
         trees = stage(
             leaves.groupBy("tree").agg(per_tile.alias("per_tile"), blocks_for(F.count("*"), per_tile).alias("tiles")),

@@ -106,6 +106,20 @@ def test_pairs_lose_no_link_between_different_sets(spark):
     ]
 
 
+def test_digests_of_many_short_texts_are_not_copied_into_their_trees(spark, monkeypatch):
+    walk, sent = JaccardJoin._walk, []
+
+    def weighed(self, meetings, sets, every_link):
+        sent.append(meetings.join(sets, "id").selectExpr("sum(size(shingles))").first()[0])
+        return walk(self, meetings, sets, every_link)
+
+    monkeypatch.setattr(JaccardJoin, "_walk", weighed)
+    texts = [numbered(f"short{n}x", range(100)) for n in range(1_000)]
+    groups = JaccardJoin().groups(documents(spark, [*texts, " ".join(texts), " ".join(reversed(texts))]))
+    assert groups.where("doc_id != component_id").select("doc_id", "component_id").collect() == [(1_001, 1_000)]
+    assert sum(sent) <= 3 * 100 * 1_000
+
+
 def test_one_row_of_each_group_stays(spark):
     text, other = numbered("w", range(100)), numbered("v", range(100))
     rows = [(5, text), (5, text), (7, text + " more"), (8, text), (None, text)]
