@@ -37,7 +37,7 @@ def bpe_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | None
         "doc_id",
         F.size("token_ids").cast("long").alias("n_tokens"),
         F.sha2("packed_ids", 256).alias("ids_sha256"),
-        F.sha2(bpe.decode("token_ids"), 256).alias("decoded_sha256"),
+        F.sha2(bpe.decode("token_ids", spark), 256).alias("decoded_sha256"),
     )
 
 
@@ -84,7 +84,9 @@ def document_shards(spark: SparkSession, data_dir: str, output_dir: str | None =
     sharding = Sharding(size="size", key="doc_id", group="text_hash")
     store = SlotMapStore(spark, output_dir or new_folder(spark, "slot-maps"))
     earlier = store.load()
-    store.save(sharding.rebalance(records, earlier, SHARDS) if earlier else sharding.plan(records, SHARDS))
+    store.save(
+        sharding.rebalance(records, earlier, SHARDS, split_heavy=True) if earlier else sharding.plan(records, SHARDS)
+    )
     placed = number_rows(sharding.assign(records, store.load()), "place", ["virtual_slot", "doc_id"], within="shard")
     return placed.selectExpr(
         "doc_id",

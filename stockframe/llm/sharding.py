@@ -1,8 +1,8 @@
 """Sharding by fixed virtual slots, with built-in functions only.
 
-A record hashes into one of some thousand slots and never leaves it. A small, versioned map deals
-the slots to shards by their bytes. Rebalancing edits that map, so only the records of the slots
-that change hands have to move.
+A record hashes into one of some thousand slots. A small, versioned map deals the slots to shards by
+their bytes. Rebalancing edits that map and leaves every record in its slot, so only the records of the
+slots that change hands have to move.
 """
 
 from __future__ import annotations
@@ -33,6 +33,8 @@ class SlotMap:
 
     def moves_from(self, earlier: SlotMap) -> dict[int, tuple[int, int]]:
         """The old and the new shard of each slot that changed hands."""
+        if (earlier.split_groups, len(earlier.owners)) != (self.split_groups, len(self.owners)):
+            raise ValueError("These maps put records into different slots; list the moves with Sharding.moved.")
         return {slot: pair for slot, pair in enumerate(zip(earlier.owners, self.owners)) if pair[0] != pair[1]}
 
 
@@ -56,9 +58,9 @@ class Sharding:
     """What is sharded: records of ``size`` bytes that are told apart by ``key``.
 
     Records with an equal ``group`` share a slot, and so a shard, unless the group alone outweighs a
-    shard; then it is spread by ``key``. A null group or key is a value like any other, and a null or
-    negative size is 0. Repeated rows all count and stay together. An empty table gives a map that
-    deals the slots in turn, and ties go to the lower slot and shard.
+    shard when the map is planned; then it is spread by ``key``. A null group or key is a value like any
+    other, and a null or negative size is 0. Repeated rows all count and stay together. An empty table
+    gives a map that deals the slots in turn, and ties go to the lower slot and shard.
     """
 
     size: ColumnOrName
@@ -67,15 +69,21 @@ class Sharding:
 
     def plan(self, rows: DataFrame, shards: int, slots: int = SLOTS) -> SlotMap:
         """Version 1 of a map that gives ``shards`` shards near equal bytes."""
-        return self.rebalance(rows, SlotMap(0, shards, [shards] * slots, []))
+        return self.rebalance(rows, SlotMap(0, shards, [shards] * slots, []), split_heavy=True)
 
     def rebalance(
-        self, rows: DataFrame, current: SlotMap, shards: int | None = None, tolerance: float = 0.002
+        self,
+        rows: DataFrame,
+        current: SlotMap,
+        shards: int | None = None,
+        tolerance: float = 0.002,
+        split_heavy: bool = False,
     ) -> SlotMap:
         """The next version of ``current`` for today's ``rows``, perhaps with another number of shards.
 
         Slots move only from overfull or removed shards, until the fullest and the emptiest shard differ
-        by ``tolerance`` of a fair share or no move helps.
+        by ``tolerance`` of a fair share or no move helps. A group that has come to outweigh a shard stays in
+        its slot. ``split_heavy`` spreads it instead, which is the only way for a record to change its slot.
         """
         shards, slots = current.shards if shards is None else shards, len(current.owners)
         if not 0 < shards <= slots:
@@ -83,7 +91,7 @@ class Sharding:
         split_groups = current.split_groups
         weights = self._slot_bytes(rows, slots, split_groups)
         fair_share = sum(weights) / shards
-        if heavy := [slot for slot, weight in enumerate(weights) if weight > fair_share]:
+        if split_heavy and (heavy := [slot for slot, weight in enumerate(weights) if weight > fair_share]):
             # Fewer than ``shards`` groups can each outweigh a shard.
             outweighing = (
                 rows.where(self._slot(slots, split_groups).isin(heavy))
@@ -102,6 +110,11 @@ class Sharding:
         slot = self._slot(len(slot_map.owners), slot_map.split_groups)
         return rows.withColumns({"virtual_slot": slot, "shard": literal(slot_map.owners, "array<int>")[slot]})
 
+    def moved(self, rows: DataFrame, earlier: SlotMap, later: SlotMap) -> DataFrame:
+        """The ``rows`` whose shard differs between any two maps, assigned by the later and with their ``old_shard``."""
+        placed = self.assign(self.assign(rows, earlier).withColumn("old_shard", F.col("shard")), later)
+        return placed.where("shard != old_shard")
+
     def write(self, rows: DataFrame, slot_map: SlotMap, path: str) -> None:
         """Write ``rows`` to the new folder ``path``, one subfolder per shard. Many tasks share each shard."""
         self.assign(rows, slot_map).hint("rebalance", "shard", "virtual_slot").write.parquet(path, partitionBy="shard")

@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 
 import pytest
+import xxhash
 from pyspark.sql import functions as F
 
 from stockframe.llm.sharding import Sharding, SlotMapStore
@@ -61,6 +62,32 @@ def test_only_a_group_that_outweighs_a_shard_is_split(records, text):
     assert sizes[-1] < 1.005 * sizes[0] and split.collect() == [(text, 8)]
 
 
+def test_slots_and_shards_equal_a_plain_recount(records, first_map):
+    sizes = [0] * 8
+    for row in SHARDING.assign(records, first_map).collect():
+        slot = xxhash.xxh64_intdigest(row.text.encode(), seed=42) % len(first_map.owners)
+        assert (row.virtual_slot, row.shard) == (slot, first_map.owners[slot])
+        sizes[row.shard] += row.bytes
+    assert max(sizes) - min(sizes) <= 0.002 * sum(sizes) / 8
+
+
+def test_the_listed_moves_are_exact_when_a_group_comes_to_outweigh_a_shard(spark, records, first_map):
+    grown = records.union(frame(spark, [(-key, "copied", 5_000) for key in range(1, 1_001)], SCHEMA))
+    before = SHARDING.assign(grown, first_map).collect()
+
+    def shards_under(slot_map) -> dict[int, int]:
+        return dict(SHARDING.assign(grown, slot_map).select("key", "shard").collect())
+
+    fixed, spread = (SHARDING.rebalance(grown, first_map, split_heavy=split) for split in (False, True))
+    moves = fixed.moves_from(first_map)
+    assert {row.key: moves.get(row.virtual_slot, [row.shard])[-1] for row in before} == shards_under(fixed)
+    with pytest.raises(ValueError, match="different slots"):
+        spread.moves_from(first_map)
+    moved = SHARDING.moved(grown, first_map, spread).collect()
+    assert {row.key: row.shard for row in before + moved} == shards_under(spread)
+    assert len({row.shard for row in moved if row.key < 0}) == 7
+
+
 def test_odd_rows_are_all_written_and_an_empty_table_deals_in_turn(spark, output_dir):
     odd = [(None, None, None), (1, "a", -5), (2, "b", 10**12), (3, "", 1), (3, "", 1)]
     rows = with_clutter(frame(spark, odd, SCHEMA), "shard", "slot", "hash")
