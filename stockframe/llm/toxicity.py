@@ -30,6 +30,7 @@ from stockframe.llm.text import (
     span_hashes,
     whole_text,
 )
+from stockframe.storage import stage
 
 TOXIC_FROM = 0.3
 
@@ -101,28 +102,28 @@ def fit_toxicity(
     classes = character_classes()
 
     def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        examples, targets, room = [], [], max_bytes
+        examples, targets = [], []
         for batch in batches:
-            offsets = ragged.from_binary(batch["text"])[1]
-            fitting = batch[: np.searchsorted(offsets[1:], room, "right")]
-            room -= offsets[-1]
-            targets += fitting["label"].to_pylist()
-            for some in ragged.slices(fitting["text"], SLICE_BYTES):
+            targets += batch["label"].to_pylist()
+            for some in ragged.slices(batch["text"], SLICE_BYTES):
                 rows, features = _distinct(*_features(some, classes))
                 examples += np.split(features.astype(np.int32), np.searchsorted(rows, np.arange(1, len(some))))
         bias, weights = _learn(examples, targets, settings)
         kept = np.flatnonzero(weights)
         yield pa.record_batch({"feature": np.append(kept, _BIAS), "weight": [*weights[kept].tolist(), bias]})
 
+    offered = texts.join(F.broadcast(chosen), "id").select("text", "label").distinct()
+    sample = stage(offered.withColumns({"draw": F.xxhash64("text", "label"), "bytes": F.octet_length("text")}))
+    sizes = sample.rows.select("draw", "bytes").orderBy("draw").take(max_rows)
+    fitting = sizes[: np.searchsorted(np.cumsum([size for _, size in sizes]), max_bytes, "right")]
     learned = dict(
-        texts.join(F.broadcast(chosen), "id")
-        .select("text", "label")
-        .distinct()
+        sample.rows.where(F.col("draw") <= (fitting[-1].draw if fitting else None))
         .repartition(1)
-        .sortWithinPartitions(F.xxhash64("text", "label"))
+        .sortWithinPartitions("draw")
         .mapInArrow(learn, "feature long, weight double")
         .collect()
     )
+    sample.release()
     return ToxicityModel(bias=learned.pop(_BIAS, _log_odds(_PRIOR_RATE)), weights=learned)
 
 
