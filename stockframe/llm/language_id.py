@@ -13,12 +13,12 @@ from collections.abc import Mapping
 import numpy as np
 import pyarrow as pa
 import zstandard
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stockframe.functions.columns import free_name, named
 from stockframe.llm import ragged
-from stockframe.llm.expressions import literal
+from stockframe.llm.expressions import let, literal
 from stockframe.llm.text import LETTER, character_classes, lower_case_points, map_texts, runs, whole_text
 from stockframe.operators.relational import union_all
 from stockframe.storage import stage
@@ -26,10 +26,9 @@ from stockframe.storage import stage
 UNDETERMINED = "und"
 MIN_MARGIN = 0.01
 
-# A dictionary takes this much from the middle of each document, so that many documents are heard.
+# Whole texts are cut into excerpts of this length, and each excerpt is drawn for the sample on its own.
 _EXCERPT_CHARS = 1000
 _SNIPPET = r"(?s).{1,120}\S{0,30}"
-_MODEL_BYTES = 256 << 20
 # A long text is compressed in pieces. As a whole it would be its own dictionary, and every margin would fade.
 _PIECE_BYTES = 4096
 
@@ -41,17 +40,27 @@ _PADDING = bytes(64)
 
 
 def fit_dictionaries(
-    docs: DataFrame, text_col: str = "text", lang_col: str = "lang", dictionary_bytes: int = 256 << 10
+    docs: DataFrame,
+    text_col: str = "text",
+    lang_col: str = "lang",
+    dictionary_bytes: int = 256 << 10,
+    model_bytes: int = 64 << 20,
 ) -> dict[str, bytes]:
-    """A dictionary of at most ``dictionary_bytes`` for each language, the commonest language first.
+    """A dictionary for each language, the commonest language first.
 
-    That size also bounds the sample: excerpts of the distinct texts of lowest hash, about twice as many
-    as would fill it. Rows without a language or without letters teach nothing, and copies count once.
+    Each has at most ``dictionary_bytes``, and at most an even share of ``model_bytes``. That size also bounds
+    the sample: excerpts from anywhere in the texts, drawn by hash, about twice as many as would fill it.
+    Rows without a language or without letters teach nothing, and copies count once.
 
     Labelled texts quote other languages and share boilerplate, which would draw foreign texts to their
     dictionary. Each half of the sample therefore judges the other, snippet by snippet.
     """
-    snippets, languages = _sample(docs, text_col, lang_col, dictionary_bytes)
+    labelled = _labelled(docs, text_col, lang_col)
+    sizes = labelled.select("lang", F.explode("draws").alias("draw")).groupBy("lang")
+    counted = sizes.agg(F.approx_count_distinct("draw")).collect()
+    languages = dict(sorted(counted, key=lambda row: (-row[1], row[0])))
+    dictionary_bytes = min(dictionary_bytes, model_bytes // max(len(languages), 1))
+    snippets = _sample(labelled, languages, dictionary_bytes)
 
     def dictionaries_of(rows: DataFrame) -> dict[str, bytes]:
         offered, trusted = defaultdict(list), defaultdict(list)
@@ -70,27 +79,31 @@ def fit_dictionaries(
     return dictionaries_of(judged.withColumn("foreign", F.expr("lang_pred != lang AND NOT lang_rejected")))
 
 
-def _sample(docs: DataFrame, text_col: str, lang_col: str, dictionary_bytes: int) -> tuple[DataFrame, list[str]]:
-    """Snippets with their ``lang``, their text's ``draw`` and their ``pos`` in it; and the languages by size."""
-    labelled = (
+def _labelled(docs: DataFrame, text_col: str, lang_col: str) -> DataFrame:
+    """``lang`` and ``text`` of the rows that can teach, with ``draws``: a number from 0 to 1 for each excerpt."""
+
+    def draws(digest: Column) -> Column:
+        starts = F.sequence(F.lit(1), F.greatest(F.length("text"), F.lit(1)), F.lit(_EXCERPT_CHARS))
+        return F.transform(starts, lambda start: F.xxhash64(digest, start) / 2.0**64 + 0.5)
+
+    return (
         docs.select(named(lang_col).cast("string").alias("lang"), whole_text(named(text_col)).alias("text"))
         .where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
-        .withColumn("draw", F.xxhash64("text") / 2.0**64 + 0.5)
+        .withColumn("draws", let(F.xxhash64("text"), draws))
     )
-    most = _MODEL_BYTES // dictionary_bytes
-    sizes = labelled.groupBy("lang").agg(F.approx_count_distinct("draw").alias("texts"))
-    commonest_first = dict(sizes.orderBy(F.desc("texts"), "lang").take(most + 1))
-    if len(commonest_first) > most:
-        raise ValueError(f"Over {most} languages do not fit into memory; choose smaller dictionaries.")
-    shares = {lang: max(16, 2 * dictionary_bytes / _EXCERPT_CHARS) / texts for lang, texts in commonest_first.items()}
-    middle = F.greatest(F.lit(1), F.expr(f"(length(text) - {_EXCERPT_CHARS}) DIV 2")).cast("int")
+
+
+def _sample(labelled: DataFrame, excerpts: Mapping[str, int], dictionary_bytes: int) -> DataFrame:
+    """Snippets with their ``lang``, their excerpt's ``draw`` and their ``pos`` in it."""
+    shares = {lang: max(16, 2 * dictionary_bytes / _EXCERPT_CHARS) / count for lang, count in excerpts.items()}
     snippets = (
-        labelled.where(F.col("draw") <= literal(shares, "map<string, double>")[F.col("lang")])
-        .select("lang", "draw", F.substring("text", middle, _EXCERPT_CHARS).alias("text"))
+        labelled.select("lang", "text", F.posexplode("draws").alias("number", "draw"))
+        .where(F.col("draw") <= literal(shares, "map<string, double>")[F.col("lang")])
+        .selectExpr("lang", "draw", f"substring(text, 1 + number * {_EXCERPT_CHARS}, {_EXCERPT_CHARS}) AS text")
         .distinct()
         .select("lang", "draw", F.posexplode(F.regexp_extract_all("text", F.lit(_SNIPPET), 0)).alias("pos", "text"))
     )
-    return stage(snippets).rows, list(commonest_first)
+    return stage(snippets).rows
 
 
 def identify_language(

@@ -2,12 +2,20 @@
 
 from __future__ import annotations
 
+import math
 import random
+import re
+from collections import Counter, defaultdict
 
+import numpy as np
+import pyarrow as pa
 import pytest
+import zstandard
 from pyspark.sql import functions as F
 
+from stockframe.llm import toxicity
 from stockframe.llm.language_id import fit_dictionaries, identify_language
+from stockframe.llm.text import character_classes
 from stockframe.llm.toxicity import TOXIC_FROM, fit_toxicity, score_toxicity
 from tests.llm.samples import documents, frame, with_clutter
 
@@ -42,6 +50,31 @@ def test_dictionaries_are_bounded_and_do_not_depend_on_partitions(labelled, dict
     assert fit_dictionaries(labelled.repartition(7), dictionary_bytes=8_000) == dictionaries
 
 
+def test_any_part_of_a_text_can_teach_and_many_languages_share_the_budget(spark):
+    ends = frame(spark, [("dawn " * 400 + "noon " * 2_000 + "dusk " * 400, "aa")], "text string, lang string")
+    assert set(fit_dictionaries(ends)["aa"].split()) == {b"dawn", b"noon", b"dusk"}
+    many = frame(spark, [(prose("aa", n, 20), f"l{n}") for n in range(40)], "text string, lang string")
+    shared = fit_dictionaries(many, model_bytes=2_000)
+    assert len(shared) == 40 and sum(map(len, shared.values())) <= 2_000
+
+
+def test_the_language_is_that_of_the_least_size_under_plain_zstandard(spark, dictionaries):
+    def size(lang: str, text: str) -> int:
+        raw = zstandard.ZstdCompressionDict(dictionaries[lang], dict_type=zstandard.DICT_TYPE_RAWCONTENT)
+        return len(zstandard.ZstdCompressor(level=19, dict_data=raw).compress(text.encode()))
+
+    blends = [(main, other, seed) for main in SYLLABLES for other in SYLLABLES for seed in range(800, 820)]
+    texts = [f"{prose(main, seed, 50)} {prose(other, -seed, seed % 10)}" for main, other, seed in blends]
+    compared = 0
+    for text, row in zip(texts, judged(spark, dictionaries, texts)):
+        (least, lang), (second, _), _ = sorted((size(lang, text), lang) for lang in dictionaries)
+        # The two compressors have different settings, which may turn a call that is close for either.
+        if min(row.lang_margin, 1 - least / second) > 0.05:
+            assert row.lang_pred == lang
+            compared += 1
+    assert compared > 120
+
+
 def test_foreign_passages_stay_out_of_a_dictionary(spark, labelled):
     quoting = frame(spark, [(f"{prose('aa', 700)} {prose('cc', 701)}", "aa")], "text string, lang string")
     assert fit_dictionaries(labelled.union(quoting))["aa"].decode().count("жу") < prose("cc", 701).count("жу") / 3
@@ -113,6 +146,44 @@ def test_words_bigrams_and_skip_grams_are_learned_into_few_weights(spark, model)
     assert 3 <= len(model.weights) < 100
 
 
+def test_hashed_features_are_shared_exactly_where_plain_ones_are():
+    def plain(text: str) -> set:
+        words = re.findall(r"[^\W_]+", text.lower())
+        pairs = {(gap > 1, *pair) for gap in (1, 2, 3) for pair in zip(words, words[gap:])}
+        return pairs | {(cut, word[:cut]) for word in words for cut in (None, 5, 6)}
+
+    texts = ["You utter, utter FOOL!", "you are no fool", "foolish fools utterly fooled", "", "Go away 2 você"]
+    rows, features = toxicity._features(pa.array(texts), character_classes())
+    hashed, named = [set(features[rows == row]) for row in range(len(texts))], list(map(plain, texts))
+    assert [len(a & b) for a in hashed for b in hashed] == [len(a & b) for a in named for b in named]
+
+
+def test_the_learner_equals_the_published_update_on_scalars():
+    chance, settings = random.Random(3), toxicity.Ftrl(l1=0.5, l2=0.1, epochs=2)
+    examples = [np.array(chance.sample(range(30), 5)) for _ in range(200)]
+    targets = [int(min(example) < 2) for example in examples]
+    rate = (sum(targets) + 0.1) / 201
+    seen = Counter((feature, target) for example, target in zip(examples, targets) for feature in example)
+    bias, bias_squares, z, n = math.log(rate / (1 - rate)), 0.0, defaultdict(float), defaultdict(float)
+    x = [abs(math.log((seen[i, 1] + 10 * rate) / (seen[i, 0] + 10 * (1 - rate))) - bias) for i in range(30)]
+
+    def weight(i: int) -> float:
+        pace = (settings.beta + math.sqrt(n[i])) / settings.alpha + settings.l2
+        return 0.0 if abs(z[i]) <= settings.l1 else (math.copysign(settings.l1, z[i]) - z[i]) / pace
+
+    shuffler = np.random.default_rng(settings.seed)
+    for number in np.concatenate([shuffler.permutation(200) for _ in range(settings.epochs)]):
+        error = 1 / (1 + math.exp(-bias - sum(weight(i) * x[i] for i in examples[number]))) - targets[number]
+        for i in examples[number]:
+            gradient = error * x[i]
+            z[i] += gradient - (math.sqrt(n[i] + gradient**2) - math.sqrt(n[i])) / settings.alpha * weight(i)
+            n[i] += gradient**2
+        bias_squares += error**2
+        bias -= settings.alpha * error / (settings.beta + math.sqrt(bias_squares))
+    learned_bias, learned = toxicity._learn(examples, targets, settings)
+    assert [learned_bias, *learned[:30]] == pytest.approx([bias, *(weight(i) * x[i] for i in range(30))], abs=1e-3)
+
+
 def test_an_insult_counts_at_the_end_of_a_very_long_text_and_when_inflected(spark, model):
     clean = " ".join(random.Random(0).choices(WORDS[:10], k=400_000))
     plain, insulting, inflected = scores(spark, model, [clean, f"{clean} GRUMBLESNOUT!", "grumblesnouts"])

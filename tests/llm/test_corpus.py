@@ -76,6 +76,17 @@ def test_document_lengths(spark, data_dir, docs):
     ]
 
 
+def test_null_and_empty_texts_count_as_no_bytes_and_no_tokens(spark, tmp_path):
+    blank, nothing = frame(spark, [(1, None), (2, "")], DOCUMENT), hashlib.sha256().hexdigest()
+    blank.write.parquet(f"{tmp_path}/documents.parquet")
+    assert {row[1:] for row in queries.bpe_round_trip(spark, str(tmp_path)).collect()} == {(0, nothing, nothing)}
+    assert {row[1:] for row in queries.document_lengths(spark, str(tmp_path)).collect()} == {(0, 0, False)}
+    assert {row[1:3] for row in queries.document_shards(spark, str(tmp_path)).collect()} == {(1, 0)}
+    added = ["token_ids", "n_tokens", "round_trip"]
+    encoded = corpus_pipeline.encode(spark, with_clutter(blank, *added), str(tmp_path))
+    assert encoded.select(*added).collect() == [([], 0, True)] * 2
+
+
 def test_languages_of_held_out_documents(spark, data_dir, docs):
     rows = sorted(queries.document_languages(spark, data_dir).collect())
     assert [row.held_out for row in rows] == [zlib.crc32(str(doc["doc_id"]).encode()) % 4 == 2 for doc in docs]
