@@ -3,11 +3,13 @@
 Every stage takes the session, the documents that the stage before it kept, and the data folder whose
 labelled documents its model learns from. All but the last return the columns that they were given,
 extra ones included, and an empty table passes through all of them. Texts count whole at any length.
+The two classifiers judge each row by its text alone, so repeated rows stay or go together.
 """
 
 from __future__ import annotations
 
 from argparse import ArgumentParser
+from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -27,7 +29,7 @@ RECIPE = Recipe(corpus.MIX_LEVELS, share=0.8, max_epochs=1)
 
 
 def keep_clear_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop the documents whose language is a close call, and those that are null or have no letter."""
+    """Drop the documents whose language is a close call or a tie, and those that are null or have no letter."""
     judged = identify_language(_wrapped(docs, "text"), corpus.language_dictionaries(spark, data_dir))
     return judged.where("NOT lang_rejected").select("document.*")
 
@@ -39,22 +41,31 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep one row, with the least id, of each group of repeated rows, copies and near copies."""
+    """Keep one row, with the least id, of each group of repeated rows, copies and near copies.
+
+    Null and empty texts are copies of nothing, so each id keeps one row.
+    """
     return JaccardJoin().deduplicate(docs)
 
 
-def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Thin out the domains, languages and sources that exceed their weights. Null is a branch of its own."""
+def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str, recipe: Recipe = RECIPE) -> DataFrame:
+    """Thin out the domains, languages and sources that exceed their weights.
+
+    Null is a branch of its own, a null or empty text weighs nothing, and repeated rows all count.
+    """
     branches = corpus.with_domain(_wrapped(docs, "doc_id", "text", "lang", "source"))
-    return mix(branches, RECIPE, word_count("text")).rows.select("document.*")
+    return mix(branches, recipe, word_count("text")).rows.select("document.*")
 
 
 def encode(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Replace each text by its ``token_ids`` and ``n_tokens``; ``round_trip`` says that they decode to it."""
+    """Replace each text by its ``token_ids`` and ``n_tokens``; ``round_trip`` says that they decode to it.
+
+    A null or empty text has no tokens. Repeated rows stay, and earlier columns of these three names are replaced.
+    """
     bpe = corpus.multilingual_bpe()
     checks = {
         "n_tokens": F.size("token_ids").cast("long"),
-        "round_trip": bpe.decode("token_ids") == whole_text("text").cast("binary"),
+        "round_trip": bpe.decode("token_ids", spark) == whole_text("text").cast("binary"),
     }
     return bpe.encode(docs).withColumns(checks).drop("text")
 
@@ -68,11 +79,12 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, data_dir: str) -> DataFrame:
+def run(spark: SparkSession, data_dir: str, recipe: Recipe = RECIPE) -> DataFrame:
     """Apply the stages to ``documents``. Each result is written as Parquet and read again by the next stage."""
     docs, written = corpus.read(spark, data_dir, "documents"), None
     for _, step in STAGES:
-        earlier, written = written, stage_result(partial(step, spark, docs, data_dir))
+        settings = {"recipe": recipe} if step is mix_sources else {}
+        earlier, written = written, stage_result(partial(step, spark, docs, data_dir, **settings))
         docs = written.rows
         if earlier:
             earlier.release()
@@ -88,5 +100,7 @@ if __name__ == "__main__":
     parser = ArgumentParser(description=__doc__.splitlines()[0])
     parser.add_argument("data", help="folder of documents.parquet and labels.parquet")
     parser.add_argument("output", help="new folder for the encoded documents")
+    parser.add_argument("--share", type=float, default=RECIPE.share, help="part of the tokens that mixing keeps")
     options = parser.parse_args()
-    run(build_session("corpus-pipeline"), options.data).write.parquet(options.output)
+    encoded = run(build_session("corpus-pipeline"), options.data, replace(RECIPE, share=options.share))
+    encoded.write.parquet(options.output)
