@@ -54,7 +54,10 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("stockframe").setLevel(logging.INFO)
     options = _parser().parse_args(argv)
-    options.run(options)
+    try:
+        options.run(options)
+    except client.ScanError as failure:
+        raise SystemExit(f"{failure} To go on, start again with --run-ts {options.run_ts.isoformat()}") from None
 
 
 def _list(_: Namespace) -> None:
@@ -92,24 +95,30 @@ def _pull(options: Namespace) -> None:
     """Read a collection from the API into an input table."""
     endpoint = _endpoint(options)
     if options.table == "page_fetches":
-        pull.pull_pages(build_session(), endpoint, options.data, _now())
+        pull.pull_pages(build_session(), endpoint, options.data, options.run_ts)
     elif options.table:
-        pull.pull_table(build_session(), endpoint, options.table, options.data, _now())
+        pull.pull_table(build_session(), endpoint, options.table, options.data, options.run_ts)
     else:
-        pull.pull_documents(build_session(), endpoint, options.entity_type, options.data, _now())
+        pull.pull_documents(build_session(), endpoint, options.entity_type, options.data, options.run_ts)
 
 
 def _pull_catalog(options: Namespace) -> None:
     """The daily job: pull the item list from the API, and publish its report and what changed."""
-    run_ts = options.run_ts or _now()
-    diff = pull.pull_catalog(build_session(), _endpoint(options), options.data, options.output, run_ts, options.table)
+    places = options.data, options.output
+    diff = pull.pull_catalog(build_session(), _endpoint(options), *places, options.run_ts, options.table)
     diff.groupBy("change").count().show()
 
 
+def _pull_stock(options: Namespace) -> None:
+    """Pull the stock report and the cards that it links to, and publish it with new and vanished paths."""
+    sheets = pull.pull_stock_report(build_session(), _endpoint(options), options.data, options.output, options.run_ts)
+    sheets.groupBy("sheet", "change").count().show(truncate=False)
+
+
 def _pull_subtrees(options: Namespace) -> None:
     """Export the barcodes of some folders straight from the API."""
     requests = _requests(build_session(), options, options.subfolders)
-    _report(pull.pull_subtrees(_endpoint(options), requests, options.output, _now(), options.format))
+    _report(pull.pull_subtrees(_endpoint(options), requests, options.output, options.run_ts, options.format))
 
 
 def _sync_catalog(options: Namespace) -> None:
@@ -196,6 +205,7 @@ def _parser() -> ArgumentParser:
         added = command(name, run, *shared)
         added.epilog = f"Credentials come from {client.USERNAME_VARIABLE} and {client.PASSWORD_VARIABLE}."
         added.add_argument("--url", required=True, help=address)
+        added.add_argument("--run-ts", type=datetime.fromisoformat, default=_now(), help="repeat it to finish a run")
         added.add_argument("--filter", nargs="*", default=[], help="such as stockMode=positiveOnly")
         added.add_argument("--parameter", nargs="*", default=[], help="passed on as it is, such as expand=agent")
         added.add_argument("--page-size", type=int, default=client.MAX_PAGE_SIZE)
@@ -216,9 +226,10 @@ def _parser() -> ArgumentParser:
     target.add_argument("--entity-type", nargs="+", choices=ENTITY_TYPES, metavar="TYPE")
 
     daily = api_command("pull-catalog", _pull_catalog, "the item list", "--data", "--output")
-    daily.add_argument("--run-ts", type=datetime.fromisoformat, help="repeat it to finish a stopped run")
     daily.add_argument("--table", help="SQL table to keep at the current report")
 
+    api_command("pull-stock", _pull_stock, "the stock report", "--data", "--output")
+
     address = "the address above all entity types"
     api_command("pull-subtrees", _pull_subtrees, address, "--output", "--folder", "--subfolders", "--format")
 

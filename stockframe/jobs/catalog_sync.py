@@ -1,8 +1,8 @@
 """The catalog sync: report a run, label what changed since the baseline, and publish it.
 
-The output folder holds ``reports`` (current and previous), the current report as a CSV ``sheet`` for
-people, ``baseline``, and per run its ``quarantine`` and ``audit`` row. The baseline is saved last and
-so marks a run as complete.
+The output folder holds the current and the previous run as ``reports``, with their change colours, and as
+a CSV ``sheet`` for people; also the ``baseline``, and per run its ``quarantine`` and ``audit`` row. The
+baseline is saved last and so marks a run as complete.
 """
 
 from __future__ import annotations
@@ -47,7 +47,7 @@ class CatalogSync:
     ):
         self.spark = spark
         self.reports = SnapshotStore(spark, f"{output_dir}/reports", keep=2)
-        self.sheet = SnapshotStore(spark, f"{output_dir}/sheet", keep=1, file_format="csv")
+        self.sheet = SnapshotStore(spark, f"{output_dir}/sheet", keep=2, file_format="csv")
         self.baselines = BaselineStore(spark, f"{output_dir}/baseline", first_baseline)
         self.table = table
 
@@ -74,7 +74,7 @@ class CatalogSync:
     def publish(self, report: DataFrame, run_ts: datetime) -> None:
         """Make the labelled report current, with blank review cells. The old one becomes previous."""
         labelled = snapshot_diff(report, self.baselines.load(run_ts), with_disappeared=False)
-        self.reports.publish(run_ts, report_layout(labelled))
+        self.reports.publish(run_ts, change_highlight(report_layout(labelled)))
 
     def finish(self, run_ts: datetime) -> None:
         """Bring the sheet, the SQL table, and last of all the baseline, up to a published report."""
@@ -95,7 +95,7 @@ class CatalogSync:
         if baseline is None:
             return report
         gone = disappeared_rows(report, baseline).withColumn("change", F.lit(DISAPPEARED))
-        return union_aligned(report, gone)
+        return union_aligned(report, change_highlight(gone))
 
 
 def sync_catalog(
@@ -143,7 +143,7 @@ def sync_catalog(
         sync.finish(run_ts)
     if sync.baselines.latest_run() == run_ts:
         parsed.release()
-        return change_highlight(sync.changes(run_ts))
+        return sync.changes(run_ts)
     return change_highlight(snapshot_diff(report_layout(report), sync.baselines.load(run_ts)))
 
 

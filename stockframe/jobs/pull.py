@@ -1,12 +1,14 @@
 """Pulling collections from the API: into the input tables that all other jobs read, or straight to a report.
 
-Nothing is stored unless the whole collection could be read. Invalid elements go to ``quarantine``.
+No table changes unless the whole collection could be read. Until then its answers wait under ``pulls``, and
+starting again with the same run time goes on from them. Invalid elements go to ``quarantine``.
 """
 
 from __future__ import annotations
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,24 +19,28 @@ from stockframe.functions import links
 from stockframe.functions.times import time_literal
 from stockframe.jobs.catalog_sync import CatalogSync
 from stockframe.jobs.exports import export_per_request
+from stockframe.jobs.stock_sync import is_reported, marked_stock_sheets, sync_stock_report
 from stockframe.layout import BARCODE_HEADERS, report_layout
 from stockframe.operators import placement
 from stockframe.operators.catalog import catalog_report, last_per_href
-from stockframe.operators.diff import snapshot_diff
+from stockframe.operators.diff import change_highlight, snapshot_diff
 from stockframe.operators.entities import ENTITY_TYPES
 from stockframe.operators.hierarchy import folder_nodes
 from stockframe.operators.relational import lookup, measured_lookup
 from stockframe.operators.runs import of_runs
 from stockframe.schemas import TABLES
 from stockframe.sinks.exports import export_name, export_table
-from stockframe.sinks.snapshots import SnapshotStore
+from stockframe.sinks.snapshots import SnapshotStore, sheet_name
 from stockframe.sources import api
 from stockframe.sources.client import Endpoint
+from stockframe.sources.ledger import PAGES_PER_FILE, CardLedger, PageLedger
+from stockframe.sources.pages import parse_elements
 from stockframe.sources.tables import MASTER_TABLES, master_store, read_table, read_table_if_exists
-from stockframe.storage import Files, stage
+from stockframe.storage import Files, in_parallel, stage
 
 FEEDS = ("assortment", "stock_rows")
 PULLED_TABLES = (*FEEDS, *MASTER_TABLES)
+_REPORTED_OF_CARD = StructType([TABLES["item_details"][name] for name in ("characteristics", "sale_prices")])
 
 logger = logging.getLogger(__name__)
 
@@ -55,14 +61,42 @@ def pull_catalog(
     """The daily job: pull the item list, publish its report, and return that with the rows that disappeared.
 
     Starting it again with the same ``run_ts`` finishes whatever a stop left undone, and asks the API
-    only if the run is not stored yet. An empty pull, or one older than the published run, gives no rows.
+    only for pages that are not kept yet. An empty pull, or one older than the published run, gives no rows.
     """
     _pull_run(spark, endpoint, "assortment", data_dir, run_ts)
     items, sync = read_table(spark, data_dir, "assortment"), CatalogSync(spark, output_dir, table)
     sync.run(items, run_ts)
     if sync.baselines.latest_run() == run_ts:
         return sync.changes(run_ts)
-    return report_layout(snapshot_diff(catalog_report(items.limit(0)), None))
+    return change_highlight(report_layout(snapshot_diff(catalog_report(items.limit(0)), None)))
+
+
+def pull_stock_report(
+    spark: SparkSession, endpoint: Endpoint, data_dir: str, output_dir: str, run_ts: datetime
+) -> DataFrame:
+    """The stock job: pull the stock report and only the cards that it links to, and add it to the history.
+
+    Returns the two latest sheets with new and vanished paths marked, as ``sync_stock_report`` does. An empty
+    link is none, and a card whose category or prices are unreadable counts as missing. Starting again with
+    the same ``run_ts`` asks only for the pages and cards that are not kept yet.
+    """
+    _pull_run(spark, endpoint, "stock_rows", data_dir, run_ts)
+    if is_reported(spark, output_dir, run_ts):
+        return marked_stock_sheets(spark, output_dir)
+    rows = of_runs(read_table(spark, data_dir, "stock_rows"), [run_ts])
+    rows = rows.withColumn("meta", F.when(F.col(links.HREF) != "", F.col("meta")))
+    with CardLedger(spark, endpoint, _ledger_folder(data_dir, "cards", run_ts)) as ledger:
+        answers = ledger.fetch(rows.select(links.without_query(links.HREF).alias("href")))
+        cards = parse_elements(answers.where("raw IS NOT NULL"), _REPORTED_OF_CARD)
+        rejects = cards.where("NOT valid").select("href", "reason", "raw")
+        SnapshotStore(spark, f"{data_dir}/quarantine/cards").publish(run_ts, rejects)
+        details = cards.where("valid").selectExpr("0L AS row_id", "struct(href) AS meta", "item.*")
+        return sync_stock_report(rows, details, output_dir)
+
+
+def provenance(spark: SparkSession, data_dir: str, feed: str) -> SnapshotStore:
+    """Per pulled run and ``row_id``: its ``position``, and the ``page_offset`` and start that it was ``fetched_in``."""
+    return SnapshotStore(spark, f"{data_dir}/provenance/{feed}")
 
 
 def pull_master_table(
@@ -72,14 +106,12 @@ def pull_master_table(
 
     Returns every ``href`` of this pull or the last with its ``status``: added, changed, retired or kept.
     That list is also recorded under ``changes``. A row has changed if its name, code or parent has.
-    Repeating the latest pull changes nothing.
+    One that is still listed but cannot be read keeps its last good version. Repeating the latest pull
+    changes nothing.
     """
     store, record = master_store(spark, data_dir, table), SnapshotStore(spark, f"{data_dir}/changes/{table}")
     if store.notes().get("pulled_at") == pulled_at.isoformat():
         return record.read([pulled_at])
-    pulled = _scan_table(spark, endpoint, table, data_dir, pulled_at)
-    fields = [name for name in TABLES[table].names if name != "row_id"]
-    latest = stage(last_per_href(pulled, *fields).select(*TABLES[table].names))
 
     def outline(rows: DataFrame, side: str) -> DataFrame:
         parent, code = F.col(links.FOLDER_LINK), F.lit(None).cast("string")
@@ -88,13 +120,20 @@ def pull_master_table(
         shown = F.struct("name", code.alias("code"), parent.alias("parent_href"))
         return last_per_href(rows, shown.alias(side)).drop("row_id")
 
-    before = read_table_if_exists(spark, data_dir, table) or latest.rows.limit(0)
     status = """CASE WHEN old IS NULL THEN 'added' WHEN new IS NULL THEN 'retired'
                      WHEN old = new THEN 'kept' ELSE 'changed' END AS status"""
-    compared = outline(before, "old").join(outline(latest.rows, "new"), "href", "full")
-    changes = compared.selectExpr("href", "coalesce(new, old) AS last", status).select("href", "last.*", "status")
-    record.publish(pulled_at, changes)
-    store.put("rows", latest.rows, notes={"pulled_at": pulled_at.isoformat()})
+    fields = [name for name in TABLES[table].names if name != "row_id"]
+    with _scanned(spark, endpoint, table, data_dir, pulled_at) as elements:
+        pulled = _table_rows(elements, table)
+        before = read_table_if_exists(spark, data_dir, table) or pulled.limit(0)
+        unreadable = elements.where("NOT valid").select("row_id", F.get_json_object("raw", "$.meta.href").alias("href"))
+        only_unreadable = unreadable.dropna().join(pulled.select(links.HREF), "href", "left_anti")
+        carried = only_unreadable.join(last_per_href(before, *fields).drop("row_id"), "href").drop("href")
+        latest = stage(last_per_href(pulled.unionByName(carried), *fields).select(*TABLES[table].names))
+        compared = outline(before, "old").join(outline(latest.rows, "new"), "href", "full")
+        changes = compared.selectExpr("href", "coalesce(new, old) AS last", status).select("href", "last.*", "status")
+        record.publish(pulled_at, changes)
+        store.put("rows", latest.rows, notes={"pulled_at": pulled_at.isoformat()})
     latest.release()
     return record.read([pulled_at])
 
@@ -109,8 +148,8 @@ def pull_subtrees(
     ``folder_href``, their ``position`` there and the number of ``requests`` that cover it.
     """
     spark = requests.sparkSession
-    folders = _scan_table(spark, entities.below("productfolder"), "folders", output_dir, pulled_at)
-    covered = placement.requested_subtrees(requests, folder_nodes(folders))
+    with _scanned(spark, entities.below("productfolder"), "folders", output_dir, pulled_at) as elements:
+        covered = placement.requested_subtrees(requests, folder_nodes(_table_rows(elements, "folders")))
     wanted = covered.rows.groupBy("folder_href").agg(F.expr("count(*) AS requests"))
     scanned = stage(api.scan_folders(entities.below("assortment"), wanted))
     rejects = scanned.rows.where("NOT valid").select("folder_href", "position", "reason", "raw")
@@ -133,9 +172,8 @@ def pull_pages(spark: SparkSession, endpoint: Endpoint, data_dir: str, run_ts: d
         "fetch_id": first_id + page_number * endpoint.max_attempts + F.col("attempt") - 1,
         "scan_id": F.lit(first_id).cast("long"),
         "run_ts": time_literal(run_ts),
-        "page_limit": F.lit(endpoint.page_size),
     }
-    _append(api.fetch_log(spark, endpoint).withColumns(ours), data_dir, "page_fetches", api.PAGES_PER_FILE)
+    _append(api.fetch_log(spark, endpoint).withColumns(ours), data_dir, "page_fetches", PAGES_PER_FILE)
 
 
 def pull_documents(
@@ -164,13 +202,18 @@ def _pull_run(spark: SparkSession, endpoint: Endpoint, feed: str, data_dir: str,
     if known is not None and not all("/run_ts=" in path for path in known.inputFiles()):
         raise ValueError(f"Runs can be pulled only into a table {feed} that is partitioned by run_ts.")
     if known is None or of_runs(known, [run_ts]).isEmpty():
-        pulled = _scan_table(spark, endpoint, feed, data_dir, run_ts, _next_id(spark, data_dir, feed))
         files = Files(spark, f"{data_dir}/{feed}.parquet")
-        draft = files.reserve("_draft")
-        pulled.write.parquet(files.path(draft), partitionBy="run_ts")
-        for partition in files.names(f"{draft}/run_ts=*"):
-            files.reveal(partition, partition.removeprefix(f"{draft}/"))
-        files.discard(draft)
+        with _scanned(spark, endpoint, feed, data_dir, run_ts, _next_id(spark, data_dir, feed)) as elements:
+            draft = files.reserve("_draft")
+            origins = elements.where("valid").select("run_ts", "row_id", "position", "page_offset", "fetched_in")
+            writes = [
+                lambda: _table_rows(elements, feed).write.parquet(files.path(draft), partitionBy="run_ts"),
+                lambda: provenance(spark, data_dir, feed).publish(run_ts, origins),
+            ]
+            in_parallel(spark, writes)
+            for partition in files.names(f"{draft}/run_ts=*"):
+                files.reveal(partition, partition.removeprefix(f"{draft}/"))
+            files.discard(draft)
     else:
         logger.info("The run of %s is stored already and only lacks its marker.", run_ts)
     marker = {"run_ts": time_literal(run_ts), "feed": F.lit(feed), "marked_at": F.localtimestamp()}
@@ -178,16 +221,30 @@ def _pull_run(spark: SparkSession, endpoint: Endpoint, feed: str, data_dir: str,
     return True
 
 
-def _scan_table(
+@contextmanager
+def _scanned(
     spark: SparkSession, endpoint: Endpoint, table: str, data_dir: str, run_ts: datetime, first_id: int = 0
-) -> DataFrame:
-    """The valid elements of a collection in the shape of ``table``, numbered from ``first_id``."""
+) -> Iterator[DataFrame]:
+    """The elements of a collection, parsed for ``table`` and numbered from ``first_id``.
+
+    The raw answers are kept until the block has stored what it needs.
+    """
     ours = {"row_id": F.col("position") + first_id, "run_ts": time_literal(run_ts), "landed_at": F.localtimestamp()}
     sent = StructType([field for field in TABLES[table] if field.name not in ours])
-    scanned = stage(api.scan_paged(spark, endpoint, sent)).rows
-    rejects = scanned.where("NOT valid").select("position", "reason", "raw")
-    SnapshotStore(spark, f"{data_dir}/quarantine/{table}").publish(run_ts, rejects)
-    return scanned.where("valid").select("position", "item.*").withColumns(ours).select(*TABLES[table].names)
+    with PageLedger(spark, endpoint, _ledger_folder(data_dir, table, run_ts)) as ledger:
+        scanned = stage(parse_elements(api.scan_elements(ledger), sent))
+        rejects = scanned.rows.where("NOT valid").select("position", "reason", "raw")
+        SnapshotStore(spark, f"{data_dir}/quarantine/{table}").publish(run_ts, rejects)
+        yield scanned.rows.withColumns(ours)
+        scanned.release()
+
+
+def _table_rows(elements: DataFrame, table: str) -> DataFrame:
+    return elements.where("valid").select("*", "item.*").select(*TABLES[table].names)
+
+
+def _ledger_folder(data_dir: str, name: str, run_ts: datetime) -> str:
+    return f"{data_dir}/pulls/{name}/{sheet_name(run_ts)}"
 
 
 def _next_id(spark: SparkSession, data_dir: str, table: str) -> int:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stockframe.functions.times import sheet_label, time_literal
@@ -67,8 +67,18 @@ def sync_stock_report(stock_rows: DataFrame, details: DataFrame, output_dir: str
         in_parallel(
             spark, [lambda: history.backfill(sheets, runs), lambda: quarantine.backfill(rejects, runs)]
         )
-    stored = history.runs()
-    if not stored:
+    if not history.runs():
         return mark_presence(sheets, None)
     checked.release()
-    return mark_presence(history.latest(), history.latest(before=stored[-1]))
+    return marked_stock_sheets(spark, output_dir)
+
+
+def marked_stock_sheets(spark: SparkSession, output_dir: str) -> DataFrame:
+    """The two latest sheets of a history that has one, with new and vanished paths marked."""
+    history = SnapshotStore(spark, f"{output_dir}/history")
+    return mark_presence(history.latest(), history.latest(before=history.runs()[-1]))
+
+
+def is_reported(spark: SparkSession, output_dir: str, run_ts: datetime) -> bool:
+    """Whether both the sheet of a run and the rows that it sets aside are stored."""
+    return all(run_ts in SnapshotStore(spark, f"{output_dir}/{name}").runs() for name in ("history", "quarantine"))

@@ -66,11 +66,31 @@ class PartedTable:
         rows: DataFrame,
         drop: Iterable[str] = (),
         notes: Mapping[str, Any] | None = None,
+        **options: Any,
     ) -> None:
-        """Add or replace one part, drop others and update the notes, all or nothing."""
+        """Add or replace one part, drop others and update the notes, all or nothing. ``options`` go to the writer."""
+        self.put_folder(name, writer(rows, self.file_format).options(**options).save, rows.schema, drop, notes)
+
+    def put_folder(
+        self,
+        name: str,
+        write: Callable[[str], None],
+        schema: StructType,
+        drop: Iterable[str] = (),
+        notes: Mapping[str, Any] | None = None,
+    ) -> None:
+        """``put`` for a part with a layout of its own, which ``write`` makes at the new path that it is given."""
         folder = self.files.reserve(name)
-        writer(rows, self.file_format).save(self.files.path(folder))
-        self._commit({name: folder}, rows.schema, drop, notes)
+        write(self.files.path(folder))
+        self._commit({name: folder}, schema, drop, notes)
+
+    def drop(self, names: Sequence[str]) -> None:
+        if names:
+            self._commit({}, self.schema(), names)
+
+    def schema(self) -> StructType:
+        """The columns as last written."""
+        return StructType.fromJson(self._manifest()["schema"])
 
     def put_split(
         self,

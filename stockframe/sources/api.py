@@ -1,4 +1,7 @@
-"""Reading a whole API collection with Spark tasks.
+"""Reading a whole API collection with Spark tasks, each row that is there throughout exactly once.
+
+The answers are stored first, so later steps never call the API again. A scan fails if a page cannot be
+read, or if the list keeps shifting faster than ``sources.paging`` can close the gaps.
 
 Filters are arguments rather than ``where`` clauses. Spark 4.1 keeps the filters that it pushed
 into a Python data source on the source itself, so a second query on the same DataFrame silently
@@ -7,127 +10,49 @@ gets the first one's rows.
 
 from __future__ import annotations
 
-import itertools
-import math
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from datetime import datetime
 
 import pyarrow as pa
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import StructType
 
 from stockframe.functions.times import time_literal
+from stockframe.operators.borders import PAGES
 from stockframe.operators.entities import require_registered
-from stockframe.operators.relational import last_per_key, union_all
 from stockframe.schemas import ITEM
-from stockframe.sources import client
 from stockframe.sources.client import Endpoint, ScanError, verbatim_rows
+from stockframe.sources.ledger import PAGES_PER_TASK, PageLedger
 from stockframe.sources.pages import open_answers, page_elements, parse_elements
-from stockframe.storage import stage
-
-# The client travels with the tasks, so executors need not have this package installed.
-cloudpickle.register_pickle_by_value(client)
-
-PAGES_PER_TASK = 500
-# A page takes up to 2 MB, and Spark's reader loads thousands of a file's rows at a time.
-PAGES_PER_FILE = 64
-
-_FETCH = pa.schema(
-    {
-        "scan": pa.string(),
-        "page_offset": pa.int64(),
-        "attempt": pa.int32(),
-        "requested_at": pa.timestamp("us"),
-        "elapsed_ms": pa.int32(),
-        "status": pa.int32(),
-        "retry_after": pa.int32(),
-        "body": pa.string(),
-        "row_count": pa.int32(),
-        "declared_size": pa.int64(),
-    }
-)
-_FETCH_ROW = from_arrow_schema(_FETCH, prefer_timestamp_ntz=True)
-
-
-def fetch_log(spark: SparkSession, endpoint: Endpoint, pages_per_task: int = PAGES_PER_TASK) -> DataFrame:
-    """Read a whole collection, and return every request with its raw answer.
-
-    ``max_in_flight`` tasks take turns at the pages, one request at a time each. They work in waves
-    that are stored at once, so a lost executor repeats at most ``pages_per_task`` pages and later
-    steps never call the API again. The scan fails if a page cannot be read, or if the pages leave a
-    gap or fall short of the declared size. ``row_count`` is set on the one request that brought each page.
-    """
-    readers = endpoint.max_in_flight
-    wave_pages = readers * pages_per_task
-
-    def read(batches):
-        for first in (number for batch in batches for number in batch["id"].to_pylist()):
-            for fetch in endpoint.fetch_pages(range(first, first + wave_pages, readers)):
-                yield pa.RecordBatch.from_pylist([vars(fetch)], _FETCH)
-
-    waves = []
-    for start in itertools.count(0, wave_pages):
-        tasks = spark.range(start, start + readers, numPartitions=readers)
-        wave = stage(tasks.mapInArrow(read, _FETCH_ROW), rows_per_file=PAGES_PER_FILE, rows_read=F.sum("row_count"))
-        waves.append(wave.rows)
-        if wave.totals["rows_read"] < wave_pages * endpoint.page_size:
-            return _whole(union_all(*waves), endpoint).drop("scan", "declared_size")
-
-
-def _whole(log: DataFrame, endpoint: Endpoint) -> DataFrame:
-    """``log``, unless the pages of one of its scans leave a gap or hold fewer rows than all of them declare."""
-    tallies = log.groupBy("scan").agg(
-        F.expr("sum(row_count) AS rows_read"),
-        F.expr("greatest(max(if(row_count > 0, page_offset + row_count, 0)), min(declared_size)) AS expected"),
-    )
-    if short := tallies.where("rows_read < expected").first():
-        raise ScanError(f"The pages of {short.scan or endpoint.url} hold {short.rows_read} rows and leave others out.")
-    return log
-
-
-def fetch_scans(
-    endpoint: Endpoint,
-    scans: DataFrame,
-    narrow: Callable[[Endpoint, str], Endpoint],
-    pages_per_task: int = PAGES_PER_TASK,
-) -> DataFrame:
-    """The whole pages of many collections: ``narrow(endpoint, scan)`` for each distinct ``scan`` in ``scans``.
+from stockframe.sources.paging import read_collections, read_pages_once
+
+
+def fetch_log(spark: SparkSession, endpoint: Endpoint) -> DataFrame:
+    """Every request for the pages of a collection, with its raw answer.
 
-    The first pages tell the sizes. All further pages are then dealt to the same ``max_in_flight`` tasks,
-    so neither thousands of small collections nor one large one wait for a single reader. Waves and
-    failures are as in ``fetch_log``.
+    Readers of such a log place rows by their offsets, so a list that shifted fails here instead of being mended.
     """
-    readers, step = endpoint.max_in_flight, endpoint.page_size
+    ledger = PageLedger(spark, endpoint)
+    if read_pages_once(ledger, _scans(spark, [""])).totals["bytes"]:
+        raise ScanError(f"The pages of {endpoint.url} do not join: they repeat some rows or leave others out.")
+    return ledger.log().where(F.col("sweep") == PAGES)
 
-    def read(batches):
-        for page in (page for batch in batches for page in batch.to_pylist()):
-            fetch = narrow(endpoint, page["scan"]).fetch_page(page["page_offset"])[-1]
-            yield pa.RecordBatch.from_pylist([{"scan": page["scan"], **vars(fetch)}], _FETCH)
-
-    # Without a declared size, a scan whose last page was full is tried to twice its length.
-    last_row = f"coalesce(declared_size, 2 * (page_offset + {step})) - 1"
-    log, due = [], stage(scans.selectExpr("scan", "0L AS page_offset").distinct(), pages=F.count("*"))
-    while not log or due.totals["pages"]:
-        wave_count = max(1, math.ceil(due.totals["pages"] / (readers * pages_per_task)))
-        wave_of = F.pmod(F.xxhash64("scan", "page_offset"), wave_count)
-        waves = [due.rows.where(wave_of == wave).repartition(readers) for wave in range(wave_count)]
-        log.append(union_all(*(stage(wave.mapInArrow(read, _FETCH_ROW), PAGES_PER_FILE).rows for wave in waves)))
-        unfinished = last_per_key(log[-1].drop("body"), "scan", "page_offset").where(
-            f"row_count = {step} AND page_offset + {step} <= {last_row}"
-        )
-        further = f"explode(sequence(page_offset + {step}, {last_row}, {step})) AS page_offset"
-        due = stage(unfinished.selectExpr("scan", further), pages=F.count("*"))
-    return _whole(union_all(*log), endpoint).select("scan", "page_offset", "status", "body")
+
+def scan_elements(ledger: PageLedger, scans: DataFrame | None = None) -> DataFrame:
+    """Every element of the ledger's collection, or of each of several ``scans``, with its JSON as ``raw``.
+
+    ``position`` counts from 0 in source order. ``page_offset`` and ``fetched_in`` tell which answer brought it.
+    """
+    stretches = read_collections(ledger, _scans(ledger.spark, [""]) if scans is None else scans)
+    elements = page_elements(open_answers(stretches)).where("page_index BETWEEN first_index AND last_index")
+    position = "first_position + page_index - first_index AS position"
+    return elements.selectExpr("scan", position, "page_offset", "fetched_in", "raw")
 
 
 def scan_raw(spark: SparkSession, endpoint: Endpoint, pages_per_task: int = PAGES_PER_TASK) -> DataFrame:
     """Every element of a collection once: ``position``, ``page_offset`` and its JSON as ``raw``."""
-    answered = fetch_log(spark, endpoint, pages_per_task).where("row_count IS NOT NULL")
-    elements = page_elements(open_answers(answered))
-    return elements.selectExpr("page_offset + page_index AS position", "page_offset", "raw")
+    return scan_elements(PageLedger(spark, endpoint, pages_per_task=pages_per_task)).drop("scan", "fetched_in")
 
 
 def scan_paged(spark: SparkSession, endpoint: Endpoint, schema: StructType = ITEM) -> DataFrame:
@@ -157,13 +82,9 @@ def scan_filtered(
 
 def scan_folders(endpoint: Endpoint, folders: DataFrame, schema: StructType = ITEM) -> DataFrame:
     """``scan_paged`` of only the items in each ``folder_href`` of ``folders``, numbered within their folder."""
-    pages = fetch_scans(
-        endpoint, folders.selectExpr("folder_href AS scan"), lambda items, href: items.where(f"productFolder={href}")
-    )
-    elements = page_elements(open_answers(pages))
-    return parse_elements(
-        elements.selectExpr("scan AS folder_href", "page_offset + page_index AS position", "raw"), schema
-    )
+    ledger = PageLedger(folders.sparkSession, endpoint, narrow=lambda items, href: items.where(f"productFolder={href}"))
+    elements = scan_elements(ledger, folders.selectExpr("folder_href AS scan"))
+    return parse_elements(elements.selectExpr("scan AS folder_href", "position", "raw"), schema)
 
 
 def scan_documents(
@@ -178,11 +99,14 @@ def scan_documents(
 
     def cut_up(batches):
         for page in (page for batch in batches for page in batch.to_pylist()):
-            docs = pa.array(verbatim_rows(page["body"]), pa.string())
-            positions = pa.array(range(page["page_offset"], page["page_offset"] + len(docs)), pa.int64())
+            docs = pa.array(verbatim_rows(page["body"])[page["first_index"] : page["last_index"] + 1], pa.string())
+            positions = pa.array(range(page["first_position"], page["first_position"] + len(docs)), pa.int64())
             yield pa.record_batch([pa.repeat(page["scan"], len(docs)), positions, docs], columns)
 
-    names = F.explode(F.lit(list(entity_types)).cast("array<string>"))
-    pages = fetch_scans(entities, spark.range(0, 1, 1, 1).select(names.alias("scan")), Endpoint.below)
+    pages = read_collections(PageLedger(spark, entities, narrow=Endpoint.below), _scans(spark, entity_types))
     docs = pages.mapInArrow(cut_up, "entity_type string, position long, doc string")
     return docs.withColumn("fetched_at", time_literal(fetched_at))
+
+
+def _scans(spark: SparkSession, names: Sequence[str]) -> DataFrame:
+    return spark.range(0, 1, 1, 1).select(F.explode(F.lit(list(names)).cast("array<string>")).alias("scan"))

@@ -4,25 +4,32 @@ from __future__ import annotations
 
 import base64
 import gzip
+import hashlib
 import http.client
 import json
-import math
 import os
 import re
+import sys
 import urllib.error
 import urllib.parse
 import urllib.request
 import zlib
-from collections.abc import Callable, Iterable, Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from dataclasses import dataclass, field, replace
 from datetime import datetime
 from time import monotonic, sleep
 
+from pyspark import cloudpickle
+
+# The client travels with the tasks, so executors need not have this package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 MAX_PAGE_SIZE = 1000
 MAX_IN_FLIGHT = 5
 MAX_ATTEMPTS = 5
 DEFAULT_WAIT_SECONDS = 1
 TIMEOUT_SECONDS = 120
+BORDER_ROWS = 8
 
 USERNAME_VARIABLE = "STOCKFRAME_API_USERNAME"
 PASSWORD_VARIABLE = "STOCKFRAME_API_PASSWORD"
@@ -48,7 +55,12 @@ Transport = Callable[[str, Mapping[str, str], float], Answer]
 
 
 def http_get(url: str, headers: Mapping[str, str], timeout: float) -> Answer:
-    """The real transport. Headers are not passed on if the server redirects elsewhere."""
+    """The real transport. Headers are not passed on if the server redirects elsewhere.
+
+    Addresses can come from the data, so one that is not on the web is answered as not found.
+    """
+    if not url.lower().startswith(("http://", "https://")):
+        return Answer(404)
     request = urllib.request.Request(url, headers={"Accept-Encoding": "gzip"})
     for name, value in headers.items():
         request.add_unredirected_header(name, value)
@@ -79,19 +91,32 @@ def verbatim_rows(body: str) -> list[str]:
     return [] if rows == "null" else json_parts(rows)
 
 
+def row_key(row: object) -> int:
+    """64 bits that tell a parsed row from others even after an edit: of its id, its address or else its content."""
+    if isinstance(row, dict):
+        meta = row.get("meta")
+        row = row.get("id") or (isinstance(meta, dict) and meta.get("href")) or row
+    digest = hashlib.blake2b(json.dumps(row, sort_keys=True).encode(), digest_size=8).digest()
+    return int.from_bytes(digest, signed=True)
+
+
+def _origin(url: str) -> list[str]:
+    return re.split("[/?#]", url.lower())[:3]
+
+
 @dataclass(frozen=True)
 class Fetch:
-    """One request for a page, as a row of the fetch log. ``row_count`` is set if it brought the page."""
+    """One request and its answer. The last three fields are set only if it brought a whole page."""
 
-    page_offset: int
     attempt: int
     requested_at: datetime
     elapsed_ms: int
     status: int | None
     retry_after: int | None
     body: str | None
-    row_count: int | None = None
+    row_keys: list[int] | None = None
     declared_size: int | None = None
+    at_end: bool | None = None
 
 
 @dataclass(frozen=True)
@@ -134,67 +159,49 @@ class Endpoint:
     def where(self, *filters: str) -> Endpoint:
         return replace(self, filters=(*self.filters, *filters))
 
-    def fetch_pages(self, page_numbers: Iterable[int]) -> Iterator[Fetch]:
-        """All requests for the pages with these rising numbers, as far as the collection goes."""
-        end = math.inf
-        for offset in (number * self.page_size for number in page_numbers):
-            if offset >= end:
-                return
-            *_, last = attempts = self.fetch_page(offset)
-            yield from attempts
-            if last.row_count < self.page_size:
-                return
-            end = math.inf if last.declared_size is None else last.declared_size
-
-    def fetch_page(self, offset: int) -> list[Fetch]:
-        """The requests that it took to get one page, which the last of them holds.
+    @property
+    def border_rows(self) -> int:
+        """How many rows on each side of a border between pages are compared to see that it has not shifted."""
+        return max(1, min(BORDER_ROWS, self.page_size // 2))
+
+    def fetch_page(self, offset: int, limit: int | None = None) -> list[Fetch]:
+        """The requests that it took to get one page, which the last of them holds."""
+        limit, fetches = limit or self.page_size, []
+        attempts = self._attempts(self._page_url(offset, limit), "page")
+        while not fetches or fetches[-1].row_keys is None:
+            fetches.append(_counted(next(attempts), offset, limit))
+        return fetches
+
+    def fetch_document(self, url: str) -> str | None:
+        """The JSON object at an address of its own, or ``None`` if the API has none there."""
+        for fetch in self._attempts(url, "document"):
+            if fetch.status == 404 or _parsed(fetch) is not None:
+                break
+        return fetch.body if fetch.status == 200 else None
+
+    def _attempts(self, url: str, wanted: str) -> Iterator[Fetch]:
+        """Ask again for as long as the caller is not content. Credentials go only to the collection's own host.
 
         Throttling, network errors and damaged answers are retried; refusals are not.
         """
-        attempts = []
-        for number in range(1, self.max_attempts + 1):
-            attempts.append(fetch := self._request(offset, number))
-            if fetch.row_count is not None:
-                return attempts
-            if fetch.status not in (None, 200, 429):
-                raise ScanError(f"{self._page_url(offset)} was refused with status {fetch.status}.")
-            if number < self.max_attempts:
-                own_wait = self.wait_seconds * self.backoff ** (number - 1)
-                sleep(own_wait if fetch.retry_after is None else fetch.retry_after)
-        raise ScanError(f"{self._page_url(offset)} gave no whole page in {self.max_attempts} attempts.")
-
-    def _request(self, offset: int, attempt: int) -> Fetch:
-        requested_at, started = datetime.now(), monotonic()
-        try:
-            answer = self.transport(self._page_url(offset), self._headers(), self.timeout)
-        except _NETWORK_ERRORS:
-            answer = Answer(None)
-        elapsed_ms = round((monotonic() - started) * 1000)
-        fetch = Fetch(offset, attempt, requested_at, elapsed_ms, answer.status, answer.retry_after, answer.body)
-        return self._counted(fetch) if answer.status == 200 else fetch
-
-    def _counted(self, fetch: Fetch) -> Fetch:
-        """The fetch with its ``row_count``, if its body is a page with all the rows that it promises.
-
-        An answer without a list of rows, such as an error report, is a page only past the declared end.
-        """
-        try:
-            # Python alone would let NaN and Infinity pass, which int refuses as Spark does.
-            envelope = json.loads(fetch.body, parse_constant=int)
-            rows, size = envelope.get("rows"), (envelope.get("meta") or {}).get("size")
-        except (ValueError, TypeError, AttributeError):
-            return fetch
-        size = size if isinstance(size, int) else None
-        promised = 0 if size is None else min(self.page_size, size - fetch.page_offset)
-        if rows is None and size is not None:
-            rows = []
-        if isinstance(rows, list) and promised <= len(rows) <= self.page_size:
-            return replace(fetch, row_count=len(rows), declared_size=size)
-        # Readers of the log would accept this well-formed body in place of the whole page.
-        return replace(fetch, body=None)
-
-    def _page_url(self, offset: int) -> str:
-        parameters = {"limit": self.page_size, "offset": offset, **self.parameters}
+        headers = self._headers() if _origin(url) == _origin(self.url) else {}
+        for attempt in range(1, self.max_attempts + 1):
+            requested_at, started = datetime.now(), monotonic()
+            try:
+                answer = self.transport(url, headers, self.timeout)
+            except _NETWORK_ERRORS:
+                answer = Answer(None)
+            elapsed_ms = round((monotonic() - started) * 1000)
+            yield Fetch(attempt, requested_at, elapsed_ms, answer.status, answer.retry_after, answer.body)
+            if answer.status not in (None, 200, 429):
+                raise ScanError(f"{url} was refused with status {answer.status}.")
+            if attempt < self.max_attempts:
+                own_wait = self.wait_seconds * self.backoff ** (attempt - 1)
+                sleep(own_wait if answer.retry_after is None else answer.retry_after)
+        raise ScanError(f"{url} gave no whole {wanted} in {self.max_attempts} attempts.")
+
+    def _page_url(self, offset: int, limit: int) -> str:
+        parameters = {"limit": limit, "offset": offset, **self.parameters}
         if self.filters:
             parameters["filter"] = ";".join(filter(None, [parameters.get("filter"), *self.filters]))
         return f"{self.url}{'&' if '?' in self.url else '?'}{urllib.parse.urlencode(parameters)}"
@@ -206,3 +213,32 @@ class Endpoint:
             return {}
         token = base64.b64encode(f"{username}:{password}".encode()).decode()
         return {"Authorization": f"Basic {token}"}
+
+
+def _parsed(fetch: Fetch) -> dict | None:
+    """The body, if it came with status 200 and is one whole JSON object."""
+    try:
+        # Python alone would let NaN and Infinity pass, which int refuses as Spark does.
+        parsed = json.loads(fetch.body, parse_constant=int) if fetch.status == 200 else None
+    except (ValueError, TypeError):
+        return None
+    return parsed if isinstance(parsed, dict) else None
+
+
+def _counted(fetch: Fetch, offset: int, limit: int) -> Fetch:
+    """The fetch with its ``row_keys``, if its body is a page with all the rows that it promises.
+
+    An answer without a list of rows, such as an error report, is a page only past the declared end.
+    """
+    if (envelope := _parsed(fetch)) is None:
+        return fetch
+    rows, meta = envelope.get("rows"), envelope.get("meta")
+    size = meta["size"] if isinstance(meta, dict) and isinstance(meta.get("size"), int) else None
+    promised = 0 if size is None else min(limit, size - offset)
+    if rows is None and size is not None:
+        rows = []
+    if isinstance(rows, list) and promised <= len(rows) <= limit:
+        at_end = len(rows) < limit or offset + len(rows) == size
+        return replace(fetch, row_keys=list(map(row_key, rows)), declared_size=size, at_end=at_end)
+    # Readers of the log would accept this well-formed body in place of the whole page.
+    return replace(fetch, body=None)

@@ -70,6 +70,13 @@ class Files:
         if self.path(name) in _made_by_this_process:
             self._system.deleteOnExit(self._path(self.path(name)))
 
+    def temporary_folder(self, prefix: str) -> str:
+        """The path of a new, empty folder that is removed when the application ends."""
+        name = self.reserve(prefix)
+        self._system.mkdirs(self._path(self.path(name)))
+        self.discard_at_exit(name)
+        return self.path(name)
+
     def reveal(self, draft: str, name: str) -> None:
         """Give a finished draft its public name, which must still be free."""
         source, target = self._path(self.path(draft)), self._path(self.path(name))

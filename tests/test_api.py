@@ -62,7 +62,7 @@ def test_passing_failures_are_retried_after_the_right_wait(waits):
     transport = scripted(Answer(429, retry_after=7), Answer(429), TimeoutError(), Answer(200, "<html>"), PAGE)
     attempts = Endpoint(URL, transport=transport).fetch_page(0)
     assert [fetch.status for fetch in attempts] == [429, 429, None, 200, 200]
-    assert (attempts[-1].body, attempts[-1].row_count) == (PAGE.body, 1)
+    assert (attempts[-1].body, len(attempts[-1].row_keys)) == (PAGE.body, 1)
     assert waits == [7, 1, 1, 1]
 
 
@@ -119,20 +119,25 @@ def test_every_row_comes_exactly_once(spark, size, readers, tell_size):
 
 
 def test_no_more_requests_are_in_flight_than_allowed(spark):
+    numbered = serving(list(range(30)))
+
     def slow(url, headers, timeout):
         start = time.time()
         time.sleep(0.05)
-        return Answer(200, json.dumps({"meta": {"size": 30}, "rows": [[start, time.time()]]}))
+        page = json.loads(numbered(url, headers, timeout).body)
+        page["rows"] = [{"id": f"row-{number}", "span": [start, time.time()]} for number in page["rows"]]
+        return Answer(200, json.dumps(page))
 
     scanned = api.scan_raw(spark, Endpoint(URL, page_size=1, transport=slow))
-    spans = [json.loads(row.raw) for row in scanned.collect()]
+    spans = [json.loads(row.raw)["span"] for row in scanned.collect()]
     assert len(spans) == 30
     assert max(sum(start <= moment < end for start, end in spans) for moment, _ in spans) <= 5
 
 
 def test_filters_reach_the_api(spark):
     def echo(url, headers, timeout):
-        return Answer(200, json.dumps({"rows": [{"name": parse_qs(urlsplit(url).query)["filter"][0]}]}))
+        row = {"name": parse_qs(urlsplit(url).query)["filter"][0]}
+        return Answer(200, json.dumps({"meta": {"size": 1}, "rows": [row]}))
 
     endpoint = Endpoint(f"{URL}?expand=owner", filters=("archived=false",), max_in_flight=1, transport=echo)
     scanned = api.scan_filtered(spark, endpoint, in_stock=True, folder_href="https://f/1", product_id="p")

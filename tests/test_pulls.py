@@ -25,18 +25,18 @@ ERROR_REPORT = '{"errors": [{"error": "try again"}]}'
 def erp(collections: dict[str, list], fault: tuple[int, str, int] | None = None, sizes: bool = True) -> Endpoint:
     """An API over ``collections``, named by their last path step or filter.
 
-    ``fault`` is an offset, the body to answer there instead, and how many times.
+    ``fault`` is the offset of a page, the body to answer there instead, and how many times.
     """
     faults_given = []
 
     def transport(url, headers, timeout):
         query = {name: values[0] for name, values in parse_qs(urlsplit(url).query).items()}
         offset, rows = int(query["offset"]), collections[query.get("filter", urlsplit(url).path.split("/")[-1])]
-        if fault and offset == fault[0] and len(faults_given) < fault[2]:
+        if fault and (offset, query["limit"]) == (fault[0], "2") and len(faults_given) < fault[2]:
             faults_given.append(url)
             return Answer(200, fault[1])
         meta = {"size": len(rows)} if sizes else {}
-        return Answer(200, json.dumps({"meta": meta, "rows": rows[offset : offset + 2]}))
+        return Answer(200, json.dumps({"meta": meta, "rows": rows[offset : offset + int(query["limit"])]}))
 
     return Endpoint(ENTITIES, page_size=2, max_in_flight=2, wait_seconds=0, transport=transport)
 
@@ -63,7 +63,7 @@ def test_an_answer_without_rows_is_retried_and_never_taken_for_the_end(spark, tm
     assert rows_of(recovered, "position", "item.code") == list(enumerate("abcdefg"))
     with pytest.raises(Exception, match="no whole page"):
         pull.pull_catalog(spark, items(*"abcdefg", fault=(offset, ERROR_REPORT, 5)), str(tmp_path), output_dir, day(1))
-    assert not list(tmp_path.iterdir())
+    assert [path.name for path in tmp_path.iterdir()] == ["pulls"]
 
 
 @pytest.mark.parametrize(("offset", "sizes"), [(2, False), (6, True)])
@@ -78,12 +78,10 @@ def test_several_folders_are_scanned_whole(spark, sizes):
     collections = {f"productFolder={key}": list(map(sent_variant, codes)) for key, codes in contents.items()}
     folders = spark.createDataFrame([(key,) for key in [*contents, "long"]], "folder_href string")
     scanned = api.scan_folders(erp(collections, sizes=sizes), folders)
-    assert rows_of(scanned, "folder_href", "position", "item.code") == [
-        (key, position, code) for key in sorted(contents) for position, code in enumerate(contents[key])
-    ]
-    if sizes:
-        with pytest.raises(Exception, match="long hold 7 rows"):
-            api.scan_folders(erp(collections, fault=(4, '{"rows": []}', 1)), folders)
+    expected = [(key, position, code) for key in sorted(contents) for position, code in enumerate(contents[key])]
+    assert rows_of(scanned, "folder_href", "position", "item.code") == expected
+    mended = api.scan_folders(erp(collections, fault=(4, '{"rows": []}', 1), sizes=sizes), folders)
+    assert rows_of(mended, "folder_href", "position", "item.code") == expected
 
 
 @pytest.mark.parametrize("stop_at", [(pull, "_append"), (BaselineStore, "save")], ids=["marker", "baseline"])
@@ -140,7 +138,7 @@ def test_parameters_reach_every_attempt_and_documents_keep_every_digit(spark, ou
 
     def transport(url, headers, timeout):
         asked.append(url)
-        page = f' {{"context": {{"rows": [1]}}, "rows" : [\n{sent % " ".join(asked)} ]}}'
+        page = f' {{"context": {{"rows": [1]}}, "meta": {{"size": 1}}, "rows" : [\n{sent % " ".join(asked)} ]}}'
         return Answer(429, retry_after=0) if len(asked) == 1 else Answer(200, page)
 
     endpoint = Endpoint(f"{ENTITIES}?order=id", parameters={"expand": "agent"}, transport=transport)
