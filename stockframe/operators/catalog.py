@@ -22,9 +22,11 @@ from stockframe.functions.characteristics import (
 from stockframe.functions.columns import ColumnOrName, or_default
 from stockframe.functions.prices import pivot_prices, retail_price
 from stockframe.functions.times import parse_time
-from stockframe.operators.relational import concat_in_order, last_per_key, lookup
+from stockframe.operators.relational import concat_in_order, last_per_key, lookup, text_segments
 
 NO_VARIANT_VALUES = "No Category"
+# Half of what a spreadsheet cell can hold.
+SEGMENT_BYTES = 16 << 10
 _STOCK_DEFAULTS = {"stock_days": 0.0, "stock": 0.0}
 _ROW_BLOCK_BITS = 16
 
@@ -175,11 +177,7 @@ def with_variant_values(rows: DataFrame, details: DataFrame, only: DataFrame | N
     The values are those of all the product's variants in ``details``, in source order, with repeats.
     Where the rows are a small choice, ``only`` names their ids, and no text is built for other products.
     """
-    cards = last_per_href(
-        details,
-        links.parent_id().alias("id"),
-        F.nullif(F.array_join(filled_values(), ", "), F.lit("")).alias("variant_values"),
-    ).where("id IS NOT NULL")
+    cards = _variant_texts(details)
     if only is not None:
         cards = lookup(cards, only.select("id").distinct(), "id", "left_semi")
     block = F.shiftright("row_id", _ROW_BLOCK_BITS)
@@ -188,6 +186,21 @@ def with_variant_values(rows: DataFrame, details: DataFrame, only: DataFrame | N
     return joined.fillna({"variant_count": 0, "variant_values": NO_VARIANT_VALUES})
 
 
+def with_value_segments(rows: DataFrame, details: DataFrame, segment_bytes: int = SEGMENT_BYTES) -> DataFrame:
+    """``with_variant_values`` for families of any size: a copy of the row per segment, with its ``byte_offset``."""
+    segments = text_segments(_variant_texts(details), "id", "variant_values", "row_id", ", ", segment_bytes)
+    listed = lookup(segments, rows, "id", "inner")
+    plain = lookup(rows, segments.where("byte_offset = 0"), "id", "left_anti")
+    everything = listed.unionByName(plain, allowMissingColumns=True).select(*rows.columns, *segments.columns[1:])
+    return everything.fillna({"byte_offset": 0, "variant_values": NO_VARIANT_VALUES})
+
+
+def _variant_texts(details: DataFrame) -> DataFrame:
+    """Each variant's own ``variant_values``, null if it has none, under the ``id`` of its product."""
+    values = F.nullif(F.array_join(filled_values(), ", "), F.lit("")).alias("variant_values")
+    return last_per_href(details, links.parent_id().alias("id"), values).where("id IS NOT NULL")
+
+
 def dedupe_items(items: DataFrame) -> DataFrame:
     """The last row of each item in each run, with its ``copies`` and whether their stock differs."""
     conflict = "count(stock) > 0 AND (count(stock) < count(*) OR min(stock) < max(stock))"

@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from stockframe.functions.columns import ColumnOrName, free_name
@@ -135,6 +135,47 @@ def number_rows(rows: DataFrame, name: str, order: Keys, within: Keys = ()) -> D
     return placed.select(*rows.columns, F.expr("_place + _shift").alias(name))
 
 
+def totals_before(rows: DataFrame, totals: Mapping[str, str], order: Keys, within: Keys = ()) -> DataFrame:
+    """Add each name in ``totals`` as the sum of its column over the earlier rows of the group; 0 for the first.
+
+    ``order`` must tell the rows of a group apart. As in ``number_rows``, a group is cut into even slices, and
+    only one sum per slice passes through a window over the whole group.
+    """
+    groups = {name: F.col(name) for name in key_list(within)} or {"everything": F.lit(True)}
+    cell = F.struct(F.struct(*(key.alias(name) for name, key in groups.items())).alias("group"), F.spark_partition_id())
+    sliced = stage(rows.repartitionByRange(*key_list(within), *key_list(order)).withColumn("_cell", cell)).rows
+    zeros = {name: F.lit(0).cast(rows.schema[source].dataType) for name, source in totals.items()}
+
+    def earlier(name: str, summed: str, window: WindowSpec) -> Column:
+        return F.coalesce(F.sum(summed).over(window.rowsBetween(Window.unboundedPreceding, -1)), zeros[name])
+
+    in_group, in_slice = Window.partitionBy("_cell.group").orderBy("_cell"), Window.partitionBy("_cell").orderBy(order)
+    per_slice = sliced.groupBy("_cell").agg(*(F.sum(source).alias(name) for name, source in totals.items()))
+    carried = per_slice.withColumns({name: earlier(name, name, in_group) for name in totals})
+    added = {name: F.col(name) + earlier(name, source, in_slice) for name, source in totals.items()}
+    return sliced.join(carried, "_cell").withColumns(added).drop("_cell")
+
+
+def text_segments(rows: DataFrame, key: str, text: str, order: str, separator: str, segment_bytes: int) -> DataFrame:
+    """The non-null values of ``text`` joined in ``order`` for each key, as segments with their ``byte_offset``.
+
+    End to end, the segments of a key are the whole text, which no task ever holds. A segment has the values
+    that start within one stretch of ``segment_bytes`` bytes of UTF-8, so none is cut.
+    """
+    gap = len(separator.encode())
+    sized = rows.where(F.isnotnull(text)).select(key, order, text, (F.octet_length(text) + gap).alias("_bytes"))
+    piece = F.concat(F.when(F.col("_start") > 0, separator).otherwise(""), text).alias("piece")
+    return (
+        totals_before(sized, {"_start": "_bytes"}, order, within=key)
+        .groupBy(key, F.expr(f"_start DIV {segment_bytes}"))
+        .agg(
+            F.expr(f"greatest(min(_start) - {gap}, 0) AS byte_offset"),
+            F.array_join(F.sort_array(F.collect_list(F.struct("_start", piece)))["piece"], "").alias(text),
+        )
+        .select(key, "byte_offset", text)
+    )
+
+
 def concat_in_order(
     rows: DataFrame, keys: Keys, texts: Keys, order: str, block: Column, separator: str
 ) -> DataFrame:

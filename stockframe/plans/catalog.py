@@ -67,6 +67,13 @@ def variant_values(spark: SparkSession, data_dir: str) -> DataFrame:
     return described.select("href", "id", "name", "variant_count", "variant_values")
 
 
+def variant_value_segments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The same values in segments that fit a spreadsheet cell, however many variants a product has."""
+    details = read_table(spark, data_dir, "item_details")
+    products = catalog.last_per_href(details, "meta.type", "id").where("type = 'product'")
+    return catalog.with_value_segments(products.select("href", "id"), details)
+
+
 def product_family_stock(spark: SparkSession, data_dir: str) -> DataFrame:
     """Variants rolled up to their product: stock, reserves, goods in transit and retail prices."""
     return catalog.product_families(_items(spark, data_dir))

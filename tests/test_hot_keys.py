@@ -8,9 +8,9 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from stockframe.operators.catalog import catalog_report
+from stockframe.operators.catalog import catalog_report, with_value_segments, with_variant_values
 from stockframe.operators.diff import changed_pairs, snapshot_diff
-from stockframe.operators.relational import concat_in_order, last_per_key, lookup, number_rows
+from stockframe.operators.relational import concat_in_order, last_per_key, lookup, number_rows, totals_before
 from stockframe.plans import changes, exports, ingest, inventory, syncs
 from tests.building import product, rows_of, table
 from tests.plans import executed_plans
@@ -102,6 +102,32 @@ def test_rows_are_numbered_across_the_slices_of_a_hot_group(skewed):
     assert largest_task_share(numbered) < 0.1
 
 
+@pytest.mark.usefixtures("as_if_large")
+def test_totals_run_across_the_slices_of_a_hot_group(skewed):
+    rows = skewed.selectExpr("name", "row_id", "if(code = 'hot', NULL, row_id % 50) AS shelf")
+    totalled = totals_before(rows, {"before": "row_id"}, order="name", within="shelf")
+    plainly = F.sum("row_id").over(Window.partitionBy("shelf").orderBy("name")) - F.col("row_id")
+    assert rows_of(totalled.select((plainly == F.col("before")).alias("same")).groupBy("same").count()) == [(True, ROWS)]
+    assert largest_task_share(totalled) < 0.1
+
+
+@pytest.mark.usefixtures("as_if_large")
+def test_the_segments_of_a_huge_family_are_small_and_join_up_to_its_cell(spark, skewed):
+    details = skewed.selectExpr(
+        "row_id",
+        "named_struct('href', name, 'type', 'variant') AS meta",
+        "named_struct('meta', named_struct('href', concat('product/', code))) AS product",
+        "array(named_struct('name', '', 'value', if(row_id % 7 = 0, '', 'Ж' || row_id))) AS characteristics",
+    )
+    products = spark.createDataFrame([("hot",), ("1",), ("7",), ("childless",), (None,)], "id string")
+    segments, joined = rows_of(with_value_segments(products, details, segment_bytes=500)), {}
+    for key, byte_offset, text in segments:
+        assert byte_offset == len(joined.setdefault(key, "").encode()) and len(text.encode()) < 520
+        joined[key] += text
+    assert joined == dict(rows_of(with_variant_values(products, details), "id", "variant_values"))
+    assert len(segments) > 300
+
+
 def test_texts_are_joined_in_order_across_blocks(spark):
     rows = spark.range(-300, 300).selectExpr("'hot' AS key", "id", "if(id % 7 = 0, NULL, string(id)) AS text")
     joined = concat_in_order(rows.repartition(5), "key", "text", "id", F.shiftright("id", 4), ",")
