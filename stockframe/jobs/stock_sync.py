@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from stockframe.functions.times import sheet_label, time_literal
 from stockframe.layout import report_layout
 from stockframe.operators.catalog import in_stock_report
-from stockframe.operators.diff import change_log, mark_presence
+from stockframe.operators.diff import change_log, compact_change_log, mark_presence
 from stockframe.operators.relational import split_rejects
 from stockframe.operators.runs import of_runs
 from stockframe.operators.stock import item_cards, stock_report
@@ -24,11 +24,13 @@ def sync_in_stock(
     output_dir: str,
     run_ts: datetime,
     first_baseline: DataFrame | None = None,
+    compact: bool = False,
 ) -> DataFrame:
     """Add one run's items in stock, followed by a log of their changes, to the history.
 
     Variants without a parent card are set aside, and the baseline is saved last. A run with nothing
-    in stock writes nothing. Returns the sheet.
+    in stock writes nothing. Returns the sheet. Where very many rows share a code, ``compact`` logs
+    each changed row once and stores the ``classes`` from which its pairs can be listed.
     """
     spark = items.sparkSession
     history = SnapshotStore(spark, f"{output_dir}/history")
@@ -38,10 +40,13 @@ def sync_in_stock(
     checked = stage(in_stock_report(of_runs(items, [run_ts]), details), in_stock=F.count("*"))
     report, orphans = split_rejects(checked.rows)
     moment = time_literal(run_ts)
-    log = change_log(report.drop("parent_href"), baselines.load(run_ts))
+    compared = report.drop("parent_href"), baselines.load(run_ts)
+    log, classes = compact_change_log(*compared) if compact else (change_log(*compared), None)
     sheet = report_layout(log.withColumns({"run_ts": moment, "sheet": sheet_label(moment)}))
     if not checked.totals["in_stock"]:
         return sheet
+    if compact:
+        SnapshotStore(spark, f"{output_dir}/classes").publish(run_ts, classes)
     in_parallel(
         spark, [lambda: history.publish(run_ts, sheet), lambda: quarantine.publish(run_ts, orphans)]
     )

@@ -17,6 +17,7 @@ from stockframe.functions.columns import ColumnOrName, column, decode
 from stockframe.functions.times import time_literal
 from stockframe.operators.relational import lookup, measured, measured_lookup, union_aligned
 from stockframe.operators.runs import of_runs, on_calendar
+from stockframe.storage import stage
 
 # The change labels, and the fill colours that spreadsheets show for them.
 NEW, DISAPPEARED, CHANGED, UNCHANGED = "New", "Disappeared", "Stock Changed", ""
@@ -40,6 +41,11 @@ def _is_unknown(rows: DataFrame, value: str) -> Column:
     return F.isnull(value) | F.isnan(value) if is_float else F.isnull(value)
 
 
+def sole_value(rows: DataFrame, value: str) -> Column:
+    """An aggregate: the ``value`` that all rows of a group have, or null if any two differ or one is unknown."""
+    return F.when((F.min(value) == F.max(value)) & ~F.bool_or(_is_unknown(rows, value)), F.min(value))
+
+
 def _both_sides(current: DataFrame, previous: DataFrame, key: str) -> DataFrame:
     if current.schema[key].dataType != previous.schema[key].dataType:
         current, previous = (
@@ -57,7 +63,7 @@ def _verdicts(both: DataFrame, value: str, within: Sequence[str]) -> DataFrame:
     Some new value differs from some old one exactly if the key's values are not all equal. That
     takes a minimum and a maximum instead of all pairs of the key's rows.
     """
-    differs = (F.min(value) != F.max(value)) | F.bool_or(_is_unknown(both, value))
+    differs = sole_value(both, value).isNull()
     change = (
         F.when(F.bool_and("_current"), NEW)
         .when(~F.bool_or("_current"), DISAPPEARED)
@@ -166,12 +172,36 @@ def changed_pairs(
     ``value`` gives way to ``<value>_current`` and ``<value>_previous``. Old rows are counted per
     distinct value first, so equal pairs are never formed and the work follows the result's size.
     """
-    new, old = f"{value}_current", f"{value}_previous"
-    levels = (
-        _keyed(previous, key)
-        .groupBy("_key", F.col(value).alias(old))
-        .agg(F.count("*").alias("_copies"))
+    classes = previous.groupBy(string_key(key).alias(key), value).agg(F.count("*").alias("previous_rows"))
+    return expand_classes(current, classes, key, value)
+
+
+def change_classes(current: DataFrame, previous: DataFrame, key: str = "code", value: str = "stock") -> DataFrame:
+    """``changed_pairs`` in factorised form: one row per key and value that takes part in some pair.
+
+    A class has its ``current_rows`` and ``previous_rows``. ``links`` counts the previous rows of the key that
+    differ from it, and ``pairs`` those that its current rows would form. The result is never longer than the input.
+    """
+    both = _both_sides(current.select(key, value), previous.select(key, value), key).where("_key IS NOT NULL")
+    sides = F.expr("count_if(_current) AS current_rows"), F.expr("count_if(NOT _current) AS previous_rows")
+    classes = stage(both.groupBy("_key", value).agg(*sides)).rows
+    totals = classes.groupBy("_key").agg(F.expr("sum(current_rows) AS _new"), F.expr("sum(previous_rows) AS _old"))
+    equals_itself = (~_is_unknown(classes, value)).cast("int")
+    return (
+        lookup(classes, totals, "_key", "inner")
+        .withColumn("links", F.col("_old") - equals_itself * F.col("previous_rows"))
+        .withColumn("_back_links", F.col("_new") - equals_itself * F.col("current_rows"))
+        .where("least(current_rows, links) > 0 OR least(previous_rows, _back_links) > 0")
+        .withColumns({key: F.col("_key"), "pairs": F.expr("current_rows * links")})
+        .select(key, value, "current_rows", "previous_rows", "links", "pairs")
     )
+
+
+def expand_classes(current: DataFrame, classes: DataFrame, key: str = "code", value: str = "stock") -> DataFrame:
+    """The ``changed_pairs`` of some or all current rows, from ``change_classes`` instead of the previous snapshot."""
+    new, old = f"{value}_current", f"{value}_previous"
+    levels = classes.where("previous_rows > 0").select(string_key(key), value, "previous_rows")
+    levels = levels.toDF("_key", old, "_copies")
     pairs = _join_in_lanes(_keyed(current, key).withColumnRenamed(value, new), levels)
     differs = (F.col(new) != F.col(old)) | _is_unknown(pairs, new) | _is_unknown(pairs, old)
     return _repeat(pairs.where(differs), "_copies").drop("_key")
@@ -227,6 +257,26 @@ def change_log(
     )
 
 
+def compact_change_log(
+    current: DataFrame, previous: DataFrame | None, key: str = "code", value: str = "stock"
+) -> tuple[DataFrame, DataFrame]:
+    """``change_log`` with one row per changed row instead of one per pair, and the ``change_classes`` behind it.
+
+    Such a row has the number of its pairs as ``links``, so the log stays linear however many rows share a key.
+    """
+    compared, previous = (current, previous) if previous else (current.limit(0), current.select(key, value).limit(0))
+    classes = change_classes(compared, previous, key, value)
+    level = F.struct(string_key(key).alias("key"), value).alias("_class")
+    linked = lookup(compared.select("*", level), classes.where("pairs > 0").select(level, "links"), "_class", "inner")
+    log = union_aligned(
+        current,
+        new_rows(compared, previous, key).withColumn("change", F.lit(NEW)),
+        disappeared_rows(compared, previous, key).withColumn("change", F.lit(DISAPPEARED)),
+        linked.drop("_class").withColumn("change", F.lit(CHANGED)),
+    )
+    return log, classes
+
+
 def presence_diff(current: DataFrame, previous: DataFrame | None, key: str = "path") -> DataFrame:
     """The last row of each key that only one snapshot has. Values are not compared.
 

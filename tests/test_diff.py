@@ -50,6 +50,30 @@ def test_snapshot_diff(snapshots):
     ]
 
 
+def test_classes_count_the_pairs_and_expand_to_them(snapshots):
+    classes, pairs = diff.change_classes(*snapshots), rows_of(diff.changed_pairs(*snapshots))
+    assert rows_of(classes) == [
+        ("002", 5, 0, 1, 0, 0),
+        ("002", 6, 1, 0, 1, 1),
+        ("005", 1, 1, 1, 1, 1),
+        ("005", 2, 1, 1, 1, 1),
+        ("007", None, 1, 1, 1, 1),
+    ]
+    assert rows_of(diff.expand_classes(snapshots[0], classes)) == pairs
+    log, _ = diff.compact_change_log(*snapshots)
+    assert rows_of(log.where("links > 0"), "code", "stock") == [pair[:2] for pair in pairs]
+
+
+def test_a_code_with_100_000_rows_a_side_gives_a_linear_log(spark):
+    rows = spark.range(100_000)
+    current, previous = (rows.selectExpr("id", "'hot' AS code", f"double(id % {levels}) AS stock") for levels in (4, 5))
+    log, classes = diff.compact_change_log(current, previous)
+    assert rows_of(classes, "stock", "pairs") == [*((level, 25_000 * 80_000) for level in range(4)), (4, 0)]
+    assert rows_of(log.groupBy("change", "links").count()) == [(None, None, 100_000), (CHANGED, 80_000, 100_000)]
+    one_row = diff.expand_classes(current.where("id = 1"), classes).groupBy("stock_previous").count()
+    assert rows_of(one_row) == [(level, 20_000) for level in (0, 2, 3, 4)]
+
+
 def test_a_first_run_differs_from_an_empty_baseline(snapshots):
     current, previous = snapshots
     assert rows_of(diff.snapshot_diff(current, None), "change") == [("",)] * 9
