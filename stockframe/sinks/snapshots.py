@@ -47,13 +47,15 @@ class SnapshotStore:
 
         Returns false, and writes nothing, for a late run that is too old to be kept.
         """
-        runs = sorted({*self.runs(), run_ts})
-        expired = runs[: -self.keep] if self.keep else []
-        if run_ts in expired:
+        if run_ts in (expired := self.expired_by(run_ts)):
             return False
         self.table.put(sheet_name(run_ts), rows, drop=map(sheet_name, expired))
         return True
 
+    def expired_by(self, run_ts: datetime) -> list[datetime]:
+        """The runs that no longer fit once this one is added, perhaps including itself."""
+        return sorted({*self.runs(), run_ts})[: -self.keep] if self.keep else []
+
     def backfill(self, rows: DataFrame, at_least: Iterable[datetime] = ()) -> list[datetime]:
         """Add or replace the sheets of all the runs in ``rows`` in one job, and return those runs.
 
