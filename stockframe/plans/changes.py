@@ -7,7 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from stockframe.functions.paths import folder_path
 from stockframe.operators import diff, history
 from stockframe.operators.catalog import reported_stock
-from stockframe.operators.runs import last_two_runs, newest_and_previous
+from stockframe.operators.runs import RunIndex, last_two_runs, newest_and_previous
+from stockframe.sinks.keyed import KeyedSnapshots
 from stockframe.sinks.parts import PartedTable
 from stockframe.sources.tables import read_feed, read_table
 from stockframe.storage import new_folder
@@ -34,6 +35,16 @@ def snapshot_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     return diff.snapshot_diff(*_report_and_baseline(spark, data_dir), key="code", value="stock")
 
 
+def stored_snapshot_diff(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """The same diff from a store of bucketed snapshots, which shuffles each run only when it first sees it."""
+    index = RunIndex(read_table(spark, data_dir, "assortment"))
+    store = KeyedSnapshots(spark, output_dir or new_folder(spark, "keyed-snapshots"))
+    newest, previous = index.newest()[0], index.times[-2] if len(index.times) > 1 else None
+    for run_ts in sorted({newest, previous} - {None, *store.runs()}):
+        store.publish(run_ts, reported_stock(index.rows(run_ts)).drop("run_ts"))
+    return store.diff(newest, previous, shown_of_gone=["row_id", "code", "stock"])
+
+
 def change_highlight(spark: SparkSession, data_dir: str) -> DataFrame:
     """The diff of the two latest runs with the colour that a spreadsheet shows for each row."""
     return diff.change_highlight(snapshot_diff(spark, data_dir))
@@ -69,6 +80,16 @@ def change_log(spark: SparkSession, data_dir: str) -> DataFrame:
     return diff.change_log(*_report_and_baseline(spark, data_dir))
 
 
+def change_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The changed pairs in short: per changed code and stock, its rows in each report and the pairs they form."""
+    return diff.change_classes(*_two_snapshots(spark, data_dir))
+
+
+def compact_change_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The change log with each changed row once, beside the number of old rows that differ from it."""
+    return diff.compact_change_log(*_report_and_baseline(spark, data_dir))[0]
+
+
 def change_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The diff of every finished run against the one before: the change feed, computed in one go."""
     items, finished = read_feed(spark, data_dir, "assortment")
