@@ -122,14 +122,10 @@ def folder_descendants(nodes: DataFrame) -> DataFrame:
     return pairs.where("depth > 0").selectExpr("ancestor_href", "folder_href AS descendant_href", "depth")
 
 
-def subtree_sums(nodes: DataFrame, own: DataFrame) -> DataFrame:
-    """Add up ``own``, which has one row of numbers per ``folder_href``, over every subtree.
-
-    Folders with nothing in or below them are left out, as are numbers for unknown folders.
-    """
-    sums = [F.sum(name).alias(name) for name in own.columns if name != "folder_href"]
-    placed = own.join(_chosen_above(nodes), "folder_href")
-    return placed.withColumn("folder_href", F.explode("above")).groupBy("folder_href").agg(*sums)
+def sums_from_root(forest: DataFrame, amount: str) -> DataFrame:
+    """Each ``href`` of a forest without cycles, with the ``total`` of an expression over it and all folders above."""
+    tracked = {"total": _Tracked(amount, "total + coalesce(up.total, 0)")}
+    return _walk_up(forest, tracked, go_on_if="next IS NOT NULL").select("href", "total")
 
 
 def folder_roots(nodes: DataFrame, with_paths: bool = False) -> DataFrame:

@@ -12,7 +12,7 @@ from stockframe.functions.paths import safe_file_name
 from stockframe.functions.prices import first_price
 from stockframe.functions.times import export_label
 from stockframe.operators.catalog import in_stock, last_per_href, with_variant_values
-from stockframe.operators.hierarchy import folder_roots, subtree_members, subtree_sums
+from stockframe.operators.hierarchy import folder_roots, subtree_members
 from stockframe.operators.relational import (
     Keys,
     key_list,
@@ -22,6 +22,7 @@ from stockframe.operators.relational import (
     measured_lookup,
     number_rows,
 )
+from stockframe.operators.subtrees import folder_intervals, subtree_sums
 from stockframe.storage import Stage, stage
 
 _PARENT = ["run_ts", "parent"]
@@ -186,7 +187,7 @@ def folder_stock_rollup(items: DataFrame, nodes: DataFrame) -> DataFrame:
     own_items = own.selectExpr("folder_href", "subtree_items AS own_items")
     return (
         folders.join(own_items, "folder_href", "left")
-        .join(subtree_sums(nodes, own), "folder_href", "left")
+        .join(subtree_sums(folder_intervals(nodes), own), "folder_href", "left")
         .fillna(0)
     )
 
@@ -212,7 +213,7 @@ def folder_change_rollup(two_runs: DataFrame, nodes: DataFrame) -> DataFrame:
         F.expr("count_if(old_stock != new_stock) AS changed_items"),
         F.expr("sum(coalesce(new_stock, 0) - coalesce(old_stock, 0)) AS stock_delta"),
     )
-    return subtree_sums(nodes, own)
+    return subtree_sums(folder_intervals(nodes), own)
 
 
 def stale_paths(items: DataFrame, nodes: DataFrame) -> DataFrame:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stockframe.operators import hierarchy, placement
+from stockframe.operators import hierarchy, placement, subtrees
 from stockframe.operators.runs import last_two_runs, newest_run
 from stockframe.sources.tables import read_table
 
@@ -33,6 +33,11 @@ def folder_tree(spark: SparkSession, data_dir: str) -> DataFrame:
     return hierarchy.folder_tree(_nodes(spark, data_dir))
 
 
+def folder_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every folder's number in a tour of the forest, and the range of numbers that is its subtree."""
+    return subtrees.folder_intervals(_nodes(spark, data_dir))
+
+
 def folder_faults(spark: SparkSession, data_dir: str) -> DataFrame:
     """The folders that the tree never shows, and the deleted parent or cycle that hides them."""
     return hierarchy.folder_faults(_nodes(spark, data_dir))

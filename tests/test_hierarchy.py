@@ -6,7 +6,7 @@ import random
 
 import pytest
 
-from stockframe.operators import hierarchy
+from stockframe.operators import hierarchy, subtrees
 from tests.building import folder, rows_of, table
 
 
@@ -98,7 +98,24 @@ def test_subtree_sums_count_each_folder_once(spark, forest):
         for above in walk(parents, key):
             expected[above] = expected.get(above, 0) + amount
     amounts = spark.createDataFrame([*own.items(), ("gone", 5), (None, 5)], "folder_href string, amount long")
-    assert rows_of(hierarchy.subtree_sums(nodes, amounts)) == sorted(expected.items())
+    intervals = subtrees.folder_intervals(nodes)
+    assert rows_of(subtrees.subtree_sums(intervals, amounts)) == sorted(expected.items())
+    spans = {row.href: row for row in intervals.collect()}
+    assert sorted(span.position for span in spans.values()) == list(range(1, len(parents) + 1))
+    for key, own_span in spans.items():
+        holding = {above for above, span in spans.items() if span.first <= own_span.position <= span.last}
+        assert holding == set(walk(parents, key))
+
+
+def test_subtree_sums_of_a_chain_of_100_000_below_a_cycle(spark):
+    size = 100_000
+    numbers = spark.range(size)
+    nodes = numbers.selectExpr("string(id) href", "id row_id", "'' name", "string(if(id = 0, 2, id - 1)) parent_href")
+    own = numbers.selectExpr("string(id) AS folder_href", "1L AS folders", "if(id = 1, 1e20, 0.1D) AS stock")
+    sums = subtrees.subtree_sums(subtrees.folder_intervals(nodes), own).toArrow().to_pylist()
+    assert len(sums) == size
+    for key, folders, stock in map(dict.values, sums):
+        assert (folders, stock) == ((size, 1e20 + 1e4) if int(key) <= 2 else (size - int(key), (size - int(key)) / 10))
 
 
 def test_a_folder_counts_as_last_sent(spark):
