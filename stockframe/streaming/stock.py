@@ -8,11 +8,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stockframe.functions.links import HREF, without_query
+from stockframe.operators.probing import ROWS_PER_ZONE, ProbedTable
 from stockframe.operators.relational import last_per_key, lookup
 from stockframe.operators.stock import item_cards, stock_report
 from stockframe.operators.stock_history import zero_crossings
 from stockframe.sinks.incremental import RunLog, UpsertTable
-from stockframe.storage import stage
 from stockframe.streaming.base import StreamJob
 
 ITEM_BUCKETS = 4096
@@ -59,21 +59,23 @@ class StockReport(StreamJob):
     """Appends each stock row once, with its item's category and prices, to a report divided by run.
 
     A repeated row has its original's run, so a batch is checked only against the runs it contains.
+    Of the cards it reads only the zones of its items, and joins little more than their own.
     """
 
     source = "stock_rows"
 
-    def __init__(self, spark: SparkSession, output_dir: str, details: DataFrame):
+    def __init__(self, spark: SparkSession, output_dir: str, details: DataFrame, cards_per_zone: int = ROWS_PER_ZONE):
         super().__init__(spark, output_dir)
-        self.cards = stage(item_cards(details)).rows
+        self.cards = ProbedTable(item_cards(details), "item", cards_per_zone)
         self.log = RunLog(spark, f"{output_dir}/report")
 
     def process(self, batch: DataFrame) -> None:
+        cards = self.cards.candidates(_linked(batch))
         seen = self.log.read("report", "rejects", runs_of=batch, id_column="row_id")
         if seen is not None:
             batch = lookup(batch, seen.select("row_id"), "row_id", "left_anti")
         kind = F.expr("if(reject_reason IS NULL, 'report', 'rejects')")
-        self.log.append(stock_report(batch, self.cards).withColumn("kind", kind))
+        self.log.append(stock_report(batch, cards).withColumn("kind", kind))
 
     def result(self) -> DataFrame | None:
         report = self.log.read("report")

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 import uuid
+from collections import Counter
 from collections.abc import Iterator
 from contextlib import contextmanager
 
@@ -36,3 +37,20 @@ def executed_plans(spark: SparkSession) -> Iterator[Plans]:
         if (execution := executions.next()).description() == label:
             plans.append(execution.physicalPlanDescription())
     assert plans, "no action was recorded"
+
+
+@contextmanager
+def rows_moved(spark: SparkSession) -> Iterator[Counter]:
+    """How many rows the actions in the block ``read`` from files and ``shuffled``."""
+    moved, context, group = Counter(), spark.sparkContext, uuid.uuid4().hex
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        yield moved
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty(60_000)
+    jobs = map(context.statusTracker().getJobInfo, context.statusTracker().getJobIdsForGroup(group))
+    for stage_id in {stage_id for job in jobs for stage_id in job.stageIds}:
+        if context.statusTracker().getStageInfo(stage_id):
+            stage = context._jsc.sc().statusStore().lastStageAttempt(stage_id)
+            moved.update(read=stage.inputRecords(), shuffled=stage.shuffleWriteRecords())
