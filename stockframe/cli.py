@@ -153,7 +153,7 @@ def _export_categories(options: Namespace) -> None:
 def _export_entities(options: Namespace) -> None:
     """Export entity types as tables with one column per key."""
     docs = read_table(build_session(), options.data, "entity_docs")
-    exports.export_entities(docs, options.output, _now(), options.types, options.format)
+    exports.export_entities(docs, options.output, _now(), options.types, options.format, options.max_columns)
 
 
 def _stream(options: Namespace) -> None:
@@ -247,6 +247,7 @@ def _parser() -> ArgumentParser:
 
     dump = command("export-entities", _export_entities, "--data", "--output", "--format")
     dump.add_argument("--types", nargs="+", choices=ENTITY_TYPES, default=ENTITY_TYPES, metavar="TYPE")
+    dump.add_argument("--max-columns", type=int, default=exports.MAX_COLUMNS, help="rarer keys go to a long table")
 
     stream = command("stream", _stream, "--output", "--format")
     stream.add_argument("name", choices=STREAMS)

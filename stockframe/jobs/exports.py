@@ -23,7 +23,10 @@ from stockframe.operators.runs import of_runs
 from stockframe.operators.stock import item_cards, stock_report
 from stockframe.session import temporary_settings
 from stockframe.sinks.exports import export_name, export_table
-from stockframe.storage import in_parallel, stage
+from stockframe.storage import Files, in_parallel, stage
+
+# Wider tables are mostly empty cells, and take Spark longer to plan than to write.
+MAX_COLUMNS = 500
 
 
 def export_catalog(
@@ -95,7 +98,10 @@ def export_per_request(
     headers: Mapping[str, str],
     order: str | None = None,
 ) -> DataFrame:
-    """One dataset for each of the ``requested`` folders that has rows, under its whole ``file_name``."""
+    """One dataset for each of the ``requested`` folders that has rows, under its whole ``file_name``.
+
+    A sheet has no column for its label, so beside CSV datasets the folder ``_labels`` holds each one as spelt.
+    """
     steps = path_steps("file_name", _longest(requested, F.col("file_name")))
     # Labels can repeat, so the request id is in a dataset's path too.
     rows, split_by = rows.withColumns(steps), ["request_id", *steps]
@@ -103,7 +109,11 @@ def export_per_request(
         rows = rows.repartitionByRange("request_id", order).sortWithinPartitions(*split_by, order)
     if file_format == "csv":
         rows = with_headers(rows, headers, keep=split_by)
-    return export_table(rows, output_dir, export_name(label, datetime.now()), file_format, split_by).drop(*steps)
+    name, files = export_name(label, datetime.now()), Files(rows.sparkSession, output_dir)
+    exported = export_table(rows, output_dir, name, file_format, split_by)
+    if file_format == "csv" and files.exists(name):
+        requested.select("request_id", "label").distinct().write.json(files.path(f"{name}/_labels"))
+    return exported.drop(*steps)
 
 
 def _longest(rows: DataFrame, name: Column) -> int:
@@ -129,11 +139,15 @@ def export_entities(
     run_ts: datetime,
     entity_types: Sequence[str] = entities.ENTITY_TYPES,
     file_format: str = "parquet",
+    max_columns: int = MAX_COLUMNS,
 ) -> DataFrame:
     """One table per entity type, with a column for every top-level key that the type has.
 
-    Documents that are no JSON objects go to a dataset called ``rejects``. Returns the tables' filled
-    cells, which have one shape for all types.
+    If a type has more than ``max_columns`` keys, the commonest get the columns. The values of all others go
+    to the dataset ``<type>_cells``, one row each, and ``<type>_keys`` lists every key and where it went.
+
+    Documents that are no JSON objects go to a dataset called ``rejects``. Returns the filled cells of all
+    keys, which have one shape for all types.
     """
     entities.require_registered(entity_types)
     spark = docs.sparkSession
@@ -144,16 +158,24 @@ def export_entities(
         split_by=["target"],
         targets=F.collect_set("target"),
     )
+    readable = sorted_out.rows.where("target != 'rejects'")
+    dictionary = stage(entities.key_dictionary(readable))
+    commonest = entities.commonest_keys(dictionary.rows, max_columns + 1)
 
     def export(target: str) -> None:
-        own = sorted_out.rows.where(F.col("target") == target)
-        if target == "rejects":
-            table = own.select(*docs.columns)
-        else:
-            table = entities.widen(own, dict(sorted(entities.column_types(own).collect())))
-        export_table(table, output_dir, export_name(target, run_ts), file_format)
+        own, keys = sorted_out.rows.where(F.col("target") == target), list(commonest.get(target, {}).items())
+        columns = dict(sorted(keys[:max_columns]))
+        tables = {target: own.select(*docs.columns) if target == "rejects" else entities.widen(own, columns)}
+        if len(keys) > max_columns:
+            has_column = F.col("field").isin(*columns)
+            listed = dictionary.rows.where(F.col("entity_type") == target)
+            tables[f"{target}_keys"] = listed.withColumn("has_column", has_column).drop("entity_type")
+            tables[f"{target}_cells"] = entities.raw_cells(own).where(~has_column).drop("entity_type")
+        for label, table in tables.items():
+            export_table(table, output_dir, export_name(label, run_ts), file_format)
 
     # JSON keys may differ only in case, which Spark's writers otherwise take for a clash.
     with temporary_settings(spark, {"spark.sql.caseSensitive": "true"}):
         in_parallel(spark, [partial(export, target) for target in sorted_out.totals["targets"]])
-    return entities.entity_cells(sorted_out.rows.where("target != 'rejects'"))
+    dictionary.release()
+    return entities.entity_cells(readable)

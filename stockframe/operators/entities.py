@@ -5,9 +5,9 @@ from __future__ import annotations
 from collections.abc import Iterable, Mapping
 from typing import Any
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, DoubleType, LongType, StringType, StructType
+from pyspark.sql.types import BooleanType, DoubleType, LongType, StringType, StructField, StructType
 
 from stockframe.functions.json import (
     is_json_object,
@@ -107,9 +107,8 @@ def with_fields(documents: DataFrame) -> DataFrame:
 
 def entity_cells(documents: DataFrame) -> DataFrame:
     """One row per document of ``with_fields`` and key with a value. Nested values stay JSON text."""
-    entries = "inline(arrays_zip(fields, texts, json_types)) AS (field, text, json_type)"
     return (
-        documents.selectExpr("entity_type", "doc_id", entries)
+        raw_cells(documents)
         .where("text IS NOT NULL")
         .selectExpr(
             "entity_type",
@@ -147,11 +146,18 @@ def key_profile(documents: DataFrame) -> DataFrame:
     )
 
 
-def column_types(documents: DataFrame) -> DataFrame:
-    """For each ``field`` of ``with_fields``, the ``column_type`` that holds all its values exactly, or ``json``."""
-    cells = documents.selectExpr("inline(arrays_zip(fields, texts, json_types)) AS (field, text, json_type)")
+def raw_cells(documents: DataFrame) -> DataFrame:
+    """One row per document of ``with_fields`` and key, with the value's ``text`` and ``json_type``."""
+    entries = "inline(arrays_zip(fields, texts, json_types)) AS (field, text, json_type)"
+    return documents.selectExpr("entity_type", "doc_id", entries)
+
+
+def key_dictionary(documents: DataFrame) -> DataFrame:
+    """Per entity type and ``field``: its ``docs``, and the ``column_type`` that holds all its values exactly."""
     number = "if(json_type = 'number', text, NULL)"
-    shapes = cells.groupBy("field").agg(
+    per_key = raw_cells(documents).groupBy("entity_type", "field")
+    shapes = per_key.agg(
+        F.expr("count(*) AS docs"),
         F.expr("collect_set(nullif(json_type, 'null')) AS kinds"),
         F.expr(f"any(contains({number}, 'E')) AS has_exponent"),
         F.expr(f"max(length(substring_index({number}, '.', 1))) AS digits"),
@@ -162,29 +168,42 @@ def column_types(documents: DataFrame) -> DataFrame:
                           WHEN kinds != array('number') OR has_exponent OR digits + decimals > 38 THEN 'json'
                           WHEN decimals = 0 AND digits <= 18 THEN 'bigint'
                           ELSE concat('decimal(38, ', decimals, ')') END AS column_type"""
-    return shapes.selectExpr("field", column_type)
+    return shapes.selectExpr("entity_type", "field", "docs", column_type)
+
+
+def commonest_keys(dictionary: DataFrame, count: int) -> dict[str, dict[str, str]]:
+    """The column types of each entity type's ``count`` commonest keys in a ``key_dictionary``, commonest first."""
+    rank = F.row_number().over(Window.partitionBy("entity_type").orderBy(F.desc("docs"), "field"))
+    keys: dict[str, dict[str, str]] = {}
+    for key in sorted(dictionary.select(rank.alias("rank"), "*").where(F.col("rank") <= count).collect()):
+        keys.setdefault(key.entity_type, {})[key.field] = key.column_type
+    return keys
 
 
 def widen(documents: DataFrame, columns: Mapping[str, str]) -> DataFrame:
-    """One row per document of ``with_fields``, with one column per key of ``column_types``.
+    """One row per document of ``with_fields``, with these of the keys of its ``key_dictionary`` as columns.
 
     Numbers, booleans and strings keep their type and every digit. Other keys are JSON text.
+
+    Spark would search a map once per column. Its JSON reader instead puts each value at its position in one
+    pass, so the texts go through it, each behind a letter for its type.
     """
 
-    def cell(key: str, column_type: str) -> Column:
-        text = F.col("text_of")[key]
+    def cell(position: int, column_type: str) -> str:
+        text = f"substr(cells.c{position}, 2)"
         if column_type == "json":
-            return F.when(F.col("type_of")[key] == "string", F.to_json(text.cast("variant"))).otherwise(text)
-        return text.cast(column_type)
+            return f"if(startswith(cells.c{position}, 's'), to_json(cast({text} AS variant)), {text})"
+        return f"cast({text} AS {column_type})"
 
     id_column = "doc_id"
     while id_column in columns:
         id_column = f"_{id_column}"
-    by_key = documents.selectExpr(
-        "doc_id", "map_from_arrays(fields, texts) AS text_of", "map_from_arrays(fields, json_types) AS type_of"
-    )
-    cells = [cell(key, kind).alias(key) for key, kind in columns.items()]
-    return by_key.select(F.col("doc_id").alias(id_column), *cells)
+    tagged = F.expr("map_from_arrays(fields, zip_with(json_types, texts, (kind, text) -> left(kind, 1) || text))")
+    by_name = StructType([StructField(key, StringType()) for key in columns])
+    by_position = StructType([StructField(f"c{position}", StringType()) for position in range(len(columns))])
+    placed = documents.select("doc_id", once(F.from_json(F.to_json(tagged), by_name).cast(by_position)).alias("cells"))
+    cells = (f"{cell(position, kind)} AS c{position}" for position, kind in enumerate(columns.values()))
+    return placed.selectExpr("doc_id", *cells).toDF(id_column, *columns)
 
 
 def link_audit(documents: DataFrame) -> DataFrame:

@@ -294,6 +294,20 @@ def test_dumped_numbers_keep_every_digit_and_each_type_reads_only_its_files(spar
     assert scans and all("PartitionFilters: [isnotnull(target" in scan for scan in scans)
 
 
+def test_50_000_keys_are_exported_with_none_lost(spark, output_dir):
+    docs = [{"id": f"store {n}", **{f"k{n}.{m}": [m, "x", None][m % 3] for m in range(100)}} for n in range(500)]
+    docs.append({key: value for doc in docs for key, value in doc.items()})
+    exports.export_entities(entity_docs(spark, store=list(map(json.dumps, docs))), output_dir, day(1))
+    wide, cells, keys = (pq.read_table(path).to_pylist() for path in sorted(Path(output_dir).iterdir()))
+    assert len(keys) == 50_001 and {key["field"] for key in keys if key["has_column"]} == set(wide[0]) - {"doc_id"}
+    assert len(wide[0]) == 1 + exports.MAX_COLUMNS and "id" in wide[0]
+    rebuilt = {row.pop("doc_id"): row for row in wide}
+    for doc_id, field, text, kind in map(dict.values, cells):
+        rebuilt[doc_id][field] = int(text) if kind == "number" else text
+    for number, doc in enumerate(docs):
+        assert {key for key in {*doc, *rebuilt[number]} if doc.get(key) != rebuilt[number].get(key)} == set()
+
+
 def test_a_long_label_is_kept_whole_over_several_steps_of_the_path(spark, output_dir, filed):
     name = "".join(f"{number:03d}" for number in range(100))
     items, _, requests = filed
@@ -303,6 +317,14 @@ def test_a_long_label_is_kept_whole_over_several_steps_of_the_path(spark, output
     assert exported.count() == 6
 
 
+def test_a_label_that_no_path_can_hold_is_stored_beside_its_sheet(spark, output_dir, filed):
+    name, (items, _, requests) = "Ж" * 5_000, filed
+    folders = table(spark, "folders", [folder("top", name=name)])
+    assert exports.export_barcodes(items, folders, requests, output_dir, file_format="csv").count() == 6
+    lines = [line for part in Path(output_dir).glob("*/_labels/*.json") for line in part.read_bytes().splitlines()]
+    assert {json.loads(line)["label"] for line in lines} == {f"{name}_2025-01-01_09-05-00"}
+
+
 def test_quarantined_strings_stay_strings(spark, output_dir):
     elements = ["123", 123, "true", True, "[1]", [1], None]
     _, rejects = land_pages(table(spark, "page_fetches", [fetch(elements)]), output_dir)
