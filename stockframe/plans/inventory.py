@@ -4,9 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stockframe.operators import stock, stock_history
+from stockframe.operators import stock, stock_history, value_classes
 from stockframe.operators.relational import split_rejects
-from stockframe.operators.runs import last_two_runs, newest_run
+from stockframe.operators.runs import last_two_runs, newest_run, of_runs
 from stockframe.sources.tables import read_feed, read_table
 
 
@@ -48,6 +48,12 @@ def stock_movements(spark: SparkSession, data_dir: str) -> DataFrame:
     return stock_history.stock_movements(read_table(spark, data_dir, "stock_rows"))
 
 
+def outflow_value_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each item's outflow at the retail prices then in force, and its class A, B or C by that value."""
+    stock_rows, items = (of_runs(*read_feed(spark, data_dir, feed)) for feed in ("stock_rows", "assortment"))
+    return value_classes.with_value_classes(value_classes.outflow_values(stock_rows, items), "outflow_value")
+
+
 def stockout_spells(spark: SparkSession, data_dir: str) -> DataFrame:
     """The periods in which an item was out of stock, and whether it has come back."""
     return stock_history.stockout_spells(*read_feed(spark, data_dir, "stock_rows"))
