@@ -1,9 +1,9 @@
 """Suggests an item's top folder from its name, with naive Bayes over the name's terms.
 
 The model is two tables, so it knows every term and every folder however many there are. Every folder
-counts for every name, but names share the work: those with the same common terms, and as many terms
-in all, are scored against all folders once. A name's rare terms then correct only the few folders
-that they were seen in.
+counts for every name, but no name is scored against all of them. In a folder that has seen none of a
+name's terms, its score depends only on their number, and is worked out once for that number. Its common
+terms then correct the folders that they were seen in, once for all names alike, and so do its rare terms.
 """
 
 from __future__ import annotations
@@ -79,50 +79,46 @@ def suggest(model: FolderModel, rows: DataFrame) -> DataFrame:
         lookup(rows.selectExpr("href", _EACH_TERM), spread, "term", "inner")
         .groupBy("href")
         .agg(
-            F.expr("sort_array(collect_list(term) FILTER (WHERE NOT is_rare)) AS common"),
+            F.expr("sort_array(collect_list(term) FILTER (WHERE term != '' AND NOT is_rare)) AS common"),
             F.expr("collect_list(term) FILTER (WHERE is_rare) AS rare"),
             F.expr("count(*) AS terms"),
         )
         .withColumn("pattern", F.expr("unhex(sha2(to_json(struct(terms, common)), 256))"))
     ).rows
-    shared = stage(_common_losses(model, names)).rows
-    overall = (
-        shared.withColumn("least", F.min("loss").over(Window.partitionBy("pattern")))
-        .groupBy("pattern")
-        .agg(F.expr("min(struct(loss, folder)) AS best"), F.expr("sum(exp(least - loss)) AS odds"))
-    )
-    by_common = lookup(names, overall, "pattern", "inner").select("href", "best.*", "odds")
-    gains = (
-        lookup(names.selectExpr("href", "pattern", "explode(rare) AS term"), model.evidence, "term", "inner")
-        .groupBy("href", "pattern", "folder")
-        .agg(F.expr("sum(gain) AS gain"))
-    )
-    # A row stands for ``odds`` times exp(-loss). A corrected folder adds only what the common terms had not.
-    by_rare = lookup(gains, shared, ["pattern", "folder"], "inner").selectExpr(
-        "href", "loss - gain AS loss", "folder", "-expm1(-gain) AS odds"
-    )
-    chosen = (
-        by_common.unionByName(by_rare)
-        .withColumn("least", F.min("loss").over(Window.partitionBy("href")))
-        .groupBy("href")
-        .agg(
-            F.expr("min(struct(loss, folder)).folder AS suggested_folder"),
-            F.expr(f"round(1 / sum(odds * exp(least - loss)), {DECIMALS}) AS confidence"),
-        )
-    )
+    patterns, counts = names.select("pattern", "terms", "common").distinct(), names.select("terms").distinct()
+    unheard = lookup(_gains(model, counts, "array('')", "terms"), model.folders, "folder", "inner")
+    unheard = stage(unheard.selectExpr("terms", "folder", "terms * cost - gain - prior AS loss")).rows
+    common = stage(_gains(model, patterns, "common", "pattern", "terms")).rows
+    rare = _gains(model, names, "rare", "href", "pattern", "terms")
+    rare = lookup(rare, common.selectExpr("pattern", "folder", "gain AS gained"), ["pattern", "folder"])
+
+    def corrected(gains: DataFrame, key: str, gained: str) -> DataFrame:
+        """Folders at their better loss. Each adds only the odds that it had not brought before."""
+        known = lookup(gains, unheard, ["terms", "folder"], "inner")
+        return known.selectExpr(key, f"loss - {gained} - gain AS loss", "folder", "-expm1(-gain) AS odds")
+
+    by_count = _as_one(unheard.withColumn("odds", F.lit(1.0)), "terms")
+    inherited = lookup(patterns.select("pattern", "terms"), by_count, "terms", "inner").drop("terms")
+    by_pattern = _as_one(inherited.unionByName(corrected(common, "pattern", "0")), "pattern")
+    inherited = lookup(names.select("href", "pattern"), by_pattern, "pattern", "inner").drop("pattern")
+    by_name = _as_one(inherited.unionByName(corrected(rare, "href", "coalesce(gained, 0)")), "href")
+    chosen = by_name.selectExpr("href", "folder AS suggested_folder", f"round(1 / odds, {DECIMALS}) AS confidence")
     return rows.select(*_COLUMNS).join(chosen, "href")
 
 
-def _common_losses(model: FolderModel, names: DataFrame) -> DataFrame:
-    """The ``loss`` of every ``folder`` for each ``pattern``, before the gains of rare terms."""
-    patterns = names.select("pattern", "terms", "common").distinct()
-    heard = (
-        lookup(patterns.selectExpr("pattern", "terms", "explode(common) AS term"), model.evidence, "term", "inner")
-        .groupBy("pattern", "terms", "folder")
-        .agg(F.expr("sum(gain) AS gain"))
-    )
-    return lookup(heard, model.folders, "folder", "inner").selectExpr(
-        "pattern", "folder", "terms * cost - gain - prior AS loss"
+def _gains(model: FolderModel, rows: DataFrame, terms: str, *keys: str) -> DataFrame:
+    """The total ``gain`` of each row's ``terms`` in every ``folder`` that has seen one of them."""
+    heard = lookup(rows.selectExpr(*keys, f"explode({terms}) AS term"), model.evidence, "term", "inner")
+    return heard.groupBy(*keys, "folder").agg(F.expr("sum(gain) AS gain"))
+
+
+def _as_one(scored: DataFrame, key: str) -> DataFrame:
+    """The best row of each ``key``, with the weight of them all. A row weighs its ``odds`` times exp(-``loss``)."""
+    return (
+        scored.withColumn("least", F.min("loss").over(Window.partitionBy(key)))
+        .groupBy(key)
+        .agg(F.expr("min(struct(loss, folder)) AS best"), F.expr("sum(odds * exp(least - loss)) AS odds"))
+        .select(key, "best.*", "odds")
     )
 
 
