@@ -19,10 +19,9 @@ from stockframe.models.training import DECIMALS, publish, split_of
 from stockframe.operators.catalog import last_per_href
 from stockframe.storage import stage
 
-# With this many features per term, few terms share one. The solver keeps some twenty vectors of all
-# features, so they stop growing at 2**22; further terms then share more often, and still count.
+# With this many features per term, few terms share one.
 FEATURES_PER_TERM = 16
-_MOST_FEATURE_BITS = 22
+MAX_FEATURES = 1 << 22
 # The logarithms between which a double is still finite and above 0.
 _LOG_RANGE = 700
 
@@ -38,14 +37,18 @@ def examples(details: DataFrame) -> DataFrame:
     return cards.withColumn("split", split_of("price_retail", "unpriced"))
 
 
-def train(rows: DataFrame) -> PipelineModel | None:
-    """A model of the given examples, or ``None`` if there are none."""
+def train(rows: DataFrame, max_features: int = MAX_FEATURES) -> PipelineModel | None:
+    """A model of the given examples, or ``None`` if there are none.
+
+    The solver holds some twenty vectors of all features, so ``max_features`` bounds its memory. Beyond that,
+    terms share a feature more often, and all still count.
+    """
     count = rows.count()
     if not count:
         return None
     distinct_terms = rows.select(F.explode("terms")).agg(F.approx_count_distinct("col")).first()[0]
-    bits = min((FEATURES_PER_TERM * distinct_terms).bit_length(), _MOST_FEATURE_BITS)
-    encoder = HashingTF(numFeatures=1 << bits, binary=True, inputCol="terms", outputCol="features")
+    features = min(1 << (FEATURES_PER_TERM * distinct_terms).bit_length(), max_features)
+    encoder = HashingTF(numFeatures=features, binary=True, inputCol="terms", outputCol="features")
     ridge = LinearRegression(solver="l-bfgs", regParam=1 / count, standardization=False, maxIter=60, tol=1e-7)
     labelled = encoder.transform(rows).withColumn("label", F.ln("price_retail"))
     return PipelineModel([encoder, ridge.fit(labelled)])
@@ -56,10 +59,10 @@ def estimate(model: PipelineModel, rows: DataFrame) -> DataFrame:
     return model.transform(rows).selectExpr(*_COLUMNS, f"exp({bounded}) AS estimate")
 
 
-def run(details: DataFrame, output_dir: str) -> DataFrame:
+def run(details: DataFrame, output_dir: str, max_features: int = MAX_FEATURES) -> DataFrame:
     """An estimate for every item: to fill missing prices and to expose implausible ones."""
     rows = stage(examples(details)).rows
-    model = train(rows.where("split = 'train'"))
+    model = train(rows.where("split = 'train'"), max_features)
     if model is None:
         return rows.selectExpr(*_COLUMNS, "double(NULL) AS estimate")
     return publish(model, estimate(model, rows), _error, output_dir)

@@ -13,10 +13,13 @@ from stockframe.operators.relational import lookup
 from stockframe.operators.similarity import similar_sets
 
 
-def similar_product_names(items: DataFrame, threshold: float = 0.8) -> DataFrame:
-    """All pairs of one run's products whose names share at least ``threshold`` of their words."""
+def similar_product_names(items: DataFrame, threshold: float = 0.8, exact: bool = False) -> DataFrame:
+    """All pairs of one run's products whose names share at least ``threshold`` of their words.
+
+    A pair of very long names can be missed, rarely, unless the join is ``exact``.
+    """
     products = last_per_id(items, "meta.type", "name").where("type = 'product'")
-    return similar_sets(products.select("id", distinct_words("name").alias("words")), threshold)
+    return similar_sets(products.select("id", distinct_words("name").alias("words")), threshold, exact)
 
 
 def duplicate_item_clusters(items: DataFrame) -> DataFrame:

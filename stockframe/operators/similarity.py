@@ -11,6 +11,7 @@ by a fixed share of the catalog, and joining on words would be quadratic. Instea
   (Xiao et al., "Efficient Similarity Joins for Near Duplicate Detection", 2008).
 
 Every similarity is exact. Only a pair with a long set can be missed, with the chance ``MISS_CHANCE``.
+``exact`` joins long sets on their rarest words alone: it misses nothing, but forms more candidates.
 """
 
 from __future__ import annotations
@@ -31,7 +32,7 @@ _MAX_DROPPED = 2
 _BAND_CHANCE = 0.15
 
 
-def similar_sets(rows: DataFrame, threshold: float) -> DataFrame:
+def similar_sets(rows: DataFrame, threshold: float, exact: bool = False) -> DataFrame:
     """All pairs ``id_a < id_b`` of ``rows`` with a ``similarity`` of at least ``threshold``.
 
     ``rows`` have a unique ``id`` and an array of distinct ``words``. Empty sets match nothing.
@@ -51,7 +52,7 @@ def similar_sets(rows: DataFrame, threshold: float) -> DataFrame:
     ]
     if members.totals["long_sets"]:
         near_long = sets.where(F.size("words") >= ceil(long_from * least))
-        candidates.append(_long_candidates(near_long, least, long_from))
+        candidates.append(_long_candidates(near_long, least, long_from, exact))
     similar = (
         union_all(*candidates)
         .withColumn("shared", F.size(F.array_intersect("words_a", "words_b")).cast("long"))
@@ -106,7 +107,7 @@ def _short_candidates(sets: DataFrame, least: Fraction) -> DataFrame:
     return _smaller_first(_join_exploded(smaller, larger, ["rest", "dropped_b"]))
 
 
-def _long_candidates(sets: DataFrame, least: Fraction, long_from: int) -> DataFrame:
+def _long_candidates(sets: DataFrame, least: Fraction, long_from: int, exact: bool = False) -> DataFrame:
     """Pairs with a long set that share a band, and one of their rarest words as similar sets must."""
     keyed = sets.selectExpr("words", "unhex(md5(to_json(words))) AS set_id")
     words = keyed.selectExpr("set_id", "explode(words) AS word")
@@ -117,7 +118,7 @@ def _long_candidates(sets: DataFrame, least: Fraction, long_from: int) -> DataFr
         lookup(words, words.groupBy("word").count(), "word", "inner")
         .groupBy("set_id")
         .agg(F.expr("sort_array(collect_list(struct(count, word))).word AS words"))
-        .withColumn("bands", F.expr(bands))
+        .withColumn("bands", F.expr("array(0L)" if exact else bands))
     ).rows
 
     def prefixes(side: str, unshared: Fraction) -> DataFrame:

@@ -45,9 +45,9 @@ def catalog_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.field_profile(read_table(spark, data_dir, "assortment"))
 
 
-def similar_product_names(spark: SparkSession, data_dir: str) -> DataFrame:
+def similar_product_names(spark: SparkSession, data_dir: str, exact: bool = False) -> DataFrame:
     """Pairs of products that were probably entered twice under nearly the same name."""
-    return duplicates.similar_product_names(_newest_items(spark, data_dir))
+    return duplicates.similar_product_names(_newest_items(spark, data_dir), exact=exact)
 
 
 def duplicate_item_clusters(spark: SparkSession, data_dir: str) -> DataFrame:

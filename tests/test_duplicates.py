@@ -26,8 +26,8 @@ def edited_sets(seed: int) -> dict[int, set[str]]:
     return dict(enumerate(sets))
 
 
-@pytest.mark.parametrize("threshold", [0.5, 0.8, 0.9])
-def test_similar_sets_finds_exactly_the_similar_pairs(spark, threshold):
+@pytest.mark.parametrize(("threshold", "exact"), [(0.5, False), (0.8, False), (0.8, True), (0.9, False)])
+def test_similar_sets_finds_exactly_the_similar_pairs(spark, threshold, exact):
     sets = edited_sets(seed=int(threshold * 10))
     expected = [
         (a, b, len(sets[a] & sets[b]) / len(sets[a] | sets[b]))
@@ -35,7 +35,7 @@ def test_similar_sets_finds_exactly_the_similar_pairs(spark, threshold):
         if sets[a] and len(sets[a] & sets[b]) >= Fraction(str(threshold)) * len(sets[a] | sets[b])
     ]
     rows = spark.createDataFrame([(key, [*words]) for key, words in sets.items()], "id int, words array<string>")
-    assert rows_of(similar_sets(rows, threshold)) == expected
+    assert rows_of(similar_sets(rows, threshold, exact)) == expected
 
 
 def test_names_that_share_all_but_one_word_are_not_paired_up(spark):
