@@ -50,12 +50,12 @@ def route(answers: DataFrame) -> Stage:
     return placed
 
 
-def unsettled(answers: DataFrame, legs: DataFrame, stride: int) -> DataFrame:
-    """Each ``scan`` and ``spot``, an offset, around which the list must be read again. Re-reads start at ``stride``s.
+def unsettled(answers: DataFrame, legs: DataFrame, page_size: int) -> DataFrame:
+    """Each ``scan`` and ``spot``, an offset, around which the list must be read again.
 
-    Where the route does not arrive, these are all the gaps. Where it does, they are the rows that were seen
-    but passed over, until a later sweep has looked there: such a row was either deleted, or cut off by a
-    false turn at rows that moved.
+    Where the route does not arrive, these are all the gaps. Where it does, they are neighbouring rows that were
+    seen but passed over, until a later sweep has looked there: they were either deleted, or cut off by a false
+    turn at rows that moved. One such row alone was itself deleted, added or moved, as happens all the time.
     """
     taken = legs.where("first_position IS NOT NULL")
     last_spot = F.expr("max_by(last_offset, first_position) AS spot")
@@ -69,18 +69,20 @@ def unsettled(answers: DataFrame, legs: DataFrame, stride: int) -> DataFrame:
         .where("index >= 0")
         .join(passed, "place", "left")
         .groupBy("scan", "key")
-        .agg(F.count("passed").alias("passes"), F.expr("max_by(struct(sweep, spot), place) AS last"))
+        .agg(F.count("passed").alias("passes"), F.expr("max_by(struct(previous, sweep, spot), place) AS last"))
         .where("passes = 0")
-        .select("scan", "last.*")
+        .select("scan", "key", "last.*")
     )
+    in_a_row = missed.join(missed.selectExpr("scan", "key AS previous"), ["scan", "previous"], "left_semi")
     looked = answers.where("sweep > 0").selectExpr(
         "scan AS looked_at",
         "sweep AS later",
-        "page_offset + page_limit AS up_to",
-        f"explode(sequence(page_offset DIV {stride}, (page_offset + page_limit - 1) DIV {stride})) AS cell",
+        "page_offset AS low",
+        "page_offset + page_limit - 1 AS high",
+        f"explode(sequence(page_offset DIV {page_size}, (page_offset + page_limit - 1) DIV {page_size})) AS cell",
     )
-    since = F.expr(f"scan = looked_at AND spot DIV {stride} = cell AND spot < up_to AND sweep < later")
-    doubts = missed.join(looked, since, "left_anti").drop("sweep")
+    since = F.expr(f"scan = looked_at AND spot DIV {page_size} = cell AND spot BETWEEN low AND high AND sweep < later")
+    doubts = in_a_row.join(looked, since, "left_anti").select("scan", "spot")
     return union_aligned(stuck, gaps.join(stuck, "scan", "left_semi"), lookup(doubts, stuck, "scan", "left_anti"))
 
 
@@ -90,14 +92,18 @@ def _sightings(answers: DataFrame) -> DataFrame:
     Answers are matched on an ``anchor``, a row together with the one before it, so that a single row which
     moved or is listed twice matches nothing.
     """
-    sighting = """named_struct(
-        'index', at - lead, 'key', key, 'anchor', if(at + lead > 0, xxhash64(scan, get(keys, at - 1), key), NULL))"""
+    sighting = "struct(at - lead AS index, key AS key, get(keys, at - 1) AS previous)"
+    places = {
+        "anchor": F.expr("if(index = 0 AND lead = 0, NULL, xxhash64(scan, previous, key))"),
+        "place": F.expr("shiftleft(page_id, 16) + index + 1"),
+        "spot": F.expr("page_offset + index"),
+    }
     return (
         answers.withColumn("lead", F.expr("int(page_offset = 0)"))
         .withColumn("keys", F.expr("array_repeat(0L, lead) || row_keys"))
         .selectExpr("*", "size(row_keys) - 1 AS final_index", f"inline(transform(keys, (key, at) -> {sighting}))")
-        .withColumns({"place": F.expr("shiftleft(page_id, 16) + index + 1"), "spot": F.expr("page_offset + index")})
-        .select("scan", "sweep", "page_id", "at_end", "final_index", "index", "key", "anchor", "place", "spot")
+        .withColumns(places)
+        .select("scan", "sweep", "page_id", "at_end", "final_index", "index", "key", "previous", *places)
     )
 
 

@@ -72,14 +72,12 @@ def _first_requests(ledger: PageLedger, scans: DataFrame) -> DataFrame:
 
 def _close_gaps(ledger: PageLedger, shifted: Stage, max_sweeps: int) -> Stage:
     """Read again until the ``shifted`` scans are settled, and return the legs of their routes, measured."""
-    # Neighbouring re-reads must share two rows, and still do if the list shifts by a quarter page between them.
     limit = max(ledger.endpoint.page_size, 3)
-    stride = limit - max(limit // 4, 2)
     for attempt in range(max_sweeps + 1):
         answers = measured_lookup(ledger.answers().drop("body"), shifted, "scan", "left_semi")
         legs = borders.route(answers)
-        spots = borders.unsettled(answers, legs.rows, stride)
-        due = stage(_rereads(answers, spots, limit, stride, limit * 3**attempt // 2), pages=F.count("*"))
+        spots = borders.unsettled(answers, legs.rows, limit)
+        due = stage(_rereads(answers, spots, limit, limit * 3**attempt // 2), pages=F.count("*"))
         if not due.totals["pages"]:
             taken = measured(legs.rows.where("first_position IS NOT NULL").select("page_id", *_STRETCH))
             legs.release()
@@ -92,14 +90,23 @@ def _close_gaps(ledger: PageLedger, shifted: Stage, max_sweeps: int) -> Stage:
     raise ScanError(f"The pages of {ledger.endpoint.url} still leave rows out after {max_sweeps} further readings.")
 
 
-def _rereads(answers: DataFrame, spots: DataFrame, limit: int, stride: int, radius: int) -> DataFrame:
-    """The next sweep: all pages within ``radius`` rows of a spot, and as far again as the declared size has varied."""
+def _rereads(answers: DataFrame, spots: DataFrame, limit: int, radius: int) -> DataFrame:
+    """The next sweep: all pages within ``radius`` rows of a spot, and as far again as the declared size has varied.
+
+    Neighbours overlap by a quarter page, and every other sweep is set off by half a step to span their borders.
+    """
+    stride = limit - max(limit // 4, 2)
     extents = answers.groupBy("scan").agg(
         F.expr("max(sweep) + 1 AS sweep"),
         F.expr(f"{radius} + coalesce(max(declared_size) - min(declared_size), 0) AS radius"),
         F.expr("max(coalesce(declared_size, if(size(row_keys) > 0, page_offset + size(row_keys), 0))) AS extent"),
     )
     cells = spots.groupBy("scan", F.expr(f"spot DIV {stride}")).agg(F.expr("min(spot) low"), F.expr("max(spot) high"))
-    first, last = "greatest(least(low, extent) - radius, 0)", "least(high + radius, extent)"
-    offsets = f"explode(sequence({first} DIV {stride} * {stride}, {last}, {stride}L)) AS page_offset"
-    return cells.join(extents, "scan").selectExpr("scan", "sweep", offsets, f"{limit} AS page_limit").distinct()
+    setback = f"(sweep + 1) % 2 * {stride // 2}"
+    first, last = f"greatest(least(low, extent) - radius, 0) + {setback}", f"least(high + radius, extent) + {setback}"
+    return (
+        cells.join(extents, "scan")
+        .selectExpr("scan", "sweep", f"explode(sequence(({first}) DIV {stride}, ({last}) DIV {stride})) AS step")
+        .selectExpr("scan", "sweep", f"greatest(step * {stride} - {setback}, 0) page_offset", f"{limit} page_limit")
+        .distinct()
+    )

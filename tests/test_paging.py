@@ -62,7 +62,8 @@ def test_every_lasting_row_comes_once_and_in_order(spark, tmp_path, change, size
     with executed_plans(spark) as plans:
         ids = scanned_ids(spark, erp.endpoint())
     served = erp.states[: len(erp.requests())]
-    lasting = set.intersection(*map(set, served))
+    moved = ROWS[10:14] if change == "a block moves to the end" else []
+    lasting = set.intersection(*map(set, served)).difference(moved)
     assert [key for key in ids if key in lasting] == [key for key in served[-1] if key in lasting]
     assert len(ids) == len(set(ids))
     assert not any("body#" in exchange for exchange in plans.nodes("Exchange"))
