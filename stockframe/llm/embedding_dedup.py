@@ -6,10 +6,11 @@ so each pass has a known chance to bring them together, and the passes' links ar
 falls where unrelated vectors are alike too, as in most learned embeddings, so their cosines are
 measured first and decide the number of passes.
 
-A window cannot hold all neighbours of a vector in a crowd of near copies, and at the crowd's edge it
-fills up with members that the vector does not link with. The passes therefore only locate the crowds.
-A crowd and every vector near enough to link with it form a region, and the links inside each region
-are counted and followed exactly, without listing them.
+A window cannot hold all neighbours of a vector in a crowd, a group of near copies that overflows it, and
+at the crowd's edge it fills up with members that the vector does not link with. The passes therefore only
+locate such crowds. A crowd and every vector near enough to link with it form a region, in which the links
+of the crowd's group are counted and followed exactly, without listing them. All other pairs, including
+those of two bystanders in a region, come from the passes.
 
 Charikar, "Similarity Estimation Techniques from Rounding Algorithms" (2002).
 """
@@ -41,7 +42,7 @@ TILE_ROWS = 2048
 
 _SIGNS = 64
 _LOT_ROWS = 256
-_RIM = 0
+_BYSTANDERS, _RIM = -1, 0
 
 
 def passes_for(
@@ -95,12 +96,13 @@ def embedding_groups(
     crowds = stage(crowded.join(groups, "id"), members=F.count("*"))
     counted = []
     if crowds.totals["members"]:
-        regions = _regions(vectors.rows, count, crowds.rows, threshold)
+        regions = _regions(vectors.rows, count, crowds.rows, groups, threshold)
         exact = stage(_links_in_regions(regions, threshold)).rows
         groups = components(union_all(groups.toDF("a", "b"), exact.selectExpr("id AS a", "leader AS b")))
         for end in ("a", "b"):
-            listed = lookup(listed, regions.select("id", "region").toDF(end, f"{end}_region"), end)
-        listed = listed.where("coalesce(a_region != b_region, true)")
+            placed = regions.select("id", "region", "bystander").toDF(end, f"{end}_region", f"{end}_bystander")
+            listed = lookup(listed, placed, end)
+        listed = listed.where("coalesce(a_region != b_region OR a_bystander AND b_bystander, true)")
         counted.append(exact.select("id", "n_links"))
     counts = (
         union_all(listed.selectExpr("explode(array(a, b)) AS id", "1L AS n_links"), *counted)
@@ -173,14 +175,16 @@ def _window_links(vectors: DataFrame, passes: range, threshold: float, window: i
             close = units[start : start + window] @ units[start : start + 2 * window].T >= threshold
             found.append(np.argwhere(np.tril(np.triu(close, 1), window)) + start)
         left, right = np.concatenate(found).T
-        is_crowded = np.bincount(np.append(left, right), minlength=len(ids)) > window // 16
-        inner, crowd = is_crowded[left] & is_crowded[right], np.flatnonzero(is_crowded)
-        leaders = join_labels(np.arange(len(ids)), left[inner], right[inner])[crowd]
+        is_busy = np.bincount(np.append(left, right), minlength=len(ids)) > window // 16
+        inner = is_busy[left] & is_busy[right]
+        labels = join_labels(np.arange(len(ids)), left[inner], right[inner])
+        is_crowded = np.bincount(labels)[labels] > window
+        inner, crowd = inner & is_crowded[left], np.flatnonzero(is_crowded)
         lesser, greater = np.sort([ids[left[~inner]], ids[right[~inner]]], axis=0)
         return pa.table(
             {
                 "a": np.append(lesser, ids[crowd]),
-                "b": np.append(greater, ids[leaders]),
+                "b": np.append(greater, ids[labels[crowd]]),
                 "in_crowd": np.repeat([False, True], [len(lesser), len(crowd)]),
             }
         )
@@ -215,12 +219,13 @@ def _leaders(close: np.ndarray, left: np.ndarray, right: np.ndarray, places: int
     return join_labels(labels, left[rows], right[columns])
 
 
-def _regions(vectors: DataFrame, count: int, crowds: DataFrame, threshold: float) -> DataFrame:
+def _regions(vectors: DataFrame, count: int, crowds: DataFrame, groups: DataFrame, threshold: float) -> DataFrame:
     """The vectors in and around the crowds, with their ``region`` and the ``core``, if any, that they lie in.
 
     By the triangle inequality, whatever links with a crowd lies within its radius plus the linking angle
     of its centre. Crowds that reach the same vector share a region, so no pair is in two regions. The
-    core of a crowd lies within half the linking angle of its centre.
+    core of a crowd lies within half the linking angle of its centre. A ``bystander`` is within reach,
+    but in none of the ``groups`` that hold a crowd.
     """
 
     def dot(left: str, right: str) -> Column:
@@ -250,7 +255,9 @@ def _regions(vectors: DataFrame, count: int, crowds: DataFrame, threshold: float
     reaches = stage(reaches.join(centres, "component"), crowds=F.count("*"))
     reached = stage(_within_reach(vectors, count, reaches.rows, reaches.totals["crowds"])).rows
     cores = members.where(F.col("cosine") > math.cos(angle / 2) + 1e-9).selectExpr("id", "component AS core")
-    return stage(vectors.join(components(reached).toDF("id", "region"), "id").join(cores, "id", "left")).rows
+    grouped = lookup(groups, centres, "component", "left_semi").selectExpr("id", "false AS bystander")
+    near = vectors.join(components(reached).toDF("id", "region"), "id").join(cores, "id", "left")
+    return stage(near.join(grouped, "id", "left").fillna({"bystander": True})).rows
 
 
 def _within_reach(vectors: DataFrame, count: int, centres: DataFrame, crowds: int) -> DataFrame:
@@ -281,8 +288,9 @@ def _within_reach(vectors: DataFrame, count: int, centres: DataFrame, crowds: in
 def _links_in_regions(regions: DataFrame, threshold: float) -> DataFrame:
     """Parts of ``n_links`` per ``id`` that add up to its links in its region, each with a ``leader`` they lead to.
 
-    All of a core links without being compared, and is one component already. The rest of a region is its
-    rim. Tile by tile, the rim is multiplied out against itself, and each core against all but itself.
+    All of a core links without being compared, and is one component already. The rest of its group is the
+    rim. Tile by tile, the rim is multiplied out against itself, and cores and bystanders against all but
+    themselves. So the work follows the crowds, even where they reach the whole table.
     """
 
     def count(key: tuple, tiles: pa.Table) -> pa.Table:
@@ -298,7 +306,8 @@ def _links_in_regions(regions: DataFrame, threshold: float) -> DataFrame:
     largest_first = Window.partitionBy("region").orderBy(F.desc("count"), "core")
     cores = regions.where("core IS NOT NULL").groupBy("region", "core").count()
     cores = cores.withColumn("part", F.row_number().over(largest_first)).where(f"part = 1 OR count >= {TILE_ROWS}")
-    members = lookup(regions, cores.select("core", "part"), "core", spread_by="id").fillna({"part": _RIM})
+    members = lookup(regions, cores.select("core", "part"), "core", spread_by="id")
+    members = members.withColumn("part", F.expr(f"coalesce(part, if(bystander, {_BYSTANDERS}, {_RIM}))"))
     parts = members.groupBy("region", "part").count().withColumn("tiles", blocks_for(F.col("count"), TILE_ROWS))
     of_region = Window.partitionBy("region")
     parts = parts.withColumns(
@@ -320,5 +329,5 @@ def _links_in_regions(regions: DataFrame, threshold: float) -> DataFrame:
         .groupBy("id", "leader")
         .agg(F.sum("n_links").alias("n_links"))
     )
-    in_cores = members.where(F.col("part") != _RIM).selectExpr("id", "core AS leader", "count - 1 AS n_links")
+    in_cores = members.where(F.col("part") > _RIM).selectExpr("id", "core AS leader", "count - 1 AS n_links")
     return in_cores.unionByName(compared)

@@ -10,7 +10,9 @@ import pytest
 from stockframe.llm import embedding_dedup
 from stockframe.llm.embedding_dedup import embedding_groups, passes_for
 from stockframe.llm.top_k import SortedLists, top_k
+from stockframe.storage import stage
 from tests.llm.samples import frame, least_reachable, with_clutter
+from tests.plans import rows_moved
 
 SCHEMA = "vec_id long, embedding array<double>"
 UNUSABLE = [None, [1.0, None], [math.nan, 1.0], [math.inf, 1.0]]
@@ -113,6 +115,30 @@ def test_the_edge_of_a_loose_group_of_a_hundred_windows_keeps_every_link(spark):
     assert sorted(rows) == true_groups(matrix)
 
 
+@pytest.mark.parametrize("crowd", [0, 700])
+def test_in_a_narrow_cone_exact_comparisons_follow_the_crowds_and_not_the_table(spark, monkeypatch, crowd):
+    count_exactly, shuffled = embedding_dedup._links_in_regions, []
+
+    def weighed(regions, threshold):
+        with rows_moved(spark) as moved:
+            counted = stage(count_exactly(regions, threshold)).rows
+        shuffled.append(moved["shuffled"])
+        return counted
+
+    monkeypatch.setattr(embedding_dedup, "_links_in_regions", weighed)
+    monkeypatch.setattr(embedding_dedup, "TILE_ROWS", 100)
+    chance = np.random.default_rng(5)
+    cone = at_cosine(chance, np.ones((5_000, 96)), math.sqrt(0.75))
+    twenties = at_cosine(chance, np.repeat(cone[:30], 20, axis=0), 0.97)
+    loose = at_cosine(chance, np.tile(cone[-1], (crowd, 1)), chance.uniform(0.93, 0.99, crowd))
+    matrix = np.vstack([cone, twenties, loose])
+    rows = sorted(embedding_groups(frame(spark, enumerate(matrix.tolist()), SCHEMA)).collect())
+    found, expected = np.array([row.n_links for row in rows]), true_links(matrix).sum(axis=1)
+    assert (found <= expected).all() and found[:5_600].sum() >= 0.99 * expected[:5_600].sum()
+    assert (found[5_600:] == expected[5_600:]).all()
+    assert len(shuffled) == bool(crowd) and sum(shuffled) < len(matrix) ** 2 / 100 / 2
+
+
 def test_crowds_that_barely_touch_are_joined_and_their_links_count_once(spark, monkeypatch):
     monkeypatch.setattr(embedding_dedup, "TILE_ROWS", 90)
     chance = np.random.default_rng(3)
