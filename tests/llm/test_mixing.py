@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 from collections import defaultdict
+from itertools import product
 
 import pytest
 from pyspark.sql import functions as F
@@ -42,6 +43,26 @@ def test_a_shortage_goes_to_siblings_before_it_goes_up(spark):
     assert taken == {leaf: budget for leaf, budget in expected.items() if budget}
 
 
+def test_budgets_equal_sharing_out_each_shortage_in_turn(spark):
+    chance, branches = random.Random(4), (["web", "books", "spam", "news"], ["en", "de", "fr"], "abc")
+    supplies = {leaf: chance.choice([10, 50, 400, 3_000]) for leaf in product(*branches) if chance.random() < 0.8}
+
+    def shared_out(path: tuple, offer: float) -> dict[tuple, float]:
+        if len(path) == len(LEVELS):
+            return {path: offer}
+        level, supply, given = LEVELS[len(path)], defaultdict(int), {}
+        for leaf in (leaf for leaf in supplies if leaf[: len(path)] == path):
+            supply[leaf[len(path)]] += supplies[leaf]
+        while hungry := {name: level.weights.get(name, level.default) for name in supply if name not in given}:
+            rate = (offer - sum(given.values())) / sum(hungry.values())
+            short = {name: supply[name] for name, weight in hungry.items() if supply[name] < rate * weight}
+            given |= short or {name: rate * weight for name, weight in hungry.items()}
+        return {leaf: part for name in given for leaf, part in shared_out((*path, name), given[name]).items()}
+
+    mixture = mix(corpus_of(spark, supplies), Recipe(LEVELS, tokens=9_000), "n")
+    assert budgets_of(mixture) == pytest.approx(shared_out((), 9_000), abs=0.51)
+
+
 @pytest.mark.parametrize("seed", [0, 1])
 def test_the_selection_equals_reading_epoch_after_epoch(spark, seed):
     chance = random.Random(seed)
