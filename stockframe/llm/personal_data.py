@@ -128,7 +128,7 @@ def _reach(ends: Column) -> Column:
 
 
 def _candidates(text: Column, kinds: Sequence[Kind], features: int) -> Column:
-    """Every candidate with the number of its ``kind``, its place, ``votes``, ``features`` and the value's ``digest``."""
+    """Every candidate with its ``kind`` as a number, its place, ``votes``, ``features`` and its value's ``digest``."""
 
     def of_all_kinds(whole: Column, has_digit: Column) -> Column:
         found = []

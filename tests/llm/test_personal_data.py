@@ -60,7 +60,8 @@ def untrained(spark):
 
 def test_ruled_spans_equal_plain_regular_expressions_and_need_no_python(spark, data_dir, tmp_path):
     chance, sample = random.Random(0), pq.read_table(f"{data_dir}/documents.parquet")["text"].to_pylist()
-    texts = [*sample, None, "", "a@b.c_d@e.f@g.h", "1.2.3.4.5.6.7.8 999.1.1.1.1", "0" * 30 + "1.2.3.4", "+4111111111119"]
+    texts = [*sample, None, "", "a@b.c_d@e.f@g.h", "1.2.3.4.5.6.7.8 999.1.1.1.1"]
+    texts += ["0" * 30 + "1.2.3.4", "+4111111111119"]
     texts += ["".join(chance.choices(SCRAPS, k=chance.randint(1, 40))) for _ in range(4000)]
     documents(spark, texts).write.parquet(f"{tmp_path}/documents.parquet")
     with executed_plans(spark) as plans:

@@ -39,7 +39,9 @@ def plain_codes(vectors: list[list[float]], parts: int = 8, entries: int = 16) -
     return [(bytes(index for _, index in row), sum(error for error, _ in row)) for row in zip(*found)], books
 
 
-@pytest.mark.parametrize(("spread", "unit", "width"), [(2, 1, 1), (3, 1, 3), (900, 1, 8), (4, 2**27 + 1, 2), (4, 2**59, 2)])
+@pytest.mark.parametrize(
+    ("spread", "unit", "width"), [(2, 1, 1), (3, 1, 3), (900, 1, 8), (4, 2**27 + 1, 2), (4, 2**59, 2)]
+)
 def test_the_tree_finds_the_first_nearest_entry_also_among_ties_and_huge_numbers(spread, unit, width):
     chance = np.random.default_rng(width)
     entries, queries = (chance.integers(-spread, spread, (count, width)) * unit for count in (60, 400))
