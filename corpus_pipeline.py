@@ -9,8 +9,9 @@ The two classifiers judge each row by its text alone, so repeated rows stay or g
 from __future__ import annotations
 
 from argparse import ArgumentParser
+from collections.abc import Callable
 from dataclasses import replace
-from functools import partial
+from functools import partial, wraps
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,25 +22,39 @@ from stockframe.llm.language_id import identify_language
 from stockframe.llm.mixing import Recipe, mix, word_count
 from stockframe.llm.text import whole_text
 from stockframe.llm.toxicity import TOXIC_FROM, score_toxicity
-from stockframe.session import build_session
+from stockframe.session import build_session, trim_driver_memory
 from stockframe.storage import stage_result
 
 # One epoch, so that mixing does not bring back the repeats that the stage before it removed.
 RECIPE = Recipe(corpus.MIX_LEVELS, share=0.8, max_epochs=1)
 
 
+def _stage(step: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Start ``step`` without the memory that the stages before it left on the driver."""
+
+    @wraps(step)
+    def trimmed(spark: SparkSession, *inputs, **settings) -> DataFrame:
+        trim_driver_memory(spark)
+        return step(spark, *inputs, **settings)
+
+    return trimmed
+
+
+@_stage
 def keep_clear_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop the documents whose language is a close call or a tie, and those that are null or have no letter."""
     judged = identify_language(_wrapped(docs, "text"), corpus.language_dictionaries(spark, data_dir))
     return judged.where("NOT lang_rejected").select("document.*")
 
 
+@_stage
 def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop the documents that score as toxic. A null text scores like an empty one."""
     scored = score_toxicity(_wrapped(docs, "text"), corpus.toxicity_model(spark, data_dir))
     return scored.where(F.col("toxicity") < TOXIC_FROM).select("document.*")
 
 
+@_stage
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep one row, with the least id, of each group of repeated rows, copies and near copies.
 
@@ -48,6 +63,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) ->
     return JaccardJoin().deduplicate(docs)
 
 
+@_stage
 def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str, recipe: Recipe = RECIPE) -> DataFrame:
     """Thin out the domains, languages and sources that exceed their weights.
 
@@ -57,6 +73,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str, recipe: Rec
     return mix(branches, recipe, word_count("text")).rows.select("document.*")
 
 
+@_stage
 def encode(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Replace each text by its ``token_ids`` and ``n_tokens``; ``round_trip`` says that they decode to it.
 
