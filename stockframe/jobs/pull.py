@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -33,7 +33,7 @@ from stockframe.sinks.exports import export_name, export_table
 from stockframe.sinks.snapshots import SnapshotStore, sheet_name
 from stockframe.sources import api
 from stockframe.sources.client import Endpoint
-from stockframe.sources.ledger import PAGES_PER_FILE, CardLedger, PageLedger
+from stockframe.sources.ledger import PAGES_PER_FILE, CardLedger, PageLedger, resumable
 from stockframe.sources.pages import parse_elements
 from stockframe.sources.tables import MASTER_TABLES, master_store, read_table, read_table_if_exists
 from stockframe.storage import Files, in_parallel, stage
@@ -85,8 +85,9 @@ def pull_stock_report(
         return marked_stock_sheets(spark, output_dir)
     rows = of_runs(read_table(spark, data_dir, "stock_rows"), [run_ts])
     rows = rows.withColumn("meta", F.when(F.col(links.HREF) != "", F.col("meta")))
-    with CardLedger(spark, endpoint, _ledger_folder(data_dir, "cards", run_ts)) as ledger:
-        answers = ledger.fetch(rows.select(links.without_query(links.HREF).alias("href")))
+    linked = rows.select(links.without_query(links.HREF).alias("href"))
+    with _kept_answers(spark, data_dir, "cards", run_ts) as ledger_dir:
+        answers = CardLedger(spark, endpoint, ledger_dir).fetch(linked)
         cards = parse_elements(answers.where("raw IS NOT NULL"), _REPORTED_OF_CARD)
         rejects = cards.where("NOT valid").select("href", "reason", "raw")
         SnapshotStore(spark, f"{data_dir}/quarantine/cards").publish(run_ts, rejects)
@@ -151,11 +152,12 @@ def pull_subtrees(
     with _scanned(spark, entities.below("productfolder"), "folders", output_dir, pulled_at) as elements:
         covered = placement.requested_subtrees(requests, folder_nodes(_table_rows(elements, "folders")))
     wanted = covered.rows.groupBy("folder_href").agg(F.expr("count(*) AS requests"))
-    scanned = stage(api.scan_folders(entities.below("assortment"), wanted))
-    rejects = scanned.rows.where("NOT valid").select("folder_href", "position", "reason", "raw")
-    SnapshotStore(spark, f"{output_dir}/quarantine/items").publish(pulled_at, rejects)
-    valid = scanned.rows.where("valid").select("folder_href", "position", "item.*")
-    items = export_table(valid, output_dir, export_name("items", pulled_at))
+    with _kept_answers(spark, output_dir, "items", pulled_at) as ledger_dir:
+        scanned = stage(api.scan_folders(entities.below("assortment"), wanted, ledger_dir=ledger_dir))
+        rejects = scanned.rows.where("NOT valid").select("folder_href", "position", "reason", "raw")
+        SnapshotStore(spark, f"{output_dir}/quarantine/items").publish(pulled_at, rejects)
+        valid = scanned.rows.where("valid").select("folder_href", "position", "item.*")
+        items = export_table(valid, output_dir, export_name("items", pulled_at))
     scanned.release()
 
     cells = items.select("folder_href", "position", *placement.barcode_cells())
@@ -173,7 +175,8 @@ def pull_pages(spark: SparkSession, endpoint: Endpoint, data_dir: str, run_ts: d
         "scan_id": F.lit(first_id).cast("long"),
         "run_ts": time_literal(run_ts),
     }
-    _append(api.fetch_log(spark, endpoint).withColumns(ours), data_dir, "page_fetches", PAGES_PER_FILE)
+    with _kept_answers(spark, data_dir, "page_fetches", run_ts) as ledger_dir:
+        _append(api.fetch_log(spark, endpoint, ledger_dir).withColumns(ours), data_dir, "page_fetches", PAGES_PER_FILE)
 
 
 def pull_documents(
@@ -184,10 +187,12 @@ def pull_documents(
     Returns them with their ``position`` in their collection, with which their ``doc_id`` rises.
     """
     type_number = F.array_position(F.lit(list(ENTITY_TYPES)), F.col("entity_type")) - 1
-    doc_id = _next_id(spark, data_dir, "entity_docs") + F.col("position") * len(ENTITY_TYPES) + type_number
-    docs = api.scan_documents(spark, entities, entity_types, fetched_at).withColumn("doc_id", doc_id)
-    _append(docs, data_dir, "entity_docs")
-    return docs
+    first_id, types = _next_id(spark, data_dir, "entity_docs"), len(ENTITY_TYPES)
+    with _kept_answers(spark, data_dir, "entity_docs", fetched_at) as ledger_dir:
+        docs = api.scan_documents(spark, entities, entity_types, fetched_at, ledger_dir)
+        _append(docs.withColumn("doc_id", first_id + F.col("position") * types + type_number), data_dir, "entity_docs")
+    stored = read_table(spark, data_dir, "entity_docs").where(F.col("doc_id") >= first_id)
+    return stored.withColumn("position", F.expr(f"(doc_id - {first_id}) DIV {types}"))
 
 
 def _pull_run(spark: SparkSession, endpoint: Endpoint, feed: str, data_dir: str, run_ts: datetime) -> bool:
@@ -231,8 +236,8 @@ def _scanned(
     """
     ours = {"row_id": F.col("position") + first_id, "run_ts": time_literal(run_ts), "landed_at": F.localtimestamp()}
     sent = StructType([field for field in TABLES[table] if field.name not in ours])
-    with PageLedger(spark, endpoint, _ledger_folder(data_dir, table, run_ts)) as ledger:
-        scanned = stage(parse_elements(api.scan_elements(ledger), sent))
+    with _kept_answers(spark, data_dir, table, run_ts) as ledger_dir:
+        scanned = stage(parse_elements(api.scan_elements(PageLedger(spark, endpoint, ledger_dir)), sent))
         rejects = scanned.rows.where("NOT valid").select("position", "reason", "raw")
         SnapshotStore(spark, f"{data_dir}/quarantine/{table}").publish(run_ts, rejects)
         yield scanned.rows.withColumns(ours)
@@ -243,8 +248,8 @@ def _table_rows(elements: DataFrame, table: str) -> DataFrame:
     return elements.where("valid").select("*", "item.*").select(*TABLES[table].names)
 
 
-def _ledger_folder(data_dir: str, name: str, run_ts: datetime) -> str:
-    return f"{data_dir}/pulls/{name}/{sheet_name(run_ts)}"
+def _kept_answers(spark: SparkSession, data_dir: str, name: str, run_ts: datetime) -> AbstractContextManager[str]:
+    return resumable(spark, f"{data_dir}/pulls/{name}/{sheet_name(run_ts)}")
 
 
 def _next_id(spark: SparkSession, data_dir: str, table: str) -> int:

@@ -66,10 +66,9 @@ def subtree_sums(intervals: DataFrame, own: DataFrame) -> DataFrame:
     """
     types = {name: kind for name, kind in own.dtypes if name != "folder_href"}
     fractional = [name for name, kind in types.items() if kind in ("float", "double")]
-    placed = stage(
-        intervals.withColumnRenamed("href", "folder_href").join(own.withColumn("_rows", F.lit(1)), "folder_href", "left"),
-        **{name: F.sum(F.abs(name)) for name in fractional},
-    )
+    spans = intervals.withColumnRenamed("href", "folder_href")
+    magnitudes = {name: F.sum(F.abs(name)) for name in fractional}
+    placed = stage(spans.join(own.withColumn("_rows", F.lit(1)), "folder_href", "left"), **magnitudes)
     digits = {name: len(f"{total or 0:.0f}") for name, total in placed.totals.items()}
     units = {name: 10.0 ** max(count - _EXACT_DIGITS, 0) for name, count in digits.items()}
 

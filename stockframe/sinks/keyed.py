@@ -67,8 +67,8 @@ class KeyedSnapshots:
         folders = (self._path(run_ts, folder) for folder in ("rows", "loose"))
         return self.spark.read.schema(self._table.schema()).parquet(*folders)
 
-    def diff(self, run_ts: datetime, earlier: datetime | None, shown_of_gone: Sequence[str] = ("*",)) -> DataFrame:
-        """``snapshot_diff`` of two stored runs. Disappeared rows keep the columns ``shown_of_gone``."""
+    def diff(self, run_ts: datetime, earlier: datetime | None, shown_of_gone: Sequence[str] | None = None) -> DataFrame:
+        """``snapshot_diff`` of two stored runs. Disappeared rows keep all columns, or those ``shown_of_gone``."""
         if earlier is None:
             return self.read(run_ts).withColumn("change", F.lit(UNCHANGED))
         new_keys, old_keys = self._bucketed(run_ts, "keys"), self._bucketed(earlier, "keys")
@@ -76,8 +76,10 @@ class KeyedSnapshots:
         label = F.when(F.isnull("_known"), NEW).when(F.expr("_value = _old_value"), UNCHANGED).otherwise(CHANGED)
         verdicts = new_keys.join(known, "_key", "left").withColumn("change", label)
         gone = old_keys.join(new_keys, "_key", "left_anti").withColumn("change", F.lit(DISAPPEARED))
-        disappeared = self._labelled(earlier, gone, DISAPPEARED).drop("change").select(*shown_of_gone)
-        return union_aligned(self._labelled(run_ts, verdicts, NEW), disappeared.withColumn("change", F.lit(DISAPPEARED)))
+        disappeared = self._labelled(earlier, gone, DISAPPEARED)
+        if shown_of_gone is not None:
+            disappeared = disappeared.select(*shown_of_gone, "change")
+        return union_aligned(self._labelled(run_ts, verdicts, NEW), disappeared)
 
     def _labelled(self, run_ts: datetime, verdicts: DataFrame, keyless: str) -> DataFrame:
         """The rows of a run whose key has a verdict, or that have no key, with their ``change``."""

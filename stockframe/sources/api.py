@@ -1,7 +1,8 @@
 """Reading a whole API collection with Spark tasks, each row that is there throughout exactly once.
 
 The answers are stored first, so later steps never call the API again. A scan fails if a page cannot be
-read, or if the list keeps shifting faster than ``sources.paging`` can close the gaps.
+read, or if the list keeps shifting faster than ``sources.paging`` can close the gaps. Given a
+``ledger_dir``, it keeps its answers there, and a later call goes on from them.
 
 Filters are arguments rather than ``where`` clauses. Spark 4.1 keeps the filters that it pushed
 into a Python data source on the source itself, so a second query on the same DataFrame silently
@@ -28,12 +29,12 @@ from stockframe.sources.pages import open_answers, page_elements, parse_elements
 from stockframe.sources.paging import read_collections, read_pages_once
 
 
-def fetch_log(spark: SparkSession, endpoint: Endpoint) -> DataFrame:
+def fetch_log(spark: SparkSession, endpoint: Endpoint, ledger_dir: str | None = None) -> DataFrame:
     """Every request for the pages of a collection, with its raw answer.
 
     Readers of such a log place rows by their offsets, so a list that shifted fails here instead of being mended.
     """
-    ledger = PageLedger(spark, endpoint)
+    ledger = PageLedger(spark, endpoint, ledger_dir)
     if read_pages_once(ledger, _scans(spark, [""])).totals["bytes"]:
         raise ScanError(f"The pages of {endpoint.url} do not join: they repeat some rows or leave others out.")
     return ledger.log().where(F.col("sweep") == PAGES)
@@ -50,14 +51,19 @@ def scan_elements(ledger: PageLedger, scans: DataFrame | None = None) -> DataFra
     return elements.selectExpr("scan", position, "page_offset", "fetched_in", "raw")
 
 
-def scan_raw(spark: SparkSession, endpoint: Endpoint, pages_per_task: int = PAGES_PER_TASK) -> DataFrame:
+def scan_raw(
+    spark: SparkSession, endpoint: Endpoint, pages_per_task: int = PAGES_PER_TASK, ledger_dir: str | None = None
+) -> DataFrame:
     """Every element of a collection once: ``position``, ``page_offset`` and its JSON as ``raw``."""
-    return scan_elements(PageLedger(spark, endpoint, pages_per_task=pages_per_task)).drop("scan", "fetched_in")
+    ledger = PageLedger(spark, endpoint, ledger_dir, pages_per_task=pages_per_task)
+    return scan_elements(ledger).drop("scan", "fetched_in")
 
 
-def scan_paged(spark: SparkSession, endpoint: Endpoint, schema: StructType = ITEM) -> DataFrame:
+def scan_paged(
+    spark: SparkSession, endpoint: Endpoint, schema: StructType = ITEM, ledger_dir: str | None = None
+) -> DataFrame:
     """A collection parsed with ``schema``: each element's place and its ``item`` or ``reason``."""
-    return parse_elements(scan_raw(spark, endpoint), schema)
+    return parse_elements(scan_raw(spark, endpoint, ledger_dir=ledger_dir), schema)
 
 
 def scan_filtered(
@@ -80,15 +86,23 @@ def scan_filtered(
     return scan_paged(spark, endpoint.where(*filters), schema)
 
 
-def scan_folders(endpoint: Endpoint, folders: DataFrame, schema: StructType = ITEM) -> DataFrame:
+def scan_folders(
+    endpoint: Endpoint, folders: DataFrame, schema: StructType = ITEM, ledger_dir: str | None = None
+) -> DataFrame:
     """``scan_paged`` of only the items in each ``folder_href`` of ``folders``, numbered within their folder."""
-    ledger = PageLedger(folders.sparkSession, endpoint, narrow=lambda items, href: items.where(f"productFolder={href}"))
+    ledger = PageLedger(
+        folders.sparkSession, endpoint, ledger_dir, narrow=lambda items, href: items.where(f"productFolder={href}")
+    )
     elements = scan_elements(ledger, folders.selectExpr("folder_href AS scan"))
     return parse_elements(elements.selectExpr("scan AS folder_href", "position", "raw"), schema)
 
 
 def scan_documents(
-    spark: SparkSession, entities: Endpoint, entity_types: Sequence[str], fetched_at: datetime
+    spark: SparkSession,
+    entities: Endpoint,
+    entity_types: Sequence[str],
+    fetched_at: datetime,
+    ledger_dir: str | None = None,
 ) -> DataFrame:
     """Registered types below the API's ``entities`` address: each ``doc`` as sent, and its ``position``.
 
@@ -103,7 +117,7 @@ def scan_documents(
             positions = pa.array(range(page["first_position"], page["first_position"] + len(docs)), pa.int64())
             yield pa.record_batch([pa.repeat(page["scan"], len(docs)), positions, docs], columns)
 
-    pages = read_collections(PageLedger(spark, entities, narrow=Endpoint.below), _scans(spark, entity_types))
+    pages = read_collections(PageLedger(spark, entities, ledger_dir, Endpoint.below), _scans(spark, entity_types))
     docs = pages.mapInArrow(cut_up, "entity_type string, position long, doc string")
     return docs.withColumn("fetched_at", time_literal(fetched_at))
 

@@ -10,8 +10,9 @@ from __future__ import annotations
 import hashlib
 import math
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from contextlib import contextmanager
 from itertools import islice
-from typing import Any, Self
+from typing import Any
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, Observation, Row, SparkSession
@@ -30,11 +31,16 @@ CARDS_PER_TASK = 5_000
 PAGES_PER_FILE = 64
 
 
-class _Ledger:
-    """Without a ``folder`` the answers last as long as the application.
+@contextmanager
+def resumable(spark: SparkSession, folder: str) -> Iterator[str]:
+    """The folder of a ledger that is emptied when the block succeeds, and left for the next start when it fails."""
+    yield folder
+    answers = PartedTable(spark, folder)
+    answers.drop(answers.names())
+
 
-    As a context manager, a ledger is emptied when its block succeeds and left for the next start when it fails.
-    """
+class _Ledger:
+    """Without a ``folder`` the answers last as long as the application."""
 
     schema: pa.Schema
     rows_per_batch: int
@@ -51,13 +57,6 @@ class _Ledger:
             raise ValueError(f"{folder} holds the answers for another address, filter or page size.")
         self.start = notes.get("starts", 0) + 1
 
-    def __enter__(self) -> Self:
-        return self
-
-    def __exit__(self, error: type | None, *_: object) -> None:
-        if error is None:
-            self._table.drop(self._table.names())
-
     def log(self) -> DataFrame:
         """Everything recorded so far. ``fetched_in`` numbers the starts from 1, and ``failure`` says what ended one."""
         stored = self._table.read()

@@ -33,7 +33,8 @@ logger = logging.getLogger(__name__)
 def read_pages_once(ledger: PageLedger, scans: DataFrame) -> Stage:
     """Fetch the pages of each distinct ``scan`` and check their borders. Returns the scans that shifted, measured."""
     ledger.fetch(partial(_first_requests, ledger, scans))
-    return measured(borders.shifted_scans(ledger.answers(), ledger.endpoint.border_rows))
+    shifted = borders.shifted_scans(ledger.answers(), ledger.endpoint.border_rows)
+    return measured(shifted.join(scans, "scan", "left_semi"))
 
 
 def read_collections(ledger: PageLedger, scans: DataFrame, max_sweeps: int = MAX_SWEEPS) -> DataFrame:
@@ -44,6 +45,9 @@ def read_collections(ledger: PageLedger, scans: DataFrame, max_sweeps: int = MAX
     shifted = read_pages_once(ledger, scans)
     whole = dict(zip(_STRETCH, [F.lit(0), F.size("row_keys") - 1, F.col("page_offset")]))
     stretches = ledger.answers().where(F.col("sweep") == PAGES).withColumns(whole)
+    if ledger.start > 1:
+        # An earlier start may have asked for other scans as well.
+        stretches = measured_lookup(stretches, measured(scans.select("scan")), "scan", "left_semi")
     if shifted.totals["bytes"]:
         legs = _close_gaps(ledger, shifted, max_sweeps)
         mended = measured_lookup(ledger.answers(), legs, "page_id", "inner")

@@ -36,7 +36,8 @@ class ShiftingApi:
     sizes: bool = True
 
     def endpoint(self, page_size: int = 20, max_in_flight: int = 3, **options) -> Endpoint:
-        return Endpoint(URL, page_size=page_size, max_in_flight=max_in_flight, wait_seconds=0, transport=self, **options)
+        options |= {"page_size": page_size, "max_in_flight": max_in_flight}
+        return Endpoint(URL, wait_seconds=0, transport=self, **options)
 
     def requests(self) -> list[dict]:
         return list(map(json.loads, self.journal.read_text().splitlines())) if self.journal.exists() else []

@@ -1,5 +1,6 @@
 from __future__ import annotations
 
+from functools import partial
 from pathlib import Path
 
 import pytest
@@ -8,6 +9,7 @@ from stockframe import cli
 from stockframe.sinks.formats import writer
 from stockframe.streaming.stock import LatestStock
 from tests.building import day, fetch, folder, link, product, rows_of, sent_variant, stock_row, table, traits, variant
+from tests.shifting_api import URL, ShiftingApi
 
 
 @pytest.fixture(autouse=True)
@@ -66,6 +68,18 @@ def test_categories_and_entities_are_exported_side_by_side(spark, tmp_path, outp
     assert rows_of(stores, "name") == [("Main",)]
 
 
+def test_a_refused_pull_says_how_to_go_on(tmp_path, output_dir, monkeypatch, capsys):
+    card = f"{URL}/a"
+    erp = ShiftingApi(tmp_path / "journal", [[{"meta": {"href": card}}]], lambda at: at == card and 401, {card: {}})
+    monkeypatch.setattr(cli, "_endpoint", lambda _: erp.endpoint())
+    pull = partial(run, "pull-stock", "--url", URL, "--data", tmp_path, "--output", output_dir)
+    with pytest.raises(SystemExit, match="401. To go on, start again with --run-ts") as advice:
+        pull()
+    erp.refuse = lambda _: None
+    pull(*str(advice.value).split()[-2:])
+    assert "Export_" in capsys.readouterr().out and len(erp.requests()) == 3
+
+
 def test_a_stream_catches_up_and_ends(spark, tmp_path, output_dir):
     writer(table(spark, "stock_rows", [stock_row("a", 1, 5)]), "json").save(f"{tmp_path}/inbox")
     run("stream", "latest-stock", "--inbox", tmp_path / "inbox", "--output", output_dir, "--format", "json")

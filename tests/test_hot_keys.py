@@ -107,7 +107,7 @@ def test_totals_run_across_the_slices_of_a_hot_group(skewed):
     rows = skewed.selectExpr("name", "row_id", "if(code = 'hot', NULL, row_id % 50) AS shelf")
     totalled = totals_before(rows, {"before": "row_id"}, order="name", within="shelf")
     plainly = F.sum("row_id").over(Window.partitionBy("shelf").orderBy("name")) - F.col("row_id")
-    assert rows_of(totalled.select((plainly == F.col("before")).alias("same")).groupBy("same").count()) == [(True, ROWS)]
+    assert totalled.select((plainly == F.col("before")).alias("same")).where("same").count() == ROWS
     assert largest_task_share(totalled) < 0.1
 
 

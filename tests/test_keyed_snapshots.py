@@ -38,7 +38,8 @@ def test_the_diff_has_no_exchange_and_splits_a_code_with_a_third_of_the_rows(spa
     configure({"spark.sql.files.maxPartitionBytes": "64k"})
     store, numbers = KeyedSnapshots(spark, output_dir, buckets=16), spark.range(0, 60_000, 1, 16)
     for run in (1, 2):
-        store.publish(day(run), numbers.selectExpr(f"if(id % 3 = 0, 'hot', string(id + 3 * {run})) code", f"{run}D stock"))
+        code = f"if(id % 3 = 0, 'hot', string(id + 3 * {run})) AS code"
+        store.publish(day(run), numbers.selectExpr(code, f"{run}D AS stock"))
     with executed_plans(spark) as plans:
         diff = store.diff(day(2), day(1))
         assert largest_task_share(diff) < 0.06

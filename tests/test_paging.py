@@ -40,14 +40,30 @@ def churning(requests: int) -> list[list[str]]:
     return states
 
 
+def upheavals(seed: int) -> list[list[str]]:
+    """A list in which, at three random moments, a block of any length gives way to a new one elsewhere."""
+    chance, states = random.Random(seed), [ROWS[: 20 * (seed % 5) + seed % 3 + 40]]
+    for turn in range(3):
+        rows, start = list(states[-1]), chance.randrange(len(states[-1]) + 1)
+        del rows[start : start + chance.choice([0, 1, 7, 30])]
+        start = chance.randrange(len(rows) + 1)
+        rows[start:start] = NEW[50 * turn :][: chance.choice([0, 1, 7, 30])]
+        states += [states[-1]] * chance.randrange(4) + [rows]
+    return states
+
+
+MOVED = ["moved-a", "moved-b", "moved-c"]
 CHANGES = {
-    "pages deleted behind the readers": [ROWS] * 3 + [ROWS[:5] + ROWS[55:]],
-    "rows added at the head": [ROWS] * 8 + [NEW[:33] + ROWS],
+    "nothing changes": [ROWS],
+    "pages are deleted behind the readers": [ROWS] * 3 + [ROWS[:5] + ROWS[55:]],
+    "rows are added at the head": [ROWS] * 8 + [NEW[:33] + ROWS],
     "the size stays the same": [ROWS] * 8 + [ROWS[25:] + NEW[:25]],
-    "a block moves to the end": [ROWS] * 8 + [ROWS[:10] + ROWS[14:] + ROWS[10:14]],
+    "a block moves to the end": [ROWS[:10] + MOVED + ROWS[10:], ROWS + MOVED],
     "everything is deleted": [ROWS] * 4 + [[]],
     "constant churn": churning(200),
+    **{f"upheavals {seed}": upheavals(seed) for seed in range(15)},
 }
+CASES = [f"{change}{sizes}" for change in CHANGES for sizes in ("", ", no size declared")]
 
 
 def scanned_ids(spark, endpoint) -> list[str]:
@@ -56,17 +72,31 @@ def scanned_ids(spark, endpoint) -> list[str]:
     return [json.loads(raw)["id"] for raw in raws[:-1]]
 
 
-@pytest.mark.parametrize(("change", "sizes"), [*((name, True) for name in CHANGES), ("the size stays the same", False)])
-def test_every_lasting_row_comes_once_and_in_order(spark, tmp_path, change, sizes):
-    erp = ShiftingApi(tmp_path / "journal", CHANGES[change], sizes=sizes)
+@pytest.fixture(scope="module")
+def changing_lists(spark, tmp_path_factory):
+    """All cases as the collections of one scan: their APIs, the ids read from each, and the plans that it took."""
+    journals = tmp_path_factory.mktemp("journals")
+    apis = {case: ShiftingApi(journals / case, CHANGES[case.split(",")[0]], sizes="," not in case) for case in CASES}
+    ledger = PageLedger(spark, apis[CASES[0]].endpoint(), narrow=lambda _, case: apis[case].endpoint())
     with executed_plans(spark) as plans:
-        ids = scanned_ids(spark, erp.endpoint())
-    served = erp.states[: len(erp.requests())]
-    moved = ROWS[10:14] if change == "a block moves to the end" else []
-    lasting = set.intersection(*map(set, served)).difference(moved)
+        elements = api.scan_elements(ledger, spark.createDataFrame([(case,) for case in CASES], "scan string"))
+        found = rows_of(elements, "scan", "position", "raw")
+    return apis, found, plans
+
+
+@pytest.mark.parametrize("case", CASES)
+def test_every_lasting_row_comes_once_and_in_order(changing_lists, case):
+    apis, found, _ = changing_lists
+    ids = [json.loads(raw)["id"] for scan, _, raw in found if scan == case]
+    served = apis[case].states[: len(apis[case].requests())]
+    lasting = set.intersection(*map(set, served))
     assert [key for key in ids if key in lasting] == [key for key in served[-1] if key in lasting]
-    assert len(ids) == len(set(ids))
-    assert not any("body#" in exchange for exchange in plans.nodes("Exchange"))
+    assert [position for scan, position, _ in found if scan == case] == list(range(len(set(ids))))
+
+
+def test_mending_shuffles_no_page_text(changing_lists):
+    _, _, plans = changing_lists
+    assert not plans.nodes("Cartesian|NestedLoop") and not any("body#" in node for node in plans.nodes("Exchange"))
 
 
 def test_a_still_list_keeps_its_repeats_and_each_page_is_asked_for_once(spark, tmp_path):
@@ -147,6 +177,16 @@ def test_a_shift_between_two_starts_is_mended_and_another_collection_is_refused(
     assert min(request["offset"] for request in erp.requests()) > 80
 
 
+def test_documents_resume_and_leave_out_types_that_are_no_longer_asked_for(spark, tmp_path, output_dir):
+    refusing = ShiftingApi(tmp_path / "first", [ROWS[:30]], lambda offset: offset == 20 and 401)
+    with pytest.raises(ScanError, match="401"):
+        pull.pull_documents(spark, refusing.endpoint(), ["store", "project"], output_dir, day(1))
+    erp = ShiftingApi(tmp_path / "second", [ROWS[:30]])
+    docs = pull.pull_documents(spark, erp.endpoint(), ["store"], output_dir, day(1))
+    assert rows_of(docs, "entity_type", "position") == [("store", position) for position in range(30)]
+    assert [request["offset"] for request in erp.requests()] == [20]
+
+
 def test_the_stock_job_asks_once_for_each_linked_card_and_resumes(spark, tmp_path, output_dir):
     a, b, gone, broken, foreign = *(href("product", key) for key in "abcd"), "https://elsewhere.example/e"
     card = {"characteristics": [{"name": "Категория", "value": "A"}]}
@@ -178,7 +218,8 @@ def test_the_stock_job_asks_once_for_each_linked_card_and_resumes(spark, tmp_pat
     assert [request["url"] for request in requests if "Authorization" not in request] == [foreign]
     rejects = SnapshotStore(spark, f"{output_dir}/quarantine").read()
     assert rows_of(rejects, "code", "reject_reason") == [*zip("3467", ["no_detail"] * 2 + ["no_link"] * 2)]
-    assert rows_of(SnapshotStore(spark, f"{data}/quarantine/cards").read(), "href", "reason") == [(broken, "salePrices")]
+    unreadable = SnapshotStore(spark, f"{data}/quarantine/cards").read()
+    assert rows_of(unreadable, "href", "reason") == [(broken, "salePrices")]
 
 
 def test_cards_come_in_waves_and_throttling_is_retried_five_times(spark, tmp_path):
