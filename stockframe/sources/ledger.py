@@ -62,6 +62,10 @@ class _Ledger:
         stored = self._table.read()
         return self.spark.createDataFrame([], _row_type(self.schema)).limit(0) if stored is None else stored
 
+    def forget(self) -> None:
+        """Drop all answers, so that the next start begins afresh."""
+        self._table.drop(self._table.names())
+
     def _record(self, tasks: DataFrame, ask: Callable[[Iterable[dict]], Iterator[dict[str, Any]]]) -> None:
         """Commit what ``ask`` gets for the rows of each task, and only then raise if it was refused.
 

@@ -65,9 +65,10 @@ def _first_requests(ledger: PageLedger, scans: DataFrame) -> DataFrame:
                          max_by(coalesce(declared_size - 1, 2 * page_offset + {step}), page_offset), 0) AS reach"""
     both = f"stack(2, {PAGES}, border, {step}, {BORDERS}, border - {margin}, {2 * margin})"
     return (
-        union_aligned(scans.select("scan"), ledger.answers().where(F.col("sweep") == PAGES))
+        union_aligned(scans.selectExpr("scan", "true AS wanted"), ledger.answers().where(F.col("sweep") == PAGES))
         .groupBy("scan")
-        .agg(F.expr(reach))
+        .agg(F.expr(reach), F.expr("any(wanted) AS wanted"))
+        .where("wanted")
         .selectExpr("scan", f"explode(sequence(0L, reach, {step}L)) AS border")
         .selectExpr("scan", f"{both} AS (sweep, page_offset, page_limit)")
         .where("page_offset >= 0")

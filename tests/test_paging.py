@@ -177,6 +177,15 @@ def test_a_shift_between_two_starts_is_mended_and_another_collection_is_refused(
     assert min(request["offset"] for request in erp.requests()) > 80
 
 
+def test_a_log_of_raw_pages_fails_on_a_shift_and_the_next_start_begins_afresh(spark, tmp_path, output_dir):
+    erp = ShiftingApi(tmp_path / "journal", [ROWS[:30], ROWS[1:31]])
+    with pytest.raises(ScanError, match="do not join"):
+        pull.pull_pages(spark, erp.endpoint(), output_dir, day(1))
+    pull.pull_pages(spark, erp.endpoint(), output_dir, day(1))
+    pages = rows_of(read_table(spark, output_dir, "page_fetches"), "page_offset", "body")
+    assert [row["id"] for _, body in pages for row in json.loads(body)["rows"]] == ROWS[1:31]
+
+
 def test_documents_resume_and_leave_out_types_that_are_no_longer_asked_for(spark, tmp_path, output_dir):
     refusing = ShiftingApi(tmp_path / "first", [ROWS[:30]], lambda offset: offset == 20 and 401)
     with pytest.raises(ScanError, match="401"):
