@@ -13,6 +13,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stockframe.functions.links import is_reported
 from stockframe.functions.times import time_literal
 from stockframe.layout import SYNC_HEADERS, report_layout, with_headers
 from stockframe.operators.catalog import catalog_report
@@ -123,15 +124,15 @@ def sync_catalog(
     items = pages.valid_items(parsed.rows).withColumn("row_id", source_order)
     report = catalog_report(items).drop("row_id")
 
+    elements, valid = parsed.rows.where("page_index >= 0").select("valid", "item.*"), F.col("valid")
     checks = [
-        parsed.rows.where("page_index >= 0").selectExpr("count(*)", "count_if(NOT valid)").first,
+        elements.select(F.count("*"), F.count_if(~valid), F.count_if(valid & is_reported())).first,
         lost_pages(parsed.rows.where("page_index < 0")).count,
-        report.count,
         lambda: record("quarantine/items", pages.rejected_elements(parsed.rows)),
     ]
     if baseline_lines is not None:
         checks.append(lambda: record("quarantine/baseline", malformed_lines(baseline_lines)))
-    (fetched, rejected), pages_lost, produced, *_ = in_parallel(spark, checks)
+    (fetched, rejected, produced), pages_lost, *_ = in_parallel(spark, checks)
     publishable = not pages_lost and fetched > rejected
     counts = {"rows_fetched": fetched, "rows_rejected": rejected, "rows_produced": produced, "pages_lost": pages_lost}
     record("audit", _audit_row(spark, run_ts, counts, publishable))
