@@ -12,14 +12,16 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from stockframe.jobs import exports, pull
+from stockframe.jobs.catalog_history import diff_runs
 from stockframe.jobs.catalog_sync import PRODUCTS_TABLE, sync_catalog
 from stockframe.jobs.landing import land_pages
 from stockframe.operators.entities import ENTITY_TYPES
-from stockframe.operators.runs import newest_run
+from stockframe.operators.runs import RunIndex, newest_run
 from stockframe.plans.index import ready_made_queries
 from stockframe.schemas import TABLES
 from stockframe.session import build_session
 from stockframe.sinks.formats import FORMATS, writer
+from stockframe.sinks.keyed import KeyedSnapshots
 from stockframe.sources import client
 from stockframe.sources.baseline import read_baseline_file
 from stockframe.sources.pages import read_page_files
@@ -130,6 +132,16 @@ def _sync_catalog(options: Namespace) -> None:
     diff.groupBy("change").count().show()
 
 
+def _diff_runs(options: Namespace) -> None:
+    """Compare any two runs of the item list, through a store of bucketed snapshots."""
+    spark = build_session()
+    items, store = RunIndex(read_table(spark, options.data, "assortment")), KeyedSnapshots(spark, options.store)
+    if unknown := {options.run_ts, options.earlier} - {*items.times, *store.runs()}:
+        raise SystemExit(f"There is no run of {min(unknown)}.")
+    diff = diff_runs(items, store, options.run_ts, options.earlier)
+    writer(diff.where("change != ''"), options.format).save(options.save)
+
+
 def _land_pages(options: Namespace) -> None:
     """Store raw pages as a typed item table and a table of rejects."""
     items, rejects = land_pages(read_page_files(build_session(), options.pages), options.output)
@@ -237,6 +249,11 @@ def _parser() -> ArgumentParser:
     sync.add_argument("--baseline", help="CSV of code and stock to compare the first run with")
     sync.add_argument("--table", default=PRODUCTS_TABLE, help="SQL table to keep at the current report")
 
+    compare = command("diff-runs", _diff_runs, "--data", "--run-ts", "--format")
+    compare.add_argument("--earlier", type=datetime.fromisoformat, required=True, help="the run to compare with")
+    compare.add_argument("--store", required=True, help="folder that keeps the snapshots")
+    compare.add_argument("--save", required=True, help="new folder to write the differences to")
+
     command("land-pages", _land_pages, "--pages", "--output")
 
     choice = ["--data", "--output", "--folder", "--format"]

@@ -1,4 +1,4 @@
-"""Jobs that remember the catalog's past: a report per run, and a master table of all items."""
+"""Jobs that remember the catalog's past: a report per run, diffs of any two runs, and a master table of all items."""
 
 from __future__ import annotations
 
@@ -10,10 +10,11 @@ from pyspark.sql import DataFrame, SparkSession
 from stockframe.functions.times import sheet_label
 from stockframe.jobs.catalog_sync import PRODUCTS_TABLE
 from stockframe.layout import report_layout
-from stockframe.operators.catalog import catalog_report
+from stockframe.operators.catalog import catalog_report, reported_stock
 from stockframe.operators.diff import change_history, without_disappeared
 from stockframe.operators.history import merge_into_master
-from stockframe.operators.runs import of_runs
+from stockframe.operators.runs import RunIndex, of_runs
+from stockframe.sinks.keyed import KeyedSnapshots
 from stockframe.sinks.parts import PartedTable
 from stockframe.sinks.snapshots import BaselineStore, SnapshotStore
 from stockframe.sinks.sql_table import replace_table
@@ -46,6 +47,16 @@ def sync_catalog_history(
     return history.read()
 
 
+def diff_runs(items: RunIndex, store: KeyedSnapshots, run_ts: datetime, earlier: datetime | None) -> DataFrame:
+    """What is new, gone or changed in stock between any two runs. A run that the store lacks is added first.
+
+    Comparing today with yesterday, last week and last month so shuffles only today's rows, and those once.
+    """
+    for missing in sorted({run_ts, earlier} - {None, *store.runs()}):
+        store.publish(missing, reported_stock(items.rows(missing)).drop("run_ts"))
+    return store.diff(run_ts, earlier, shown_of_gone=["row_id", "code", "stock"])
+
+
 class MasterCatalog:
     """One row for every item ever seen. Vanished items are marked inactive, not deleted.
 

@@ -19,7 +19,7 @@ from stockframe.functions import links
 from stockframe.functions.times import time_literal
 from stockframe.jobs.catalog_sync import CatalogSync
 from stockframe.jobs.exports import export_per_request
-from stockframe.jobs.stock_sync import is_reported, marked_stock_sheets, sync_stock_report
+from stockframe.jobs.stock_sync import is_published, marked_stock_sheets, sync_stock_report
 from stockframe.layout import BARCODE_HEADERS, report_layout
 from stockframe.operators import placement
 from stockframe.operators.catalog import catalog_report, last_per_href
@@ -81,7 +81,7 @@ def pull_stock_report(
     the same ``run_ts`` asks only for the pages and cards that are not kept yet.
     """
     _pull_run(spark, endpoint, "stock_rows", data_dir, run_ts)
-    if is_reported(spark, output_dir, run_ts):
+    if is_published(spark, output_dir, run_ts):
         return marked_stock_sheets(spark, output_dir)
     rows = of_runs(read_table(spark, data_dir, "stock_rows"), [run_ts])
     rows = rows.withColumn("meta", F.when(F.col(links.HREF) != "", F.col("meta")))

@@ -84,6 +84,6 @@ def marked_stock_sheets(spark: SparkSession, output_dir: str) -> DataFrame:
     return mark_presence(history.latest(), history.latest(before=history.runs()[-1]))
 
 
-def is_reported(spark: SparkSession, output_dir: str, run_ts: datetime) -> bool:
+def is_published(spark: SparkSession, output_dir: str, run_ts: datetime) -> bool:
     """Whether both the sheet of a run and the rows that it sets aside are stored."""
     return all(run_ts in SnapshotStore(spark, f"{output_dir}/{name}").runs() for name in ("history", "quarantine"))

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from stockframe.functions.paths import folder_path
+from stockframe.jobs.catalog_history import diff_runs
 from stockframe.operators import diff, history
 from stockframe.operators.catalog import reported_stock
 from stockframe.operators.runs import RunIndex, last_two_runs, newest_and_previous
@@ -39,10 +40,7 @@ def stored_snapshot_diff(spark: SparkSession, data_dir: str, output_dir: str | N
     """The same diff from a store of bucketed snapshots, which shuffles each run only when it first sees it."""
     index = RunIndex(read_table(spark, data_dir, "assortment"))
     store = KeyedSnapshots(spark, output_dir or new_folder(spark, "keyed-snapshots"))
-    newest, previous = index.newest()[0], index.times[-2] if len(index.times) > 1 else None
-    for run_ts in sorted({newest, previous} - {None, *store.runs()}):
-        store.publish(run_ts, reported_stock(index.rows(run_ts)).drop("run_ts"))
-    return store.diff(newest, previous, shown_of_gone=["row_id", "code", "stock"])
+    return diff_runs(index, store, index.newest()[0], index.times[-2] if len(index.times) > 1 else None)
 
 
 def change_highlight(spark: SparkSession, data_dir: str) -> DataFrame:

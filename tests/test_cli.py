@@ -68,6 +68,21 @@ def test_categories_and_entities_are_exported_side_by_side(spark, tmp_path, outp
     assert rows_of(stores, "name") == [("Main",)]
 
 
+def test_two_runs_are_compared_also_after_the_older_has_left_the_table(spark, tmp_path, output_dir):
+    items = [variant("a", run=1, stock=1), variant("a", run=2, stock=1), variant("a", run=3, stock=5)]
+
+    def compare(kept: list[dict], new: int, old: int) -> list[tuple]:
+        table(spark, "assortment", kept).write.parquet(f"{tmp_path}/{new}/assortment.parquet")
+        choice = ["--run-ts", day(new), "--earlier", day(old), "--save", tmp_path / f"diff-{new}"]
+        run("diff-runs", "--data", tmp_path / str(new), "--store", output_dir, *choice)
+        return rows_of(spark.read.parquet(f"{tmp_path}/diff-{new}"), "code", "stock", "change")
+
+    assert compare(items[:2], 2, 1) == []
+    assert compare(items[2:], 3, 1) == [("a", 5, "Stock Changed")]
+    with pytest.raises(SystemExit, match="no run of 2025-01-04"):
+        compare(items, 4, 1)
+
+
 def test_a_refused_pull_says_how_to_go_on(tmp_path, output_dir, monkeypatch, capsys):
     card = f"{URL}/a"
     erp = ShiftingApi(tmp_path / "journal", [[{"meta": {"href": card}}]], lambda at: at == card and 401, {card: {}})

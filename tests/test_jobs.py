@@ -15,6 +15,7 @@ from stockframe.jobs.catalog_sync import CatalogSync, sync_catalog
 from stockframe.jobs.landing import land_pages
 from stockframe.jobs.stock_sync import sync_in_stock, sync_stock_report
 from stockframe.layout import HEADERS
+from stockframe.operators.diff import expand_classes
 from stockframe.plans import ingest
 from stockframe.sinks.parts import PartedTable
 from stockframe.sinks.snapshots import BaselineStore, SnapshotStore
@@ -160,6 +161,15 @@ def test_the_in_stock_sync_carries_its_baseline_and_skips_a_run_without_stock(sp
     assert rows_of(stored(spark, output_dir, "quarantine"), "code") == [("orphan",)]
 
 
+def test_a_compact_in_stock_log_stores_the_classes_that_list_its_pairs(spark, output_dir):
+    items, details = table(spark, "assortment", [product("a", stock=4)]), table(spark, "item_details", [product("a")])
+    baseline = spark.createDataFrame([("a", stock) for stock in (1.0, 1.0, 2.0, 4.0)], "code string, stock double")
+    changed = sync_in_stock(items, details, output_dir, day(1), baseline, compact=True).where("change IS NOT NULL")
+    assert rows_of(changed, "stock", "change", "links") == [(4, "Stock Changed", 3)]
+    pairs = expand_classes(changed, stored(spark, output_dir, "classes"))
+    assert rows_of(pairs, "stock_current", "stock_previous") == [(4, 1), (4, 1), (4, 2)]
+
+
 def test_the_stock_report_is_compared_with_the_stored_sheet(spark, output_dir):
     details = table(spark, "item_details", [product("a")])
     first = [stock_row("a", 1, 5, folder={"name": "Old"}), stock_row("x", 1, 5), stock_row(None, 1, 5)]
