@@ -37,7 +37,7 @@ def fetch_log(spark: SparkSession, endpoint: Endpoint, ledger_dir: str | None =
     ledger = PageLedger(spark, endpoint, ledger_dir)
     if read_pages_once(ledger, _scans(spark, [""])).totals["bytes"]:
         ledger.forget()
-        raise ScanError(f"The pages of {endpoint.url} do not join: they repeat some rows or leave others out.")
+        raise ScanError(f"The pages of {endpoint.name} do not join: they repeat some rows or leave others out.")
     return ledger.log().where(F.col("sweep") == PAGES)
 
 

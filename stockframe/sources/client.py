@@ -159,6 +159,11 @@ class Endpoint:
     def where(self, *filters: str) -> Endpoint:
         return replace(self, filters=(*self.filters, *filters))
 
+    @property
+    def name(self) -> str:
+        """The collection as messages and logs show it: without its parameters, which may hold a token."""
+        return " ".join([self.url.partition("?")[0], *self.filters])
+
     @property
     def border_rows(self) -> int:
         """How many rows on each side of a border between pages are compared to see that it has not shifted."""
@@ -167,19 +172,19 @@ class Endpoint:
     def fetch_page(self, offset: int, limit: int | None = None) -> list[Fetch]:
         """The requests that it took to get one page, which the last of them holds."""
         limit, fetches = limit or self.page_size, []
-        attempts = self._attempts(self._page_url(offset, limit), "page")
+        attempts = self._attempts(self._page_url(offset, limit), f"{self.name} at offset {offset}", "page")
         while not fetches or fetches[-1].row_keys is None:
             fetches.append(_counted(next(attempts), offset, limit))
         return fetches
 
     def fetch_document(self, url: str) -> str | None:
         """The JSON object at an address of its own, or ``None`` if the API has none there."""
-        for fetch in self._attempts(url, "document"):
+        for fetch in self._attempts(url, url.partition("?")[0], "document"):
             if fetch.status == 404 or _parsed(fetch) is not None:
                 break
         return fetch.body if fetch.status == 200 else None
 
-    def _attempts(self, url: str, wanted: str) -> Iterator[Fetch]:
+    def _attempts(self, url: str, name: str, wanted: str) -> Iterator[Fetch]:
         """Ask again for as long as the caller is not content. Credentials go only to the collection's own host.
 
         Throttling, network errors and damaged answers are retried; refusals are not.
@@ -194,11 +199,11 @@ class Endpoint:
             elapsed_ms = round((monotonic() - started) * 1000)
             yield Fetch(attempt, requested_at, elapsed_ms, answer.status, answer.retry_after, answer.body)
             if answer.status not in (None, 200, 429):
-                raise ScanError(f"{url} was refused with status {answer.status}.")
+                raise ScanError(f"{name} was refused with status {answer.status}.")
             if attempt < self.max_attempts:
                 own_wait = self.wait_seconds * self.backoff ** (attempt - 1)
                 sleep(own_wait if answer.retry_after is None else answer.retry_after)
-        raise ScanError(f"{url} gave no whole {wanted} in {self.max_attempts} attempts.")
+        raise ScanError(f"{name} gave no whole {wanted} in {self.max_attempts} attempts.")
 
     def _page_url(self, offset: int, limit: int) -> str:
         parameters = {"limit": limit, "offset": offset, **self.parameters}

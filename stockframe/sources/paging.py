@@ -88,11 +88,11 @@ def _close_gaps(ledger: PageLedger, shifted: Stage, max_sweeps: int) -> Stage:
             legs.release()
             return taken
         if attempt < max_sweeps:
-            logger.info("%s changed while it was read; asking for %d pages.", ledger.endpoint.url, due.totals["pages"])
+            logger.info("%s changed while it was read; asking for %d pages.", ledger.endpoint.name, due.totals["pages"])
             ledger.fetch(partial(due.rows.select, "*"))
         legs.release()
         due.release()
-    raise ScanError(f"The pages of {ledger.endpoint.url} still leave rows out after {max_sweeps} further readings.")
+    raise ScanError(f"The pages of {ledger.endpoint.name} still leave rows out after {max_sweeps} further readings.")
 
 
 def _rereads(answers: DataFrame, spots: DataFrame, limit: int, radius: int) -> DataFrame:

@@ -135,12 +135,14 @@ def test_a_refused_pull_goes_on_from_its_kept_pages_and_publishes_both_sheets(sp
     def start(name: str, rows: list, run: int, refuse=lambda _: None) -> list[int]:
         erp = ShiftingApi(tmp_path / name, [rows], refuse)
         try:
-            pull.pull_catalog(spark, erp.endpoint(username="clerk", password=name), data, output_dir, day(run))
+            endpoint = erp.endpoint(username="clerk", password=name, parameters={"token": "made-up-token"})
+            pull.pull_catalog(spark, endpoint, data, output_dir, day(run))
         except ScanError:
             assert read_feed(spark, data, "assortment")[1] == sync.sheet.runs() == [sync.baselines.latest_run()]
             kept = str(spark.read.parquet(f"{data}/pulls/assortment/*/wave-*").collect())
             kept += "".join(path.read_text() for path in Path(data).rglob("_manifest*.json"))
-            assert name not in kept and base64.b64encode(f"clerk:{name}".encode()).decode() not in kept
+            secrets = [name, base64.b64encode(f"clerk:{name}".encode()).decode(), "made-up-token"]
+            assert not any(secret in kept for secret in secrets)
         return sorted(request["offset"] for request in erp.requests() if request["limit"] == 20)
 
     sync = CatalogSync(spark, output_dir)
