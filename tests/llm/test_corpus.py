@@ -138,12 +138,16 @@ def test_query_matches_its_sql(spark, data_dir, query, statement, table):
     assert not plans.nodes("Cartesian|NestedLoop")
 
 
-def test_embedding_duplicates(spark, data_dir):
-    table = pq.read_table(f"{data_dir}/embeddings.parquet").sort_by("vec_id")
+def test_embedding_duplicates(spark, data_dir, tmp_path):
+    vectors = np.array(pq.read_table(f"{data_dir}/embeddings.parquet")["embedding"].to_pylist())
+    vectors = np.vstack([vectors, vectors[:20], vectors[:50] + 0.2 * vectors[50:100]])
+    table = pa.table({"vec_id": range(len(vectors)), "embedding": vectors.tolist()})
+    pq.write_table(table, tmp_path / "embeddings.parquet")
     units = np.array(table["embedding"].to_pylist())
     units /= np.linalg.norm(units, axis=1, keepdims=True)
     expected = zip(table["vec_id"].to_pylist(), (units @ units.T >= 0.9).sum(axis=1) - 1)
-    assert sorted(queries.embedding_duplicates(spark, data_dir).select("vec_id", "n_links").collect()) == list(expected)
+    found = sorted(queries.embedding_duplicates(spark, str(tmp_path)).collect())
+    assert [row[:2] for row in found] == list(expected) and sum(not row.kept for row in found) >= 70
 
 
 def test_every_stage_takes_effect_on_odd_rows_and_keeps_their_columns(spark, data_dir, docs, toxic):
