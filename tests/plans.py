@@ -1,4 +1,4 @@
-"""The plans of everything that Spark runs, staged tables and writes included."""
+"""What Spark runs, staged tables and writes included: its plans, the rows that it moves and how it spreads them."""
 
 from __future__ import annotations
 
@@ -8,7 +8,8 @@ from collections import Counter
 from collections.abc import Iterator
 from contextlib import contextmanager
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 class Plans(list):
@@ -54,3 +55,8 @@ def rows_moved(spark: SparkSession) -> Iterator[Counter]:
         if context.statusTracker().getStageInfo(stage_id):
             stage = context._jsc.sc().statusStore().lastStageAttempt(stage_id)
             moved.update(read=stage.inputRecords(), shuffled=stage.shuffleWriteRecords())
+
+
+def largest_task_share(frame: DataFrame) -> float:
+    tasks = frame.withColumn("task", F.spark_partition_id()).toArrow()["task"]
+    return max(tasks.value_counts().field("counts").to_pylist()) / len(tasks)

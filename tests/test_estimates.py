@@ -17,6 +17,7 @@ from stockframe.plans import predictions, quality
 from stockframe.sources.tables import read_feed, read_table
 from tests.awkward_tables import write_tables
 from tests.building import day, prices, product, rows_of, stock_row, table, write_shop
+from tests.plans import rows_moved
 
 
 @pytest.fixture(scope="module", params=["sample", "awkward"])
@@ -130,6 +131,21 @@ def test_suggestion_and_confidence_are_those_of_all_folders(spark, other_folders
         assert row.confidence == pytest.approx(1 / odds.sum(), abs=1e-6)
 
 
+def test_the_work_of_suggesting_follows_the_evidence_and_not_names_times_folders(spark):
+    # Each name has two words of its own choice, and each word is common: it is seen in 20 of the 1,000 folders.
+    rows = spark.range(1_000).selectExpr(
+        "string(id) AS href",
+        "'' AS name",
+        "string(id) AS top_folder",
+        "'train' AS split",
+        "array('a' || id % 50, 'b' || id DIV 20) AS terms",
+    )
+    model = folder_suggestion.train(rows)
+    with rows_moved(spark) as moved:
+        assert all(row.suggested_folder == row.top_folder for row in folder_suggestion.suggest(model, rows).collect())
+    assert moved["read"] + moved["shuffled"] < 1_000 * 1_000 / 4
+
+
 def test_models_learn_all_of_thousands_of_kinds_and_folders(spark, tmp_path):
     def card(number: int) -> dict:
         kind = number // 10

@@ -13,7 +13,7 @@ from stockframe.operators.diff import changed_pairs, snapshot_diff
 from stockframe.operators.relational import concat_in_order, last_per_key, lookup, number_rows, totals_before
 from stockframe.plans import changes, exports, ingest, inventory, syncs
 from tests.building import product, rows_of, table
-from tests.plans import executed_plans
+from tests.plans import executed_plans, largest_task_share
 
 ROWS = 60_000
 
@@ -39,11 +39,6 @@ def skewed(spark):
     )
 
 
-def largest_task_share(frame) -> float:
-    tasks = frame.withColumn("task", F.spark_partition_id()).toArrow()["task"]
-    return max(tasks.value_counts().field("counts").to_pylist()) / len(tasks)
-
-
 def plan_of(frame, capsys) -> str:
     frame.explain("formatted")
     return capsys.readouterr().out

@@ -11,8 +11,7 @@ import pytest
 from stockframe.operators.diff import snapshot_diff
 from stockframe.sinks.keyed import KeyedSnapshots
 from tests.building import day, rows_of
-from tests.plans import executed_plans
-from tests.test_hot_keys import largest_task_share
+from tests.plans import executed_plans, largest_task_share
 
 
 def counted(frame) -> Counter:
