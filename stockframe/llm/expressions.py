@@ -5,9 +5,11 @@ from __future__ import annotations
 import hashlib
 import json
 from collections.abc import Callable, Sequence
+from contextlib import suppress
 from typing import Any
 
 import pyarrow as pa
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
@@ -26,7 +28,9 @@ def constant(spark: SparkSession, values: Sequence, element_type: pa.DataType) -
     """
     name = f"constant_{hashlib.sha256(repr((values, element_type)).encode()).hexdigest()[:24]}"
     holder = spark.createDataFrame(pa.table({"value": pa.array([values], pa.list_(element_type))}))
-    spark.sql(f"DECLARE OR REPLACE VARIABLE {name} {holder.dtypes[0][1]}")
+    # A variable of this name may exist already. Replacing it would leave it null for a moment, under other threads.
+    with suppress(AnalysisException):
+        spark.sql(f"DECLARE VARIABLE {name} {holder.dtypes[0][1]}")
     spark.sql(f"SET VARIABLE {name} = (SELECT value FROM {{holder}})", holder=holder)
     return F.col(f"system.session.{name}")
 
