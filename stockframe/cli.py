@@ -142,6 +142,14 @@ def _diff_runs(options: Namespace) -> None:
     writer(diff.where("change != ''"), options.format).save(options.save)
 
 
+def _trace_codes(options: Namespace) -> None:
+    """List the rows of a few codes in every run of a store of bucketed snapshots."""
+    rows = KeyedSnapshots(build_session(), options.store).trace(options.code)
+    if rows is None:
+        raise SystemExit(f"There is no snapshot in {options.store}.")
+    writer(rows, options.format).save(options.save)
+
+
 def _land_pages(options: Namespace) -> None:
     """Store raw pages as a typed item table and a table of rejects."""
     items, rejects = land_pages(read_page_files(build_session(), options.pages), options.output)
@@ -254,6 +262,11 @@ def _parser() -> ArgumentParser:
     compare.add_argument("--store", required=True, help="folder that keeps the snapshots")
     compare.add_argument("--save", required=True, help="new folder to write the differences to")
 
+    trace = command("trace-codes", _trace_codes, "--format")
+    trace.add_argument("--code", nargs="+", required=True, help="the item codes to follow")
+    trace.add_argument("--store", required=True, help="folder that keeps the snapshots")
+    trace.add_argument("--save", required=True, help="new folder to write the rows to")
+
     command("land-pages", _land_pages, "--pages", "--output")
 
     choice = ["--data", "--output", "--folder", "--format"]

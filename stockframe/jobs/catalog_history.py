@@ -19,6 +19,8 @@ from stockframe.sinks.parts import PartedTable
 from stockframe.sinks.snapshots import BaselineStore, SnapshotStore
 from stockframe.sinks.sql_table import replace_table
 
+_SHOWN_OF_GONE = ["row_id", "code", "stock"]
+
 
 def sync_catalog_history(
     items: DataFrame,
@@ -52,9 +54,24 @@ def diff_runs(items: RunIndex, store: KeyedSnapshots, run_ts: datetime, earlier:
 
     Comparing today with yesterday, last week and last month so shuffles only today's rows, and those once.
     """
-    for missing in sorted({run_ts, earlier} - {None, *store.runs()}):
+    _add_missing(items, store, [run_ts, earlier])
+    return store.diff(run_ts, earlier, _SHOWN_OF_GONE)
+
+
+def diff_all_runs(items: RunIndex, store: KeyedSnapshots, runs: Sequence[datetime]) -> DataFrame:
+    """The diff of each of ``runs`` against the one before it. Only the runs that the store lacks are read.
+
+    A run that lands late costs one shuffle of its own rows; the diffs on both sides of it then follow without any.
+    """
+    if not runs:
+        return change_history(reported_stock(items.rows()), runs)
+    _add_missing(items, store, runs)
+    return store.history(runs, _SHOWN_OF_GONE)
+
+
+def _add_missing(items: RunIndex, store: KeyedSnapshots, runs: Sequence[datetime | None]) -> None:
+    for missing in sorted(set(runs) - {None, *store.runs()}):
         store.publish(missing, reported_stock(items.rows(missing)).drop("run_ts"))
-    return store.diff(run_ts, earlier, shown_of_gone=["row_id", "code", "stock"])
 
 
 class MasterCatalog:

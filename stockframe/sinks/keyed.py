@@ -12,7 +12,7 @@ A key is hot if it would fill more than a bucket on its own, so there are fewer
 from __future__ import annotations
 
 import uuid
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from datetime import datetime
 from functools import partial
@@ -20,6 +20,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stockframe.functions.times import time_literal
 from stockframe.operators.diff import CHANGED, DISAPPEARED, NEW, UNCHANGED, sole_value, string_key
 from stockframe.operators.relational import union_aligned
 from stockframe.sinks.snapshots import SnapshotStore, sheet_name
@@ -81,13 +82,30 @@ class KeyedSnapshots:
             disappeared = disappeared.select(*shown_of_gone, "change")
         return union_aligned(self._labelled(run_ts, verdicts, NEW), disappeared)
 
+    def history(self, runs: Sequence[datetime], shown_of_gone: Sequence[str] | None = None) -> DataFrame | None:
+        """The ``diff`` of each of these stored runs against the one before it, under its ``run_ts``.
+
+        The oldest reports no changes, and stored runs that are not listed are passed over. ``None`` without runs.
+        """
+        runs = sorted(set(runs))
+        return _by_run({run: self.diff(run, earlier, shown_of_gone) for run, earlier in zip(runs, [None, *runs])})
+
+    def trace(self, keys: Sequence[str]) -> DataFrame | None:
+        """The rows of a few keys in every stored run, under its ``run_ts``. Only their buckets are opened.
+
+        Keys are given as text; a null or empty one matches nothing. ``None`` if no run is stored.
+        """
+        wanted = F.col("_key").isin([key for key in keys if key])
+        stored = {run: self._bucketed(run, "rows").unionByName(self._loose(run)) for run in self.runs()}
+        return _by_run({run: rows.where(wanted).drop("_key") for run, rows in stored.items()})
+
     def _labelled(self, run_ts: datetime, verdicts: DataFrame, keyless: str) -> DataFrame:
         """The rows of a run whose key has a verdict, or that have no key, with their ``change``."""
         label = F.when(F.isnull("_key"), keyless)
         hot = verdicts.where("_hot").select("change", "_key").collect()
         for change in sorted({change for change, _ in hot}):
             label = label.when(F.col("_key").isin([key for its_change, key in hot if its_change == change]), change)
-        loose = self.spark.read.schema(self._columns("loose")).parquet(self._path(run_ts, "loose"))
+        loose = self._loose(run_ts)
         bucketed = self._bucketed(run_ts, "rows").join(verdicts.selectExpr("_key", "change AS _change"), "_key")
         labelled = bucketed.unionByName(loose.withColumn("_change", label).where("_change IS NOT NULL"))
         return labelled.withColumn("change", F.col("_change")).drop("_key", "_change")
@@ -113,6 +131,9 @@ class KeyedSnapshots:
         with self._table_name() as name:
             sink.saveAsTable(name, format="parquet", path=Files(self.spark, path).absolute_root())
 
+    def _loose(self, run_ts: datetime) -> DataFrame:
+        return self.spark.read.schema(self._columns("loose")).parquet(self._path(run_ts, "loose"))
+
     def _bucketed(self, run_ts: datetime, folder: str) -> DataFrame:
         path = Files(self.spark, self._path(run_ts, folder)).absolute_root()
         layout = f"USING parquet CLUSTERED BY (_key) SORTED BY (_key) INTO {self.buckets} BUCKETS"
@@ -136,3 +157,8 @@ class KeyedSnapshots:
 
     def _path(self, run_ts: datetime, folder: str) -> str:
         return f"{self._table.location(sheet_name(run_ts))}/{folder}"
+
+
+def _by_run(frames: Mapping[datetime, DataFrame]) -> DataFrame | None:
+    stamped = [rows.withColumn("run_ts", time_literal(run_ts)) for run_ts, rows in frames.items()]
+    return union_aligned(*stamped) if stamped else None

@@ -8,10 +8,13 @@ from collections import Counter
 
 import pytest
 
+from stockframe.cli import main
+from stockframe.jobs.catalog_history import diff_all_runs
 from stockframe.operators.diff import snapshot_diff
+from stockframe.operators.runs import RunIndex
 from stockframe.sinks.keyed import KeyedSnapshots
-from tests.building import day, rows_of
-from tests.plans import executed_plans, largest_task_share
+from tests.building import day, rows_of, table, variant
+from tests.plans import executed_plans, largest_task_share, rows_moved
 
 
 def counted(frame) -> Counter:
@@ -54,3 +57,35 @@ def test_old_runs_expire_and_a_failed_or_misfitting_write_changes_nothing(spark,
     with pytest.raises(ValueError, match="laid out for"):
         KeyedSnapshots(spark, output_dir, buckets=3)
     assert store.runs() == [day(3)] and rows_of(store.read(day(3))) == [("007", 1)]
+
+
+def test_a_late_run_corrects_the_history_from_its_own_rows_alone(spark, output_dir):
+    def runs(*rows: tuple[int, str, float]) -> RunIndex:
+        return RunIndex(table(spark, "assortment", [variant(code, run=run, stock=stock) for run, code, stock in rows]))
+
+    store, shown = KeyedSnapshots(spark, output_dir, buckets=2), ["run_ts", "code", "change"]
+    on_time, first = runs((1, "a", 1), (1, "b", 1), (3, "a", 2), (3, "b", 1)), [(day(1), "a", ""), (day(1), "b", "")]
+    assert store.history([]) is None and rows_of(diff_all_runs(on_time, store, []), *shown) == []
+    history = diff_all_runs(on_time, store, [day(3), day(1)])
+    assert rows_of(history, *shown) == [*first, (day(3), "a", "Stock Changed"), (day(3), "b", "")]
+
+    history = diff_all_runs(runs((2, "a", 2)), store, [day(1), day(2), day(3)])
+    with executed_plans(spark) as plans:
+        late = [(day(2), "a", "Stock Changed"), (day(2), "b", "Disappeared")]
+        assert rows_of(history, *shown) == [*first, *late, (day(3), "a", ""), (day(3), "b", "New")]
+    assert not plans.nodes("Exchange")
+
+
+def test_tracing_a_code_reads_only_its_bucket_of_each_run(spark, output_dir, tmp_path):
+    store, code = KeyedSnapshots(spark, output_dir, buckets=16), "if(id % 3 = 0, 'hot', lpad(id, 5, '0')) AS code"
+    assert store.trace(["00007"]) is None
+    for run in (1, 2):
+        store.publish(day(run), spark.range(30_000).selectExpr(code, f"{run}D AS stock"))
+    with rows_moved(spark) as moved:
+        assert rows_of(store.trace(["00007", "", None])) == [("00007", 1, day(1)), ("00007", 2, day(2))]
+    assert moved["read"] < 60_000 / 16 and not moved["shuffled"]
+    assert (store.trace(["hot", "7"]).count(), store.trace([]).count()) == (20_000, 0)
+
+    saved = str(tmp_path / "traced")
+    main(["trace-codes", "--store", output_dir, "--code", "00007", "00008", "--format", "parquet", "--save", saved])
+    assert rows_of(spark.read.parquet(saved), "code") == [("00007",)] * 2 + [("00008",)] * 2
