@@ -22,7 +22,7 @@ from stockframe.operators.relational import (
     measured_lookup,
     number_rows,
 )
-from stockframe.operators.subtrees import folder_intervals, subtree_sums
+from stockframe.operators.subtrees import covering_counts, folder_intervals, subtree_sums
 from stockframe.storage import Stage, stage
 
 _PARENT = ["run_ts", "parent"]
@@ -92,6 +92,16 @@ def items_in_folders(
     return filed_in(items, requested_subtrees(requests, nodes), *columns)
 
 
+def request_coverage(items: DataFrame, nodes: DataFrame, requests: DataFrame, *columns: ColumnOrName) -> DataFrame:
+    """``with_folder``, and the number of ``requests`` that cover each item: 0 where a stocktaking would miss it.
+
+    Every item comes once, so unlike ``items_in_folders`` the work does not grow with how the requests overlap.
+    """
+    counts = stage(covering_counts(folder_intervals(nodes), requests).where("covered_by > 0"))
+    covered = lookup(with_folder(items, *columns), counts.rows, "folder_href", spread_by="row_id")
+    return covered.withColumn("requests", F.expr("coalesce(covered_by, 0)")).drop("covered_by")
+
+
 def barcode_cells() -> list[Column]:
     """What a barcode list shows of an item."""
     return [*(or_default(name, "").alias(name) for name in ("code", "name")), barcode_digits().alias("barcode")]

@@ -58,6 +58,23 @@ def _subtree_sizes(forest: DataFrame) -> DataFrame:
         counts, earlier = step.rows, step
 
 
+def covering_counts(intervals: DataFrame, choices: DataFrame) -> DataFrame:
+    """Each ``folder_href`` of the ``folder_intervals`` with the number of ``choices`` that it is ``covered_by``.
+
+    A choice has a ``folder_href`` and says whether to ``include_subfolders``. It adds one where its stretch of the
+    tour begins and takes one off behind it, so a running total counts nested choices without pairing any with its
+    folders. Repeated choices all count, and one that names no known folder covers nothing.
+    """
+    distinct = choices.groupBy(F.col("folder_href").alias("href"), "include_subfolders").agg(F.expr("count(*) AS times"))
+    begin, end = (f"if(include_subfolders, {edge}, position)" for edge in ("first", "last"))
+    edges = distinct.join(intervals, "href").selectExpr(f"stack(2, {begin}, times, {end} + 1, -times) AS (at, step)")
+    steps = edges.groupBy(F.col("at").alias("position")).agg(F.expr("sum(step) AS step"))
+    tour = stage(intervals.select("href", "position").join(steps, "position", "left").fillna({"step": 0}))
+    running = totals_before(tour.rows, {"open": "step"}, order="position")
+    tour.release()
+    return running.selectExpr("href AS folder_href", "open + step AS covered_by")
+
+
 def subtree_sums(intervals: DataFrame, own: DataFrame) -> DataFrame:
     """Add up ``own``, which has one row of finite numbers per ``folder_href``, over all ``folder_intervals``.
 

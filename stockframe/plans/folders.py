@@ -51,6 +51,14 @@ def items_in_folders(spark: SparkSession, data_dir: str) -> DataFrame:
     return covered.select("request_id", "row_id", "id", "folder_href")
 
 
+def request_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many export requests cover each item of the newest run, to find those counted twice or never."""
+    items = newest_run(read_table(spark, data_dir, "assortment"))
+    requests = read_table(spark, data_dir, "export_requests")
+    covered = placement.request_coverage(items, _nodes(spark, data_dir), requests, "id", "code")
+    return covered.select("row_id", "id", "code", "requests")
+
+
 def folder_stock_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Items and stock of the newest run for every folder together with its subtree."""
     items = newest_run(read_table(spark, data_dir, "assortment"))
