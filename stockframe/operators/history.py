@@ -17,8 +17,9 @@ from stockframe.functions.serials import listed_serials
 from stockframe.functions.times import time_literal
 from stockframe.operators.catalog import last_per_id, reported_stock
 from stockframe.operators.diff import disappeared_rows
-from stockframe.operators.relational import concat_in_order, lookup
+from stockframe.operators.relational import concat_in_order, lookup, text_segments
 from stockframe.operators.runs import on_calendar
+from stockframe.storage import stage
 
 VERSIONED_FIELDS = ("name", "code", "path_name", "archived")
 COMPARED_FIELDS = {
@@ -137,8 +138,8 @@ def returning_codes(items: DataFrame, runs: Sequence[datetime]) -> DataFrame:
     )
 
 
-def serial_movements(two_runs: DataFrame) -> DataFrame:
-    """The serial numbers whose holders differ between the runs of ``runs.last_two_runs``."""
+def _holders_of_moved_serials(two_runs: DataFrame) -> DataFrame:
+    """Each ``serial`` whose holders differ, once per ``id`` that ``held_before`` or ``holds_now``."""
     holdings = (
         last_per_id(two_runs, "is_newest", "things")
         .select("id", "is_newest", F.explode(listed_serials()).alias("serial"))
@@ -147,7 +148,12 @@ def serial_movements(two_runs: DataFrame) -> DataFrame:
     )
     # Holders are listed only for the serials that moved, never for a placeholder that sits still.
     moved = holdings.where("held_before != holds_now").select("serial").distinct()
-    holders = lookup(holdings, moved, "serial", "left_semi").selectExpr(
+    return lookup(holdings, moved, "serial", "left_semi")
+
+
+def serial_movements(two_runs: DataFrame) -> DataFrame:
+    """The serial numbers whose holders differ between the runs of ``runs.last_two_runs``."""
+    holders = _holders_of_moved_serials(two_runs).selectExpr(
         "serial", "id", "if(held_before, id, NULL) AS old_ids", "if(holds_now, id, NULL) AS new_ids"
     )
     block = F.substring("id", 1, 2)
@@ -161,6 +167,20 @@ def serial_movements(two_runs: DataFrame) -> DataFrame:
     )
 
 
+def serial_holder_segments(two_runs: DataFrame, segment_bytes: int = 16_384) -> DataFrame:
+    """The id lists of ``serial_movements`` as segments of ``ids`` with their ``byte_offset``, per serial and ``side``.
+
+    The sides are ``old`` and ``new``, and one without holders has no segment. No task holds a whole list, so a
+    placeholder serial may lie on any number of items.
+    """
+    sides = "explode(array_compact(array(if(held_before, 'old', NULL), if(holds_now, 'new', NULL)))) AS side"
+    holders = _holders_of_moved_serials(two_runs).selectExpr("serial", "id", sides)
+    listed = stage(holders.selectExpr("struct(serial, side) AS list", "id", "id AS ids"))
+    segments = text_segments(listed.rows, "list", "ids", "id", ",", segment_bytes)
+    listed.release()
+    return segments.select("list.*", "byte_offset", "ids")
+
+
 def merge_into_master(master: DataFrame | None, run: DataFrame, latest_run: datetime | None) -> DataFrame:
     """The table of all items ever seen, after one more run. Runs may come in any order."""
     sightings = run.where("id IS NOT NULL").selectExpr(
