@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from stockframe.functions.paths import folder_path
-from stockframe.jobs.catalog_history import diff_runs
+from stockframe.jobs.catalog_history import diff_all_runs, diff_runs
 from stockframe.operators import diff, history
 from stockframe.operators.catalog import reported_stock
 from stockframe.operators.runs import RunIndex, last_two_runs, newest_and_previous
@@ -94,6 +94,13 @@ def change_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return diff.change_history(reported_stock(items).drop("id", "name"), finished)
 
 
+def stored_change_history(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """The same history from a store of bucketed snapshots, to which a later call adds only the new runs."""
+    items, finished = read_feed(spark, data_dir, "assortment")
+    store = KeyedSnapshots(spark, output_dir or new_folder(spark, "keyed-snapshots"))
+    return diff_all_runs(RunIndex(items), store, finished).select("run_ts", "row_id", "code", "stock", "change")
+
+
 def presence_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     """The folder paths that entered or left the stock report between its two latest runs."""
     stock_rows = read_table(spark, data_dir, "stock_rows")
@@ -139,3 +146,8 @@ def returning_codes(spark: SparkSession, data_dir: str) -> DataFrame:
 def serial_movements(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which single devices arrived, left or moved to another item between the two latest runs."""
     return history.serial_movements(last_two_runs(read_table(spark, data_dir, "assortment")))
+
+
+def serial_holder_segments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The old and new holders of those devices in segments of about 16 KB, for serials that very many items share."""
+    return history.serial_holder_segments(last_two_runs(read_table(spark, data_dir, "assortment")))
