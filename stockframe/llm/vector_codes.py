@@ -9,13 +9,14 @@ partitioning and of retried tasks.
 from __future__ import annotations
 
 import hashlib
+import json
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stockframe.functions.columns import ColumnOrName, free_name, named
@@ -23,10 +24,11 @@ from stockframe.llm import ragged
 from stockframe.llm.expressions import literal
 from stockframe.llm.gnat import Gnat
 from stockframe.llm.vectors import as_matrix, is_finite
-from stockframe.storage import stage
+from stockframe.storage import Files, stage
 
 _LARGEST_COMPONENT = 2.0**62
 _SUM = pa.decimal128(38)
+_FILE = "codebooks.json"
 
 
 @dataclass(frozen=True, eq=False)
@@ -104,6 +106,20 @@ class Codebooks:
         """A name for exactly these entries, to store beside their codes: the SHA-256 of all components in order."""
         return hashlib.sha256(",".join(map(str, self.entries.ravel().tolist())).encode()).hexdigest()
 
+    def save(self, spark: SparkSession, folder: str) -> None:
+        """Store the codebooks, without which no code can be decoded. Those already in ``folder`` are never replaced."""
+        stored = {"scale": self.scale, "shape": self.entries.shape, "digest": self.digest()}
+        Files(spark, folder).write_text(_FILE, json.dumps({**stored, "components": self.entries.ravel().tolist()}))
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str, digest: str | None = None) -> Codebooks:
+        """Saved codebooks. Raises if they were altered, or are not those that ``digest`` names."""
+        stored = json.loads(Files(spark, folder).read_text(_FILE))
+        books = cls(np.array(stored["components"], np.int64).reshape(stored["shape"]), stored["scale"])
+        if books.digest() != (expected := digest or stored["digest"]):
+            raise ValueError(f"The codebooks in {folder} do not have the digest {expected}.")
+        return books
+
     def _parts(self, vectors: pa.Array) -> np.ndarray:
         parts, entries, width = self.entries.shape
         if not entries:

@@ -97,3 +97,17 @@ def test_few_vectors_decode_exactly_and_null_labels_are_one_group(spark, tmp_pat
 def test_a_table_without_usable_vectors_gives_no_rows(spark):
     for rows in (frame(spark, [], EMBEDDING), frame(spark, [(1, None)], EMBEDDING)):
         assert Codebooks.fit(rows).encode(rows).collect() == []
+
+
+def test_saved_codebooks_code_later_rows_alike_and_are_never_mistaken_for_others(spark, tmp_path):
+    vectors, folder = np.random.default_rng(2).normal(size=(60, 4)).tolist(), str(tmp_path / "books")
+    books = Codebooks.fit(frame(spark, [*enumerate(vectors[:30]), (-1, [1e15] * 4)], EMBEDDING), parts=2, rounds=1)
+    books.save(spark, folder)
+    loaded, later = Codebooks.load(spark, folder, books.digest()), frame(spark, [*enumerate(vectors[30:])], EMBEDDING)
+    assert (loaded.entries.tolist(), loaded.scale) == (books.entries.tolist(), books.scale)
+    assert sorted(loaded.encode(later).collect()) == sorted(books.encode(later).collect())
+    others = Codebooks(books.entries + 1, books.scale)
+    with pytest.raises(FileExistsError):
+        others.save(spark, folder)
+    with pytest.raises(ValueError, match="do not have the digest"):
+        Codebooks.load(spark, folder, others.digest())
