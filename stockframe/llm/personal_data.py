@@ -8,10 +8,11 @@ shuffled; training shuffles one narrow row per distinct candidate.
 
 from __future__ import annotations
 
+import json
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stockframe.functions.columns import ColumnOrName, column, named
@@ -19,11 +20,12 @@ from stockframe.llm import weak_labels
 from stockframe.llm.expressions import let, literal, running
 from stockframe.llm.span_labelers import KINDS, Kind, words_of
 from stockframe.llm.text import whole_text
-from stockframe.storage import stage
+from stockframe.storage import Files, stage
 
 # One labeler of ordinary reliability, if nothing speaks against it, is just enough.
 MIN_PROBABILITY = 0.75
 _CONTEXT_CHARACTERS = 48
+_FILE = "span_model.json"
 
 
 @dataclass(frozen=True)
@@ -38,6 +40,20 @@ class SpanModel:
         table = [list(map(weak_labels.log_odds, self.reliabilities[kind.name].values())) for kind in self.kinds]
         return weak_labels.vote_odds(candidate["votes"], literal(table, "array<array<double>>")[candidate["kind"]])
 
+    def save(self, spark: SparkSession, folder: str) -> None:
+        """Store what was learned, so that later documents are masked alike. A model in ``folder`` is never replaced."""
+        learned = {"reliabilities": self.reliabilities, "weights": self.weights}
+        Files(spark, folder).write_text(_FILE, json.dumps(learned))
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str, kinds: Sequence[Kind] = KINDS) -> SpanModel:
+        """A saved model. Labelers are not stored, so ``kinds`` must name the same ones in the same order."""
+        model = cls(kinds, **json.loads(Files(spark, folder).read_text(_FILE)))
+        fitted = [(name, *labelers) for name, labelers in model.reliabilities.items()]
+        if fitted != [(kind.name, *kind.labelers) for kind in kinds]:
+            raise ValueError(f"The model in {folder} was fitted for other kinds or labelers.")
+        return model
+
 
 def fit_span_model(
     docs: DataFrame, text_col: str = "text", kinds: Sequence[Kind] = KINDS, features: int = 1 << 15, passes: int = 4

@@ -9,13 +9,15 @@ import hashlib
 import random
 import re
 from collections import Counter
+from dataclasses import replace
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from stockframe.llm.personal_data import find_personal_data, fit_span_model, masked
+from stockframe.llm.personal_data import SpanModel, find_personal_data, fit_span_model, masked
 from stockframe.llm.queries import personal_data_spans
+from stockframe.llm.span_labelers import KINDS
 from stockframe.llm.weak_labels import estimate_reliabilities
 from tests.llm.samples import documents, frame, with_clutter
 from tests.plans import executed_plans
@@ -128,3 +130,15 @@ def test_repeated_rows_clashing_columns_and_an_empty_table(spark, untrained):
     assert found.columns == rows.columns
     assert found.select(F.inline("spans")).collect() == [("ip", 8, 15, pytest.approx(0.2), True)] * 2
     assert mask_all(spark, untrained, []) == []
+
+
+def test_a_saved_model_comes_back_whole_and_only_for_its_own_labelers(spark, untrained, output_dir):
+    model = fit_span_model(documents(spark, [f"write to jo{number}@gmail.example" for number in range(20)]), passes=1)
+    model.save(spark, output_dir)
+    assert SpanModel.load(spark, output_dir) == model != untrained
+    with pytest.raises(FileExistsError):
+        untrained.save(spark, output_dir)
+    reordered = replace(KINDS[0], labelers=dict(reversed(KINDS[0].labelers.items())))
+    for kinds in (KINDS[:-1], (reordered, *KINDS[1:])):
+        with pytest.raises(ValueError, match="other kinds or labelers"):
+            SpanModel.load(spark, output_dir, kinds)
