@@ -65,7 +65,7 @@ def covering_counts(intervals: DataFrame, choices: DataFrame) -> DataFrame:
     tour begins and takes one off behind it, so a running total counts nested choices without pairing any with its
     folders. Repeated choices all count, and one that names no known folder covers nothing.
     """
-    distinct = choices.groupBy(F.col("folder_href").alias("href"), "include_subfolders").agg(F.expr("count(*) AS times"))
+    distinct = choices.groupBy(F.expr("folder_href AS href"), "include_subfolders").agg(F.expr("count(*) AS times"))
     begin, end = (f"if(include_subfolders, {edge}, position)" for edge in ("first", "last"))
     edges = distinct.join(intervals, "href").selectExpr(f"stack(2, {begin}, times, {end} + 1, -times) AS (at, step)")
     steps = edges.groupBy(F.col("at").alias("position")).agg(F.expr("sum(step) AS step"))
