@@ -56,6 +56,8 @@ def unsettled(answers: DataFrame, legs: DataFrame, page_size: int) -> DataFrame:
     Where the route does not arrive, these are all the gaps. Where it does, they are neighbouring rows that were
     seen but passed over, until a later sweep has looked there: they were either deleted, or cut off by a false
     turn at rows that moved. One such row alone was itself deleted, added or moved, as happens all the time.
+    So are the places where the first reading showed a row that the route passes twice: a second look tells a row
+    that has moved on from one that is listed twice.
     """
     taken = legs.where("first_position IS NOT NULL")
     last_spot = F.expr("max_by(last_offset, first_position) AS spot")
@@ -63,13 +65,14 @@ def unsettled(answers: DataFrame, legs: DataFrame, page_size: int) -> DataFrame:
     stuck = outcomes.where("NOT arrives").drop("arrives")
     gaps = legs.where("next IS NULL AND NOT finishes").selectExpr("scan", "last_offset AS spot")
 
-    passed = taken.selectExpr("explode(sequence(place, place + length)) AS place", "true AS passed")
+    # A leg sets out from the row at which the one before it stopped, so only its later steps add rows.
+    passed = taken.selectExpr("posexplode(sequence(place, place + length)) AS (step, place)")
+    seen = _sightings(answers).where("index >= 0").join(passed, "place", "left")
+    twice = seen.where("step > 0").groupBy("scan", "key").count().where("count > 1")
+    doubled = lookup(seen.where(f"step > 0 AND sweep <= {PAGES}"), twice, ["scan", "key"], "left_semi")
     missed = (
-        _sightings(answers)
-        .where("index >= 0")
-        .join(passed, "place", "left")
-        .groupBy("scan", "key")
-        .agg(F.count("passed").alias("passes"), F.expr("max_by(struct(previous, sweep, spot), place) AS last"))
+        seen.groupBy("scan", "key")
+        .agg(F.count("step").alias("passes"), F.expr("max_by(struct(previous, sweep, spot), place) AS last"))
         .where("passes = 0")
         .select("scan", "key", "last.*")
     )
@@ -82,7 +85,8 @@ def unsettled(answers: DataFrame, legs: DataFrame, page_size: int) -> DataFrame:
         f"explode(sequence(page_offset DIV {page_size}, (page_offset + page_limit - 1) DIV {page_size})) AS cell",
     )
     since = F.expr(f"scan = looked_at AND spot DIV {page_size} = cell AND spot BETWEEN low AND high AND sweep < later")
-    doubts = in_a_row.join(looked, since, "left_anti").select("scan", "spot")
+    suspects = union_aligned(*(rows.select("scan", "sweep", "spot") for rows in (in_a_row, doubled)))
+    doubts = suspects.join(looked, since, "left_anti").select("scan", "spot")
     return union_aligned(stuck, gaps.join(stuck, "scan", "left_semi"), lookup(doubts, stuck, "scan", "left_anti"))
 
 

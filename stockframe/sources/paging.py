@@ -6,7 +6,8 @@ it. Where one fails, the list is read again around the gap in overlapping pages,
 ``operators.borders`` finds an unbroken route from the first row to the last.
 
 Rows are told apart by their ``id``, or else their address or content. Those that are there throughout keep
-their order; a row that moves counts as deleted in one place and added in another.
+their order; a row that moves counts as deleted in one place and added in another. If the first reading met it
+in both, those places are read again, so that it comes only from its new one.
 """
 
 from __future__ import annotations

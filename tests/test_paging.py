@@ -59,6 +59,8 @@ CHANGES = {
     "rows are added at the head": [ROWS] * 8 + [NEW[:33] + ROWS],
     "the size stays the same": [ROWS] * 8 + [ROWS[25:] + NEW[:25]],
     "a block moves to the end": [ROWS[:10] + MOVED + ROWS[10:], ROWS + MOVED],
+    "a row that was read long ago moves to the end": [ROWS[:3] + MOVED[:1] + ROWS[3:]] * 12 + [ROWS + MOVED[:1]],
+    "the first rows overtake the readers": [MOVED + ROWS] * 10 + [ROWS[:170] + MOVED + ROWS[170:]],
     "everything is deleted": [ROWS] * 4 + [[]],
     "constant churn": churning(200),
     **{f"upheavals {seed}": upheavals(seed) for seed in range(15)},
@@ -114,6 +116,12 @@ def test_only_the_surroundings_of_a_gap_are_read_again(spark, tmp_path):
     assert 1 <= len(erp.requests()) - 99 <= 5
 
 
+def test_a_row_that_moved_ahead_comes_once_but_one_that_is_listed_twice_stays_twice(spark, tmp_path):
+    rows = [*ROWS[:45], "twice", *ROWS[45:150], "twice", *ROWS[150:]]
+    erp = ShiftingApi(tmp_path / "journal", [[*rows[:3], "edited", *rows[3:]]] * 11 + [[*rows, "edited"]])
+    assert scanned_ids(spark, erp.endpoint(max_in_flight=1)) == [*rows, "edited"]
+
+
 def test_a_gap_that_cannot_be_closed_fails_the_scan(spark, tmp_path):
     erp = ShiftingApi(tmp_path / "journal", [[f"{state}-{key}" for key in ROWS[:50]] for state in range(100)])
     with pytest.raises(ScanError, match="still leave rows out"):
