@@ -90,6 +90,7 @@ def _endpoint(options: Namespace) -> client.Endpoint:
         page_size=options.page_size,
         timeout=options.timeout,
         max_in_flight=options.max_in_flight,
+        look_backs=options.look_backs,
     )
 
 
@@ -231,6 +232,7 @@ def _parser() -> ArgumentParser:
         added.add_argument("--page-size", type=int, default=client.MAX_PAGE_SIZE)
         added.add_argument("--timeout", type=float, default=client.TIMEOUT_SECONDS)
         added.add_argument("--max-in-flight", type=int, default=client.MAX_IN_FLIGHT)
+        added.add_argument("--look-backs", type=int, default=2, help="searches for moved rows; 0 if edits move none")
         return added
 
     command("list", _list)

@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 from stockframe.operators.relational import lookup, union_aligned
 from stockframe.storage import Stage, stage
 
-# The sweep of the pages themselves, and that of the few rows across each border. Re-reads count from 1.
+# The sweep of the pages themselves, and that of the few rows across each border. Re-reads count up from 1,
+# and the single rows of each look back count down from -2.
 PAGES, BORDERS = 0, -1
 
 
@@ -38,6 +39,12 @@ def shifted_scans(answers: DataFrame, border_rows: int) -> DataFrame:
     return borders.where("NOT sound").select("scan").distinct()
 
 
+def resized_scans(answers: DataFrame) -> DataFrame:
+    """Each ``scan`` whose declared size varied. Its borders can all be sound, if a moved row made up for the change."""
+    sizes = answers.groupBy("scan").agg(F.expr("min(declared_size) != max(declared_size) AS varied"))
+    return sizes.where("varied").select("scan")
+
+
 def route(answers: DataFrame) -> Stage:
     """The answers cut into legs, each of the rows from ``first_index`` to ``last_index`` of one ``page_id``.
 
@@ -90,6 +97,39 @@ def unsettled(answers: DataFrame, legs: DataFrame, page_size: int) -> DataFrame:
     return union_aligned(stuck, gaps.join(stuck, "scan", "left_semi"), lookup(doubts, stuck, "scan", "left_anti"))
 
 
+def drifted(stretches: DataFrame, probes: DataFrame, step: int) -> DataFrame:
+    """Each ``scan`` and ``spot``, the middle of ``step`` rows, where rows came or went after the route had passed.
+
+    ``stretches`` are the answers on the route with their legs. ``probes`` are later answers of one row each, at
+    every multiple of ``step``. A probed row's drift is how far it now lies from its position on the route, and the
+    list's end drifts with its size. Between two equal drifts there are as many rows as before. Beside a row that
+    the route lacks or passes twice, and before an end of unknown size, that is not known.
+    """
+    passed = stretches.selectExpr(
+        "scan",
+        "first_position",
+        "posexplode(slice(row_keys, first_index + 1, last_index - first_index + 1)) AS (nth, key)",
+    )
+    positions = passed.groupBy("scan", "key").agg(F.expr("if(count(*) = 1, min(first_position + nth), NULL) position"))
+    lengths = stretches.groupBy("scan").agg(F.expr("sum(last_index - first_index + 1) AS length"))
+    marks = probes.where("size(row_keys) > 0").withColumn("key", F.expr("row_keys[0]"))
+    of_rows = lookup(marks, positions, ["scan", "key"]).withColumn("drift", F.expr("page_offset - position"))
+    of_ends = (
+        marks.groupBy("scan")
+        .agg(F.expr(f"max(page_offset) + {step} AS page_offset"), F.expr("max_by(declared_size, page_id) AS size"))
+        .join(lengths, "scan", "left")
+        .withColumn("drift", F.expr("size - length"))
+    )
+    return (
+        union_aligned(of_rows, of_ends)
+        .selectExpr("scan", "drift", f"posexplode(array(page_offset, page_offset - {step})) AS (side, low)")
+        .groupBy("scan", "low")
+        .agg(F.expr("count(*) = 2 AND (count(drift) < 2 OR min(drift) != max(drift)) AS changed"))
+        .where("changed")
+        .selectExpr("scan", f"low + {step // 2} AS spot")
+    )
+
+
 def _sightings(answers: DataFrame) -> DataFrame:
     """Every row of every answer, at a ``place`` of its own. The head of the list counts as a row with ``index`` -1.
 

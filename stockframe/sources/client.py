@@ -125,7 +125,8 @@ class Endpoint:
 
     Credentials default to the environment of the process that makes the request, so they need not
     appear in a job's arguments. ``parameters`` go unchanged with every request, and ``backoff``
-    multiplies the wait after each network failure.
+    multiplies the wait after each network failure. Where an edit can change a row's place in the list,
+    ``look_backs`` is how often at most a scan that met a change searches the pages behind it for such rows.
     """
 
     url: str
@@ -140,6 +141,7 @@ class Endpoint:
     backoff: float = 1.0
     parameters: Mapping[str, str] = field(default_factory=dict)
     transport: Transport = field(default=http_get, repr=False)
+    look_backs: int = 0
 
     def __post_init__(self) -> None:
         if "@" in urllib.parse.urlsplit(self.url).netloc:

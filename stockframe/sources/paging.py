@@ -8,6 +8,11 @@ it. Where one fails, the list is read again around the gap in overlapping pages,
 Rows are told apart by their ``id``, or else their address or content. Those that are there throughout keep
 their order; a row that moves counts as deleted in one place and added in another. If the first reading met it
 in both, those places are read again, so that it comes only from its new one.
+
+A row that moves from ahead of the readers to behind them is met in neither. With ``Endpoint.look_backs``, a scan
+that met a change then asks for one row of every page, which is quick, and reads again wherever the number of rows
+between two of them is no longer the same. Such a row can still be missed if its new page lost another row
+meanwhile, or if it moves during the last look back.
 """
 
 from __future__ import annotations
@@ -26,15 +31,20 @@ from stockframe.sources.ledger import PageLedger
 from stockframe.storage import Stage, stage
 
 MAX_SWEEPS = 8
+# Two rows tie a page to the one before it, and a third leads on.
+_LEAST_REREAD = 3
+_EXTENT = "max(coalesce(declared_size, if(size(row_keys) > 0, page_offset + size(row_keys), 0))) AS extent"
 _STRETCH = ["first_index", "last_index", "first_position"]
 
 logger = logging.getLogger(__name__)
 
 
-def read_pages_once(ledger: PageLedger, scans: DataFrame) -> Stage:
+def read_pages_once(ledger: PageLedger, scans: DataFrame, or_resized: bool = False) -> Stage:
     """Fetch the pages of each distinct ``scan`` and check their borders. Returns the scans that shifted, measured."""
     ledger.fetch(partial(_first_requests, ledger, scans))
     shifted = borders.shifted_scans(ledger.answers(), ledger.endpoint.border_rows)
+    if or_resized:
+        shifted = shifted.union(borders.resized_scans(ledger.answers())).distinct()
     return measured(shifted.join(scans, "scan", "left_semi"))
 
 
@@ -43,7 +53,7 @@ def read_collections(ledger: PageLedger, scans: DataFrame, max_sweeps: int = MAX
 
     Of each ``body``, the rows from ``first_index`` to ``last_index`` count, starting at ``first_position``.
     """
-    shifted = read_pages_once(ledger, scans)
+    shifted = read_pages_once(ledger, scans, or_resized=ledger.endpoint.look_backs > 0)
     whole = dict(zip(_STRETCH, [F.lit(0), F.size("row_keys") - 1, F.col("page_offset")]))
     stretches = ledger.answers().where(F.col("sweep") == PAGES).withColumns(whole)
     if ledger.start > 1:
@@ -51,6 +61,11 @@ def read_collections(ledger: PageLedger, scans: DataFrame, max_sweeps: int = MAX
         stretches = measured_lookup(stretches, measured(scans.select("scan")), "scan", "left_semi")
     if shifted.totals["bytes"]:
         legs = _close_gaps(ledger, shifted, max_sweeps)
+        for _ in range(ledger.endpoint.look_backs):
+            if not _look_back(ledger, shifted, legs):
+                break
+            legs.release()
+            legs = _close_gaps(ledger, shifted, max_sweeps)
         mended = measured_lookup(ledger.answers(), legs, "page_id", "inner")
         stretches = measured_lookup(stretches, shifted, "scan", "left_anti").unionByName(mended)
     return stretches.select("scan", "page_offset", "fetched_in", "status", "body", *_STRETCH)
@@ -78,9 +93,9 @@ def _first_requests(ledger: PageLedger, scans: DataFrame) -> DataFrame:
 
 def _close_gaps(ledger: PageLedger, shifted: Stage, max_sweeps: int) -> Stage:
     """Read again until the ``shifted`` scans are settled, and return the legs of their routes, measured."""
-    limit = max(ledger.endpoint.page_size, 3)
+    limit = max(ledger.endpoint.page_size, _LEAST_REREAD)
     for attempt in range(max_sweeps + 1):
-        answers = measured_lookup(ledger.answers().drop("body"), shifted, "scan", "left_semi")
+        answers = _routable(ledger, shifted)
         legs = borders.route(answers)
         spots = borders.unsettled(answers, legs.rows, limit)
         due = stage(_rereads(answers, spots, limit, limit * 3**attempt // 2), pages=F.count("*"))
@@ -96,6 +111,29 @@ def _close_gaps(ledger: PageLedger, shifted: Stage, max_sweeps: int) -> Stage:
     raise ScanError(f"The pages of {ledger.endpoint.name} still leave rows out after {max_sweeps} further readings.")
 
 
+def _look_back(ledger: PageLedger, shifted: Stage, legs: Stage) -> bool:
+    """Read again where the ``shifted`` scans have changed behind their routes. Returns whether any had."""
+    limit = max(ledger.endpoint.page_size, _LEAST_REREAD)
+    # The probes of an earlier start are out of date, so each look has a sweep of its own.
+    sweep = min(ledger.answers().agg(F.min("sweep")).first()[0], BORDERS) - 1
+    answers = _routable(ledger, shifted)
+    every_page = [f"{sweep} AS sweep", f"explode(sequence(0L, extent, {limit}L)) AS page_offset", "1 AS page_limit"]
+    ledger.fetch(partial(answers.groupBy("scan").agg(F.expr(_EXTENT)).selectExpr, "scan", *every_page))
+    probes = ledger.answers().drop("body").where(F.col("sweep") == sweep)
+    spots = borders.drifted(measured_lookup(answers, legs, "page_id", "inner"), probes, limit)
+    due = stage(_rereads(answers, spots, limit, limit // 2 + _LEAST_REREAD), pages=F.count("*"))
+    if pages := due.totals["pages"]:
+        logger.info("%s changed behind the readers; asking for %d pages.", ledger.endpoint.name, pages)
+        ledger.fetch(partial(due.rows.select, "*"))
+    due.release()
+    return pages > 0
+
+
+def _routable(ledger: PageLedger, shifted: Stage) -> DataFrame:
+    """The answers of the ``shifted`` scans without their text, and without probes: one row shows no step."""
+    return measured_lookup(ledger.answers().where(F.col("sweep") >= BORDERS).drop("body"), shifted, "scan", "left_semi")
+
+
 def _rereads(answers: DataFrame, spots: DataFrame, limit: int, radius: int) -> DataFrame:
     """The next sweep: all pages within ``radius`` rows of a spot, and as far again as the declared size has varied.
 
@@ -105,7 +143,7 @@ def _rereads(answers: DataFrame, spots: DataFrame, limit: int, radius: int) -> D
     extents = answers.groupBy("scan").agg(
         F.expr("max(sweep) + 1 AS sweep"),
         F.expr(f"{radius} + coalesce(max(declared_size) - min(declared_size), 0) AS radius"),
-        F.expr("max(coalesce(declared_size, if(size(row_keys) > 0, page_offset + size(row_keys), 0))) AS extent"),
+        F.expr(_EXTENT),
     )
     cells = spots.groupBy("scan", F.expr(f"spot DIV {stride}")).agg(F.expr("min(spot) low"), F.expr("max(spot) high"))
     setback = f"(sweep + 1) % 2 * {stride // 2}"
