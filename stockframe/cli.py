@@ -124,6 +124,12 @@ def _pull_subtrees(options: Namespace) -> None:
     _report(pull.pull_subtrees(_endpoint(options), requests, options.output, options.run_ts, options.format))
 
 
+def _pull_status(options: Namespace) -> None:
+    """List the pulls that were stopped, with how far they came and the run time that finishes them."""
+    waiting = pull.unfinished_pulls(build_session(), options.data)
+    waiting.show(waiting.count(), truncate=False)
+
+
 def _sync_catalog(options: Namespace) -> None:
     """Publish the catalog report of one run of raw pages, labelled with what changed."""
     spark = build_session()
@@ -255,6 +261,8 @@ def _parser() -> ArgumentParser:
     address = "the address above all entity types"
     api_command("pull-subtrees", _pull_subtrees, address, "--output", "--folder", "--subfolders", "--format")
 
+    command("pull-status", _pull_status, "--data")
+
     sync = command("sync-catalog", _sync_catalog, "--pages", "--output", "--run-ts")
     sync.add_argument("--baseline", help="CSV of code and stock to compare the first run with")
     sync.add_argument("--table", default=PRODUCTS_TABLE, help="SQL table to keep at the current report")

@@ -30,10 +30,10 @@ from stockframe.operators.relational import lookup, measured_lookup
 from stockframe.operators.runs import of_runs
 from stockframe.schemas import TABLES
 from stockframe.sinks.exports import export_name, export_table
-from stockframe.sinks.snapshots import SnapshotStore, sheet_name
+from stockframe.sinks.snapshots import SnapshotStore, run_of, sheet_name
 from stockframe.sources import api
 from stockframe.sources.client import Endpoint
-from stockframe.sources.ledger import PAGES_PER_FILE, CardLedger, PageLedger, resumable
+from stockframe.sources.ledger import PAGES_PER_FILE, CardLedger, PageLedger, progress, resumable
 from stockframe.sources.pages import parse_elements
 from stockframe.sources.tables import MASTER_TABLES, master_store, read_table, read_table_if_exists
 from stockframe.storage import Files, in_parallel, stage
@@ -100,6 +100,17 @@ def provenance(spark: SparkSession, data_dir: str, feed: str) -> SnapshotStore:
     return SnapshotStore(spark, f"{data_dir}/provenance/{feed}")
 
 
+def unfinished_pulls(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each ``collection`` whose answers wait for another start, with the ``run_ts`` to repeat and its progress."""
+    files, waiting = Files(spark, f"{data_dir}/pulls"), []
+    for name in files.names("*/*"):
+        if reached := progress(spark, files.path(name)):
+            collection, sheet = name.split("/")
+            waiting.append((collection, run_of(sheet), *reached))
+    counts = "starts int, rows_kept long, rows_declared long"
+    return spark.createDataFrame(waiting, f"collection string, run_ts timestamp_ntz, {counts}, failure string")
+
+
 def pull_master_table(
     spark: SparkSession, endpoint: Endpoint, table: str, data_dir: str, pulled_at: datetime
 ) -> DataFrame:

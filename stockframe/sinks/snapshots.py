@@ -23,7 +23,7 @@ def sheet_name(run_ts: datetime | str) -> str:
     return run_ts.strftime(_SHEET_FORMAT + (".%f" if run_ts.microsecond else ""))
 
 
-def _run_of(name: str) -> datetime:
+def run_of(name: str) -> datetime:
     return datetime.strptime(name, _SHEET_FORMAT + (".%f" if "." in name else ""))
 
 
@@ -40,7 +40,7 @@ class SnapshotStore:
 
     def runs(self) -> list[datetime]:
         """The stored runs, oldest first."""
-        return [_run_of(name) for name in self.table.names()]
+        return [run_of(name) for name in self.table.names()]
 
     def publish(self, run_ts: datetime, rows: DataFrame) -> bool:
         """Add or replace a run's sheet. Older sheets are dropped only once it is complete.
@@ -64,7 +64,7 @@ class SnapshotStore:
         if self.keep:
             raise ValueError("Only a store that keeps every run can be backfilled.")
         names = self.table.put_split(rows, ["run_ts"], sheet_name, map(sheet_name, at_least))
-        return [_run_of(name) for name in names]
+        return [run_of(name) for name in names]
 
     def location(self, run_ts: datetime) -> str:
         return self.table.location(sheet_name(run_ts))

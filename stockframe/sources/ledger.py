@@ -39,6 +39,29 @@ def resumable(spark: SparkSession, folder: str) -> Iterator[str]:
     answers.drop(answers.names())
 
 
+def progress(spark: SparkSession, folder: str) -> Row | None:
+    """How far the ledger in ``folder`` has come, or ``None`` if it is empty. No answer's text is read.
+
+    ``rows_declared`` covers the collections that have answered so far, and is null for cards. ``failure`` is
+    what ended the latest of its ``starts``, and null if that was stopped from outside or is still running.
+    """
+    table = PartedTable(spark, folder)
+    if not table.names():
+        return None
+    log, starts = table.read(), table.notes()["starts"]
+    failure = F.expr(f"min(if(fetched_in = {starts}, failure, NULL)) AS failure")
+    if log.columns == CardLedger.schema.names:
+        counted = log.agg(F.expr("count(href) AS kept"), F.expr("bigint(NULL) AS declared"), failure)
+    else:
+        counted = log.groupBy("scan").agg(
+            F.expr(f"sum(if(sweep = {PAGES}, array_size(row_keys), 0)) AS kept"),
+            F.expr("max_by(declared_size, if(at_end IS NULL, NULL, page_id)) AS declared"),
+            failure,
+        )
+    totals = ["coalesce(sum(kept), 0) AS rows_kept", "sum(declared) AS rows_declared", "min(failure) AS failure"]
+    return counted.selectExpr(f"{starts} AS starts", *totals).first()
+
+
 class _Ledger:
     """Without a ``folder`` the answers last as long as the application."""
 

@@ -6,7 +6,11 @@ from pathlib import Path
 import pytest
 
 from stockframe import cli
+from stockframe.jobs.pull import pull_pages, unfinished_pulls
 from stockframe.sinks.formats import writer
+from stockframe.sinks.snapshots import sheet_name
+from stockframe.sources.client import ScanError
+from stockframe.sources.ledger import CardLedger
 from stockframe.streaming.stock import LatestStock
 from tests.building import day, fetch, folder, link, product, rows_of, sent_variant, stock_row, table, traits, variant
 from tests.shifting_api import URL, ShiftingApi
@@ -99,3 +103,23 @@ def test_a_stream_catches_up_and_ends(spark, tmp_path, output_dir):
     writer(table(spark, "stock_rows", [stock_row("a", 1, 5)]), "json").save(f"{tmp_path}/inbox")
     run("stream", "latest-stock", "--inbox", tmp_path / "inbox", "--output", output_dir, "--format", "json")
     assert rows_of(LatestStock(spark, output_dir).result(), "code", "stock") == [("a", 5)]
+
+
+def test_stopped_pulls_are_listed_with_their_progress_until_they_are_finished(spark, tmp_path, capsys):
+    data, card = str(tmp_path / "data"), f"{URL}/a"
+    erp = ShiftingApi(tmp_path / "journal", [[{"meta": {"href": str(key)}} for key in range(50)]], cards={card: {}})
+    assert unfinished_pulls(spark, data).isEmpty()
+    for erp.refuse in (lambda offset: offset >= 20 and 401, lambda offset: offset >= 40 and 503):
+        with pytest.raises(ScanError):
+            pull_pages(spark, erp.endpoint(), data, day(1))
+    erp.refuse = lambda _: None
+    cards = CardLedger(spark, erp.endpoint(), f"{data}/pulls/cards/{sheet_name(day(2))}")
+    cards.fetch(spark.createDataFrame([(card,)], "href string"))
+    assert rows_of(unfinished_pulls(spark, data)) == [
+        ("cards", day(2), 1, 1, None, None),
+        ("page_fetches", day(1), 2, 40, 50, f"{URL} at offset 40 was refused with status 503."),
+    ]
+    pull_pages(spark, erp.endpoint(), data, day(1))
+    run("pull-status", "--data", data)
+    shown = capsys.readouterr().out
+    assert str(day(2)) in shown and "page_fetches" not in shown
