@@ -22,7 +22,7 @@ from stockframe.operators.relational import (
     measured_lookup,
     number_rows,
 )
-from stockframe.operators.subtrees import covering_counts, folder_intervals, subtree_sums
+from stockframe.operators.subtrees import common_ancestors, covering_counts, folder_intervals, subtree_sums
 from stockframe.storage import Stage, stage
 
 _PARENT = ["run_ts", "parent"]
@@ -226,6 +226,38 @@ def folder_change_rollup(two_runs: DataFrame, nodes: DataFrame) -> DataFrame:
     return subtree_sums(folder_intervals(nodes), own)
 
 
+def folder_transfers(two_runs: DataFrame, nodes: DataFrame) -> DataFrame:
+    """The items that were refiled into, out of or within each subtree, from ``runs.last_two_runs``.
+
+    An item counts if both runs list it, with its newest stock; variants go with their product. A move is posted
+    at both its ends and taken back at the lowest folder that holds both, so its cost does not depend on their depth.
+    Subtrees that no move touches are left out.
+    """
+    routes = stage(
+        with_folder(two_runs, links.HREF, "is_newest", "stock")
+        .where("href IS NOT NULL")
+        .groupBy("href")
+        .agg(
+            F.expr("max_by(struct(folder_href), if(is_newest, NULL, row_id)) AS old"),
+            F.expr("max_by(struct(folder_href, stock), if(is_newest, row_id, NULL)) AS new"),
+        )
+        .where("old IS NOT NULL AND new IS NOT NULL AND old.folder_href IS DISTINCT FROM new.folder_href")
+        .groupBy(F.expr("old.folder_href AS href_a"), F.expr("new.folder_href AS href_b"))
+        .agg(F.expr("count(*) AS moves"), F.expr("sum(coalesce(new.stock, 0)) AS stock"))
+    ).rows
+    intervals = folder_intervals(nodes)
+    totals = ["moved_in", "moved_out", "moved_within", "stock_in", "stock_out"]
+    postings = routes.join(common_ancestors(intervals, nodes, routes), ["href_a", "href_b"], "left").selectExpr(
+        f"""stack(3, href_b, moves, 0L, 0L, stock, 0D,
+                     href_a, 0L, moves, 0L, 0D, stock,
+                     common_href, -moves, -moves, moves, -stock, -stock) AS (folder_href, {', '.join(totals)})"""
+    )
+    own = postings.groupBy("folder_href").agg(*(F.sum(name).alias(name) for name in totals))
+    # Fractions that were posted and taken back can leave a rounding error where nothing crossed.
+    crossed = {f"stock_{way}": F.expr(f"if(moved_{way} = 0, 0, stock_{way})") for way in ("in", "out")}
+    return subtree_sums(intervals, own).withColumns(crossed)
+
+
 def stale_paths(items: DataFrame, nodes: DataFrame) -> DataFrame:
     """The items of one run whose stored path disagrees with the folder tree."""
     filed = last_per_href(items, "code", "path_name", *_filing()).where("folder_href IS NOT NULL")

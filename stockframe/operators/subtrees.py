@@ -75,6 +75,42 @@ def covering_counts(intervals: DataFrame, choices: DataFrame) -> DataFrame:
     return running.selectExpr("href AS folder_href", "open + step AS covered_by")
 
 
+def common_ancestors(intervals: DataFrame, nodes: DataFrame, pairs: DataFrame) -> DataFrame:
+    """Each distinct ``href_a`` and ``href_b`` of ``pairs`` with the lowest folder that holds both, ``common_href``.
+
+    On its way from one to the other, the tour enters a child of that folder and nothing higher. So the folder is
+    the first among the parents of those in between. That minimum is kept for aligned blocks of 1, 2, 4, ...
+    positions, and any stretch is made of at most two blocks of each size: one join answers all pairs at any depth.
+
+    Pairs in different trees, or with a null or unknown folder, are left out. Of a cycle, one folder stands for all.
+    """
+    places = intervals.select("href", "position")
+    linked = lookup(nodes.join(places, "href"), places.toDF("parent_href", "above"), "parent_href", spread_by="href")
+    parents = linked.selectExpr("position", "if(above < position, above, 0) AS above")
+    # In the order of the tour, a task reduces nearly all its blocks before the shuffle.
+    tour = stage(parents.repartitionByRange("position"), folders=F.count("*"))
+    levels = f"explode(sequence(0, {tour.totals['folders'].bit_length()})) AS level"
+    blocks = tour.rows.selectExpr("*", levels).groupBy("level", F.expr("shiftright(position, level) AS block"))
+    minima = blocks.agg(F.expr("min(above) AS above")).hint("merge")
+
+    ends = ["href_a", "href_b"]
+    placed = pairs.select(*ends).dropna().distinct()
+    for end, position in zip(ends, "ab"):
+        placed = lookup(placed, places.toDF(end, position), end, "inner")
+    stretches = stage(placed.selectExpr(*ends, "least(a, b) AS low", "greatest(a, b) AS high")).rows
+    pieces = (
+        stretches.selectExpr("*", levels)
+        .selectExpr("*", "shiftright(low, level) + 1 AS begin", "shiftright(high + 1, level) AS beyond")
+        .where("begin < beyond")
+        .selectExpr(*ends, "level", "stack(2, begin, begin % 2, beyond - 1, beyond % 2) AS (block, unpaired)")
+        .where("unpaired = 1")
+    )
+    reached = lookup(pieces, minima, ["level", "block"], "inner").select(*ends, "above")
+    meetings = reached.union(stretches.select(*ends, "low")).groupBy(*ends).agg(F.expr("min(above) AS position"))
+    named = lookup(meetings.where("position > 0"), places, "position", "inner")
+    return named.selectExpr(*ends, "href AS common_href")
+
+
 def subtree_sums(intervals: DataFrame, own: DataFrame) -> DataFrame:
     """Add up ``own``, which has one row of finite numbers per ``folder_href``, over all ``folder_intervals``.
 

@@ -71,6 +71,12 @@ def folder_change_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     return placement.folder_change_rollup(items, _nodes(spark, data_dir))
 
 
+def folder_transfers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many items, and how much stock, were refiled into, out of or within each subtree since the run before."""
+    items = last_two_runs(read_table(spark, data_dir, "assortment"))
+    return placement.folder_transfers(items, _nodes(spark, data_dir))
+
+
 def stale_paths(spark: SparkSession, data_dir: str) -> DataFrame:
     """The newest run's items whose stored path disagrees with the folder tree."""
     items = newest_run(read_table(spark, data_dir, "assortment"))
