@@ -10,7 +10,7 @@ from stockframe.functions.words import distinct_words
 from stockframe.operators.catalog import last_per_id
 from stockframe.operators.components import connected_components
 from stockframe.operators.relational import lookup
-from stockframe.operators.similarity import similar_sets
+from stockframe.operators.similarity import similar_groups, similar_sets
 
 
 def similar_product_names(items: DataFrame, threshold: float = 0.8, exact: bool = False) -> DataFrame:
@@ -18,8 +18,17 @@ def similar_product_names(items: DataFrame, threshold: float = 0.8, exact: bool
 
     A pair of very long names can be missed, rarely, unless the join is ``exact``.
     """
+    return similar_sets(_name_words(items), threshold, exact)
+
+
+def similar_name_groups(items: DataFrame, threshold: float = 0.8, exact: bool = True) -> DataFrame:
+    """``similar_product_names`` as one row per product, which stays small when thousands have the same name."""
+    return similar_groups(_name_words(items), threshold, exact)
+
+
+def _name_words(items: DataFrame) -> DataFrame:
     products = last_per_id(items, "meta.type", "name").where("type = 'product'")
-    return similar_sets(products.select("id", distinct_words("name").alias("words")), threshold, exact)
+    return products.select("id", distinct_words("name").alias("words"))
 
 
 def duplicate_item_clusters(items: DataFrame) -> DataFrame:

@@ -22,6 +22,7 @@ from math import ceil, log
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from stockframe.operators.components import connected_components
 from stockframe.operators.relational import Keys, lookup, union_all
 from stockframe.storage import stage
 
@@ -37,6 +38,40 @@ def similar_sets(rows: DataFrame, threshold: float, exact: bool = False) -> Data
 
     ``rows`` have a unique ``id`` and an array of distinct ``words``. Empty sets match nothing.
     """
+    members, similar = _similar_classes(rows, threshold, exact)
+    with_a = lookup(members.toDF("a", "words_a"), similar, "words_a", "inner")
+    pairs = lookup(with_a, members.toDF("b", "words_b"), "words_b", "inner")
+    return pairs.where("similarity < 1 OR a < b").selectExpr(
+        "least(a, b) AS id_a", "greatest(a, b) AS id_b", "similarity"
+    )
+
+
+def similar_groups(rows: DataFrame, threshold: float, exact: bool = False) -> DataFrame:
+    """``similar_sets`` as one row for each ``id`` that is in any pair. Equal sets are counted, never paired.
+
+    ``class_id`` is the least id with the same set, ``n_links`` the number of pairs that the id is in, and
+    ``group_id`` the least id that a chain of pairs leads to.
+    """
+    members, similar = _similar_classes(rows, threshold, exact)
+    classes = stage(members.groupBy("words").agg(F.expr("min(id) AS class_id"), F.expr("count(*) AS copies"))).rows
+    links = similar.where("similarity < 1")
+    for side in "ab":
+        links = lookup(links, classes.toDF(f"words_{side}", side, f"copies_{side}"), f"words_{side}", "inner")
+    links = stage(links.select("a", "b", "copies_a", "copies_b")).rows
+    both_ways = links.selectExpr("stack(2, a, copies_b, b, copies_a) AS (class_id, others)")
+    partners = both_ways.groupBy("class_id").agg(F.expr("sum(others) AS others"))
+    groups = connected_components(links.select("a", "b")).toDF("class_id", "least_id")
+    linked = (
+        classes.join(partners.join(groups, "class_id"), "class_id", "left")
+        .withColumn("n_links", F.expr("copies - 1 + coalesce(others, 0)"))
+        .where("n_links > 0")
+    )
+    shown = ["id", "class_id", "n_links", "coalesce(least_id, class_id) AS group_id"]
+    return lookup(members, linked, "words", "inner").selectExpr(*shown)
+
+
+def _similar_classes(rows: DataFrame, threshold: float, exact: bool) -> tuple[DataFrame, DataFrame]:
+    """Each ``id`` with its sorted ``words``, and the similar pairs of sets. A repeated set pairs with itself."""
     if not 0 < threshold < 1:
         raise ValueError("The threshold must lie between 0 and 1.")
     least = Fraction(str(threshold))
@@ -60,11 +95,7 @@ def similar_sets(rows: DataFrame, threshold: float, exact: bool = False) -> Data
         .where(f"shared * {least.denominator} >= either * {least.numerator}")
         .selectExpr("words_a", "words_b", "shared / either AS similarity")
     )
-    with_a = lookup(members.rows.toDF("a", "words_a"), similar, "words_a", "inner")
-    pairs = lookup(with_a, members.rows.toDF("b", "words_b"), "words_b", "inner")
-    return pairs.where("similarity < 1 OR a < b").selectExpr(
-        "least(a, b) AS id_a", "greatest(a, b) AS id_b", "similarity"
-    )
+    return members.rows, similar
 
 
 def _join_exploded(left: DataFrame, right: DataFrame, on: Keys) -> DataFrame:

@@ -50,6 +50,11 @@ def similar_product_names(spark: SparkSession, data_dir: str, exact: bool = Fals
     return duplicates.similar_product_names(_newest_items(spark, data_dir), exact=exact)
 
 
+def similar_name_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The products with nearly the same name as others, each once, in groups to clean up together."""
+    return duplicates.similar_name_groups(_newest_items(spark, data_dir))
+
+
 def duplicate_item_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of items that shared codes or barcodes tie together, directly or through others."""
     return duplicates.duplicate_item_clusters(_newest_items(spark, data_dir))

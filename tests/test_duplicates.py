@@ -10,8 +10,9 @@ import pytest
 
 from stockframe.operators.components import connected_components
 from stockframe.operators.duplicates import duplicate_item_clusters, similar_product_names
-from stockframe.operators.similarity import _long_candidates, similar_sets
+from stockframe.operators.similarity import _long_candidates, similar_groups, similar_sets
 from tests.building import product, rows_of, table, variant
+from tests.plans import rows_moved
 
 
 def edited_sets(seed: int) -> dict[int, set[str]]:
@@ -38,6 +39,30 @@ def test_similar_sets_finds_exactly_the_similar_pairs(spark, threshold, exact):
     assert rows_of(similar_sets(rows, threshold, exact)) == expected
 
 
+def test_groups_count_and_connect_exactly_the_similar_pairs(spark):
+    sets = edited_sets(seed=3)
+    near = {a: {b for b in sets if 5 * len(sets[a] & sets[b]) >= 4 * len(sets[a] | sets[b]) > 0} for a in sets}
+
+    def group(reached: set[int]) -> int:
+        further = set.union(*map(near.get, reached))
+        return min(reached) if further == reached else group(further)
+
+    rows = spark.createDataFrame([(key, [*words]) for key, words in sets.items()], "id int, words array<string>")
+    assert rows_of(similar_groups(rows, 0.8, exact=True)) == [
+        (a, min(b for b in partners if sets[b] == sets[a]), len(partners) - 1, group(partners))
+        for a, partners in near.items()
+        if len(partners) > 1
+    ]
+
+
+def test_two_like_names_with_very_many_products_give_one_row_each(spark):
+    rows = spark.range(90_000).selectExpr("id", "split('steel bolt pro 8' || if(id % 3 = 2, ' mm', ''), ' ') AS words")
+    with rows_moved(spark) as moved:
+        classes = similar_groups(rows, 0.8).groupBy("class_id", "n_links", "group_id").count()
+        assert rows_of(classes) == [(0, 89_999, 0, 60_000), (2, 89_999, 0, 30_000)]
+    assert moved["shuffled"] < 2 * 90_000
+
+
 def test_names_that_share_all_but_one_word_are_not_paired_up(spark):
     rows = spark.range(150_000).selectExpr("id", "array('steel', 'bolt', 'pro', '8', 'mm', string(id)) AS words")
     assert similar_sets(rows, 0.8).count() == 0
