@@ -29,20 +29,24 @@ _BASES = np.array([[2_654_435_761], [2_246_822_519]], np.uint64)
 _RESULT = "struct<runs: array<struct<start: long, length: long, period: long>>, collapsed: string>"
 
 
-def find_runs(docs: DataFrame, text_col: str = "text", min_repeats: int = 4, min_words: int = 6) -> DataFrame:
+def find_runs(
+    docs: DataFrame, text_col: str = "text", min_repeats: int = 4, min_words: int = 6, keep_layout: bool = False
+) -> DataFrame:
     """``docs`` with the ``runs`` of each whole text, and the text ``collapsed`` to one turn of each run.
 
     Words lie between ASCII white space and are numbered from 0. A run has a ``start``, a ``length`` of at
     least ``min_words`` and ``min_repeats`` times its smallest ``period``, and cannot be extended. Runs may
     overlap or nest, and come by start, then period. A word is dropped if any run holds it after that run's
-    first period; the others are joined by single spaces.
+    first period; the others are joined by single spaces. With ``keep_layout``, a dropped word instead takes only
+    the white space before it along, so paragraphs and indents survive and a text without runs is unchanged.
 
     A null or empty text has no runs and collapses to the empty text. Texts and periods may be of any length,
     and nothing is shuffled. Every row is kept, repeated or not, and earlier columns of these names are replaced.
     """
     if min_repeats < 2:
         raise ValueError("A run repeats its period at least twice.")
-    search, found = partial(_search, min_repeats=min_repeats, min_words=min_words), free_name("_found", docs)
+    search = partial(_search, min_repeats=min_repeats, min_words=min_words, keep_layout=keep_layout)
+    found = free_name("_found", docs)
     searched = docs.withColumn(found, map_texts(named(text_col), search, _RESULT, _SLICE_BYTES))
     return searched.withColumns({name: F.col(found)[name] for name in ("runs", "collapsed")}).drop(found)
 
@@ -139,7 +143,7 @@ def _inside(stretches: np.ndarray, covers: np.ndarray) -> np.ndarray:
     return reach[np.searchsorted(starts, stretches[0], "right")] >= stretches[1]
 
 
-def _search(texts: pa.Array, min_repeats: int, min_words: int) -> pa.Array:
+def _search(texts: pa.Array, min_repeats: int, min_words: int, keep_layout: bool) -> pa.Array:
     data, byte_offsets = ragged.from_binary(texts)
     in_word = (data != 0x20) & ((data < 0x09) | (data > 0x0D))
     word_starts, word_ends = runs(in_word, byte_offsets)
@@ -158,7 +162,19 @@ def _search(texts: pa.Array, min_repeats: int, min_words: int) -> pa.Array:
 
     covering = np.bincount(start + period, minlength=len(words) + 1) - np.bincount(end, minlength=len(words) + 1)
     kept = covering.cumsum()[:-1] == 0
-    collapsed = pc.binary_join(ragged.to_lists(words.filter(kept), ragged.offsets_of(kept)[offsets]), b" ")
+    if keep_layout:
+        collapsed = _cut_out(data, byte_offsets, word_ends, np.flatnonzero(~kept))
+    else:
+        collapsed = pc.binary_join(ragged.to_lists(words.filter(kept), ragged.offsets_of(kept)[offsets]), b" ")
     listed = pa.record_batch({"start": start - offsets[text], "length": end - start, "period": period})
     per_text = ragged.to_lists(listed.to_struct_array(), np.searchsorted(text, np.arange(len(offsets))))
     return pa.record_batch({"runs": per_text, "collapsed": collapsed.view(pa.string())}).to_struct_array()
+
+
+def _cut_out(data: np.ndarray, byte_offsets: np.ndarray, word_ends: np.ndarray, dropped: np.ndarray) -> pa.Array:
+    """The texts without the ``dropped`` words. Each cut starts at the end of the word before, in the same text."""
+    edges = np.zeros(len(data) + 1, np.int8)
+    edges[word_ends[dropped - 1]] += 1
+    edges[word_ends[dropped]] -= 1
+    stays = edges.cumsum(dtype=np.int8)[:-1] == 0
+    return ragged.to_binary(data[stays], ragged.offsets_of(stays)[byte_offsets])
