@@ -85,7 +85,8 @@ def find_personal_data(
 
     A span has a ``kind``, a ``start`` and an exclusive ``end`` in code points, and a ``probability``. Those that
     pass the rule of their kind are marked ``by_rule`` and always stay. The model adds the candidates that reach
-    ``min_probability``, unless they lie within another span; of two equal ones the earlier kind stays.
+    ``min_probability``, unless they lie within another span; of two equal ones the earlier kind stays. Where a text
+    has the same candidate several times, all get the probability of the likeliest, so that masking leaves none.
 
     A null or empty text has no spans. Texts may be of any length and hold any number of spans. Every row is
     kept, repeated or not, and an earlier column ``spans`` is replaced.
@@ -102,6 +103,7 @@ def find_personal_data(
             added=~ruled[candidate["kind"]],
             kind=candidate["kind"],
             probability=weak_labels.probability(odds),
+            digest=candidate["digest"],
         )
 
     def outermost(spans: Column) -> Column:
@@ -114,7 +116,7 @@ def find_personal_data(
         place = {"kind": span["kind"], "start": span["start"], "end": -span["negated_end"]}
         return _struct(**place, probability=span["probability"], by_rule=~span["added"])
 
-    candidates = F.transform(_candidates(named(text_col), model.kinds, len(model.weights)), scored)
+    candidates = _as_likeliest(F.transform(_candidates(named(text_col), model.kinds, len(model.weights)), scored))
     accepted = F.filter(candidates, lambda span: ~span["added"] | (span["probability"] >= min_probability))
     spans = F.sort_array(F.transform(let(F.sort_array(accepted), outermost), shown))
     return docs.withColumn("spans", F.transform(spans, lambda span: span.withField("kind", names[span["kind"]])))
@@ -138,6 +140,52 @@ def masked(text: ColumnOrName = "text", spans: ColumnOrName = "spans") -> Column
     return F.when(F.size(spans) > 0, let(parts, rewritten)).otherwise(column(text))
 
 
+def labeler_report(docs: DataFrame, model: SpanModel, text_col: str = "text") -> DataFrame:
+    """What each ``labeler`` of each ``kind`` did in ``docs``, to find those that are idle or mostly wrong.
+
+    Beside its learned ``reliability`` stand the kind's ``candidates``, its ``votes_for`` and ``votes_against``, and
+    how many of these another labeler ``contradicted``. Repeats all count; a kind without candidates has no rows.
+    """
+    learned = [
+        [{"kind": kind, "labeler": name, "reliability": reliability} for name, reliability in labelers.items()]
+        for kind, labelers in model.reliabilities.items()
+    ]
+    table = literal(learned, "array<array<struct<kind: string, labeler: string, reliability: double>>>")
+    counts = {
+        "candidates": "true",
+        "votes_for": "vote > 0",
+        "votes_against": "vote < 0",
+        "contradicted": "vote != 0 AND array_contains(votes, -vote)",
+    }
+    return (
+        docs.select(F.inline(_candidates(named(text_col), model.kinds, len(model.weights))))
+        .groupBy("kind", "votes")
+        .count()
+        .select("*", F.posexplode("votes").alias("labeler", "vote"))
+        .groupBy(table[F.col("kind")][F.col("labeler")].alias("about"))
+        .agg(*(F.expr(f"sum(if({condition}, count, 0)) AS {name}") for name, condition in counts.items()))
+        .select("about.*", *counts)
+    )
+
+
+def _as_likeliest(spans: Column) -> Column:
+    """Each span with the greatest probability among those of its kind and digest. They are sorted, not paired."""
+
+    def keyed(span: Column) -> Column:
+        return _struct(value=F.xxhash64(span["kind"], span["digest"]), doubt=-span["probability"], span=span)
+
+    def raised(mentions: Column) -> Column:
+        def opening(mention: Column, at: Column) -> Column:
+            return F.when(F.get(mentions, at - 1)["value"] == mention["value"], 0).otherwise(at)
+
+        def like(mention: Column, likeliest: Column) -> Column:
+            return mention["span"].withField("probability", -mentions[likeliest]["doubt"])
+
+        return F.zip_with(mentions, running(F.transform(mentions, opening), F.greatest), like)
+
+    return let(F.sort_array(F.transform(spans, keyed)), raised)
+
+
 def _reach(ends: Column) -> Column:
     """How far the text is covered before each span, and after the last."""
     return running(F.array_prepend(ends, 0), F.greatest)

@@ -15,7 +15,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from stockframe.llm.personal_data import SpanModel, find_personal_data, fit_span_model, masked
+from stockframe.llm.personal_data import SpanModel, find_personal_data, fit_span_model, labeler_report, masked
 from stockframe.llm.queries import personal_data_spans
 from stockframe.llm.span_labelers import KINDS
 from stockframe.llm.weak_labels import estimate_reliabilities
@@ -92,6 +92,26 @@ def test_the_labelers_add_what_the_rules_miss_and_leave_look_alikes(spark, untra
     assert mask_all(spark, untrained, [*cases, *harmless]) == [*cases.values(), *harmless]
 
 
+def test_a_value_that_one_mention_gives_away_is_masked_throughout_its_text(spark, untrained):
+    cases = {
+        "so Quorb Zellit left; ask Dr. Quorb Zellit on Blue Monday": "so [NAME] left; ask Dr. [NAME] on Blue Monday",
+        "call 030 1234567, I repeat: 030 1234567": "call [LOCAL_PHONE], I repeat: [LOCAL_PHONE]",
+    }
+    others = ["so Quorb Zellit left", "I repeat: 030 1234567", "Blue Monday after Blue Monday"]
+    assert mask_all(spark, untrained, [*cases, *others]) == [*cases.values(), *others]
+
+
+def test_the_report_counts_each_labelers_votes_and_contradictions(spark, untrained):
+    texts = [None, "", "write to jo@gmail.example", "write to jo@gmail.example", "info@shop.example"]
+    report = labeler_report(with_clutter(documents(spark, texts), "kind", "votes"), untrained)
+    assert sorted(report.collect()) == [
+        ("email", "cue", 0.8, 3, 2, 0, 0),
+        ("email", "layout", 0.8, 3, 3, 0, 1),
+        ("email", "provider", 0.8, 3, 2, 0, 0),
+        ("email", "role", 0.8, 3, 0, 1, 1),
+    ]
+
+
 def test_reliabilities_are_recovered_from_votes_alone():
     chance, truth = random.Random(1), [0.95, 0.85, 0.7, 0.6]
     patterns = Counter(
