@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stockframe.functions.columns import ColumnOrName, free_name, named
+from stockframe.functions.columns import ColumnOrName, column, free_name, named
 from stockframe.llm import ragged
 from stockframe.llm.expressions import literal
 from stockframe.llm.gnat import Gnat
@@ -68,6 +68,19 @@ class Codebooks:
         kept.release()
         return books
 
+    def refined(self, rows: DataFrame, vector_col: str = "embedding", rounds: int = 6) -> Codebooks:
+        """These codebooks after up to ``rounds`` further rounds over ``rows``, such as those of a later crawl.
+
+        Rows count as in ``fit``. The passes end once no entry moves. Codes of the earlier codebooks must be made anew.
+        """
+        kept, books = stage(rows.select(named(vector_col).alias("vector")).where(is_finite("vector"))), self
+        for _ in range(rounds):
+            earlier, books = books, books._moved(kept.rows)
+            if np.array_equal(earlier.entries, books.entries):
+                break
+        kept.release()
+        return books
+
     def encode(self, rows: DataFrame, vector_col: str = "embedding") -> DataFrame:
         """``rows`` with their ``code`` of one byte per part, and its squared ``error`` in the entries' units.
 
@@ -102,6 +115,15 @@ class Codebooks:
 
         return F.flatten(F.transform(books, entry)).alias("decoded")
 
+    def pack(self, code: ColumnOrName) -> Column:
+        """A code for storage: two parts to a byte where there are at most 16 entries, else as it is; null for null."""
+        return F.unhex(F.regexp_replace(F.hex(code), "0(.)", "$1")) if self._fits_half_a_byte else column(code)
+
+    def unpack(self, packed: ColumnOrName) -> Column:
+        """The code that ``pack`` was given."""
+        digits = F.right(F.hex(packed), F.lit(len(self.entries)))
+        return F.unhex(F.regexp_replace(digits, ".", "0$0")) if self._fits_half_a_byte else column(packed)
+
     def digest(self) -> str:
         """A name for exactly these entries, to store beside their codes: the SHA-256 of all components in order."""
         return hashlib.sha256(",".join(map(str, self.entries.ravel().tolist())).encode()).hexdigest()
@@ -120,6 +142,10 @@ class Codebooks:
             raise ValueError(f"The codebooks in {folder} do not have the digest {expected}.")
         return books
 
+    @property
+    def _fits_half_a_byte(self) -> bool:
+        return self.entries.shape[1] <= 16
+
     def _parts(self, vectors: pa.Array) -> np.ndarray:
         parts, entries, width = self.entries.shape
         if not entries:

@@ -111,3 +111,20 @@ def test_saved_codebooks_code_later_rows_alike_and_are_never_mistaken_for_others
         others.save(spark, folder)
     with pytest.raises(ValueError, match="do not have the digest"):
         Codebooks.load(spark, folder, others.digest())
+
+
+def test_refining_goes_on_where_fitting_stopped_and_ends_when_nothing_moves(spark):
+    vectors = np.random.default_rng(3).normal(size=(80, 4)).tolist()
+    rows = frame(spark, [*enumerate(vectors), (-1, None), (-2, [math.nan])], EMBEDDING)
+    books = Codebooks.fit(rows, parts=2, entries=4, rounds=2).refined(rows, rounds=4)
+    assert books.entries.tolist() == plain_codes(vectors, parts=2, entries=4)[1]
+    assert books.refined(rows.limit(0), rounds=10**6).digest() == books.digest()
+
+
+@pytest.mark.parametrize(("parts", "entries", "size"), [(8, 16, 4), (3, 16, 2), (1, 2, 1), (4, 17, 4)])
+def test_packed_codes_take_half_a_byte_a_part_and_come_back_whole(spark, parts, entries, size):
+    books = Codebooks(np.zeros((parts, entries, 1), np.int64), 4096)
+    indexes = np.random.default_rng(parts).integers(0, entries, (200, parts)).tolist()
+    codes = frame(spark, [(None,), (bytes(parts),), *((bytes(row),) for row in indexes)], "code binary")
+    for code, packed, unpacked in codes.select("code", books.pack("code"), books.unpack(books.pack("code"))).collect():
+        assert unpacked == code and (packed is None if code is None else len(packed) == size)
