@@ -60,7 +60,6 @@ CHANGES = {
     "the size stays the same": [ROWS] * 8 + [ROWS[25:] + NEW[:25]],
     "a block moves to the end": [ROWS[:10] + MOVED + ROWS[10:], ROWS + MOVED],
     "a row that was read long ago moves to the end": [ROWS[:3] + MOVED[:1] + ROWS[3:]] * 12 + [ROWS + MOVED[:1]],
-    "the first rows overtake the readers": [MOVED + ROWS] * 10 + [ROWS[:170] + MOVED + ROWS[170:]],
     "everything is deleted": [ROWS] * 4 + [[]],
     "constant churn": churning(200),
     **{f"upheavals {seed}": upheavals(seed) for seed in range(15)},
@@ -122,6 +121,17 @@ def test_a_row_that_moved_ahead_comes_once_but_one_that_is_listed_twice_stays_tw
     assert scanned_ids(spark, erp.endpoint(max_in_flight=1)) == [*rows, "edited"]
 
 
+@pytest.mark.parametrize(
+    ("read_before", "overtaken"), [(range(100), True), ({0, 12, 20, 32, 40, 52, 80, 92, 140, 160}, False)]
+)
+def test_rows_that_move_ahead_come_once_whether_or_not_they_overtake_a_reader(spark, tmp_path, read_before, overtaken):
+    before, after = MOVED + ROWS, ROWS[:170] + MOVED + ROWS[170:]
+    # One reader asks in this order, and is answered as several would be that had got as far as ``read_before``.
+    offsets = sorted([*range(0, 203, 20), *range(12, 203, 20)])
+    erp = ShiftingApi(tmp_path / "journal", [before if offset in read_before else after for offset in offsets])
+    assert scanned_ids(spark, erp.endpoint(max_in_flight=1)) == (after if overtaken else before)
+
+
 def test_a_gap_that_cannot_be_closed_fails_the_scan(spark, tmp_path):
     erp = ShiftingApi(tmp_path / "journal", [[f"{state}-{key}" for key in ROWS[:50]] for state in range(100)])
     with pytest.raises(ScanError, match="still leave rows out"):
