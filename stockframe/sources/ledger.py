@@ -9,26 +9,34 @@ from __future__ import annotations
 
 import hashlib
 import math
-from collections.abc import Callable, Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from itertools import islice
 from typing import Any
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, Observation, Row, SparkSession
+from pyspark.sql import DataFrame, Observation, Row, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import StructType
 
 from stockframe.operators.borders import BORDERS, PAGES
+from stockframe.operators.relational import number_rows
 from stockframe.sinks.parts import PartedTable
 from stockframe.sources.client import Endpoint, ScanError
-from stockframe.storage import scratch_files, stage
+from stockframe.storage import Stage, scratch_files, stage
 
 PAGES_PER_TASK = 500
 CARDS_PER_TASK = 5_000
 # A page takes up to 2 MB, and Spark's reader loads thousands of a file's rows at a time.
 PAGES_PER_FILE = 64
+# That reader stops at the end of a row group too. Bounding these by bytes lets many small answers share a file.
+_SHORT_ROW_GROUPS = {
+    "compression": "snappy",
+    "parquet.block.size": 4 << 20,
+    "parquet.page.size.row.check.min": 1,
+    "parquet.page.size.row.check.max": 16,
+}
 
 
 @contextmanager
@@ -67,7 +75,7 @@ class _Ledger:
 
     schema: pa.Schema
     rows_per_batch: int
-    rows_per_file = 0
+    write_options: Mapping[str, Any] = {}
 
     def __init__(self, spark: SparkSession, endpoint: Endpoint, folder: str | None = None):
         self.spark, self.endpoint = spark, endpoint
@@ -110,7 +118,7 @@ class _Ledger:
         outcome = Observation()
         wave = tasks.mapInArrow(run, _row_type(schema)).observe(outcome, F.min("failure").alias("failure"))
         notes = {"subject": self._subject, "starts": start}
-        self._table.put(f"wave-{self._table.version():06d}", wave, notes=notes, maxRecordsPerFile=self.rows_per_file)
+        self._table.put(f"wave-{self._table.version():06d}", wave, notes=notes, **self.write_options)
         if failure := outcome.get["failure"]:
             raise ScanError(failure)
 
@@ -138,7 +146,7 @@ class PageLedger(_Ledger):
             "failure": pa.string(),
         }
     )
-    rows_per_batch, rows_per_file = 1, PAGES_PER_FILE
+    rows_per_batch, write_options = 8, _SHORT_ROW_GROUPS
 
     def __init__(
         self,
@@ -158,24 +166,28 @@ class PageLedger(_Ledger):
     def fetch(self, wanted: Callable[[], DataFrame]) -> None:
         """Get each ``scan``, ``sweep``, ``page_offset`` and ``page_limit`` that is wanted and not yet kept.
 
-        Low offsets go first. ``wanted`` is asked anew after every wave, since answers tell how far a list goes.
+        Low offsets go first. Answers tell how far a list goes, so ``wanted`` is asked anew once all its requests
+        are made. That reads the whole ledger, and is therefore not done after every wave.
         """
         while True:
             missing = wanted().join(self.answers(), ["scan", "sweep", "page_offset"], "left_anti")
-            if not (requests := missing.orderBy("page_offset", "scan").take(self._wave_size)):
+            due = stage(missing, requests=F.count("*"))
+            for requests, count in _waves(due, ["page_offset", "scan", "sweep"], self._wave_size):
+                self._wave(requests, count)
+            due.release()
+            if not due.totals["requests"]:
                 return
-            self._wave(requests)
 
-    def _wave(self, requests: Sequence[Row]) -> None:
-        endpoint, narrow, readers = self.endpoint, self._narrow, min(self.endpoint.max_in_flight, len(requests))
-        first_id = self._table.version() << 24
-        numbered = [{**request.asDict(), "page_id": page_id} for page_id, request in enumerate(requests, first_id)]
+    def _wave(self, requests: DataFrame, count: int) -> None:
+        endpoint, narrow, readers = self.endpoint, self._narrow, min(self.endpoint.max_in_flight, count)
+        wave, order = Window.partitionBy("wave"), ["page_offset", "scan", F.desc("sweep")]
+        page_id = F.lit(self._table.version() << 24).cast("long") + F.row_number().over(wave.orderBy(*order)) - 1
         # Pages and the much smaller requests across their borders are dealt apart, so each task gets its share of both.
-        numbered.sort(key=lambda request: request["sweep"] == BORDERS)
+        reader = (F.row_number().over(wave.orderBy(F.col("sweep") == BORDERS, *order)) - 1) % readers
 
-        def ask(tasks: Iterable[dict]) -> Iterator[dict[str, Any]]:
-            own, ended = [request for task in tasks for request in numbered[task["id"] :: readers]], set()
-            for request in sorted(own, key=lambda request: request["page_id"]):
+        def ask(own: Iterable[dict]) -> Iterator[dict[str, Any]]:
+            ended = set()
+            for request in own:
                 if request["scan"] not in ended:
                     collection = narrow(endpoint, request["scan"])
                     attempts = collection.fetch_page(request["page_offset"], request["page_limit"])
@@ -183,7 +195,8 @@ class PageLedger(_Ledger):
                     if request["sweep"] == PAGES and attempts[-1].row_keys == []:
                         ended.add(request["scan"])
 
-        self._record(self.spark.range(readers, numPartitions=readers), ask)
+        dealt = requests.withColumns({"page_id": page_id, "reader": reader}).repartitionById(readers, "reader")
+        self._record(dealt.sortWithinPartitions("page_id").drop("wave", "reader"), ask)
 
 
 class CardLedger(_Ledger):
@@ -214,5 +227,18 @@ class CardLedger(_Ledger):
         return self.log().where("href IS NOT NULL").select("href", "raw")
 
 
+def _waves(due: Stage, order: Sequence[str], size: int) -> Iterator[tuple[DataFrame, int]]:
+    """The counted ``requests`` in ``order``, ``size`` at a time: the rows of each ``wave``, and how many they are."""
+    count = due.totals["requests"]
+    if count > size:
+        numbered = number_rows(due.rows, "wave", order).withColumn("wave", F.expr(f"(wave - 1) DIV {size}"))
+        dealt = stage(numbered.repartition("wave"), split_by=["wave"])
+        for wave, first in enumerate(range(0, count, size)):
+            yield dealt.rows.where(F.col("wave") == wave), min(size, count - first)
+        dealt.release()
+    elif count:
+        yield due.rows.coalesce(1).withColumn("wave", F.spark_partition_id()), count
+
+
 def _row_type(schema: pa.Schema) -> StructType:
     return from_arrow_schema(schema, prefer_timestamp_ntz=True)
