@@ -8,7 +8,6 @@ one, in any process and with any credentials, asks only for the rest.
 from __future__ import annotations
 
 import hashlib
-import math
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from itertools import islice
@@ -208,7 +207,8 @@ class CardLedger(_Ledger):
     def fetch(self, links: DataFrame, cards_per_task: int = CARDS_PER_TASK) -> DataFrame:
         """Each distinct ``href`` of ``links`` with its JSON as ``raw``, which is null where the API has none.
 
-        An address is asked for once, however many rows link to it.
+        An address is asked for once, however many rows link to it. Each task takes a stretch of neighbouring
+        addresses in order, which a source that keeps its documents by key answers from few of its blocks.
         """
         endpoint, readers = self.endpoint, self.endpoint.max_in_flight
 
@@ -216,13 +216,11 @@ class CardLedger(_Ledger):
             return ({"href": row["href"], "raw": endpoint.fetch_document(row["href"])} for row in rows)
 
         wanted = links.select("href").dropna().distinct()
-        due = stage(wanted.join(self.log(), "href", "left_anti"), cards=F.count("*"))
-        waves = math.ceil(due.totals["cards"] / (readers * cards_per_task))
-        dealt = due.rows.withColumn("wave", F.pmod(F.xxhash64("href"), max(waves, 1)))
-        if waves > 1:
-            dealt = stage(dealt.repartition("wave"), split_by=["wave"]).rows
-        for wave in range(waves):
-            self._record(dealt.where(F.col("wave") == wave).repartition(readers), ask)
+        due = stage(wanted.join(self.log(), "href", "left_anti"), requests=F.count("*"))
+        reader = F.ntile(readers).over(Window.partitionBy("wave").orderBy("href")) - 1
+        for requests, count in _waves(due, ["href"], readers * cards_per_task):
+            dealt = requests.withColumn("reader", reader).repartitionById(min(readers, count), "reader")
+            self._record(dealt.sortWithinPartitions("href").select("href"), ask)
         due.release()
         return self.log().where("href IS NOT NULL").select("href", "raw")
 

@@ -9,8 +9,8 @@ from pathlib import Path
 import pyarrow.parquet as pq
 
 from stockframe.sources.client import Answer, Endpoint
-from stockframe.sources.ledger import PAGES_PER_FILE, PageLedger
-from tests.building import rows_of
+from stockframe.sources.ledger import PAGES_PER_FILE, CardLedger, PageLedger
+from tests.building import href, rows_of
 from tests.shifting_api import URL, ShiftingApi
 
 
@@ -43,3 +43,11 @@ def test_small_answers_share_a_file_and_large_ones_are_read_a_few_at_a_time(spar
     groups = [file.read_row_group(group, ["scan"]) for file in files for group in range(file.num_row_groups)]
     large = [sum(scan >= "1000" for scan in group["scan"].to_pylist()) for group in groups]
     assert len(files) == 2 and sum(large) == 100 and max(large) <= PAGES_PER_FILE // 2
+
+
+def test_cards_are_asked_for_in_the_order_of_their_addresses(spark, tmp_path):
+    addresses = [href("product", str(number)) for number in random.Random(0).sample(range(1000), 30)]
+    erp = ShiftingApi(tmp_path / "journal", [[]])
+    links = spark.createDataFrame([(address,) for address in addresses], "href string")
+    assert CardLedger(spark, erp.endpoint(max_in_flight=1)).fetch(links, cards_per_task=12).count() == 30
+    assert [request["url"] for request in erp.requests()] == sorted(addresses)
