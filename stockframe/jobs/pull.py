@@ -29,6 +29,7 @@ from stockframe.operators.hierarchy import folder_nodes
 from stockframe.operators.relational import lookup, measured_lookup
 from stockframe.operators.runs import of_runs
 from stockframe.schemas import TABLES
+from stockframe.session import temporary_settings
 from stockframe.sinks.exports import export_name, export_table
 from stockframe.sinks.snapshots import SnapshotStore, run_of, sheet_name
 from stockframe.sources import api
@@ -41,6 +42,8 @@ from stockframe.storage import Files, in_parallel, stage
 FEEDS = ("assortment", "stock_rows")
 PULLED_TABLES = (*FEEDS, *MASTER_TABLES)
 _REPORTED_OF_CARD = StructType([TABLES["item_details"][name] for name in ("characteristics", "sale_prices")])
+# A page takes up to 2 MB, and Spark would hand a Python worker dozens of them at a time.
+_FEW_PAGES_PER_BATCH = {"spark.sql.execution.arrow.maxRecordsPerBatch": "4"}
 
 logger = logging.getLogger(__name__)
 
@@ -201,7 +204,9 @@ def pull_documents(
     first_id, types = _next_id(spark, data_dir, "entity_docs"), len(ENTITY_TYPES)
     with _kept_answers(spark, data_dir, "entity_docs", fetched_at) as ledger_dir:
         docs = api.scan_documents(spark, entities, entity_types, fetched_at, ledger_dir)
-        _append(docs.withColumn("doc_id", first_id + F.col("position") * types + type_number), data_dir, "entity_docs")
+        numbered = docs.withColumn("doc_id", first_id + F.col("position") * types + type_number)
+        with temporary_settings(spark, _FEW_PAGES_PER_BATCH):
+            _append(numbered, data_dir, "entity_docs")
     stored = read_table(spark, data_dir, "entity_docs").where(F.col("doc_id") >= first_id)
     return stored.withColumn("position", F.expr(f"(doc_id - {first_id}) DIV {types}"))
 

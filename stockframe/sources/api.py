@@ -107,13 +107,14 @@ def scan_documents(
 ) -> DataFrame:
     """Registered types below the API's ``entities`` address: each ``doc`` as sent, and its ``position``.
 
-    Spark's JSON readers would round long numbers, so these pages are cut up in Python.
+    Spark's JSON readers would round long numbers, so these pages are cut up in Python. They are decoded one at a
+    time, since as Python text a whole batch of them takes several times its size.
     """
     require_registered(entity_types)
     columns = ["entity_type", "position", "doc"]
 
     def cut_up(batches):
-        for page in (page for batch in batches for page in batch.to_pylist()):
+        for page in (batch.slice(at, 1).to_pylist()[0] for batch in batches for at in range(batch.num_rows)):
             docs = pa.array(verbatim_rows(page["body"])[page["first_index"] : page["last_index"] + 1], pa.string())
             positions = pa.array(range(page["first_position"], page["first_position"] + len(docs)), pa.int64())
             yield pa.record_batch([pa.repeat(page["scan"], len(docs)), positions, docs], columns)
