@@ -26,7 +26,7 @@ from stockframe.operators.catalog import catalog_report, last_per_href
 from stockframe.operators.diff import change_highlight, snapshot_diff
 from stockframe.operators.entities import ENTITY_TYPES
 from stockframe.operators.hierarchy import folder_nodes
-from stockframe.operators.relational import lookup, measured_lookup
+from stockframe.operators.relational import lookup, measured, measured_lookup
 from stockframe.operators.runs import of_runs
 from stockframe.schemas import TABLES
 from stockframe.session import temporary_settings
@@ -142,14 +142,22 @@ def pull_master_table(
         pulled = _table_rows(elements, table)
         before = read_table_if_exists(spark, data_dir, table) or pulled.limit(0)
         unreadable = elements.where("NOT valid").select("row_id", F.get_json_object("raw", "$.meta.href").alias("href"))
-        only_unreadable = unreadable.dropna().join(pulled.select(links.HREF), "href", "left_anti")
-        carried = only_unreadable.join(last_per_href(before, *fields).drop("row_id"), "href").drop("href")
-        latest = stage(last_per_href(pulled.unionByName(carried), *fields).select(*TABLES[table].names))
-        compared = outline(before, "old").join(outline(latest.rows, "new"), "href", "full")
+        only_unreadable = measured(unreadable.dropna().join(pulled.select(links.HREF), "href", "left_anti"))
+        listed = pulled.where(F.isnotnull(links.HREF))
+        if only_unreadable.totals["bytes"]:
+            last_good = measured_lookup(before.select("*", links.HREF), only_unreadable, "href", "left_semi")
+            carried = only_unreadable.rows.join(last_per_href(last_good, *fields).drop("row_id"), "href").drop("href")
+            listed = listed.unionByName(carried)
+        # Few rows come twice. They are found by address and id alone, so whole rows need not be sorted or shuffled.
+        last_ids = listed.groupBy(links.HREF).agg(F.max("row_id").alias("row_id"))
+        superseded = measured(listed.select("row_id").join(last_ids, "row_id", "left_anti"))
+        latest = measured_lookup(listed, superseded, "row_id", "left_anti")
+        compared = outline(before, "old").join(outline(listed, "new"), "href", "full")
         changes = compared.selectExpr("href", "coalesce(new, old) AS last", status).select("href", "last.*", "status")
         record.publish(pulled_at, changes)
-        store.put("rows", latest.rows, notes={"pulled_at": pulled_at.isoformat()})
-    latest.release()
+        store.put("rows", latest, notes={"pulled_at": pulled_at.isoformat()})
+    only_unreadable.release()
+    superseded.release()
     return record.read([pulled_at])
 
 

@@ -17,6 +17,7 @@ from stockframe.sources import api
 from stockframe.sources.client import Answer, Endpoint
 from stockframe.sources.tables import read_feed, read_table
 from tests.building import day, rows_of, sent_variant, table
+from tests.plans import executed_plans
 
 ENTITIES = "https://erp.example/entity"
 ERROR_REPORT = '{"errors": [{"error": "try again"}]}'
@@ -119,6 +120,17 @@ def test_a_full_pull_retires_deleted_folders_and_a_failed_one_changes_nothing(sp
     assert rows_of(folder_tree(spark, output_dir), "path") == [("a",), ("a/c",), ("d",)]
 
 
+def test_the_last_card_of_each_address_is_kept_without_sorting_or_shuffling_whole_cards(spark, output_dir):
+    listed = [("a", "old"), ("b", "only"), (None, "nowhere"), ("a", "new")]
+    cards = [{"meta": {"href": key}, "name": name, "externalCode": name.upper()} for key, name in listed]
+    with executed_plans(spark) as plans:
+        for run in (1, 2):
+            pull.pull_master_table(spark, erp({"cards": cards}).below("cards"), "item_details", output_dir, day(run))
+    stored = read_table(spark, output_dir, "item_details")
+    assert rows_of(stored, "row_id", "meta.href", "external_code") == [(1, "b", "ONLY"), (3, "a", "NEW")]
+    assert not [node for node in plans.nodes("Sort|Exchange") if "external_code" in node]
+
+
 def test_only_the_chosen_subtree_is_asked_for(spark, output_dir):
     collections = {
         "productfolder": [sent_folder("top", name="Top"), sent_folder("sub", "top"), sent_folder("unwanted")],
